@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,3 +17,16 @@ def parse_document(text: Column | str, schema: DataType) -> Column:
     """
     envelope = StructType().add("document", schema).add("complete", BooleanType())
     return F.from_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')), envelope, _STRICT)
+
+
+def parse_objects(text: Column, object_type: DataType) -> Column:
+    """A JSON array of objects, or a single object, as an array of `object_type`; null for any other text."""
+    is_single = text.rlike(r"^\s*+\{")
+    listed = F.when(is_single, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+    def is_list_of_objects(parsed: Column) -> Column:
+        objects = parsed.document
+        return parsed.complete & F.forall(objects, F.isnotnull) & (~is_single | (F.size(objects) == 1))
+
+    # Filtering a one-element array lets the result be both checked and returned with a single parse.
+    return F.get(F.filter(F.array(parse_document(listed, ArrayType(object_type))), is_list_of_objects), 0).document

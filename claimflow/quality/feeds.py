@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
 from claimflow.functions import hl7
+from claimflow.functions.documents import parse_objects
 from claimflow.functions.measures import sum_or_zero
 from claimflow.schemas import CLAIM_AMOUNTS, CLAIM_FIELDS
-from claimflow.sources.claim_json import claim_objects
 from claimflow.sources.files import spread
 from claimflow.sources.hl7_messages import readable_messages
 
@@ -66,7 +66,7 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
         return F.coalesce(_lookup(_JSON_TYPES, first_character), F.lit("number"))
 
     claims = spread(files).select(
-        "run_date", "file_id", F.explode(claim_objects(F.col("body"), MapType(StringType(), VariantType()))).alias("claim")
+        "run_date", "file_id", F.explode(parse_objects(F.col("body"), MapType(StringType(), VariantType()))).alias("claim")
     )
     shapes = claims.groupBy(
         "run_date", "file_id", F.map_keys("claim").alias("names"), F.transform(F.map_values("claim"), json_type).alias("types")

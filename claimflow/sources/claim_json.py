@@ -6,28 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from claimflow.functions.documents import parse_document
+from claimflow.functions.documents import parse_objects
 from claimflow.schemas import CLAIM_FIELDS, text_struct
 from claimflow.sources.files import spread
 
 
-def claim_objects(body: Column, claim_type: DataType) -> Column:
-    """The claims of a file as an array of `claim_type`; null if any part of the file is unreadable."""
-    is_single = body.rlike(r"^\s*+\{")
-    listed = F.when(is_single, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-
-    def is_list_of_claims(parsed: Column) -> Column:
-        claims = parsed.document
-        return parsed.complete & F.forall(claims, F.isnotnull) & (~is_single | (F.size(claims) == 1))
-
-    return F.get(F.filter(F.array(parse_document(listed, ArrayType(claim_type))), is_list_of_claims), 0).document
-
-
 def is_claim_file(body: Column) -> Column:
     """Whether a file is readable. An empty array is."""
-    return claim_objects(body, text_struct("id")).isNotNull()
+    return parse_objects(body, text_struct("id")).isNotNull()
 
 
 def parse_claim_files(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +23,7 @@ def parse_claim_files(files: DataFrame, extra_fields: Sequence[str] = ()) -> Dat
     Fields other than the known ones and `extra_fields` are passed over.
     """
     fields = [*CLAIM_FIELDS, *extra_fields]
-    claims = F.explode(claim_objects(F.col("body"), text_struct(*fields)))
+    claims = F.explode(parse_objects(F.col("body"), text_struct(*fields)))
     return (
         spread(files)
         .select("file_id", "file_name", "run_date", claims.alias("claim"))
