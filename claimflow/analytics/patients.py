@@ -117,7 +117,8 @@ def chronic_prevalence(silver: DataFrame, patients: DataFrame, diagnosis_codes:
 
 def with_latest_lab(silver: DataFrame, labs: DataFrame, valid_days: int = LAB_VALID_DAYS) -> DataFrame:
     """Each claim with its patient's latest lab result from the day of care or the `valid_days` before it."""
-    claim, result = ["claim_id", "patient_id", "service_date"], ["result_id", "test_code", "result_value", "is_abnormal"]
+    claim = ["claim_id", "patient_id", "service_date"]
+    result = ["result_id", "test_code", "result_value", "is_abnormal"]
     joined = join_latest(
         silver.select(claim),
         labs.select("patient_id", "collected_at", utc_date("collected_at").alias("lab_date"), *result),

@@ -6,7 +6,8 @@ WITH marked AS (
     WHERE patient_id IS NOT NULL AND diagnosis_code IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY patient_id, diagnosis_code ORDER BY service_date) AS n FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY patient_id, diagnosis_code ORDER BY service_date) AS n
+    FROM marked
 )
 SELECT patient_id, diagnosis_code, n::INTEGER AS episode_no, min(service_date) AS start_date,
        max(service_date) AS end_date, count(*) AS claim_count, count(DISTINCT provider_npi) AS provider_count,

@@ -1,5 +1,6 @@
 WITH conditions AS (
-    SELECT patient_id, diagnosis_code, count(DISTINCT service_date) AS visit_days, max(service_date) AS last_service_date
+    SELECT patient_id, diagnosis_code, count(DISTINCT service_date) AS visit_days,
+           max(service_date) AS last_service_date
     FROM ${bronze_to_silver} JOIN diagnosis_codes USING (diagnosis_code)
     WHERE chronic AND patient_id IS NOT NULL AND service_date < DATE '2026-01-01'
     GROUP BY ALL

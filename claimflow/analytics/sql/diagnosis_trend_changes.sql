@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT diagnosis_code, date_trunc('month', service_date)::DATE AS month, count(*) AS claims, sum(billed_amount) AS billed
+    SELECT diagnosis_code, date_trunc('month', service_date)::DATE AS month,
+           count(*) AS claims, sum(billed_amount) AS billed
     FROM ${bronze_to_silver}
     GROUP BY ALL
 ),

@@ -12,7 +12,9 @@ visited AS (
     GROUP BY patient_id
 ),
 tested AS (
-    SELECT patient_id, count(*) AS results, count(*) FILTER (is_abnormal) AS abnormal FROM ${lab_results_load} GROUP BY 1
+    SELECT patient_id, count(*) AS results, count(*) FILTER (is_abnormal) AS abnormal
+    FROM ${lab_results_load}
+    GROUP BY 1
 )
 SELECT patient_id, coalesce(found, false) AS is_registered, gender, state, coalesce(claims, 0) AS claim_count,
        coalesce(billed, 0) AS total_billed, last_service_date, latest_plan, coalesce(admitted, 0) AS admissions,

@@ -1,5 +1,7 @@
 WITH silver AS ${bronze_to_silver},
-years AS (SELECT *, unnest((SELECT list(DISTINCT service_year) FROM silver)) AS service_year FROM ${fhir_patients_load}),
+years AS (
+    SELECT *, unnest((SELECT list(DISTINCT service_year) FROM silver)) AS service_year FROM ${fhir_patients_load}
+),
 population AS (SELECT *, service_year - year(birth_date) AS age FROM years)
 SELECT service_year,
        CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 34 THEN '18-34'

@@ -22,9 +22,10 @@ def pair_stays(visits: DataFrame) -> DataFrame:
         .dropna(subset=[*place, "event_time"])
         .select(*place, "event_time", "file_id", "event_type", "ward")
     )
-    timeline = Timeline.of(events, place, ["event_time", "file_id"]).with_next("next", F.struct("event_type", "event_time"))
+    timeline = Timeline.of(events, place, ["event_time", "file_id"])
+    followed = timeline.with_next("next", F.struct("event_type", "event_time")).rows
     return (
-        timeline.rows.where(F.col("event_type") == ADMISSION)
+        followed.where(F.col("event_type") == ADMISSION)
         .select(
             F.col("file_id").alias("stay_id"),
             *place,

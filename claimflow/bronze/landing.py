@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions import hl7
+from claimflow.session import concurrently
 from claimflow.sources.bundles import bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
 from claimflow.sources.hl7_messages import message_segments
@@ -51,8 +52,14 @@ def land_files(files: DataFrame, feed: Feed, path: str) -> None:
     pending = files_not_in(files, ledger, days)
 
     unreadable = pending.where(~feed.is_readable(F.col("body")).eqNullSafe(True))
-    append_rows(files_not_in(unreadable, quarantine, days), quarantine)
-    append_rows(feed.parse(files_not_in(pending, path, days, feed.date_column)), path, [feed.date_column])
+    rows = feed.parse(files_not_in(pending, path, days, feed.date_column))
+    concurrently(
+        spark,
+        [
+            lambda: append_rows(rows, path, [feed.date_column]),
+            lambda: append_rows(files_not_in(unreadable, quarantine, days), quarantine),
+        ],
+    )
 
     set_aside = read_table(spark, quarantine).select(*FILE_KEY, F.lit("quarantined").alias("outcome"))
     append_rows(pending.select(FILE_KEY).join(set_aside, FILE_KEY, "left").fillna({"outcome": "landed"}), ledger)

@@ -14,9 +14,9 @@ from claimflow.schemas import CLAIM_AMOUNTS
 from claimflow.sources.bundles import bundle_claim_items
 from claimflow.sources.dataset import read_feed, read_input
 from claimflow.sources.hl7_messages import mask_messages
-from claimflow.storage.catalog import save_managed_table, scratch_database
-from claimflow.storage.scratch import materialize, scratch_path
-from claimflow.storage.tables import read_table, store
+from claimflow.storage.catalog import register_table, scratch_database
+from claimflow.storage.scratch import scratch_folder, scratch_path
+from claimflow.storage.tables import append_rows, read_table, store
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -50,11 +50,14 @@ def hl7_phi_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_retention(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Each ingest date's rows before and after the expired ones were purged from a copy of bronze."""
     bronze = read_input(spark, data_dir, "raw_claims")
+    copy = scratch_folder(spark, "bronze")
+    append_rows(bronze, copy.path, ["ingest_date"])
     with scratch_database(spark) as database:
-        copy = f"{database}.bronze_claims"
-        save_managed_table(bronze, copy, ["ingest_date"])
-        purge_expired(spark, copy, as_of)
-        after = materialize(spark.table(copy).groupBy("ingest_date").agg(F.count("*").alias("rows_after")))
+        register_table(spark, f"{database}.bronze_claims", copy.path, ["ingest_date"])
+        # The copy was made just above, so here the expired folders can go too.
+        for day in purge_expired(spark, f"{database}.bronze_claims", as_of):
+            copy.remove(f"ingest_date={day}")
+    after = read_table(spark, copy.path).groupBy("ingest_date").agg(F.count("*").alias("rows_after"))
     before = bronze.groupBy("ingest_date").agg(F.count("*").alias("rows_before"))
     action = F.when(F.col("ingest_date") < first_kept_day(as_of), "purged").otherwise("kept")
     return before.withColumn("action", action).join(after, "ingest_date", "left").fillna(0)

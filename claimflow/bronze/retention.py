@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from claimflow.storage.catalog import quoted
+from claimflow.storage.catalog import quoted, require_external
 
 RETENTION_MONTHS = 24
 
@@ -19,11 +19,12 @@ def first_kept_day(as_of: dt.date, months: int = RETENTION_MONTHS) -> dt.date:
 
 
 def purge_expired(spark: SparkSession, table: str, as_of: dt.date, months: int = RETENTION_MONTHS) -> list[dt.date]:
-    """Drop the expired days of a catalog table that is partitioned by one date column, and return them.
+    """Drop the expired days of an external table that is partitioned by one date column, and return them.
 
-    No row is read or rewritten. The catalog removes the files of a managed table. Those of an external
-    table leave the table but stay on storage, for its owner's lifecycle rule to remove.
+    No row is read or rewritten. The days leave the table at once; deleting their folders is up to
+    whoever owns the storage.
     """
+    require_external(spark, table)
     cutoff = first_kept_day(as_of, months)
     partitions = (row.partition.split("=") for row in spark.sql(f"SHOW PARTITIONS {quoted(table)}").collect())
     expired = {day: column for column, text in partitions if (day := dt.date.fromisoformat(text)) < cutoff}

@@ -4,7 +4,10 @@ WITH documents AS (
 ),
 listed AS (
     SELECT file_id, run_date,
-           CASE json_type(document) WHEN 'OBJECT' THEN [document] WHEN 'ARRAY' THEN json_extract(document, '$[*]') END AS claims
+           CASE json_type(document)
+               WHEN 'OBJECT' THEN [document]
+               WHEN 'ARRAY' THEN json_extract(document, '$[*]')
+           END AS claims
     FROM documents
 )
 SELECT file_id, run_date, unnest(claims) AS claim, generate_subscripts(claims, 1) AS claim_no

@@ -1,6 +1,9 @@
 WITH entries AS ${bundle_entries},
 patients AS (
-    SELECT file_id, url, first(resource ->> '$.id' ORDER BY entry_no) AS id FROM entries WHERE kind = 'Patient' GROUP BY ALL
+    SELECT file_id, url, first(resource ->> '$.id' ORDER BY entry_no) AS id
+    FROM entries
+    WHERE kind = 'Patient'
+    GROUP BY ALL
 ),
 claims AS (
     SELECT file_id, entry_no, resource,

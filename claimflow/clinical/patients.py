@@ -30,16 +30,19 @@ def current_patients(resources: DataFrame) -> DataFrame:
 
 
 def patient_contacts(resources: DataFrame) -> DataFrame:
-    """Every contact ever exported for a patient, and whether their latest export still had it."""
+    """Every contact ever exported for a patient, and whether their latest export still had it.
+
+    The day is part of the join key, so an id that stands for many people is spread over many tasks.
+    """
     exports = _identified(resources)
     contacts = (
         exports.select("patient_id", "run_date", F.explode_outer("telecom").alias("contact"))
         .groupBy("patient_id", "contact.system", "contact.value")
         .agg(F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
     )
-    latest = exports.groupBy("patient_id").agg(F.max("run_date").alias("latest_export"))
-    is_current = F.col("last_seen") == F.col("latest_export")
-    return contacts.join(latest, "patient_id").withColumn("is_current", is_current).drop("latest_export")
+    latest = exports.groupBy("patient_id").agg(F.max("run_date").alias("last_seen"), F.lit(True).alias("is_current"))
+    marked = contacts.join(latest, ["patient_id", "last_seen"], "left").fillna({"is_current": False})
+    return marked.select(*contacts.columns, "is_current")
 
 
 def load_patients(resources: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ than the feeds' formats: they accept `NaN`, `12d` and `2024-1-5`.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column
@@ -39,7 +40,8 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 def finite_number(text: Column | str) -> Column:
     """A finite decimal number, with optional exponent and outer spaces, as a double."""
     number = _if_shaped(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder keeps a finite number and turns an overflow into NaN. A comparison would parse the text twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def exact_date(text: Column | str, layout: str = ISO_DATE) -> Column:

@@ -54,8 +54,10 @@ class ClaimModel:
             )
             write_table(totals.dropna(subset=category), f"{path}/{category}")
 
-        steps = [lambda: examples.agg(F.avg("outcome")).first()[0], *(partial(write_totals, name) for name in CATEGORIES)]
-        mean_outcome = concurrently(spark, steps)[0] or 0.0
+        def overall_mean() -> float:
+            return examples.agg(F.avg("outcome")).first()[0] or 0.0
+
+        mean_outcome, *_ = concurrently(spark, [overall_mean, *(partial(write_totals, name) for name in CATEGORIES)])
         features = cls(path, mean_outcome, is_binary)._with_features(examples, own_outcome=F.col("outcome"))
         linear = LinearModel.fit(features, _FEATURES, "outcome", is_binary, penalty=1e-4)
         saved = {"mean_outcome": mean_outcome, "linear": asdict(linear)}

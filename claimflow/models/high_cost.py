@@ -25,7 +25,15 @@ PRIOR_MONTHS = 12
 HISTORY_MONTHS = 18
 RECENT_MONTHS = 3
 
-_MEASURES = ("prior_billed", "prior_claims", "older_claims", "recent_claims", "active_months", "idle_months", "diagnoses")
+_MEASURES = (
+    "prior_billed",
+    "prior_claims",
+    "older_claims",
+    "recent_claims",
+    "active_months",
+    "idle_months",
+    "diagnoses",
+)
 
 
 def high_cost_risk(silver: DataFrame, cutoff: dt.date, model_path: str) -> DataFrame:

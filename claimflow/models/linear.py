@@ -21,7 +21,9 @@ class LinearModel:
     is_logistic: bool
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, is_logistic: bool, penalty: float) -> LinearModel:
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], label: str, is_logistic: bool, penalty: float
+    ) -> LinearModel:
         """Fit with an L2 `penalty`. Without any rows the model is a constant."""
         examples = rows.select(feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
         if examples.select("label").isEmpty():

@@ -1,4 +1,4 @@
-"""Which claims get denied, and how much of a bill gets approved. Both are learned before a cutoff and tested after it."""
+"""Which claims get denied, and how much of a bill gets approved, learned before a cutoff and tested after it."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ def denial_risk(silver: DataFrame, cutoff: dt.date, model_path: str) -> DataFram
     scored = ClaimModel.train(decided, F.col("denied"), True, model_path).score(claims.where(~is_earlier))
 
     areas = areas_under_roc(scored, "denied", ["prediction", "procedure_mean"])
-    report_quality(silver.sparkSession, model_path, {"auc": areas["prediction"], "baseline_auc": areas["procedure_mean"]})
+    quality = {"auc": areas["prediction"], "baseline_auc": areas["procedure_mean"]}
+    report_quality(silver.sparkSession, model_path, quality)
     return scored.select("claim_id", "denied", F.col("prediction").alias("denial_probability"))
 
 

@@ -17,7 +17,9 @@ from claimflow.storage.scratch import scratch_path
 CUTOFF = dt.date(2025, 7, 1)
 
 
-def denial_risk_model(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, path: str | None = None) -> DataFrame:
+def denial_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, path: str | None = None
+) -> DataFrame:
     """Later claims with their probability of being denied, to order them for review."""
     return outcomes.denial_risk(read_silver(spark, data_dir), cutoff, path or scratch_path(spark, "denial_model"))
 
@@ -44,4 +46,5 @@ def diagnosis_volume_forecast(spark: SparkSession, data_dir: str, cutoff: dt.dat
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in five segments by their use of care, for population health programmes."""
-    return segment_patients(read_silver(spark, data_dir, "patient_id", "billed_amount", "diagnosis_code", "provider_npi"))
+    silver = read_silver(spark, data_dir, "patient_id", "billed_amount", "diagnosis_code", "provider_npi")
+    return segment_patients(silver)

@@ -75,13 +75,14 @@ def referral_rank(silver: DataFrame, days: int = REFERRAL_DAYS, iterations: int
         .agg(F.count("*").alias("weight"))
     )
     none = F.lit(0)
-    flows = (
+    providers = materialize(
         claims.select("provider_npi", none, none)
         .union(moves.select("dst", "weight", none))
         .union(moves.select("src", none, "weight"))
         .toDF("node", "arriving", "leaving")
+        .groupBy("node")
+        .agg(F.sum("arriving").alias("moves_in"), F.sum("leaving").alias("moves_out"))
     )
-    providers = materialize(flows.groupBy("node").agg(F.sum("arriving").alias("moves_in"), F.sum("leaving").alias("moves_out")))
     scores = page_rank(providers.select("node"), moves, iterations)
     return providers.join(scores, "node").withColumnRenamed("node", "provider_npi")
 

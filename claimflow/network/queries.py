@@ -27,4 +27,5 @@ def provider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by their place in the flow of patients."""
-    return providers.referral_rank(read_silver(spark, data_dir, "claim_id", "patient_id", "provider_npi", "service_date"))
+    silver = read_silver(spark, data_dir, "claim_id", "patient_id", "provider_npi", "service_date")
+    return providers.referral_rank(silver)

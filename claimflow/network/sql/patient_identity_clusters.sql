@@ -1,6 +1,7 @@
 WITH RECURSIVE people AS (
     SELECT patient_id, birth_date, nullif(lower(trim(family_name, ' ')), '') AS family,
-           nullif(lower(trim(given_name, ' ')), '') AS given, nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS digits
+           nullif(lower(trim(given_name, ' ')), '') AS given,
+           nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS digits
     FROM ${fhir_patients_load}
 ),
 links AS (

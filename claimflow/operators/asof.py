@@ -11,7 +11,13 @@ _BLOCK_DAYS = 32
 
 
 def join_latest(
-    points: DataFrame, events: DataFrame, key: str, point_date: str, event_date: str, latest_first: Columns, max_days: int
+    points: DataFrame,
+    events: DataFrame,
+    key: str,
+    point_date: str,
+    event_date: str,
+    latest_first: Columns,
+    max_days: int,
 ) -> DataFrame:
     """Each point with its key's latest event from 0 to `max_days` days before it, or with nulls.
 

@@ -17,7 +17,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def modularity_communities(edges: DataFrame, iterations: int = 8, resolution: float = 1.0) -> DataFrame:
-    """Each `node` of the undirected edges `src`, `dst`, `weight` with its `community` and its summed weight, `strength`.
+    """Each `node` of the undirected edges `src`, `dst`, `weight` with its `community` and summed weight, `strength`.
 
     This is label propagation that maximises modularity (Barber and Clark, Physical Review E 80, 2009). A
     node joins the neighbouring community to which it has the most weight beyond what chance would give,
@@ -40,7 +40,10 @@ def _move(members: DataFrame, arcs: DataFrame, chance: float, iteration: int) ->
     offers = arcs.join(members, F.col("dst") == F.col("node")).select("src", "community", "weight")
     staying = members.select("node", "community", F.lit(0))
     options = (
-        offers.union(staying).toDF("node", "option", "weight").groupBy("node", "option").agg(F.sum("weight").alias("weight"))
+        offers.union(staying)
+        .toDF("node", "option", "weight")
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("weight"))
     )
 
     is_own = F.col("option") == F.col("community")

@@ -9,7 +9,7 @@ from claimflow.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected edges `src`-`dst`: its `component`, named by its least node, and that one's `size`.
+    """Each `node` of the undirected edges `src`-`dst` with its `component`, named by its least node, and its `size`.
 
     In each pass every node merges into the first of itself and its neighbours, and edges within a merged
     node vanish. Passes alternate between the order of the ids, which collapses a star around a least id
@@ -36,7 +36,8 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
         rank = F.xxhash64(end, F.lit(pass_no)) if pass_no % 2 else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(ranked("src"), ranked("dst")).alias("end"))
+    first_end = F.least(ranked("src"), ranked("dst"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first_end.alias("end"))
     return ends.groupBy("node").agg(F.min("end").id.alias("label"))
 
 

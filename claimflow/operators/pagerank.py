@@ -24,7 +24,8 @@ def page_rank(
     then a single join and sum, with no total to fetch in between. The pool links to every node, so its
     links are spread over numbered copies of it.
     """
-    size = nodes.agg(F.count("*").alias("nodes"), F.sum(F.octet_length("node") + _SCORE_ROW_BYTES).alias("bytes")).first()
+    score_bytes = F.sum(F.octet_length("node") + _SCORE_ROW_BYTES)
+    size = nodes.agg(F.count("*").alias("nodes"), score_bytes.alias("bytes")).first()
     if not size.nodes:
         return nodes.withColumn("score", F.lit(0.0))
     copies = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))

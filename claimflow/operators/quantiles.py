@@ -48,7 +48,8 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions
         .drop("size", "total")
     )
 
-    higher_values = Window.partitionBy(*keys, "bucket").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    by_value = Window.partitionBy(*keys, "bucket").orderBy(F.desc(value))
+    higher_values = by_value.rowsBetween(Window.unboundedPreceding, -1)
     values = (
         bucketed.join(materialize(buckets), [*keys, "bucket"])
         .groupBy(*keys, "bucket", "n", "end", "sum_above", value)

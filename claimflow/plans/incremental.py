@@ -28,7 +28,10 @@ def run_increment(claim_files: DataFrame, hl7_files: DataFrame, lake: Lake, data
     Returns the run's number, which the silver rows it wrote carry in `load_run`, or None if there was no
     new claim file. Files are recorded as loaded only at the very end, so after a stop they are taken again.
     """
-    steps = [lambda: _load_claims(claim_files, lake, database), lambda: land_files(hl7_files, HL7_FEED, lake.bronze_hl7)]
+    steps = [
+        lambda: _load_claims(claim_files, lake, database),
+        lambda: land_files(hl7_files, HL7_FEED, lake.bronze_hl7),
+    ]
     return concurrently(claim_files.sparkSession, steps)[0]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent, sum_or_zero
@@ -52,9 +52,8 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     return (
         delivered.join(winners, "ingest_date", "left")
         .fillna(0)
-        .select(
-            "ingest_date", "bronze_rows", "rejected_rows", superseded.alias("superseded_rows"), "silver_rows", "silver_billed"
-        )
+        .withColumn("superseded_rows", superseded)
+        .select("ingest_date", "bronze_rows", "rejected_rows", "superseded_rows", "silver_rows", "silver_billed")
     )
 
 
@@ -86,12 +85,13 @@ def duplicate_rates(bronze: DataFrame) -> DataFrame:
 def rewritten_spellings(bronze: DataFrame) -> DataFrame:
     """The raw codes and statuses that cleaning rewrites, with how often and from how many providers they come."""
     standards = {"diagnosis_code": standard_code, "procedure_code": standard_code, "status": F.upper}
-    spellings = (
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), standard(name).alias("standard_value"))
-        for name, standard in standards.items()
-    )
+
+    def spelling(name: str) -> Column:
+        standard = standards[name](name).alias("standard_value")
+        return F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), standard)
+
     return (
-        bronze.select("provider_npi", "ingest_date", F.inline(F.array(*spellings)))
+        bronze.select("provider_npi", "ingest_date", F.inline(F.array(*map(spelling, standards))))
         .where(F.col("raw_value") != F.col("standard_value"))
         .groupBy("column_name", "raw_value", "standard_value")
         .agg(

@@ -65,12 +65,14 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
         first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
         return F.coalesce(_lookup(_JSON_TYPES, first_character), F.lit("number"))
 
-    claims = spread(files).select(
-        "run_date", "file_id", F.explode(parse_objects(F.col("body"), MapType(StringType(), VariantType()))).alias("claim")
+    claims = parse_objects(F.col("body"), MapType(StringType(), VariantType()))
+    shapes = (
+        spread(files)
+        .withColumn("claim", F.explode(claims))
+        .withColumns({"names": F.map_keys("claim"), "types": F.transform(F.map_values("claim"), json_type)})
+        .groupBy("run_date", "file_id", "names", "types")
+        .count()
     )
-    shapes = claims.groupBy(
-        "run_date", "file_id", F.map_keys("claim").alias("names"), F.transform(F.map_values("claim"), json_type).alias("types")
-    ).count()
 
     # The missing names follow the present ones, where zipping pads the types with nulls.
     all_names = F.concat("names", F.array_except(F.lit(list(expected)), "names"))
@@ -110,7 +112,11 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
             F.nullif(F.get(header, 3), F.lit("")).alias("facility"),
             F.transform(hl7.segments("body"), inspect).alias("present"),
         )
-        .agg(F.count("*").alias("messages"), F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("run_date").alias("first_seen"),
+            F.max("run_date").alias("last_seen"),
+        )
     )
     absent = F.array_except(F.lit(list(expected)), "present.segment_type")
     findings = F.array_union("present", F.transform(absent, lambda name: finding(name, F.lit("missing_segment"))))

@@ -28,7 +28,9 @@ def require_masked(silver: DataFrame) -> None:
 def require_anonymous(tables: Mapping[str, DataFrame]) -> None:
     """Fail if any of the tables has a column that identifies a patient."""
     forbidden = {"patient_id", *PERSONAL_COLUMNS}
-    exposed = [f"{name}.{column}" for name, rows in tables.items() for column in rows.columns if column.lower() in forbidden]
+    exposed = [
+        f"{name}.{column}" for name, rows in tables.items() for column in rows.columns if column.lower() in forbidden
+    ]
     if exposed:
         raise QualityError(f"gold must not identify patients: {', '.join(exposed)}")
 

@@ -1,13 +1,11 @@
-"""What a table's columns hold, and how its schema differs from the expected one."""
+"""What a table's text columns hold."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimflow.functions.measures import sum_or_zero
 from claimflow.functions.parsing import exact_date, finite_number, iso_timestamp, matches_whole
@@ -15,27 +13,6 @@ from claimflow.functions.parsing import exact_date, finite_number, iso_timestamp
 _PLAIN_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
-@dataclass(frozen=True)
-class SchemaChange:
-    """A column that is `added`, `missing` or `type_changed`."""
-
-    column: str
-    change: str
-    expected_type: str | None
-    found_type: str | None
-
-
-def schema_changes(expected: StructType, found: StructType) -> list[SchemaChange]:
-    """Compare two schemas by column name. No data is read."""
-    before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (expected, found))
-    changes = []
-    for name in before | after:
-        old, new = before.get(name), after.get(name)
-        if old != new:
-            changes.append(SchemaChange(name, "type_changed" if old and new else "missing" if old else "added", old, new))
-    return changes
-
-
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts for each text column, and the type that more than half of its non-null values have.
 

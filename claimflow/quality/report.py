@@ -19,7 +19,9 @@ GOLD_THRESHOLD = 90.0
 _PAGE_COLUMNS = ("layer", "rule", "row_count", "evaluated", "failed")
 
 
-def validate_layers(bronze: DataFrame, silver: DataFrame, report_path: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def validate_layers(
+    bronze: DataFrame, silver: DataFrame, report_path: str, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Run both suites and publish one report, whatever its outcome. Returns the rule results."""
     results = run_suite(bronze, "bronze", limits).unionByName(run_suite(silver, "silver", limits))
     return publish_report(results, report_path)

@@ -1,6 +1,7 @@
 WITH bronze AS (SELECT * FROM raw_claims),
 delivered AS (
-    SELECT ingest_date, count(*) - count(claim_id) AS null_claim_ids, count(*) - count(service_date) AS null_service_dates,
+    SELECT ingest_date, count(*) - count(claim_id) AS null_claim_ids,
+           count(*) - count(service_date) AS null_service_dates,
            count(*) FILTER (billed_amount <= 0) AS negative_amounts
     FROM ${typed_rows}
     GROUP BY ingest_date

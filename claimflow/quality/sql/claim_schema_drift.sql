@@ -1,6 +1,7 @@
 WITH claims AS ${claim_objects},
 expected AS (
-    SELECT unnest(['billed_amount', 'approved_amount', 'patient_responsibility']) AS field_name, 'number' AS expected_type
+    SELECT unnest(['billed_amount', 'approved_amount', 'patient_responsibility']) AS field_name,
+           'number' AS expected_type
     UNION ALL
     SELECT unnest([
         'id', 'resourceType', 'patient_id', 'status', 'service_date', 'provider_name', 'provider_npi', 'diagnosis_code',

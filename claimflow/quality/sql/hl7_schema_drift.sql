@@ -12,7 +12,8 @@ changes AS (
     FROM (SELECT file_id, unnest((SELECT list(segment_type) FROM expected)) AS segment_type FROM messages)
     ANTI JOIN segments USING (file_id, segment_type)
 )
-SELECT facility, segment_type, change, count(*) AS message_count, min(run_date) AS first_seen, max(run_date) AS last_seen
+SELECT facility, segment_type, change, count(*) AS message_count,
+       min(run_date) AS first_seen, max(run_date) AS last_seen
 FROM changes JOIN messages USING (file_id)
 WHERE change IS NOT NULL
 GROUP BY ALL

@@ -6,7 +6,7 @@ WITH failures AS (
            count(*) FILTER (service_date IS NULL) AS service_date_not_null,
            count(*) FILTER (billed_amount NOT BETWEEN 0 AND 1000000) AS billed_between,
            count(*) FILTER (billed_amount <= 0) AS billed_positive,
-           count(*) FILTER (NOT regexp_full_match(diagnosis_code, '[A-Z][0-9]{2,3}(\.[0-9]{1,4})?')) AS diagnosis_format,
+           count(*) FILTER (NOT regexp_full_match(diagnosis_code, '[A-Z]\d{2,3}(\.\d{1,4})?')) AS diagnosis_format,
            count(*) FILTER (claim_status NOT IN ('APPROVED', 'DENIED', 'PENDING', 'ADJUSTED')) AS status_in_set,
            count(*) FILTER (patient_name <> 'REDACTED') AS name_redacted,
            count(*) FILTER (patient_dob <> 'REDACTED') AS dob_redacted,

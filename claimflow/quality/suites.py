@@ -76,5 +76,8 @@ def run_suite(claims: DataFrame, layer: str, limits: Limits = DEFAULT_LIMITS, by
 
 def failure_alerts(bronze: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One alert for each rule that a daily batch fails. Alerts hold counts and never a claim's values."""
-    failures = run_suite(bronze, "bronze", limits, by=["ingest_date"]).where(~F.col("success"))
-    return failures.select("ingest_date", "rule", "layer", F.col("row_count").alias("batch_rows"), "evaluated", "failed")
+    return (
+        run_suite(bronze, "bronze", limits, by=["ingest_date"])
+        .where(~F.col("success"))
+        .select("ingest_date", "rule", "layer", F.col("row_count").alias("batch_rows"), "evaluated", "failed")
+    )

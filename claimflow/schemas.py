@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 
@@ -68,3 +70,25 @@ def _delivered_files(text_column: str) -> StructType:
 
 DELIVERED_FILES = _delivered_files("body")
 HL7_FILES = _delivered_files("message")
+
+
+@dataclass(frozen=True)
+class SchemaChange:
+    """A column that is `added`, `missing` or `type_changed`."""
+
+    column: str
+    change: str
+    expected_type: str | None
+    found_type: str | None
+
+
+def schema_changes(expected: StructType, found: StructType) -> list[SchemaChange]:
+    """Compare two schemas by column name. No data is read."""
+    before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (expected, found))
+    changes = []
+    for name in before | after:
+        old, new = before.get(name), after.get(name)
+        if old != new:
+            change = "type_changed" if old and new else "missing" if old else "added"
+            changes.append(SchemaChange(name, change, old, new))
+    return changes

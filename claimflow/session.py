@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression more than doubles the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,7 +43,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def concurrently[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's tail does not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -146,10 +146,10 @@ def silver_claims(
 
 def rejected_rows(bronze: DataFrame, date_layout: str = ISO_DATE) -> DataFrame:
     """The bronze rows that silver refuses, as they were sent but without personal data, with all their reasons."""
-    shown = ("id", "patient_id", "provider_npi", "status", "service_date", "billed_amount", "_ingested_at", "ingest_date")
+    shown = ("id", "patient_id", "provider_npi", "status", "service_date", "billed_amount", "_ingested_at")
     typed = typed_claims(bronze.withColumn("sent", F.struct(*shown)), date_layout)
     reasons = F.concat_ws(",", *(F.when(~met, reason) for reason, met in requirements().items()))
-    return typed.where(~is_valid()).select("sent.*", reasons.alias("reasons"))
+    return typed.where(~is_valid()).select("sent.*", "ingest_date", reasons.alias("reasons"))
 
 
 def key_deduplicated_claims(bronze: DataFrame, date_layout: str = COMPACT_DATE) -> DataFrame:

@@ -31,6 +31,7 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
     """How often a version with one status is followed by one with another, and after how many days."""
     versions = _state_changes(bronze).with_previous("before", F.struct("claim_status", "ingested_at")).rows
     days = (F.unix_micros("ingested_at") - F.unix_micros("before.ingested_at")) / (SECONDS_PER_DAY * 1e6)
+    from_same_status = F.sum("transitions").over(Window.partitionBy("from_status"))
     return (
         versions.where(F.col("before").isNotNull())
         .groupBy(F.col("before.claim_status").alias("from_status"), F.col("claim_status").alias("to_status"))
@@ -40,7 +41,7 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
             F.avg(days).alias("avg_days"),
             F.max(days).alias("max_days"),
         )
-        .withColumn("share_of_from", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status")))
+        .withColumn("share_of_from", F.col("transitions") / from_same_status)
     )
 
 
@@ -50,9 +51,8 @@ def daily_merge_effects(bronze: DataFrame) -> DataFrame:
     The row that a batch row replaces is its claim's row from the last earlier batch, so all merges are
     told from one pass. A claim has at most one row per calendar day, and the running size one per day.
     """
-    batch_rows = winning_versions(
-        valid_claims(bronze), ["claim_id", "ingest_date", "service_date", "ingested_at"], per=["claim_id", "ingest_date"]
-    )
+    in_batch = ["claim_id", "ingest_date"]
+    batch_rows = winning_versions(valid_claims(bronze), [*in_batch, "service_date", "ingested_at"], per=in_batch)
     # Inside a struct a null time compares as the earliest.
     row = F.struct(month_number("service_date").alias("month"), F.struct("ingested_at").alias("time"))
     merges = batch_rows.select(

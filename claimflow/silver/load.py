@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import ISO_DATE
@@ -46,17 +46,11 @@ class LoadReport:
     denial_rate_pct: float | None
 
 
-def silver_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "claim_id", SILVER_PARTITIONS)
-
-
 def load_silver(
     bronze: DataFrame, path: str, mode: MergeMode = MergeMode.REPLACE, date_layout: str = ISO_DATE
 ) -> LoadReport:
     """Clean bronze rows into the silver table at `path`: a first write if there is none, else a merge."""
-    table = silver_table(bronze.sparkSession, path)
-    batch = silver_claims(bronze, date_layout=date_layout)
-    profile = merge_batch(batch, path, mode) if table.exists() else table.create(batch, audit=check_batch)
+    profile = merge_batch(silver_claims(bronze, date_layout=date_layout), path, mode)
     report = LoadReport(bronze.count(), profile.rows, profile.denial_rate_pct)
     log.info("loaded silver at %s: %s", path, report)
     return report
@@ -69,10 +63,12 @@ def merge_batch(
 
     The batch is computed once. `on_change` is told the months that were touched, to refresh what depends on them.
     """
+    table = KeyedTable(batch.sparkSession, path, "claim_id", SILVER_PARTITIONS)
+    if not table.exists():
+        return table.create(batch, check_batch, on_change)
     order = mode.order(batch.columns)
     with materialized(batch) as checked:
         profile = check_batch(checked)
-        table = silver_table(batch.sparkSession, path)
         table.merge(checked, lambda stored, new: upsert(stored, new, table.key, order), on_change)
     return profile
 

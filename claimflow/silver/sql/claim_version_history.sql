@@ -1,6 +1,7 @@
 WITH bronze AS (SELECT * FROM raw_claims),
 moments AS (
-    SELECT *, {'status': claim_status, 'day': service_date, 'billed': billed_amount, 'approved': approved_amount} AS state
+    SELECT *,
+           {'status': claim_status, 'day': service_date, 'billed': billed_amount, 'approved': approved_amount} AS state
     FROM ${ranked_rows}
     WHERE ingested_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY claim_id, ingested_at ORDER BY precedence) = 1

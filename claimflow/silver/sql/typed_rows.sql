@@ -14,9 +14,11 @@ FROM (
            trim(upper(procedure_code), ' ') AS procedure_code,
            upper(status) AS claim_status,
            CASE WHEN status = 'DENIED' THEN 1 ELSE 0 END AS is_denied,
-           CASE WHEN regexp_full_match(billed_amount, ${decimal_pattern}) AND isfinite(try_cast(billed_amount AS DOUBLE))
+           CASE WHEN regexp_full_match(billed_amount, ${decimal_pattern})
+                 AND isfinite(try_cast(billed_amount AS DOUBLE))
                 THEN try_cast(billed_amount AS DOUBLE) END AS billed_amount,
-           CASE WHEN regexp_full_match(approved_amount, ${decimal_pattern}) AND isfinite(try_cast(approved_amount AS DOUBLE))
+           CASE WHEN regexp_full_match(approved_amount, ${decimal_pattern})
+                 AND isfinite(try_cast(approved_amount AS DOUBLE))
                 THEN try_cast(approved_amount AS DOUBLE) END AS approved_amount,
            CASE WHEN regexp_full_match(
                     _ingested_at,

@@ -45,9 +45,9 @@ def bundle_claims(files: DataFrame) -> DataFrame:
     """One flat row per Claim entry, with its patient, focal insurance and principal diagnosis."""
     claim = F.col("claim")
     reference = claim.patient.reference
-    patient_id = F.when(reference.startswith(_PATIENT_URL), F.substr(reference, F.lit(len(_PATIENT_URL) + 1))).otherwise(
-        _first(F.col("patients"), lambda entry: entry.fullUrl == reference).id
-    )
+    named_id = F.substr(reference, F.lit(len(_PATIENT_URL) + 1))
+    linked_id = _first(F.col("patients"), lambda entry: entry.fullUrl == reference).id
+    patient_id = F.when(reference.startswith(_PATIENT_URL), named_id).otherwise(linked_id)
     return _claim_entries(files).select(
         "file_id",
         "file_name",

@@ -15,7 +15,7 @@ _JSON_NAMES = {"resourcetype": "resourceType", "birthdate": "birthDate"}
 
 def parse_patient_files(files: DataFrame) -> DataFrame:
     """One nested row per resource. An unreadable file gives one row without an id, which the load sets aside."""
-    sent_fields = (field for field in PATIENT_RESOURCES if field.name != "run_date")
-    resource = StructType([StructField(_JSON_NAMES.get(field.name, field.name), field.dataType) for field in sent_fields])
+    sent = (field for field in PATIENT_RESOURCES if field.name != "run_date")
+    resource = StructType([StructField(_JSON_NAMES.get(field.name, field.name), field.dataType) for field in sent])
     resources = F.coalesce(parse_objects(F.col("body"), resource), F.array(F.lit(None)))
     return spread(files).select(F.inline(resources), "run_date").toDF(*PATIENT_RESOURCES.names)

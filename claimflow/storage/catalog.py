@@ -6,10 +6,10 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import many_partitions, read_table
+from claimflow.storage.tables import many_partitions, table_schema
 
 
 def quoted(name: str) -> str:
@@ -34,20 +34,19 @@ def scratch_database(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
-def save_managed_table(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-    """Create a partitioned table whose files the catalog owns."""
-    with many_partitions(rows.sparkSession):
-        rows.hint("rebalance", *partition_by).write.saveAsTable(quoted(name), "parquet", partitionBy=list(partition_by))
+def require_external(spark: SparkSession, name: str) -> None:
+    """Fail unless the table is external. Dropping any other table, or its partitions, would delete its files."""
+    if spark.catalog.getTable(quoted(name)).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, so it is left as it is")
 
 
 def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
     """List the table at `path` in the catalog with its current schema and partitions. No file is touched."""
     table = quoted(name)
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it cannot be registered anew")
+        require_external(spark, name)
         spark.sql(f"DROP TABLE {table}")
-    columns = read_table(spark, path).schema.toDDL()
+    columns = table_schema(spark, path).toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_literal(path)}")
     if partition_by:

@@ -8,17 +8,33 @@ again before it does anything else. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.schemas import schema_changes
 from claimflow.storage.folders import Location, OwnFolder
-from claimflow.storage.tables import SCHEMA_FILE, read_table, replace_partitions, store, table_exists, write_table
-
+from claimflow.storage.tables import (
+    SCHEMA_FILE,
+    is_complete,
+    read_table,
+    replace_partitions,
+    store,
+    table_exists,
+    write_table,
+)
+
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
 Partition = tuple[int, ...]
 
+# What a stage holds: the new rows, the partitions they replace once all rows are there, and a mark
+# that a later merge has finished it.
 _ROWS = "rows"
 _PLAN = "plan.json"
 _DONE = "done"
@@ -26,7 +42,7 @@ _DONE = "done"
 
 @dataclass(frozen=True)
 class Change:
-    """The whole `table` after a merge, and the partitions it touched: those that hold `rows`, and those left empty."""
+    """The whole `table` after a write, and the partitions it touched: those that hold `rows`, and those left empty."""
 
     table: DataFrame
     rows: DataFrame
@@ -59,19 +75,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path)
 
-    def create[T](self, rows: DataFrame, audit: Callable[[DataFrame], T]) -> T:
+    def create(self, rows: DataFrame, audit: Callable[[DataFrame], T], on_change: OnChange | None = None) -> T:
         """Write the first content once, and move it into the table only if `audit` accepts it."""
         stage = OwnFolder(self._staging, "first")
         try:
             verdict = audit(store(rows, (stage / _ROWS).path, self.partition_by))
-            for name in [SCHEMA_FILE, *self._partition_folders(stage / _ROWS)]:
+            # The schema goes last, because it marks the table as complete.
+            for name in [*self._partition_folders(stage / _ROWS), SCHEMA_FILE]:
                 stage.move(f"{_ROWS}/{name}", self._folder / name)
-            return verdict
         finally:
             stage.remove()
+        if on_change:
+            on_change(self._change(self._partitions_in(self._folder), frozenset()))
+        return verdict
 
     def merge(self, batch: DataFrame, combine: Combine, on_change: OnChange | None = None) -> None:
-        """Replace the partitions that `batch` touches by `combine(their rows, batch)`.
+        """Replace the partitions of an existing table that `batch` touches by `combine(their rows, batch)`.
 
         `batch` is read several times, so it should be stored. `on_change` updates whatever is derived
         from the table. Until it has returned, the merge counts as unfinished, and the next one reports
@@ -79,20 +98,32 @@ class KeyedTable:
         """
         unfinished = self._unfinished_stages()
         for stage in unfinished:
+            log.warning("finishing the stopped merge at %s", stage.path)
             self._publish(stage)
 
-        own = self._stage(batch, combine)
+        own = self._stage(self._stored_rows(batch), batch, combine)
         self._publish(own)
         if on_change:
-            on_change(self._change([*unfinished, own]))
+            on_change(self._change(*self._net_effect([*unfinished, own])))
 
         for stage in unfinished:
             (stage / _DONE).write_text("")
         own.remove(_PLAN)
         own.remove()
 
-    def _stage(self, batch: DataFrame, combine: Combine) -> OwnFolder:
-        stored = self.read() if self.exists() else batch.limit(0)
+    def _stored_rows(self, batch: DataFrame) -> DataFrame:
+        """The table's rows. Fails if `batch` changes a column's type, which would leave files unreadable."""
+        stored = self.read()
+        for change in schema_changes(stored.schema, batch.schema):
+            if change.change == "type_changed":
+                raise TypeError(f"{change.column} is stored as {change.expected_type}, not as {change.found_type}")
+            log.info("column %s is %s in the batch for %s", change.column, change.change, self.path)
+        if is_complete(self.spark, self.path):
+            return stored
+        # A first write that was stopped halfway has left rows but no column order.
+        return batch.limit(0).unionByName(stored, allowMissingColumns=True)
+
+    def _stage(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> OwnFolder:
         replaced = stored.join(batch, self.key, "left_semi")
         places = replaced.select(self.partition_by).union(batch.select(self.partition_by)).distinct()
         touched = frozenset(tuple(place) for place in places.collect())
@@ -116,11 +147,15 @@ class KeyedTable:
         stages = (self._staging / name for name in self._staging.names())
         return [stage for stage in stages if (stage / _PLAN).exists() and not (stage / _DONE).exists()]
 
-    def _change(self, stages: Sequence[Location]) -> Change:
+    def _net_effect(self, stages: Sequence[Location]) -> tuple[frozenset[Partition], frozenset[Partition]]:
+        """The partitions that these stages, one after another, leave filled and leave empty."""
         filled, emptied = frozenset(), frozenset()
         for plan in map(self._plan, stages):
             filled = (filled - plan["emptied"]) | plan["filled"]
             emptied = (emptied - plan["filled"]) | plan["emptied"]
+        return filled, emptied
+
+    def _change(self, filled: frozenset[Partition], emptied: frozenset[Partition]) -> Change:
         table = self.read()
         return Change(table, table.where(self._within(filled)), filled, emptied)
 

@@ -52,6 +52,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """A table's schema. If it is noted, no folder is listed."""
+    return (_noted_schema(spark, path) or read_table(spark, path).schema).toNullable()
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's content and schema in full."""
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")

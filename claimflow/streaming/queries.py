@@ -48,8 +48,9 @@ def stream_hl7_admission_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_admission_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of claims that an admission confirms, appended to as soon as both have arrived."""
     path = scratch_path(spark, "confirmed_claims")
-    matches = monitors.confirmed_claims(_replay(spark, data_dir, "raw_claims"), _replay(spark, data_dir, "hl7_messages"))
-    _progress(spark).start(spark, matches.writeStream.format("parquet").option("path", path)).awaitTermination()
+    bronze, messages = _replay(spark, data_dir, "raw_claims"), _replay(spark, data_dir, "hl7_messages")
+    matches = monitors.confirmed_claims(bronze, messages)
+    _progress(spark).append_to(matches, path).awaitTermination()
     return read_table(spark, path, matches.schema)
 
 

@@ -48,6 +48,10 @@ class Progress:
         """Hand each batch to `step`, which must do no harm if it is given the same batch twice."""
         return self.start(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: step(batch)))
 
+    def append_to(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Append each row exactly once to the table at `path`."""
+        return self.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
+
     def publish_changes(self, aggregate: DataFrame, path: str) -> StreamingQuery:
         """After each batch, write the groups that it changed to that batch's own partition of the table at `path`."""
 
