@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.analytics import patients, payers, pricing, providers, stays
-from claimflow.clinical.queries import read_lab_results, read_patients, read_visits
-from claimflow.silver.queries import read_silver
 from claimflow.sources.dataset import read_input
+from claimflow.views import read_lab_results, read_patients, read_silver, read_visits
 
 AS_OF = dt.date(2026, 1, 1)
 

@@ -21,33 +21,47 @@ from claimflow.plans.daily import run_day
 from claimflow.plans.incremental import run_increment
 from claimflow.plans.lake import Lake
 from claimflow.quality.checks import QualityError
-from claimflow.quality.report import GOLD_THRESHOLD, publish_report, read_report, require_gold_quality, validate_layers
+from claimflow.quality.gold_suite import check_gold
+from claimflow.quality.report import (
+    GOLD_THRESHOLD,
+    publish_report,
+    read_report,
+    require_all_passed,
+    require_gold_quality,
+    validate_layers,
+)
 from claimflow.quality.suites import DEFAULT_LIMITS, SUITES, Limits, failure_alerts, run_suite
+from claimflow.registry import QUERIES
 from claimflow.session import build_session
 from claimflow.silver.claims import rejected_rows
 from claimflow.silver.load import MergeMode, load_silver
+from claimflow.silver.repair import repair_rows
 from claimflow.sources.claim_json import parse_claim_files
 from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
 from claimflow.sources.hl7_messages import mask_messages
 from claimflow.sources.patient_json import parse_patient_files
 from claimflow.storage.tables import read_table, write_table
-from claimflow.streaming.layers import trends_stream, upsert_stream
-from claimflow.streaming.runner import Progress, watch_table
+from claimflow.streaming.layers import land_stream, trends_stream, upsert_stream
+from claimflow.streaming.monitors import admission_counts, confirmed_claims, quality_windows
+from claimflow.streaming.runner import Progress, watch_files, watch_table
 
 log = logging.getLogger(__name__)
 
 FEEDS = {"claims": CLAIM_FEED, "bundles": BUNDLE_FEED, "hl7": HL7_FEED}
 
+STREAM_OPTIONS = ("output", "checkpoint", "interval", "files-per-batch")
+
 OPTIONS = {
     "input": {"required": True, "help": "path to read"},
     "output": {"required": True, "help": "path to write"},
-    "format": {"choices": ("parquet", "raw"), "default": "parquet", "help": "a Parquet table, or a folder of raw files"},
+    "format": {"choices": ("parquet", "raw"), "default": "parquet", "help": "a Parquet table, or raw files"},
     "feed": {"choices": FEEDS, "required": True},
     "only-date": {"type": dt.date.fromisoformat, "help": "take only the files of this run date"},
     "run-date": {"type": dt.date.fromisoformat, "required": True},
     "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.REPLACE},
     "date-layout": {"default": ISO_DATE, "help": "how service dates are written"},
     "rejected": {"help": "path for the rows that silver refuses"},
+    "repair": {"action": "store_true", "help": "first rewrite dates, amounts and statuses that have one reading"},
     "report": {"help": "a quality report that must pass first"},
     "threshold": {"type": float, "default": GOLD_THRESHOLD, "help": "least percentage of silver rules passed"},
     "min-rows": {"type": int, "default": DEFAULT_LIMITS.min_rows},
@@ -56,6 +70,7 @@ OPTIONS = {
     "data-path": {"required": True, "help": "the layer's table"},
     "bronze": {"required": True, "help": "the bronze claims table"},
     "silver": {"required": True, "help": "the silver table"},
+    "gold": {"required": True, "help": "the folder of the gold tables"},
     "trends": {"help": "gold folder in which to keep the diagnosis trends current"},
     "codes": {"required": True, "help": "the table of diagnosis codes"},
     "hl7": {"required": True, "help": "the HL7 files"},
@@ -65,6 +80,9 @@ OPTIONS = {
     "as-of": {"type": dt.date.fromisoformat, "required": True},
     "months": {"type": int, "default": RETENTION_MONTHS},
     "query": {"required": True, "help": "SQL text"},
+    "name": {"choices": QUERIES, "required": True, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "figures": {"choices": ("quality", "admissions"), "required": True, "help": "of bronze claims, or of HL7 files"},
+    "files-per-batch": {"type": int, "help": "the most input files that one batch takes"},
     "checkpoint": {"required": True, "help": "where the stream saves its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
@@ -116,13 +134,15 @@ def encounters(spark: SparkSession, args: Namespace) -> None:
     write_table(mask_messages(files), f"{args.output}/masked_messages")
 
 
-@command("input", "output", "format", "mode", "date-layout", "rejected")
+@command("input", "output", "format", "mode", "date-layout", "repair", "rejected")
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Clean bronze claims, or raw claim files, into silver: a first write, or else a merge."""
     if args.format == "raw":
         bronze = parse_claim_files(read_raw_files(spark, args.input))
     else:
         bronze = _bronze(spark, args.input)
+    if args.repair:
+        bronze = repair_rows(bronze)
     if args.rejected:
         write_table(rejected_rows(bronze, args.date_layout), args.rejected)
     load_silver(bronze, args.output, args.mode, args.date_layout)
@@ -142,6 +162,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     write_table(query_gold(spark, args.input, args.query), args.output)
 
 
+@command("name", "input", "output")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a data folder and store its result."""
+    write_table(QUERIES[args.name](spark, args.input), args.output)
+
+
 @command("layer", "data-path", "output", "min-rows", "max-rows")
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run one layer's quality rules and publish the report."""
@@ -149,6 +175,12 @@ def check(spark: SparkSession, args: Namespace) -> None:
     publish_report(run_suite(claims, args.layer, _limits(args)), args.output)
 
 
+@command("silver", "gold", "output")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Check the gold tables against silver, publish the report, and fail if any rule does."""
+    require_all_passed(publish_report(check_gold(read_table(spark, args.silver), args.gold), args.output))
+
+
 @command("bronze", "silver", "output", "threshold", "min-rows", "max-rows")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Publish both layers' quality report and the alerts, then fail if gold is blocked."""
@@ -174,20 +206,46 @@ def incremental(spark: SparkSession, args: Namespace) -> None:
     run_increment(claims, messages, Lake(args.lake), args.database)
 
 
-@command("input", "output", "checkpoint", "trends", "interval")
-def stream(spark: SparkSession, args: Namespace) -> None:
+@command("feed", "input", *STREAM_OPTIONS)
+def stream_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Land delivered files in bronze as their table grows."""
+    files = watch_files(spark, args.input, args.files_per_batch)
+    land_stream(files, args.output, _progress(args), FEEDS[args.feed]).awaitTermination()
+
+
+@command("input", "trends", *STREAM_OPTIONS)
+def stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Keep silver current from a bronze table that grows."""
-    bronze, progress = watch_table(spark, args.input, schemas.BRONZE_CLAIMS), Progress(args.checkpoint, args.interval)
+    bronze = watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch)
     if args.trends:
-        trends_stream(bronze, args.output, args.trends, progress).awaitTermination()
+        trends_stream(bronze, args.output, args.trends, _progress(args)).awaitTermination()
     else:
-        upsert_stream(bronze, args.output, progress).awaitTermination()
+        upsert_stream(bronze, args.output, _progress(args)).awaitTermination()
+
+
+@command("figures", "input", *STREAM_OPTIONS)
+def stream_monitor(spark: SparkSession, args: Namespace) -> None:
+    """Publish the daily figures that each batch changes."""
+    if args.figures == "quality":
+        figures = quality_windows(watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch))
+    else:
+        figures = admission_counts(watch_files(spark, args.input, args.files_per_batch))
+    _progress(args).publish_changes(figures, args.output).awaitTermination()
+
+
+@command("bronze", "hl7", *STREAM_OPTIONS)
+def stream_matches(spark: SparkSession, args: Namespace) -> None:
+    """Append each claim that an admission confirms as soon as both have arrived."""
+    bronze = watch_table(spark, args.bronze, schemas.BRONZE_CLAIMS, args.files_per_batch)
+    matches = confirmed_claims(bronze, watch_files(spark, args.hl7, args.files_per_batch))
+    _progress(args).append_to(matches, args.output).awaitTermination()
 
 
 @command("table", "as-of", "months")
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Drop the expired days of a bronze table."""
-    log.info("dropped %d days from %s", len(purge_expired(spark, args.table, args.as_of, args.months)), args.table)
+    """Drop the expired days of an external bronze table, and name them so that their folders can be deleted."""
+    days = purge_expired(spark, args.table, args.as_of, args.months)
+    log.info("dropped from %s: %s", args.table, ", ".join(map(str, days)) or "nothing")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -207,7 +265,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="claimflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, options in COMMANDS.items():
-        arguments = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        arguments = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         arguments.set_defaults(job=job)
         for name in options:
             aliases = [f"--{name}-path"] if name in ("input", "output") else []
@@ -225,5 +283,9 @@ def _bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.BRONZE_CLAIMS)
 
 
+def _progress(args: Namespace) -> Progress:
+    return Progress(args.checkpoint, args.interval)
+
+
 def _limits(args: Namespace) -> Limits:
     return Limits(min_rows=args.min_rows, max_rows=args.max_rows)

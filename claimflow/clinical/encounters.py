@@ -15,6 +15,7 @@ from claimflow.storage.tables import store_with_quarantine
 
 ADMISSION = "A01"
 DISCHARGE = "A03"
+UPDATE = "A08"
 
 _EVENT_COLUMNS = ("file_id", "facility", "control_id", "patient_id", "event_type", "event_time")
 

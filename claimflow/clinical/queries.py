@@ -10,21 +10,6 @@ from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import store
 
 
-def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient register as a plan over the folder's exports, for reports."""
-    return patients.current_patients(read_input(spark, data_dir, "fhir_patients"))
-
-
-def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit events as a plan over the folder's HL7 messages, for reports."""
-    return encounters.visit_events(read_feed(spark, data_dir, "hl7_messages"))
-
-
-def read_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lab results as a plan over the folder's CSV files, for reports."""
-    return labs.lab_results(read_feed(spark, data_dir, "lab_files"))
-
-
 def fhir_patients_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient table, with one current row per patient."""
     return patients.load_patients(read_input(spark, data_dir, "fhir_patients"), scratch_path(spark, "patients"))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent
 
+SUMMARY_DIMENSIONS = ("diagnosis_code", "diagnosis_description", "provider_name", "insurance_plan", "claim_status")
+
 
 def claims_summary(silver: DataFrame) -> DataFrame:
     """Claims, patients, amounts and denials by month, diagnosis, provider, plan and status."""
-    dimensions = ("diagnosis_code", "diagnosis_description", "provider_name", "insurance_plan", "claim_status")
     return _summarise(
         silver,
-        [month_start("service_date").alias("service_month"), *dimensions],
+        [month_start("service_date").alias("service_month"), *SUMMARY_DIMENSIONS],
         claim_count="claims",
         unique_patients="patients",
         total_billed="billed",

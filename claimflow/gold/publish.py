@@ -24,7 +24,9 @@ class GoldTable:
 
     name: str
     build: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
     claims_column: str
+    patients_column: str
     billed_column: str
     partition_by: tuple[str, ...] = ()
     partition_of: Callable[[int, int], tuple] | None = None
@@ -57,18 +59,27 @@ class GoldTable:
 CLAIMS_SUMMARY = GoldTable(
     "claims_summary",
     aggregates.claims_summary,
+    key=("service_month", *aggregates.SUMMARY_DIMENSIONS),
     claims_column="claim_count",
+    patients_column="unique_patients",
     billed_column="total_billed",
     partition_by=("service_month",),
     partition_of=lambda year, month: (dt.date(year, month, 1),),
 )
 PROVIDER_SCORECARD = GoldTable(
-    "provider_scorecard", aggregates.provider_scorecard, claims_column="total_claims", billed_column="total_billed"
+    "provider_scorecard",
+    aggregates.provider_scorecard,
+    key=("provider_name", "provider_npi"),
+    claims_column="total_claims",
+    patients_column="total_patients",
+    billed_column="total_billed",
 )
 DIAGNOSIS_TRENDS = GoldTable(
     "diagnosis_trends",
     aggregates.diagnosis_trends,
+    key=("year", "month", "diagnosis_code", "diagnosis_description"),
     claims_column="claim_count",
+    patients_column="patient_count",
     billed_column="total_cost",
     partition_by=("year", "month"),
     partition_of=lambda year, month: (year, month),

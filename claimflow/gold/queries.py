@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.gold import aggregates, estimates
-from claimflow.gold.publish import CLAIMS_SUMMARY, gold_totals, query_gold, rebuild_gold
+from claimflow.gold.publish import CLAIMS_SUMMARY, gold_totals, query_gold
+from claimflow.gold.release import releasable_trends
 from claimflow.silver.claims import silver_claims
 from claimflow.silver.load import merge_batch
-from claimflow.silver.queries import new_bronze_rows, read_silver, store_silver
 from claimflow.storage.keyed import Change
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, store
+from claimflow.views import new_bronze_rows, read_silver, store_gold, store_silver
 
 TOP_DIAGNOSES_SQL = """
 WITH diagnoses AS (
@@ -64,12 +65,12 @@ def gold_month_diagnosis_provider(spark: SparkSession, data_dir: str) -> DataFra
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of the three gold tables after they were rebuilt from stored silver."""
-    return gold_totals(spark, _store_gold(spark, data_dir))
+    return gold_totals(spark, store_gold(spark, store_silver(spark, data_dir)))
 
 
 def gold_sql_views(spark: SparkSession, data_dir: str, sql: str = TOP_DIAGNOSES_SQL) -> DataFrame:
     """An analyst's SQL over stored gold; by default the five most frequent diagnoses per year and plan."""
-    return query_gold(spark, _store_gold(spark, data_dir), sql)
+    return query_gold(spark, store_gold(spark, store_silver(spark, data_dir)), sql)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLAIMS_SUMMARY.read(spark, gold_path).withColumn("refreshed", F.col("service_month").isin(rewritten))
 
 
+def gold_public_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly diagnosis figures that may be shared outside, because none rests on only a few patients."""
+    silver = read_silver(spark, data_dir, "service_date", "diagnosis_code", "patient_id", "billed_amount")
+    return releasable_trends(silver)
+
+
 def approx_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider scorecard with estimated distinct counts."""
     return estimates.estimated_scorecard(read_silver(spark, data_dir, *_PROVIDER_COLUMNS))
@@ -102,9 +109,3 @@ def approx_billed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of billed amounts per plan and year."""
     silver = read_silver(spark, data_dir, "insurance_plan", "service_year", "billed_amount")
     return estimates.estimated_billed_quantiles(silver)
-
-
-def _store_gold(spark: SparkSession, data_dir: str) -> str:
-    gold_path = scratch_path(spark, "gold")
-    rebuild_gold(read_table(spark, store_silver(spark, data_dir)), gold_path)
-    return gold_path

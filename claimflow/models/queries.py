@@ -10,8 +10,8 @@ from claimflow.models import outcomes
 from claimflow.models.forecast import volume_forecast
 from claimflow.models.high_cost import high_cost_risk
 from claimflow.models.segments import segment_patients
-from claimflow.silver.queries import read_silver
 from claimflow.storage.scratch import scratch_path
+from claimflow.views import read_silver
 
 # Models learn from care before this day and are tested on care from it on.
 CUTOFF = dt.date(2025, 7, 1)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.clinical.queries import read_patients
 from claimflow.network import providers
 from claimflow.network.identity import identity_clusters
-from claimflow.silver.queries import read_silver
+from claimflow.views import read_patients, read_silver
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,25 +37,41 @@ def require_anonymous(tables: Mapping[str, DataFrame]) -> None:
 
 def leaked_personal_data(silver: DataFrame, patients: DataFrame) -> DataFrame:
     """The claims whose text columns contain their own patient's family name or birth date."""
-    name = comparable_name("family_name")
-    secrets = patients.select(
-        "patient_id",
-        F.when(F.length(F.trim("family_name")) >= MIN_NAME_LENGTH, name).alias("name"),
-        F.col("birth_date").cast("string").alias("birth_date"),
-    )
 
     def finding(column: str, kind: str) -> Column:
-        leaks = (F.col(column) != REDACTED) & F.lower(column).contains(F.col(kind))
-        return F.when(leaks, F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("phi_kind")))
+        labels = F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("phi_kind"))
+        return F.when(_reveals(column, kind), labels)
 
     findings = F.array(*(finding(column, kind) for column in SEARCHED_COLUMNS for kind in ("name", "birth_date")))
     return (
-        silver.join(secrets, "patient_id")
+        silver.join(_secrets(patients), "patient_id")
         .select("claim_id", F.inline(findings), "provider_npi")
         .where(F.col("phi_kind").isNotNull())
     )
 
 
+def scrub_descriptions(
+    silver: DataFrame, patients: DataFrame, diagnosis_codes: DataFrame, procedure_codes: DataFrame
+) -> DataFrame:
+    """Silver with each description that leaks replaced by its code's listed one, or redacted if there is none.
+
+    The whole text goes, because a note that names the patient tends to say more about them. `is_scrubbed`
+    marks the claims that changed.
+    """
+    claims = silver.join(_secrets(patients), "patient_id", "left")
+    safe = {}
+    for kind, code_list in {"diagnosis": diagnosis_codes, "procedure": procedure_codes}.items():
+        code, description, listed = f"{kind}_code", f"{kind}_description", f"listed_{kind}"
+        claims = claims.join(code_list.select(code, F.col(description).alias(listed)), code, "left")
+        leaks = _reveals(description, "name") | _reveals(description, "birth_date")
+        safe[description] = F.when(leaks, F.coalesce(listed, F.lit(REDACTED))).otherwise(F.col(description))
+    return (
+        claims.withColumns({"sent": F.array(*safe)} | safe)
+        .withColumn("is_scrubbed", F.array(*safe) != F.col("sent"))
+        .select(*silver.columns, "is_scrubbed")
+    )
+
+
 def conflicting_demographics(fhir_patients: DataFrame, hl7_patients: DataFrame) -> DataFrame:
     """The personal fields in which the two feeds disagree about a patient. A null disagrees with nothing."""
 
@@ -74,3 +90,13 @@ def conflicting_demographics(fhir_patients: DataFrame, hl7_patients: DataFrame)
         F.col("hl7.file_id").alias("hl7_file_id"),
         F.col("fhir.run_date").alias("fhir_run_date"),
     )
+
+
+def _secrets(patients: DataFrame) -> DataFrame:
+    """Each patient's `name` and `birth_date` as the text to search for."""
+    name = F.when(F.length(F.trim("family_name")) >= MIN_NAME_LENGTH, comparable_name("family_name"))
+    return patients.select("patient_id", name.alias("name"), F.col("birth_date").cast("string"))
+
+
+def _reveals(column: str, secret: str) -> Column:
+    return (F.col(column) != REDACTED) & F.lower(column).contains(F.col(secret))

@@ -5,27 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.clinical.encounters import latest_patient_details
-from claimflow.clinical.queries import read_patients
 from claimflow.gold.publish import GOLD_TABLES
 from claimflow.quality import audits, feeds, privacy
+from claimflow.quality.feed_suites import check_feeds
+from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.profile import profile_text_columns
 from claimflow.quality.report import GOLD_THRESHOLD, layer_scores, validate_layers
 from claimflow.quality.suites import DEFAULT_LIMITS, Limits, failure_alerts, run_suite
 from claimflow.schemas import CLAIM_COLUMNS
-from claimflow.silver.queries import read_silver
 from claimflow.sources.dataset import FEEDS, read_feed, read_input
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import store
+from claimflow.storage.tables import read_table, store
+from claimflow.views import read_patients, read_silver, store_gold, store_silver
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The result of each rule on the claims as delivered."""
-    return _stored_results(read_input(spark, data_dir, "raw_claims"), "bronze", limits)
+    return _stored(run_suite(read_input(spark, data_dir, "raw_claims"), "bronze", limits))
 
 
 def dq_silver_suite(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The result of each rule on the cleaned claims."""
-    return _stored_results(read_silver(spark, data_dir), "silver", limits)
+    return _stored(run_suite(read_silver(spark, data_dir), "silver", limits))
+
+
+def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each rule on the stored gold tables, among them that each adds up to silver."""
+    silver_path = store_silver(spark, data_dir)
+    return _stored(check_gold(read_table(spark, silver_path), store_gold(spark, silver_path)))
+
+
+def dq_feed_suites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each rule on the patient exports, FHIR bundles, HL7 messages and lab files."""
+    files = (read_feed(spark, data_dir, name) for name in ("fhir_bundles", "hl7_messages", "lab_files"))
+    return _stored(check_feeds(read_input(spark, data_dir, "fhir_patients"), *files))
 
 
 def dq_validation_run(spark: SparkSession, data_dir: str, threshold: float = GOLD_THRESHOLD) -> DataFrame:
@@ -78,6 +91,12 @@ def phi_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.leaked_personal_data(silver, read_patients(spark, data_dir))
 
 
+def phi_text_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the descriptions that give the patient away were replaced by those of the code lists."""
+    code_lists = (read_input(spark, data_dir, name) for name in ("diagnosis_codes", "procedure_codes"))
+    return privacy.scrub_descriptions(read_silver(spark, data_dir), read_patients(spark, data_dir), *code_lists)
+
+
 def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whom the FHIR and the HL7 feed describe differently."""
     from_hospitals = latest_patient_details(read_feed(spark, data_dir, "hl7_messages"))
@@ -104,5 +123,5 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns(read_input(spark, data_dir, "raw_claims"), CLAIM_COLUMNS)
 
 
-def _stored_results(claims: DataFrame, layer: str, limits: Limits) -> DataFrame:
-    return store(run_suite(claims, layer, limits), scratch_path(claims.sparkSession, "rule_results")).drop("row_count")
+def _stored(results: DataFrame) -> DataFrame:
+    return store(results, scratch_path(results.sparkSession, "rule_results")).drop("row_count")

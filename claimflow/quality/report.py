@@ -72,6 +72,13 @@ def require_gold_quality(results: DataFrame, threshold: float = GOLD_THRESHOLD)
         )
 
 
+def require_all_passed(results: DataFrame) -> None:
+    """Fail, naming them, if any rules failed."""
+    failed = sorted(result.rule for result in results.where(~F.col("success")).collect())
+    if failed:
+        raise QualityError(f"rules failed: {', '.join(failed)}")
+
+
 def _page(results: Sequence[Row]) -> str:
     def table_row(tag: str, cells: Sequence[object]) -> str:
         return "<tr>" + "".join(f"<{tag}>{escape(str(cell))}</{tag}>" for cell in cells) + "</tr>"

@@ -63,6 +63,12 @@ def row_count_between(name: str, low: int, high: int) -> Rule:
     return Rule(name, F.count("*"), (~F.count("*").between(low, high)).cast("long"))
 
 
+def total_equals(name: str, column: str, expected: float, tolerance: float = 0) -> Rule:
+    """The column adds up to `expected`, give or take that share of it. Any other sum is one failure."""
+    is_off = F.abs(sum_or_zero(column) - expected) > tolerance * abs(expected)
+    return Rule(name, F.count("*"), is_off.cast("long"))
+
+
 def evaluate(rows: DataFrame, rules: Sequence[Rule], layer: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per rule, for the whole table or for each group of `by`.
 

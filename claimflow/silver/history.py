@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.functions.measures import month_number, month_start
+from claimflow.functions.measures import month_number, month_start, sum_or_zero
 from claimflow.functions.parsing import SECONDS_PER_DAY
 from claimflow.operators.dedup import window_per
 from claimflow.operators.timeline import Timeline
@@ -85,6 +87,40 @@ def arrival_triangle(bronze: DataFrame) -> DataFrame:
     return cells.withColumns({"cumulative_claims": so_far, "completion": so_far / F.sum("claim_count").over(month)})
 
 
+def restated_months(bronze: DataFrame, closed_on: dt.date) -> DataFrame:
+    """Each month of care as silver showed it when the books were closed, and as it does now.
+
+    The close saw the rows that had landed before `closed_on`. Its claims, plus those that came late or
+    moved in from another month, less those that moved out, are the current ones. `repriced_claims` stayed
+    in their month but bill another amount.
+    """
+
+    def state(rows: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(month_start("service_date").alias("month"), "billed_amount")
+        claims = silver_claims(rows, ["claim_id", "service_date", "billed_amount"])
+        return claims.select("claim_id", figures.alias(name))
+
+    at_close = state(bronze.where(F.col("ingest_date") < closed_on), "old")
+    was_here, is_here = (F.col(f"{name}.month").eqNullSafe(F.col("service_month")) for name in ("old", "new"))
+    was_known, old_bill, new_bill = F.col("old").isNotNull(), F.col("old.billed_amount"), F.col("new.billed_amount")
+    return (
+        state(bronze, "new")
+        .join(at_close, "claim_id", "left")
+        .withColumn("service_month", F.explode(F.array_distinct(F.array_compact(F.array("old.month", "new.month")))))
+        .groupBy("service_month")
+        .agg(
+            F.count_if(was_here).alias("reported_claims"),
+            sum_or_zero(F.when(was_here, old_bill)).alias("reported_billed"),
+            F.count_if(~was_known).alias("late_claims"),
+            F.count_if(was_known & ~was_here).alias("moved_in"),
+            F.count_if(~is_here).alias("moved_out"),
+            F.count_if(was_here & is_here & (old_bill != new_bill)).alias("repriced_claims"),
+            F.count_if(is_here).alias("current_claims"),
+            sum_or_zero(F.when(is_here, new_bill)).alias("current_billed"),
+        )
+    )
+
+
 def _state_changes(bronze: DataFrame) -> Timeline:
     """The timed, valid rows that open a version of their claim."""
     moment = ["claim_id", "ingested_at"]

@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import COMPACT_DATE, finite_number
 from claimflow.silver import history
-from claimflow.silver.claims import SILVER_COLUMNS, key_deduplicated_claims, rejected_rows, silver_claims
-from claimflow.silver.load import MergeMode, load_silver, merge_actions, merge_batch
-from claimflow.sources.claim_json import parse_claim_files
-from claimflow.sources.dataset import read_feed, read_input
+from claimflow.silver.claims import key_deduplicated_claims, rejected_rows, silver_claims
+from claimflow.silver.load import MergeMode, merge_actions, merge_batch
+from claimflow.silver.repair import recovered_versions
+from claimflow.sources.dataset import read_input
 from claimflow.storage.scratch import materialize, scratch_path
 from claimflow.storage.tables import read_table, store
+from claimflow.views import new_bronze_rows, store_silver
 
-
-def read_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Silver as a plan over the folder's bronze claims, for reports. Naming the `columns` needed makes it cheaper."""
-    return silver_claims(read_input(spark, data_dir, "raw_claims"), columns or SILVER_COLUMNS)
-
-
-def store_silver(spark: SparkSession, data_dir: str) -> str:
-    """Load the folder's bronze claims into a new silver table and return its path."""
-    path = scratch_path(spark, "silver")
-    load_silver(read_input(spark, data_dir, "raw_claims"), path)
-    return path
-
-
-def new_bronze_rows(spark: SparkSession, data_dir: str, *extra_fields: str) -> DataFrame:
-    """The claims in the folder's claim files, which are not in bronze yet."""
-    return parse_claim_files(read_feed(spark, data_dir, "claim_files"), extra_fields)
+HALF_YEAR_CLOSE = dt.date(2025, 7, 1)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +60,11 @@ def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(rejected_rows(read_input(spark, data_dir, "raw_claims")), scratch_path(spark, "rejected_claims"))
 
 
+def recovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows that are won back by repairing rejected rows whose meaning is beyond doubt."""
+    return recovered_versions(read_input(spark, data_dir, "raw_claims"))
+
+
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that a claim has been in, with the time span of each."""
     return history.claim_versions(read_input(spark, data_dir, "raw_claims"))
@@ -90,3 +83,8 @@ def daily_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month of care was as its claims came in."""
     return history.arrival_triangle(read_input(spark, data_dir, "raw_claims"))
+
+
+def monthly_restatement(spark: SparkSession, data_dir: str, closed_on: dt.date = HALF_YEAR_CLOSE) -> DataFrame:
+    """Each month's claims as reported at a past close, as they stand now, and what explains the difference."""
+    return history.restated_months(read_input(spark, data_dir, "raw_claims"), closed_on)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimflow.operators.dedup import first_per_key
+from claimflow.schemas import DELIVERED_FILES, HL7_FILES
 from claimflow.session import core_count, default_settings
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, replace_partitions
@@ -73,6 +74,13 @@ def watch_table(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).options(**options).parquet(path).select(schema.names)
 
 
+def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A growing table of delivered files as a stream, whether it calls their text `body` or `message`."""
+    either = StructType([*DELIVERED_FILES, HL7_FILES["message"]])
+    files = watch_table(spark, path, either, files_per_batch)
+    return files.withColumn("body", F.coalesce("body", "message")).drop("message")
+
+
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The unchanged rows of a stored table as a stream of about so many batches, for backfills.
 
