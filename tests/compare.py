@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -43,6 +45,12 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def pick(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or sorted tuples of several."""
+    picked = rows_of(rows.select(*columns))
+    return picked if len(columns) > 1 else [value for (value,) in picked]
+
+
 def rows_of(rows: DataFrame | list) -> list[tuple]:
     """Sorted tuples, with times in UTC and without a zone."""
     if isinstance(rows, DataFrame):
@@ -50,6 +58,13 @@ def rows_of(rows: DataFrame | list) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the final one if `rows` has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.UTC).replace(tzinfo=None)
@@ -57,7 +72,8 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    """Nulls come first. Doubles count last, so that their rounding cannot reorder rows that differ otherwise."""
+    exact = [(value is not None, 0 if value is None or isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
 
 
