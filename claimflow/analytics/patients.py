@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimflow.clinical.encounters import ADMISSION
 from claimflow.functions.parsing import utc_date
 from claimflow.operators.asof import join_latest
+from claimflow.operators.lookup import join_lookup
 from claimflow.operators.timeline import Timeline
 from claimflow.storage.scratch import materialize
 
@@ -73,8 +74,7 @@ def condition_pairs(silver: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
     """
     chronic = _chronic(diagnosis_codes).select("diagnosis_code", F.col("diagnosis_code").alias("condition"))
     profiles = materialize(
-        silver.dropna(subset="patient_id")
-        .join(chronic, "diagnosis_code", "left")
+        join_lookup(silver.dropna(subset="patient_id"), chronic, "diagnosis_code", "left")
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("condition")).alias("conditions"))
         .groupBy("conditions")
@@ -102,7 +102,7 @@ def chronic_prevalence(silver: DataFrame, patients: DataFrame, diagnosis_codes:
     homes = patients.select("patient_id", "state")
     populations = homes.groupBy(F.col("state").alias("home_state")).agg(F.count("*").alias("population"))
     return (
-        silver.join(chronic, "diagnosis_code", "left_semi")
+        join_lookup(silver, chronic, "diagnosis_code", "left_semi")
         .groupBy("patient_id", *condition)
         .agg(F.sum("billed_amount").alias("billed"))
         .join(homes, "patient_id")
@@ -142,9 +142,9 @@ def care_gaps(
         .groupBy("patient_id")
         .agg(F.max("lab_date").alias("last_lab_date"))
     )
+    earlier = silver.where(F.col("patient_id").isNotNull() & (F.col("service_date") < as_of))
     return (
-        silver.where(F.col("patient_id").isNotNull() & (F.col("service_date") < as_of))
-        .join(_chronic(diagnosis_codes), "diagnosis_code", "left_semi")
+        join_lookup(earlier, _chronic(diagnosis_codes), "diagnosis_code", "left_semi")
         .groupBy("patient_id", "diagnosis_code")
         .agg(F.count_distinct("service_date").alias("visit_days"), F.max("service_date").alias("last_service_date"))
         .where((F.col("visit_days") >= ESTABLISHED_AFTER_VISITS) & (F.col("last_service_date") < gap_start))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.lookup import join_lookup
 from claimflow.operators.quantiles import exact_percentiles, order_statistics, start_of_top, top_count
 from claimflow.storage.scratch import materialize
 
@@ -39,8 +40,7 @@ def price_index(silver: DataFrame) -> DataFrame:
     claims = _priced(silver, "service_year", "provider_npi")
     medians = materialize(exact_percentiles(claims, _PRICE_GROUP, "billed_amount", [50]))
     return (
-        claims.where(F.col("provider_npi").isNotNull())
-        .join(medians, _PRICE_GROUP)
+        join_lookup(claims.dropna(subset="provider_npi"), medians, _PRICE_GROUP)
         .groupBy("provider_npi")
         .agg(
             F.count("*").alias("claim_count"),
@@ -58,7 +58,7 @@ def outlier_claims(silver: DataFrame, ranges: float = FENCE_RANGES) -> DataFrame
     fence = F.col("p75") + ranges * (F.col("p75") - F.col("p25"))
     fences = exact_percentiles(claims, ["procedure_code"], "billed_amount", [25, 75]).withColumn("upper_fence", fence)
     return (
-        claims.join(materialize(fences), "procedure_code")
+        join_lookup(claims, materialize(fences), "procedure_code")
         .where(F.col("billed_amount") > F.col("upper_fence"))
         .select("claim_id", "provider_npi", "procedure_code", "billed_amount", "upper_fence")
         .withColumn("times_fence", F.col("billed_amount") / F.col("upper_fence"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import top_per_key
 from claimflow.operators.groups import ranks_of_values, with_group_minimum
+from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 OUTLIER_Z_SCORE = 3
@@ -55,8 +56,7 @@ def denial_outliers(silver: DataFrame, z_limit: float = OUTLIER_Z_SCORE) -> Data
     expected = F.sum(claims * rate)
     z_score = F.try_divide(F.sum("denied") - expected, F.sqrt(F.sum(claims * rate * (1 - rate))))
     return (
-        cells.where(F.col("provider_npi").isNotNull())
-        .join(rates, "mix")
+        join_lookup(cells.dropna(subset="provider_npi"), rates, "mix")
         .groupBy("provider_npi")
         .agg(
             F.sum(claims).alias("claim_count"),
@@ -74,7 +74,7 @@ def repeated_services(silver: DataFrame) -> DataFrame:
     claims = silver.dropna(subset=SERVICE_KEY).withColumn("is_paid", is_paid)
     first_billed = F.struct("ingested_at", "claim_id", "billed_amount", "is_paid")
     return (
-        with_group_minimum(claims, SERVICE_KEY, first_billed, "original", row_id="claim_id")
+        with_group_minimum(claims, SERVICE_KEY, first_billed, "original")
         .where(F.col("claim_id") != F.col("original.claim_id"))
         .select(
             "claim_id",

@@ -9,7 +9,8 @@ from claimflow.functions import hl7
 from claimflow.functions.parsing import COMPACT_DATE, COMPACT_TIME, exact_date, exact_timestamp
 from claimflow.functions.text import standard_code
 from claimflow.operators.dedup import first_per_key
-from claimflow.sources.files import spread
+from claimflow.operators.lookup import join_lookup
+from claimflow.sources.files import spread_files
 from claimflow.sources.hl7_messages import readable_messages
 from claimflow.storage.tables import store_with_quarantine
 
@@ -54,7 +55,7 @@ def kept_messages(files: DataFrame) -> DataFrame:
     """
     is_unmarked = F.col("facility").isNull() | F.col("control_id").isNull()
     identity = ["facility", "control_id", F.when(is_unmarked, F.col("file_id"))]
-    return first_per_key(message_events(spread(files)), identity, ["file_id"]).where(F.col("patient_id").isNotNull())
+    return first_per_key(message_events(spread_files(files)), identity, ["file_id"]).dropna(subset="patient_id")
 
 
 def visit_events(files: DataFrame) -> DataFrame:
@@ -124,4 +125,5 @@ def checked_diagnoses(files: DataFrame, diagnosis_codes: DataFrame) -> DataFrame
         .when(F.col("diagnosis_description") == F.col("listed"), "ok")
         .otherwise("other_description")
     )
-    return diagnoses.join(listed, "diagnosis_code", "left").select(*diagnoses.columns, code_check.alias("code_check"))
+    checked = join_lookup(diagnoses, listed, "diagnosis_code", "left")
+    return checked.select(*diagnoses.columns, code_check.alias("code_check"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start
+from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 # The smallest group that health statistics customarily show.
@@ -29,7 +30,7 @@ def releasable_trends(silver: DataFrame, min_patients: int = MIN_PATIENTS) -> Da
     )
     is_large = F.col("patient_count") >= min_patients
     shown = materialize(_figures(per_patient.dropna(subset="diagnosis_code"), cell).where(is_large))
-    rest = _figures(per_patient.join(shown, cell, "left_anti"), ["month"]).select(
+    rest = _figures(join_lookup(per_patient, shown, cell, "left_anti"), ["month"]).select(
         "month",
         *(F.when(is_large, F.col(name)).alias(name) for name in _FIGURES),
         F.when(is_large, "pooled").otherwise("withheld").alias("disclosure"),

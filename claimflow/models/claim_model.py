@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import utc_date
 from claimflow.models.linear import LinearModel
+from claimflow.operators.lookup import join_lookup
 from claimflow.session import concurrently
 from claimflow.storage.folders import Location
 from claimflow.storage.tables import read_table, write_table
@@ -93,7 +94,7 @@ class ClaimModel:
             return -F.log(1 / _clamp(mean, 1e-6, 1 - 1e-6) - 1) if self.is_binary else mean
 
         for category in CATEGORIES:
-            claims = claims.join(read_table(claims.sparkSession, f"{self.path}/{category}"), category, "left")
+            claims = join_lookup(claims, read_table(claims.sparkSession, f"{self.path}/{category}"), category, "left")
         relative_bill = _clamp(F.zeroifnull(F.log("billed_amount") - F.col("procedure_log_bill")), -2.0, 2.0)
         filed_late = F.datediff(utc_date("ingested_at"), "service_date") > LATE_FILING_DAYS
         return claims.withColumns(

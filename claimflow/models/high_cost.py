@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.measures import month_number, sum_or_zero
 from claimflow.models.evaluation import areas_under_roc, report_quality
 from claimflow.models.linear import LinearModel
+from claimflow.operators.lookup import join_lookup
 from claimflow.operators.quantiles import order_statistics, start_of_top
 from claimflow.storage.folders import Location
 from claimflow.storage.scratch import materialize
@@ -88,4 +89,4 @@ def _labelled(cohorts: DataFrame) -> DataFrame:
     """Mark those who cost something and at least as many cents as the last place in their cohort's top."""
     bars = order_statistics(cohorts, ["is_training"], "next_cents", {"bar": start_of_top(TOP_PERCENT)})
     is_high_cost = (F.col("next_billed") > 0) & (F.col("next_cents") >= F.col("bar.value"))
-    return cohorts.join(materialize(bars), "is_training").withColumn("high_cost", is_high_cost.cast("int"))
+    return join_lookup(cohorts, materialize(bars), "is_training").withColumn("high_cost", is_high_cost.cast("int"))

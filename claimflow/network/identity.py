@@ -36,7 +36,7 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         F.col("birth_date").isNotNull() & (F.col("first") != "") & (F.col("second") != "")
     )
     links = (
-        with_group_minimum(details, ["birth_date", "kind", "first", "second"], F.col("patient_id"), "src", "patient_id")
+        with_group_minimum(details, ["birth_date", "kind", "first", "second"], F.col("patient_id"), "src")
         .select("src", F.col("patient_id").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )

@@ -7,23 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.operators.dedup import window_per
+from claimflow.operators.layout import heavy_key_hashes
 
-def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str, row_id: str) -> DataFrame:
-    """The rows of groups with more than one row, each with its group's least `value`. Keys must not be null.
 
-    Groups are salted by `row_id`. The minimum is taken per salt and then across a group's salts, and the
-    join back is on the salted key, so it spreads a large group over all tasks. `rows` is read twice.
+def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each row with its group's least `value`. Keys must not be null.
+
+    An ordinary group is one window. The rows of a heavy group stay in the tasks that hold them: its
+    minimum is aggregated in two steps and sent back to them.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
-    group = Window.partitionBy(F.xxhash64(*keys), *keys)
-    minima = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.min(value).alias(name), F.count("*").alias("_size"))
-        .withColumns({name: F.min(name).over(group), "_size": F.sum("_size").over(group)})
-        .where(F.col("_size") > 1)
-    )
-    return salted.join(minima, [*keys, "_salt"]).drop("_salt", "_size")
+    minimum = F.min(value).over(window_per(keys))
+    heavy = heavy_key_hashes(rows, keys)
+    if not heavy:
+        return rows.withColumn(name, minimum)
+    is_heavy = F.xxhash64(*keys).isin(heavy)
+    # There is one row for each heavy key, so at most one per shuffle partition.
+    minima = F.broadcast(rows.where(is_heavy).groupBy(*keys).agg(F.min(value).alias(name)))
+    return rows.where(~is_heavy).withColumn(name, minimum).unionByName(rows.where(is_heavy).join(minima, list(keys)))
 
 
 def ranks_of_values(rows: DataFrame, group: str, value: str, name: str, descending: bool = False) -> DataFrame:

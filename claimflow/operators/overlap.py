@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import top_per_key
+from claimflow.session import SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import materialize
 
 HUB_SETS = 64
@@ -61,7 +62,7 @@ def _pairs(memberships: DataFrame) -> DataFrame:
 
 def _pairs_in_blocks(memberships: DataFrame, block_size: int) -> DataFrame:
     """Like `_pairs`, with the work for one member divided among many tasks."""
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = SHUFFLE_PARTITIONS.of(memberships.sparkSession)
     blocks = F.least(F.ceil(F.col("reach") / block_size), F.lit(tasks))
     left = memberships.select(
         "member", F.col("owner").alias("a"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")

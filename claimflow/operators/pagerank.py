@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import materialize
 
-BROADCAST_BYTES = 8 * 2**20
 _SCORE_ROW_BYTES = 48
 _ITERATIONS_PER_TABLE = 5
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `score` after so many iterations from equal scores. Scores add up to 1.
 
     `nodes` holds the distinct, non-null text ids and `edges` the columns `src`, `dst` and `weight`; both
@@ -28,7 +26,7 @@ def page_rank(
     size = nodes.agg(F.count("*").alias("nodes"), score_bytes.alias("bytes")).first()
     if not size.nodes:
         return nodes.withColumn("score", F.lit(0.0))
-    copies = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = SHUFFLE_PARTITIONS.of(nodes.sparkSession)
     pool, even_share = F.lit(None).cast("string"), F.lit(1 / size.nodes)
 
     outflows = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
@@ -48,8 +46,9 @@ def page_rank(
     links = materialize(to_nodes.union(to_pool))
 
     scores = nodes.select("node", even_share.alias("score")).union(nodes.agg(pool, F.sum("pooled") * even_share))
+    is_small = size.bytes < BROADCAST_BYTES.of(nodes.sparkSession)
     for done in range(1, iterations + 1):
-        scores = _hand_on(scores, links, copies, is_small=size.bytes <= broadcast_bytes)
+        scores = _hand_on(scores, links, copies, is_small)
         if done % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
     return scores.where(F.col("node").isNotNull())

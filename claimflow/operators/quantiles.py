@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import whole_quotient
+from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 # A bucket is about 0.4 percent of its values wide.
@@ -51,7 +52,7 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, positions
     by_value = Window.partitionBy(*keys, "bucket").orderBy(F.desc(value))
     higher_values = by_value.rowsBetween(Window.unboundedPreceding, -1)
     values = (
-        bucketed.join(materialize(buckets), [*keys, "bucket"])
+        join_lookup(bucketed, materialize(buckets), [*keys, "bucket"])
         .groupBy(*keys, "bucket", "n", "end", "sum_above", value)
         .agg(F.count("*").alias("size"))
         .withColumns(

@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import window_per
+from claimflow.operators.layout import heavy_key_hashes
 from claimflow.storage.scratch import materialize
 
-HEAVY_KEY_ROWS = "spark.claimflow.heavyKeyRows"
-_DEFAULT_HEAVY_KEY_ROWS = 100_000
-_SAMPLED_ROWS_OF_HEAVY_KEY = 100
-
 _SLICE = "_slice"
 _WHOLE_KEY = -1
 
@@ -100,20 +97,6 @@ class Timeline:
         return replace(self, frame=joined.withColumn(name, combine(name, "_carried")).select(scanned.columns))
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more than about `spark.claimflow.heavyKeyRows` rows, at most one per shuffle partition.
-
-    Any key beyond that many is no larger than an average partition. The sizes are estimates: they
-    decide how the work is divided and have no bearing on its result.
-    """
-    settings = rows.sparkSession.conf
-    threshold = int(settings.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_HEAVY_KEY / threshold)
-    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heaviest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.limit(int(settings.get("spark.sql.shuffle.partitions"))).collect()]
-
-
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

@@ -12,7 +12,7 @@ from claimflow.functions.measures import month_start, percent, sum_or_zero
 from claimflow.functions.text import standard_code
 from claimflow.quality.checks import hard_check_counts
 from claimflow.schemas import BRONZE_CLAIMS
-from claimflow.silver.claims import is_valid, typed_claims, valid_claims, winning_versions
+from claimflow.silver.claims import is_valid, typed_claims, winning_versions
 
 
 def batch_profiles(bronze: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def batch_profiles(bronze: DataFrame) -> DataFrame:
     counts = hard_check_counts()
     delivered = typed_claims(bronze).groupBy("ingest_date").agg(*(count.alias(name) for name, count in counts.items()))
     cleaned = (
-        winning_versions(valid_claims(bronze), ["ingest_date", "is_denied"], per=["claim_id", "ingest_date"])
+        winning_versions(bronze, ["ingest_date", "is_denied"], per=["ingest_date"])
         .groupBy("ingest_date")
         .agg(F.count("*").alias("total_rows"), F.sum("is_denied").alias("denials"))
     )
@@ -44,7 +44,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("bronze_rows"), F.count_if(~is_valid()).alias("rejected_rows"))
     )
     winners = (
-        winning_versions(valid_claims(bronze), ["billed_amount", "ingest_date"])
+        winning_versions(bronze, ["billed_amount", "ingest_date"])
         .groupBy("ingest_date")
         .agg(F.count("*").alias("silver_rows"), F.sum("billed_amount").alias("silver_billed"))
     )

@@ -13,7 +13,7 @@ from claimflow.functions import hl7
 from claimflow.functions.documents import parse_objects
 from claimflow.functions.measures import sum_or_zero
 from claimflow.schemas import CLAIM_AMOUNTS, CLAIM_FIELDS
-from claimflow.sources.files import spread
+from claimflow.sources.files import spread_files
 from claimflow.sources.hl7_messages import readable_messages
 
 EXPECTED_CLAIM_TYPES = {field: "number" if field in CLAIM_AMOUNTS else "string" for field in CLAIM_FIELDS}
@@ -67,7 +67,7 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
 
     claims = parse_objects(F.col("body"), MapType(StringType(), VariantType()))
     shapes = (
-        spread(files)
+        spread_files(files)
         .withColumn("claim", F.explode(claims))
         .withColumns({"names": F.map_keys("claim"), "types": F.transform(F.map_values("claim"), json_type)})
         .groupBy("run_date", "file_id", "names", "types")
@@ -107,7 +107,7 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
 
     header = hl7.fields(hl7.first_segment("body", hl7.HEADER))
     shapes = (
-        readable_messages(spread(files))
+        readable_messages(spread_files(files))
         .groupBy(
             F.nullif(F.get(header, 3), F.lit("")).alias("facility"),
             F.transform(hl7.segments("body"), inspect).alias("present"),

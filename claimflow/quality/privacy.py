@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import labels_of
 from claimflow.functions.text import PERSONAL_COLUMNS, REDACTED, comparable_name
+from claimflow.operators.lookup import join_lookup
 from claimflow.quality.checks import QualityError
 
 SEARCHED_COLUMNS = (*PERSONAL_COLUMNS, "diagnosis_description", "procedure_description")
@@ -42,9 +43,10 @@ def leaked_personal_data(silver: DataFrame, patients: DataFrame) -> DataFrame:
         labels = F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("phi_kind"))
         return F.when(_reveals(column, kind), labels)
 
+    secrets = _secrets(patients)
     findings = F.array(*(finding(column, kind) for column in SEARCHED_COLUMNS for kind in ("name", "birth_date")))
     return (
-        silver.join(_secrets(patients), "patient_id")
+        join_lookup(silver.select("claim_id", "patient_id", "provider_npi", *SEARCHED_COLUMNS), secrets, "patient_id")
         .select("claim_id", F.inline(findings), "provider_npi")
         .where(F.col("phi_kind").isNotNull())
     )
@@ -58,11 +60,11 @@ def scrub_descriptions(
     The whole text goes, because a note that names the patient tends to say more about them. `is_scrubbed`
     marks the claims that changed.
     """
-    claims = silver.join(_secrets(patients), "patient_id", "left")
+    claims = join_lookup(silver, _secrets(patients), "patient_id", "left")
     safe = {}
     for kind, code_list in {"diagnosis": diagnosis_codes, "procedure": procedure_codes}.items():
         code, description, listed = f"{kind}_code", f"{kind}_description", f"listed_{kind}"
-        claims = claims.join(code_list.select(code, F.col(description).alias(listed)), code, "left")
+        claims = join_lookup(claims, code_list.select(code, F.col(description).alias(listed)), code, "left")
         leaks = _reveals(description, "name") | _reveals(description, "birth_date")
         safe[description] = F.when(leaks, F.coalesce(listed, F.lit(REDACTED))).otherwise(F.col(description))
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,24 @@ SESSION_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A number that a session may set under `key`."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# These decide how work is divided and have no bearing on any result.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+SMALL_INPUT_BYTES = Setting("spark.claimflow.smallInputBytes", 32 * 2**20)
+BROADCAST_BYTES = Setting("spark.claimflow.broadcastBytes", 8 * 2**20)
+HEAVY_KEY_ROWS = Setting("spark.claimflow.heavyKeyRows", 100_000)
+
+
 def build_session(
     app_name: str = "claimflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

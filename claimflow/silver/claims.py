@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.parsing import COMPACT_DATE, ISO_DATE, exact_date, finite_number, iso_timestamp
 from claimflow.functions.text import PERSONAL_COLUMNS, redacted_columns, standard_code
 from claimflow.operators.dedup import first_per_key
+from claimflow.operators.layout import spread
 
 # The states that a claim can be in.
 STATUSES = ("APPROVED", "DENIED", "PENDING", "ADJUSTED")
@@ -66,20 +67,23 @@ _SETTLED_BY = {
 
 def typed_claims(bronze: DataFrame, date_layout: str = ISO_DATE) -> DataFrame:
     """Bronze rows with parsed values and standard codes. No row is dropped; unreadable values become null."""
-    return bronze.withColumns(
-        {
-            "claim_id": F.col("id"),
-            "service_date": exact_date("service_date", date_layout),
-            "diagnosis_code": standard_code("diagnosis_code"),
-            "procedure_code": standard_code("procedure_code"),
-            "claim_status": F.upper("status"),
-            # Only the exact spelling sets the flag: "denied" has the status DENIED but is not counted.
-            "is_denied": F.col("status").eqNullSafe("DENIED").cast("int"),
-            "billed_amount": finite_number("billed_amount"),
-            "approved_amount": finite_number("approved_amount"),
-            "ingested_at": iso_timestamp("_ingested_at"),
-        }
-    )
+    return bronze.withColumns(_typed_columns(date_layout))
+
+
+@cache
+def _typed_columns(date_layout: str) -> dict[str, Column]:
+    return {
+        "claim_id": F.col("id"),
+        "service_date": exact_date("service_date", date_layout),
+        "diagnosis_code": standard_code("diagnosis_code"),
+        "procedure_code": standard_code("procedure_code"),
+        "claim_status": F.upper("status"),
+        # Only the exact spelling sets the flag: "denied" has the status DENIED but is not counted.
+        "is_denied": F.col("status").eqNullSafe("DENIED").cast("int"),
+        "billed_amount": finite_number("billed_amount"),
+        "approved_amount": finite_number("approved_amount"),
+        "ingested_at": iso_timestamp("_ingested_at"),
+    }
 
 
 def requirements() -> dict[str, Column]:
@@ -92,6 +96,7 @@ def requirements() -> dict[str, Column]:
     }
 
 
+@cache
 def is_valid() -> Column:
     """Whether a typed row meets all requirements."""
     return reduce(and_, requirements().values())
@@ -116,10 +121,16 @@ def precedence(columns: Sequence[str] = SILVER_COLUMNS) -> list[Column]:
 
 
 def winning_versions(
-    versions: DataFrame, columns: Sequence[str] = SILVER_COLUMNS, per: Sequence[str] = ("claim_id",)
+    bronze: DataFrame, columns: Sequence[str], per: Sequence[str] = (), date_layout: str = ISO_DATE
 ) -> DataFrame:
-    """`columns` of the one winning row among the valid versions that are equal in `per`."""
-    winners = first_per_key(versions, per, precedence([name for name in columns if name not in per]))
+    """`columns` of each claim's winning valid row, or of its winner for each value of the typed columns `per`.
+
+    Invalid rows are ranked last and dropped afterwards. As a filter at the scan they would have every
+    amount and date parsed twice.
+    """
+    versions = typed_claims(spread(bronze.dropna(subset="id"), "id"), date_layout).withColumn("_valid", is_valid())
+    order = [F.desc("_valid"), *precedence([name for name in columns if name not in per])]
+    winners = first_per_key(versions, ["claim_id", *per], order).where("_valid")
     derived = {
         "service_year": F.year("service_date"),
         "service_month": F.month("service_date"),
@@ -141,7 +152,7 @@ def silver_claims(
     """
     if added:
         bronze = bronze.withColumns(dict(added))
-    return winning_versions(valid_claims(bronze, date_layout), [*columns, *(added or ())])
+    return winning_versions(bronze, [*columns, *(added or ())], date_layout=date_layout)
 
 
 def rejected_rows(bronze: DataFrame, date_layout: str = ISO_DATE) -> DataFrame:
@@ -158,7 +169,7 @@ def key_deduplicated_claims(bronze: DataFrame, date_layout: str = COMPACT_DATE)
     Status is not checked, and a date that is not in `date_layout` becomes null without costing the row.
     """
     keys = ["claim_id", "patient_id", "service_date_text"]
-    billable = bronze.select(
+    billable = spread(bronze, "id").select(
         F.col("id").alias("claim_id"),
         "patient_id",
         F.col("service_date").alias("service_date_text"),

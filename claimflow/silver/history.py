@@ -11,7 +11,7 @@ from claimflow.functions.measures import month_number, month_start, sum_or_zero
 from claimflow.functions.parsing import SECONDS_PER_DAY
 from claimflow.operators.dedup import window_per
 from claimflow.operators.timeline import Timeline
-from claimflow.silver.claims import silver_claims, valid_claims, winning_versions
+from claimflow.silver.claims import silver_claims, winning_versions
 
 TRACKED_COLUMNS = ("claim_status", "service_date", "billed_amount", "approved_amount")
 
@@ -53,8 +53,7 @@ def daily_merge_effects(bronze: DataFrame) -> DataFrame:
     The row that a batch row replaces is its claim's row from the last earlier batch, so all merges are
     told from one pass. A claim has at most one row per calendar day, and the running size one per day.
     """
-    in_batch = ["claim_id", "ingest_date"]
-    batch_rows = winning_versions(valid_claims(bronze), [*in_batch, "service_date", "ingested_at"], per=in_batch)
+    batch_rows = winning_versions(bronze, ["claim_id", "ingest_date", "service_date", "ingested_at"], ["ingest_date"])
     # Inside a struct a null time compares as the earliest.
     row = F.struct(month_number("service_date").alias("month"), F.struct("ingested_at").alias("time"))
     merges = batch_rows.select(
@@ -123,13 +122,11 @@ def restated_months(bronze: DataFrame, closed_on: dt.date) -> DataFrame:
 
 def _state_changes(bronze: DataFrame) -> Timeline:
     """The timed, valid rows that open a version of their claim."""
-    moment = ["claim_id", "ingested_at"]
-    timed = valid_claims(bronze).where(F.col("ingested_at").isNotNull())
-    states = winning_versions(timed, [*moment, *TRACKED_COLUMNS], per=moment)
+    states = winning_versions(bronze, ["claim_id", "ingested_at", *TRACKED_COLUMNS], per=["ingested_at"])
     claim_ids = bronze.select(F.col("id").alias("claim_id")).dropna()
     state = F.struct(*TRACKED_COLUMNS)
     return (
-        Timeline.of(states, ["claim_id"], ["ingested_at"], sized_by=claim_ids)
+        Timeline.of(states.dropna(subset="ingested_at"), ["claim_id"], ["ingested_at"], sized_by=claim_ids)
         .with_previous("earlier_state", state)
         .where(~state.eqNullSafe(F.col("earlier_state")))
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from claimflow.functions.documents import parse_document
 from claimflow.functions.parsing import exact_date, finite_number
 from claimflow.schemas import text_struct
-from claimflow.sources.files import spread
+from claimflow.sources.files import spread_files
 
 _PATIENT_URL = "Patient/"
 
@@ -88,7 +88,7 @@ def bundle_claim_items(files: DataFrame) -> DataFrame:
 
 def _claim_entries(files: DataFrame) -> DataFrame:
     """One row per Claim entry, beside the URLs and ids of its bundle's patients."""
-    bundles = spread(files).select(
+    bundles = spread_files(files).select(
         "file_id", "file_name", "run_date", _bundle(F.col("body"), BUNDLE).entry.alias("entries")
     )
     patients = F.transform(

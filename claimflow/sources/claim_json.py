@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.documents import parse_objects
 from claimflow.schemas import CLAIM_FIELDS, text_struct
-from claimflow.sources.files import spread
+from claimflow.sources.files import spread_files
 
 
 def is_claim_file(body: Column) -> Column:
@@ -25,7 +25,7 @@ def parse_claim_files(files: DataFrame, extra_fields: Sequence[str] = ()) -> Dat
     fields = [*CLAIM_FIELDS, *extra_fields]
     claims = F.explode(parse_objects(F.col("body"), text_struct(*fields)))
     return (
-        spread(files)
+        spread_files(files)
         .select("file_id", "file_name", "run_date", claims.alias("claim"))
         .select("file_id", "file_name", "run_date", "claim.*")
         .withColumnsRenamed({"run_date": "ingest_date", "resourceType": "resourcetype"})

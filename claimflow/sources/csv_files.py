@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.functions.parsing import matches_whole
-from claimflow.sources.files import spread
+from claimflow.sources.files import spread_files
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _EMPTY_FIELD = r'(?:"")?(?:,|\z)'
@@ -36,7 +36,7 @@ def bad_csv_lines(files: DataFrame, schema: StructType) -> DataFrame:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
-    lines = spread(files).select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
+    lines = spread_files(files).select("file_id", F.posexplode(F.split(text, "\n")).alias("index", "line"))
     return lines.where((F.col("index") > 0) & (F.col("line") != "")).select(
         "file_id", (F.col("index") + 1).alias("line_no"), "line"
     )

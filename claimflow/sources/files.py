@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.functions.parsing import exact_date, utc_date
+from claimflow.operators.layout import input_bytes
 from claimflow.schemas import DELIVERED_FILES
-from claimflow.session import core_count
+from claimflow.session import SMALL_INPUT_BYTES, core_count
 from claimflow.storage.tables import read_table
 
 _PATH_HASH_BITS = 47
 
+# A row group of delivered files is about this many times as large as one of single claims.
+_FILE_TABLE_FACTOR = 32
+
 
 class NoFilesError(RuntimeError):
     """A run date has no delivered files."""
@@ -56,11 +60,12 @@ def files_of_day(files: DataFrame, run_date: dt.date) -> DataFrame:
     return days_files
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal delivered files out to all cores if they are stored in too few pieces to keep them busy.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal delivered files out to all cores, unless there are enough of them to keep the cores busy as stored.
 
-    Parsing costs far more than reading, and one row group can hold gigabytes of text. Input that is
-    stored in many pieces is parsed where it is read, without a shuffle.
+    Parsing costs far more than reading, and one row group can hold gigabytes of text. A large input is
+    parsed where it is read, without a shuffle.
     """
-    cores = core_count(files.sparkSession)
-    return files.repartition(cores, "file_id") if 0 < len(files.inputFiles()) < cores else files
+    spark = files.sparkSession
+    is_large = input_bytes(files) >= _FILE_TABLE_FACTOR * SMALL_INPUT_BYTES.of(spark)
+    return files if is_large else files.repartition(core_count(spark), "file_id")

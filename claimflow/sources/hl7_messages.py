@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import hl7
 from claimflow.functions.text import REDACTED
+from claimflow.sources.files import spread_files
 
 # The fields of a PID segment that identify a person: name, birth date, address and phone.
 PERSONAL_PID_FIELDS = (5, 7, 11, 13)
@@ -18,7 +19,7 @@ def readable_messages(files: DataFrame) -> DataFrame:
 
 def message_segments(files: DataFrame) -> DataFrame:
     """One row per segment, of known type or not, with its fields exactly as sent."""
-    segments = readable_messages(files).select(
+    segments = readable_messages(spread_files(files)).select(
         "file_id", "file_name", "run_date", F.posexplode(hl7.segments("body")).alias("index", "segment")
     )
     return segments.select(
@@ -49,7 +50,7 @@ def mask_messages(files: DataFrame) -> DataFrame:
 
     piece_counts = F.transform(F.filter("segments", is_pid), lambda segment: F.size(hl7.pieces(segment)))
     return (
-        readable_messages(files)
+        readable_messages(spread_files(files))
         .select("file_id", hl7.segments("body").alias("segments"))
         .select(
             "file_id",

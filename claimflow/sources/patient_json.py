@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from claimflow.functions.documents import parse_objects
 from claimflow.schemas import PATIENT_RESOURCES
-from claimflow.sources.files import spread
+from claimflow.sources.files import spread_files
 
 _JSON_NAMES = {"resourcetype": "resourceType", "birthdate": "birthDate"}
 
@@ -18,4 +18,4 @@ def parse_patient_files(files: DataFrame) -> DataFrame:
     sent = (field for field in PATIENT_RESOURCES if field.name != "run_date")
     resource = StructType([StructField(_JSON_NAMES.get(field.name, field.name), field.dataType) for field in sent])
     resources = F.coalesce(parse_objects(F.col("body"), resource), F.array(F.lit(None)))
-    return spread(files).select(F.inline(resources), "run_date").toDF(*PATIENT_RESOURCES.names)
+    return spread_files(files).select(F.inline(resources), "run_date").toDF(*PATIENT_RESOURCES.names)

@@ -77,10 +77,14 @@ def store_with_quarantine(rows: DataFrame, refused: DataFrame, path: str) -> Dat
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table. What one task holds for one partition goes into one file, so it appears all at once."""
+    spark = rows.sparkSession
+    # New columns are noted first, so that a run that is stopped after its write can find the rows that it added.
+    if table_exists(spark, path) and not is_complete(spark, path):
+        note_schema(spark, path, read_table(spark, path).schema)
+    note_schema(spark, path, rows.schema)
     # Appends share one pending folder unless told apart, and would commit what a killed append left there.
     attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
     _write(rows, path, partition_by, "append", maxRecordsPerFile="0", **attempt)
-    note_schema(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(

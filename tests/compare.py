@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import math
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -60,9 +58,7 @@ def rows_of(rows: DataFrame | list) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; the final one if `rows` has been collected."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _plain(value):

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from claimflow.session import build_session
 from tests import odd_data
+from tests.settings import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # On small inputs, optimising generated code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -46,6 +49,12 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, object]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def any_size(request, configure) -> None:
+    """Run the test once as for a small input, and once as for a large and skewed one."""
+    configure(request.param)
+
+
 @pytest.fixture
 def path(tmp_path) -> str:
     """A path at which nothing exists yet."""

@@ -16,7 +16,8 @@ EARLIER = day("2024-01-01")
 def test_the_latest_export_wins_as_a_whole(spark, path):
     exports = [patient(run_date=EARLIER), patient(name=[], gender="MALE", birthdate="1980"), patient(None)]
     table = load_patients(resources_of(spark, *exports), path)
-    assert pick(table, "patient_id", "family_name", "gender", "birth_date", "phone") == [("P1", None, "male", None, "555")]
+    details = pick(table, "patient_id", "family_name", "gender", "birth_date", "phone")
+    assert details == [("P1", None, "male", None, "555")]
     assert pick(read_table(spark, quarantine_path(path)), "id") == [None]
 
 
@@ -59,7 +60,8 @@ def test_every_diagnosis_is_checked_against_the_code_list(spark):
 
 def test_corrected_lab_results_replace_earlier_ones(spark, path):
     def lab_file(*results):
-        return "\n".join([LAB_HEADER, *(f"{key},P1, t1 ,{value},mg,2,8,2025-03-01T08:00:00," for key, value in results)])
+        lines = (f"{key},P1, t1 ,{value},mg,2,8,2025-03-01T08:00:00," for key, value in results)
+        return "\n".join([LAB_HEADER, *lines])
 
     files = files_of(spark, lab_file(("L1", 5), ("L2", 8), ("L3", "<1")), lab_file(("L1", 1), ("L1", 9), ("L2", "1,5")))
     table = load_lab_results(files, path)

@@ -41,7 +41,8 @@ def test_scorecard_trends_and_snapshot(silver):
 def test_scorecard_and_trends_come_in_order(spark, odd_dir):
     volumes = [row.total_claims for row in queries.gold_provider_scorecard(spark, odd_dir).collect()]
     assert volumes == sorted(volumes, reverse=True)
-    trends = [(row.year, row.month, -row.claim_count) for row in queries.gold_diagnosis_trends(spark, odd_dir).collect()]
+    months = queries.gold_diagnosis_trends(spark, odd_dir).collect()
+    trends = [(row.year, row.month, -row.claim_count) for row in months]
     assert trends == sorted(trends)
 
 
@@ -83,15 +84,17 @@ def test_small_groups_are_pooled_or_withheld(spark):
 
 
 @pytest.mark.slow
-class TestEstimates:
-    @pytest.fixture(scope="class", params=["odd_dir", "large_dir"])
-    def data_dir(self, request):
-        return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["odd_dir", "large_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
 
-    @pytest.fixture(scope="class")
-    def claims(self, data_dir):
-        return expected_records("bronze_to_silver", data_dir)
+@pytest.fixture(scope="module")
+def claims(data_dir):
+    return expected_records("bronze_to_silver", data_dir)
 
+
+class TestEstimates:
     @staticmethod
     def assert_close(pairs):
         errors = [(abs(estimate - exact), exact) for estimate, exact in pairs]

@@ -76,7 +76,8 @@ def test_a_column_cannot_change_its_type(spark, stored):
 
 
 def test_failed_hard_checks_are_all_named_and_nothing_is_written(spark, tmp_path, stored):
-    broken = silver_of(spark, claim()).withColumns({"claim_id": F.lit(None).cast("string"), "billed_amount": F.lit(0.0)})
+    damage = {"claim_id": F.lit(None).cast("string"), "billed_amount": F.lit(0.0)}
+    broken = silver_of(spark, claim()).withColumns(damage)
     written, new_path = data_files(tmp_path), str(tmp_path / "new")
     for target in (stored, new_path):
         with pytest.raises(QualityError, match="null_claim_ids in 1 rows, negative_amounts in 1 rows"):

@@ -1,39 +1,60 @@
 """Every named query against its SQL statement: on sample data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimflow.registry import QUERIES
 from claimflow.sources.files import NoFilesError
 from claimflow.specs import has_sql
 from tests.compare import assert_matches_sql, plan_of
+from tests.settings import AS_IF_LARGE
 
-WITH_SQL = [name for name in QUERIES if has_sql(name)]
-WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
+SETTINGS = {
+    "sample_dir": {},
+    "odd_dir": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_dir": {},
+}
+CASES = [
+    (name, folder)
+    for name in filter(has_sql, QUERIES)
+    for folder in SETTINGS
+    if (name, folder) != ("daily_claims_run", "empty_dir")
+]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
 
 pytestmark = pytest.mark.slow
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, name, sample_dir)
+def compare_with_sql(spark, name, data_dir, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
+    assert_matches_sql(result, name, data_dir)
     assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)] == []
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_in_another_time_zone(spark, configure, odd_dir, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles", "spark.claimflow.heavyKeyRows": 4})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run side by side: on so few rows a query is mostly planning, which uses one core."""
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_matches_its_sql"]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (name, folder): pool.submit(compare_with_sql, spark, name, data_dir, SETTINGS[folder])
+            for name, folder in ((case["name"], case["folder"]) for case in selected)
+            for data_dir in [request.getfixturevalue(folder)]
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name != "daily_claims_run"])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize(("name", "folder"), CASES)
+def test_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 

@@ -90,7 +90,8 @@ def test_other_resources_may_use_the_same_field_names_differently(spark):
 def test_csv_lines_are_either_records_or_bad(spark):
     lines = ["key,note", "a,plain", "", 'b,"x, ""y"""', "c,", '"d",""', "e", "f,1,2", ",no key", 'g,stray"', 'h,"open']
     files, schema = files_of(spark, "\r\n".join(lines), None), text_struct("key", "note")
-    assert pick(csv_records(files, schema), "key", "note") == [("a", "plain"), ("b", 'x, "y"'), ("c", None), ("d", None)]
+    records = pick(csv_records(files, schema), "key", "note")
+    assert records == [("a", "plain"), ("b", 'x, "y"'), ("c", None), ("d", None)]
     assert pick(bad_csv_lines(files, schema), "line_no") == [7, 8, 9, 10, 11]
 
 
