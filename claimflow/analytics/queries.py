@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.analytics import patients, payers, pricing, providers, stays
+from claimflow.analytics import patients, payers, pricing, providers, reserves, stays
 from claimflow.sources.dataset import read_input
 from claimflow.views import read_lab_results, read_patients, read_silver, read_visits
 
@@ -29,6 +29,11 @@ def diagnosis_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.diagnosis_changes(read_silver(spark, data_dir, "diagnosis_code", "service_date", "billed_amount"))
 
 
+def claims_reserve_estimate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The claims and billing of recent months that are still to arrive, for reserving."""
+    return reserves.unreported_claims(read_input(spark, data_dir, "raw_claims"), as_of)
+
+
 def procedure_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact yearly price benchmarks per procedure, for fee schedules."""
     silver = read_silver(spark, data_dir, "procedure_code", "service_year", "billed_amount")

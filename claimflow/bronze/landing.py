@@ -19,7 +19,7 @@ from claimflow.session import concurrently
 from claimflow.sources.bundles import bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
 from claimflow.sources.hl7_messages import message_segments
-from claimflow.storage.tables import append_rows, quarantine_path, read_table, table_exists
+from claimflow.storage.tables import append_rows, quarantine_path, read_partitions, read_table, table_exists
 
 FILE_KEY = ["file_id", "file_name", "run_date"]
 
@@ -52,7 +52,7 @@ def land_files(files: DataFrame, feed: Feed, path: str) -> None:
     pending = files_not_in(files, ledger, days)
 
     unreadable = pending.where(~feed.is_readable(F.col("body")).eqNullSafe(True))
-    rows = feed.parse(files_not_in(pending, path, days, feed.date_column))
+    rows = feed.parse(_without_rows(pending, path, feed.date_column, days))
     concurrently(
         spark,
         [
@@ -72,17 +72,14 @@ def days_with_new_files(files: DataFrame, path: str) -> list[dt.date]:
     return sorted(day.run_date for day in files.select("run_date").distinct().collect())
 
 
-def files_not_in(files: DataFrame, path: str, days: Sequence[dt.date], date_column: str = "run_date") -> DataFrame:
-    """The files of `days` of which the table at `path` holds no row. Other days are read on neither side."""
+def files_not_in(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The files of `days` that the list of files at `path` lacks. Other days are read on neither side."""
     spark = files.sparkSession
     listed = ", ".join(f"DATE '{day}'" for day in days)
     on_days = F.expr(f"run_date IN ({listed})") if days else F.lit(False)
-    held = read_table(spark, path) if table_exists(spark, path) else None
-    # A bronze table that was filled by other means has no file ids until the first landing adds them.
-    if held is None or "file_id" not in held.columns:
+    if not table_exists(spark, path):
         return files.where(on_days)
-    held_files = held.withColumnRenamed(date_column, "run_date").where(on_days).select(FILE_KEY).distinct()
-    return files.where(on_days).join(held_files, FILE_KEY, "left_anti")
+    return files.where(on_days).join(read_table(spark, path).where(on_days), FILE_KEY, "left_anti")
 
 
 def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -94,3 +91,13 @@ def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
     )
     ledger = read_table(spark, ledger_path(path)).select("file_id", F.col("run_date").alias("ingest_date"), "outcome")
     return ledger.join(found, "file_id", "left").fillna(0)
+
+
+def _without_rows(files: DataFrame, path: str, date_column: str, days: Sequence[dt.date]) -> DataFrame:
+    """The files of which the bronze table at `path` holds no row."""
+    rows = read_partitions(files.sparkSession, path, date_column, days)
+    # A bronze table that was filled by other means has no file ids until the first landing adds them.
+    if rows is None or "file_id" not in rows.columns:
+        return files
+    landed = rows.withColumnRenamed(date_column, "run_date").select(FILE_KEY).distinct()
+    return files.join(landed, FILE_KEY, "left_anti")

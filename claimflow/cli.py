@@ -17,6 +17,8 @@ from claimflow.clinical.labs import load_lab_results
 from claimflow.clinical.patients import load_patients
 from claimflow.functions.parsing import ISO_DATE
 from claimflow.gold.publish import query_gold, rebuild_gold
+from claimflow.models.claim_model import ClaimModel
+from claimflow.models.outcomes import approved_amounts, denial_risk
 from claimflow.plans.daily import run_day
 from claimflow.plans.incremental import run_increment
 from claimflow.plans.lake import Lake
@@ -32,7 +34,7 @@ from claimflow.quality.report import (
 )
 from claimflow.quality.suites import DEFAULT_LIMITS, SUITES, Limits, failure_alerts, run_suite
 from claimflow.registry import QUERIES
-from claimflow.session import build_session
+from claimflow.session import build_session, default_settings
 from claimflow.silver.claims import rejected_rows
 from claimflow.silver.load import MergeMode, load_silver
 from claimflow.silver.repair import repair_rows
@@ -44,10 +46,12 @@ from claimflow.storage.tables import read_table, write_table
 from claimflow.streaming.layers import land_stream, trends_stream, upsert_stream
 from claimflow.streaming.monitors import admission_counts, confirmed_claims, quality_windows
 from claimflow.streaming.runner import Progress, watch_files, watch_table
+from claimflow.views import SILVER_PATH
 
 log = logging.getLogger(__name__)
 
 FEEDS = {"claims": CLAIM_FEED, "bundles": BUNDLE_FEED, "hl7": HL7_FEED}
+OUTCOMES = {"denial": denial_risk, "approval": approved_amounts}
 
 STREAM_OPTIONS = ("output", "checkpoint", "interval", "files-per-batch")
 
@@ -81,6 +85,10 @@ OPTIONS = {
     "months": {"type": int, "default": RETENTION_MONTHS},
     "query": {"required": True, "help": "SQL text"},
     "name": {"choices": QUERIES, "required": True, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "from-silver": {"help": "a stored silver table for reports to read instead of cleaning bronze anew"},
+    "outcome": {"choices": OUTCOMES, "required": True},
+    "cutoff": {"type": dt.date.fromisoformat, "required": True, "help": "first day of care that is held out"},
+    "model": {"required": True, "help": "the model's folder"},
     "figures": {"choices": ("quality", "admissions"), "required": True, "help": "of bronze claims, or of HL7 files"},
     "files-per-batch": {"type": int, "help": "the most input files that one batch takes"},
     "checkpoint": {"required": True, "help": "where the stream saves its progress"},
@@ -162,10 +170,24 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     write_table(query_gold(spark, args.input, args.query), args.output)
 
 
-@command("name", "input", "output")
+@command("name", "input", "output", "from-silver")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder and store its result."""
-    write_table(QUERIES[args.name](spark, args.input), args.output)
+    with default_settings(spark, {SILVER_PATH: args.from_silver} if args.from_silver else {}):
+        write_table(QUERIES[args.name](spark, args.input), args.output)
+
+
+@command("outcome", "silver", "cutoff", "model")
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn a claim's outcome from earlier care, and save the model with its quality on later care."""
+    OUTCOMES[args.outcome](read_table(spark, args.silver), args.cutoff, args.model)
+
+
+@command("model", "input", "output")
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Give silver claims a saved model's prediction: the probability of denial, or the share approved."""
+    scored = ClaimModel.load(spark, args.model).score(read_table(spark, args.input))
+    write_table(scored.select("claim_id", "prediction"), args.output)
 
 
 @command("layer", "data-path", "output", "min-rows", "max-rows")

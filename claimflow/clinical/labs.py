@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.parsing import exact_timestamp, finite_number
+from claimflow.functions.parsing import SECONDS_PER_DAY, exact_timestamp, finite_number
 from claimflow.functions.text import standard_code
 from claimflow.operators.dedup import first_per_key
+from claimflow.operators.timeline import Timeline
 from claimflow.schemas import LAB_LINES
 from claimflow.sources.csv_files import bad_csv_lines, csv_records
+from claimflow.storage.scratch import materialize
 from claimflow.storage.tables import store_with_quarantine
 
+DELTA_CHECK_DAYS = 90
+
 
 def lab_results(files: DataFrame) -> DataFrame:
     """One typed row per result. A result that is sent again is a correction, so its last line counts."""
@@ -28,3 +32,27 @@ def lab_results(files: DataFrame) -> DataFrame:
 def load_lab_results(files: DataFrame, path: str) -> DataFrame:
     """Rebuild the lab table from `files`, set their bad lines aside, and return the table."""
     return store_with_quarantine(lab_results(files), bad_csv_lines(files, LAB_LINES), path)
+
+
+def sudden_changes(labs: DataFrame, days: int = DELTA_CHECK_DAYS) -> DataFrame:
+    """Results that differ from the patient's previous one by more than the whole normal range, within `days`.
+
+    Labs call this a delta check: such a jump is often a swapped sample or a result filed under the wrong
+    patient. Only timed, numeric results of the same test and unit are compared.
+    """
+    series = ["patient_id", "test_code", "unit"]
+    results = materialize(labs.dropna(subset=[*series, "collected_at", "result_value"]).drop("comment"))
+    timeline = Timeline.of(results, series, ["collected_at", "result_id"])
+    compared = timeline.with_previous("before", F.struct("result_id", "result_value", "collected_at")).rows
+    days_apart = (F.unix_seconds("collected_at") - F.unix_seconds("before.collected_at")) / SECONDS_PER_DAY
+    width, change = F.col("ref_high") - F.col("ref_low"), F.col("result_value") - F.col("before.result_value")
+    return compared.where((days_apart <= days) & (width > 0) & (F.abs(change) > width)).select(
+        "result_id",
+        "patient_id",
+        "test_code",
+        "collected_at",
+        "result_value",
+        F.col("before.result_id").alias("previous_result_id"),
+        F.col("before.result_value").alias("previous_value"),
+        days_apart.alias("days_apart"),
+    )

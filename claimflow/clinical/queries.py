@@ -42,3 +42,8 @@ def hl7_diagnoses_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab table, in which corrected results have replaced earlier ones."""
     return labs.load_lab_results(read_feed(spark, data_dir, "lab_files"), scratch_path(spark, "lab_results"))
+
+
+def lab_delta_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab results that jump so far from the patient's previous one that the sample may have been swapped."""
+    return labs.sudden_changes(labs.lab_results(read_feed(spark, data_dir, "lab_files")))

@@ -6,7 +6,9 @@ diagnosis with a large share of all claims is still spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent
@@ -72,7 +74,12 @@ def month_diagnosis_provider(silver: DataFrame) -> DataFrame:
 
 def _summarise(silver: DataFrame, grain: list, **outputs: str) -> DataFrame:
     """Group by `grain` and give each output column its measure. A measure means the same in every table."""
-    measures = {
+    return silver.groupBy(grain).agg(*(_measures()[measure].alias(column) for column, measure in outputs.items()))
+
+
+@cache
+def _measures() -> dict[str, Column]:
+    return {
         "claims": F.count("*"),
         "patients": F.count_distinct("patient_id"),
         "diagnoses": F.count_distinct("diagnosis_code"),
@@ -84,4 +91,3 @@ def _summarise(silver: DataFrame, grain: list, **outputs: str) -> DataFrame:
         "denials": F.sum("is_denied"),
         "denial_rate": percent(F.sum("is_denied"), F.count("*")),
     }
-    return silver.groupBy(grain).agg(*(measures[measure].alias(column) for column, measure in outputs.items()))

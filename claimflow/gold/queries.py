@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from claimflow.gold import aggregates, estimates
 from claimflow.gold.publish import CLAIMS_SUMMARY, gold_totals, query_gold
-from claimflow.gold.release import releasable_trends
+from claimflow.gold.release import anonymous_patients, releasable_trends
 from claimflow.silver.claims import silver_claims
 from claimflow.silver.load import merge_batch
 from claimflow.storage.keyed import Change
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, store
-from claimflow.views import new_bronze_rows, read_silver, store_gold, store_silver
+from claimflow.views import new_bronze_rows, read_patients, read_silver, store_gold, store_silver
 
 TOP_DIAGNOSES_SQL = """
 WITH diagnoses AS (
@@ -93,6 +93,12 @@ def gold_public_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return releasable_trends(silver)
 
 
+def anonymous_patient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's use of care without their id, and with only as many traits as enough others share."""
+    silver = read_silver(spark, data_dir, "patient_id", "billed_amount")
+    return anonymous_patients(silver, read_patients(spark, data_dir))
+
+
 def approx_provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider scorecard with estimated distinct counts."""
     return estimates.estimated_scorecard(read_silver(spark, data_dir, *_PROVIDER_COLUMNS))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.functions.measures import month_start
+from claimflow.functions.measures import month_start, whole_quotient
 from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 # The smallest group that health statistics customarily show.
 MIN_PATIENTS = 11
 
+# What an outsider may know about a patient. The last is the first to be left out.
+_TRAITS = ("birth_decade", "gender", "state")
 _FIGURES = ("claim_count", "patient_count", "total_cost")
 
 
@@ -38,6 +40,34 @@ def releasable_trends(silver: DataFrame, min_patients: int = MIN_PATIENTS) -> Da
     return shown.withColumn("disclosure", F.lit("shown")).unionByName(rest, allowMissingColumns=True)
 
 
+def anonymous_patients(silver: DataFrame, patients: DataFrame, min_patients: int = MIN_PATIENTS) -> DataFrame:
+    """One row without an id for each registered patient with claims, for research.
+
+    The traits that a row shows are shared by at least `min_patients` rows. Patients in rarer combinations
+    lose their state, then their gender, then their decade of birth; `traits_shown` tells such a gap from
+    a value that is unknown. No row is left out.
+    """
+    decade = (whole_quotient(F.year("birth_date"), 10) * 10).cast("int")
+    people = materialize(
+        silver.groupBy("patient_id")
+        .agg(F.count("*").alias("claim_count"), F.sum("billed_amount").alias("total_billed"))
+        .join(patients.withColumn("birth_decade", decade), "patient_id")
+        .select(F.struct(*_TRAITS).alias("traits"), "claim_count", "total_billed")
+    )
+    shown = F.col("traits_shown")
+    combinations = people.groupBy("traits").count().withColumn("traits_shown", F.lit(0))
+    for depth in range(len(_TRAITS), 0, -1):
+        alike = Window.partitionBy("traits_shown", *(f"traits.{name}" for name in _TRAITS[:depth]))
+        is_common = F.sum("count").over(alike) >= min_patients
+        combinations = combinations.withColumn("traits_shown", F.greatest(shown, F.when(is_common, depth)))
+    return join_lookup(people, materialize(combinations), "traits").select(
+        *(F.when(shown > index, F.col(f"traits.{name}")).alias(name) for index, name in enumerate(_TRAITS)),
+        "traits_shown",
+        "claim_count",
+        "total_billed",
+    )
+
+
 def _figures(per_patient: DataFrame, keys: list[str]) -> DataFrame:
     totals = per_patient.groupBy(keys).agg(F.sum("claims"), F.count_distinct("patient_id"), F.sum("cost"))
     return totals.toDF(*keys, *_FIGURES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import Columns, first_per_key
+from claimflow.operators.layout import is_small
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Columns = ()) -> DataFrame:
@@ -16,8 +17,22 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Columns = ()) -
     """
     winners = batch
     if order:
-        matched = stored.join(batch, key, "left_semi").withColumn("_is_new", F.lit(False))
+        matched = with_keys(stored, batch, key).withColumn("_is_new", F.lit(False))
         rivals = matched.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
         winners = first_per_key(rivals, [key], [*order, "_is_new"]).drop("_is_new")
-    unmatched = stored.join(batch, key, "left_anti").select(stored.columns)
-    return unmatched.unionByName(winners, allowMissingColumns=True)
+    return without_keys(stored, batch, key).unionByName(winners, allowMissingColumns=True)
+
+
+def with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in `batch`."""
+    return stored.join(_keys(batch, key), key, "left_semi").select(stored.columns)
+
+
+def without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is not in `batch`."""
+    return stored.join(_keys(batch, key), key, "left_anti").select(stored.columns)
+
+
+def _keys(batch: DataFrame, key: str) -> DataFrame:
+    """A small batch's keys go to every task, so that a table of any size is not shuffled for its sake."""
+    return F.broadcast(batch.select(key)) if is_small(batch) else batch.select(key)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent, sum_or_zero
 from claimflow.functions.text import standard_code
+from claimflow.operators.layout import spread
 from claimflow.quality.checks import hard_check_counts
 from claimflow.schemas import BRONZE_CLAIMS
 from claimflow.silver.claims import is_valid, typed_claims, winning_versions
@@ -59,7 +60,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
 
 def duplicate_rates(bronze: DataFrame) -> DataFrame:
     """The share of rows that repeat an id, per ingest month and, under a null month, overall."""
-    identified = bronze.where(F.col("id").isNotNull())
+    identified = spread(bronze.dropna(subset="id"), "id")
     different_rows = identified.groupBy(BRONZE_CLAIMS.names).count()
     # The row without an id keeps the overall figures in the result when bronze is empty.
     overall = bronze.sparkSession.sql("SELECT date(null) AS ingest_month")

@@ -1,4 +1,4 @@
-"""Watching the feeds themselves: days without files, and fields or segments that change."""
+"""Watching the feeds themselves: days without files, files sent twice, and fields or segments that change."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from claimflow.functions import hl7
 from claimflow.functions.documents import parse_objects
 from claimflow.functions.measures import sum_or_zero
+from claimflow.operators.groups import with_group_minimum
 from claimflow.schemas import CLAIM_AMOUNTS, CLAIM_FIELDS
 from claimflow.sources.files import spread_files
 from claimflow.sources.hl7_messages import readable_messages
+from claimflow.storage.scratch import materialize
 
 EXPECTED_CLAIM_TYPES = {field: "number" if field in CLAIM_AMOUNTS else "string" for field in CLAIM_FIELDS}
 
@@ -27,13 +29,7 @@ _JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f":
 
 def daily_arrivals(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Files and bytes per feed for every day from its first delivery to its last, also for days without any."""
-    sizes = reduce(
-        DataFrame.union,
-        (
-            files.select(F.lit(name).alias("feed"), "run_date", F.zeroifnull(F.octet_length("body")).alias("bytes"))
-            for name, files in feeds.items()
-        ),
-    )
+    sizes = _all_files(feeds).withColumn("bytes", F.zeroifnull(F.octet_length("body")))
     figures = {
         "file_count": F.count("*"),
         "empty_files": F.count_if(F.col("bytes") == 0),
@@ -55,6 +51,27 @@ def daily_arrivals(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def redelivered_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The files whose whole text their feed has also delivered under a lesser id. Empty files do not count.
+
+    Texts are compared by their SHA-256 digests, so none is shuffled.
+    """
+    texts = _all_files(feeds).where(F.col("body") != "")
+    digests = texts.withColumns({"digest": F.unhex(F.sha2("body", 256)), "bytes": F.octet_length("body")}).drop("body")
+    return (
+        with_group_minimum(materialize(digests), ["feed", "digest"], F.struct("file_id", "run_date"), "original")
+        .where(F.col("file_id") != F.col("original.file_id"))
+        .select(
+            "feed",
+            "file_id",
+            "run_date",
+            F.col("original.file_id").alias("original_file_id"),
+            F.datediff("run_date", "original.run_date").alias("days_later"),
+            "bytes",
+        )
+    )
+
+
 def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED_CLAIM_TYPES) -> DataFrame:
     """Per run date, the claim fields that were added, are missing or have another JSON type than `expected`.
 
@@ -132,5 +149,10 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
     )
 
 
+def _all_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    named = (files.select(F.lit(name).alias("feed"), "file_id", "run_date", "body") for name, files in feeds.items())
+    return reduce(DataFrame.union, named)
+
+
 def _lookup(table: Mapping, key: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

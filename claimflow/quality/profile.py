@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import sum_or_zero
 from claimflow.functions.parsing import exact_date, finite_number, iso_timestamp, matches_whole
+from claimflow.operators.layout import spread
 
 _PLAIN_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
@@ -23,7 +24,8 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
 
-    values = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    cells = spread(rows, columns[0]).unpivot([], list(columns), "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     is_of_type = {
         "number": finite_number(value).isNotNull(),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.clinical.encounters import latest_patient_details
+from claimflow.functions.text import PERSONAL_COLUMNS
 from claimflow.gold.publish import GOLD_TABLES
-from claimflow.quality import audits, feeds, privacy
+from claimflow.quality import audits, feeds, privacy, shifts
 from claimflow.quality.feed_suites import check_feeds
 from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.profile import profile_text_columns
@@ -87,7 +88,7 @@ def phi_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose free text gives the patient away. Fails if masking itself did not hold."""
     silver = read_silver(spark, data_dir)
     privacy.require_anonymous({table.name: table.build(silver) for table in GOLD_TABLES})
-    privacy.require_masked(silver)
+    privacy.require_masked(read_silver(spark, data_dir, *PERSONAL_COLUMNS))
     return privacy.leaked_personal_data(silver, read_patients(spark, data_dir))
 
 
@@ -108,6 +109,16 @@ def source_arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.daily_arrivals({name: read_feed(spark, data_dir, name) for name in FEEDS})
 
 
+def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a feed sent again under a new id, which inflate bronze and every count of deliveries."""
+    return feeds.redelivered_files({name: read_feed(spark, data_dir, name) for name in FEEDS})
+
+
+def claim_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the statuses, plans, sources, diagnoses and amounts of arriving claims change from month to month."""
+    return shifts.monthly_shifts(read_input(spark, data_dir, "raw_claims"), shifts.claim_traits())
+
+
 def claim_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim fields that were added, went missing or changed their type, by run date."""
     return feeds.claim_field_changes(read_feed(spark, data_dir, "claim_files"))

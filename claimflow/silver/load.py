@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.parsing import ISO_DATE
 from claimflow.operators.upsert import upsert
 from claimflow.quality.checks import BatchProfile, check_batch
+from claimflow.session import concurrently
 from claimflow.silver.claims import precedence, silver_claims
 from claimflow.storage.keyed import KeyedTable, OnChange
 from claimflow.storage.scratch import materialized
@@ -50,8 +51,9 @@ def load_silver(
     bronze: DataFrame, path: str, mode: MergeMode = MergeMode.REPLACE, date_layout: str = ISO_DATE
 ) -> LoadReport:
     """Clean bronze rows into the silver table at `path`: a first write if there is none, else a merge."""
-    profile = merge_batch(silver_claims(bronze, date_layout=date_layout), path, mode)
-    report = LoadReport(bronze.count(), profile.rows, profile.denial_rate_pct)
+    batch = silver_claims(bronze, date_layout=date_layout)
+    bronze_rows, profile = concurrently(bronze.sparkSession, [bronze.count, lambda: merge_batch(batch, path, mode)])
+    report = LoadReport(bronze_rows, profile.rows, profile.denial_rate_pct)
     log.info("loaded silver at %s: %s", path, report)
     return report
 

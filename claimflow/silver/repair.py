@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import labels_of
 from claimflow.functions.parsing import matches_whole
+from claimflow.operators.layout import spread
 from claimflow.silver.claims import silver_claims
 
 
@@ -24,7 +25,8 @@ def repair_rows(bronze: DataFrame) -> DataFrame:
 
 def recovered_versions(bronze: DataFrame) -> DataFrame:
     """The repaired rows that would enter silver: as a new claim, or by beating every version that was valid as sent."""
-    return silver_claims(repair_rows(bronze), added={"repairs": F.col("repairs")}).where(F.col("repairs") != "")
+    repaired = repair_rows(spread(bronze, "id"))
+    return silver_claims(repaired, added={"repairs": F.col("repairs")}).where(F.col("repairs") != "")
 
 
 def _rewritten_values() -> dict[str, Column]:

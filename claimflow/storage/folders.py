@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path, read as a glob pattern."""
+        return bool(self._fs.globStatus(self._hadoop_path))
+
     def names(self) -> list[str]:
         """The sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():

@@ -16,6 +16,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.operators.upsert import with_keys
 from claimflow.schemas import schema_changes
 from claimflow.storage.folders import Location, OwnFolder
 from claimflow.storage.tables import (
@@ -124,7 +125,7 @@ class KeyedTable:
         return batch.limit(0).unionByName(stored, allowMissingColumns=True)
 
     def _stage(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> OwnFolder:
-        replaced = stored.join(batch, self.key, "left_semi")
+        replaced = with_keys(stored, batch, self.key)
         places = replaced.select(self.partition_by).union(batch.select(self.partition_by)).distinct()
         touched = frozenset(tuple(place) for place in places.collect())
 

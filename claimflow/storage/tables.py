@@ -34,7 +34,7 @@ def many_partitions(spark: SparkSession) -> AbstractContextManager:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything has been written at `path`, even a table without rows."""
-    return any(name == SCHEMA_FILE or name[0] not in "_." for name in Location(spark, path).names())
+    return Location(spark, f"{path}/{SCHEMA_FILE}").exists() or Location(spark, f"{path}/[!_.]*").has_matches()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -52,6 +52,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: Sequence) -> DataFrame | None:
+    """The partitions with these values of `column`, or None if there are none. No other partition is listed."""
+    folders = f"{path}/{column}={{{','.join(map(str, values))}}}"
+    if not values or not Location(spark, folders).has_matches():
+        return None
+    with many_partitions(spark):
+        return spark.read.schema(table_schema(spark, path)).option("basePath", path).parquet(folders)
+
+
 def table_schema(spark: SparkSession, path: str) -> StructType:
     """A table's schema. If it is noted, no folder is listed."""
     return (_noted_schema(spark, path) or read_table(spark, path).schema).toNullable()

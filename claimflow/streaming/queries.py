@@ -55,7 +55,9 @@ def stream_admission_claim_match(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay_table(spark, input_path(data_dir, name), TABLE_SCHEMAS[name]).withColumnRenamed("message", "body")
+    arrival = ["ingest_date", "id"] if name == "raw_claims" else ["run_date", "file_id"]
+    stream = replay_table(spark, input_path(data_dir, name), TABLE_SCHEMAS[name], arrival)
+    return stream.withColumnRenamed("message", "body")
 
 
 def _progress(spark: SparkSession) -> Progress:

@@ -15,7 +15,7 @@ from claimflow.operators.dedup import first_per_key
 from claimflow.schemas import DELIVERED_FILES, HL7_FILES
 from claimflow.session import core_count, default_settings
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import read_table, replace_partitions
+from claimflow.storage.tables import read_table, replace_partitions, store
 
 REPLAY_BATCHES = 3
 
@@ -81,15 +81,17 @@ def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = No
     return files.withColumn("body", F.coalesce("body", "message")).drop("message")
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, arrival: Sequence[str], batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """The unchanged rows of a stored table as a stream of about so many batches, for backfills.
 
-    Batches consist of whole files, so a table in too few files is first copied into more.
+    Batches consist of whole files, so a table in too few files is first copied into more, cut along the
+    columns `arrival`. A batch then spans few months, and its merge rewrites few.
     """
     rows = read_table(spark, path, schema)
-    if len(rows.inputFiles()) < batches:
+    files = len(rows.inputFiles())
+    if files < batches:
         path = scratch_path(spark, "replay")
-        rows_per_file = math.ceil(rows.count() / (batches * core_count(spark)))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        rows = read_table(spark, path, schema)
-    return watch_table(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+        files = len(store(rows.repartitionByRange(batches * core_count(spark), *arrival), path).inputFiles())
+    return watch_table(spark, path, schema, math.ceil(files / batches))

@@ -15,9 +15,17 @@ from claimflow.sources.dataset import read_feed, read_input
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table
 
+SILVER_PATH = "spark.claimflow.silverPath"
+
 
 def read_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Silver as a plan over the folder's bronze claims. Naming the `columns` needed makes it cheaper."""
+    """Silver as a plan over the folder's bronze claims. Naming the `columns` needed makes it cheaper.
+
+    If the session names a stored silver table in `spark.claimflow.silverPath`, that is read instead, so
+    that many reports share one load.
+    """
+    if stored := spark.conf.get(SILVER_PATH, None):
+        return read_table(spark, stored).select(*(columns or SILVER_COLUMNS))
     return silver_claims(read_input(spark, data_dir, "raw_claims"), columns or SILVER_COLUMNS)
 
 

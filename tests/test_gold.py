@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from claimflow.clinical.patients import current_patients
 from claimflow.gold import aggregates, queries
 from claimflow.gold.publish import CLAIMS_SUMMARY, GOLD_TABLES, gold_totals, query_gold, rebuild_gold, refresh_gold
-from claimflow.gold.release import releasable_trends
+from claimflow.gold.release import anonymous_patients, releasable_trends
 from claimflow.silver.load import merge_batch
 from claimflow.storage.tables import read_table
-from tests.builders import claim, data_files, day, silver_of
+from tests.builders import claim, data_files, day, patient, resources_of, silver_of
 from tests.compare import assert_same_rows, expected_records, pick, rows_of
 
 MARCH = day("2025-03-01")
@@ -84,6 +85,15 @@ def test_small_groups_are_pooled_or_withheld(spark):
 
 
 @pytest.mark.slow
+def test_rare_patients_lose_traits_until_others_share_the_rest(spark):
+    changes = [{}, {}, {"address": [{"state": "East"}]}, {"address": None}, {"gender": "male"}]
+    register = resources_of(spark, *(patient(str(number), **change) for number, change in enumerate(changes)))
+    silver = silver_of(spark, *(claim(str(number), patient_id=str(number)) for number in range(6)))
+    extract = anonymous_patients(silver, current_patients(register), min_patients=2)
+    expected = [(None, None, None, 0)] + [(1980, "female", None, 2)] * 2 + [(1980, "female", "West", 3)] * 2
+    assert pick(extract, "birth_decade", "gender", "state", "traits_shown") == expected
+
+
 @pytest.fixture(scope="module", params=["odd_dir", "large_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflow.clinical.patients import current_patients
 from claimflow.gold.publish import PROVIDER_SCORECARD, rebuild_gold
-from claimflow.quality import feeds, privacy, rules
+from claimflow.quality import feeds, privacy, rules, shifts
 from claimflow.quality.checks import QualityError
 from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.profile import profile_text_columns
@@ -156,3 +156,15 @@ def test_a_columns_type_needs_more_than_half_of_its_values(spark):
         ("a", 0, 0, 2, "number"),
         ("b", 1, 1, 2, "string"),
     ]
+
+
+def test_a_text_is_redelivered_only_within_its_feed(spark):
+    found = feeds.redelivered_files({"one": files_of(spark, "a", "b", "a", "a", "", ""), "two": files_of(spark, "b")})
+    assert pick(found, "feed", "file_id", "original_file_id") == [("one", 3, 1), ("one", 4, 1)]
+
+
+def test_a_sender_that_switches_to_cents_shifts_the_mix(spark):
+    amounts = {"2025-01-05": ["100", "200"], "2025-02-05": ["100", "20000"], "2025-04-05": ["5"]}
+    rows = (claim(billed_amount=amount, ingest_date=day(date)) for date in amounts for amount in amounts[date])
+    alerts = shifts.monthly_shifts(bronze_of(spark, *rows), shifts.claim_traits()).where("alert")
+    assert pick(alerts, "ingest_month", "trait", "shifted_share") == [(day("2025-02-01"), "billed_digits", 0.5)]

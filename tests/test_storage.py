@@ -8,7 +8,15 @@ from claimflow.schemas import SchemaChange, schema_changes
 from claimflow.session import default_settings
 from claimflow.storage.folders import Location
 from claimflow.storage.scratch import materialize, materialized
-from claimflow.storage.tables import SCHEMA_FILE, append_rows, read_table, replace_partitions, store, write_table
+from claimflow.storage.tables import (
+    SCHEMA_FILE,
+    append_rows,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    store,
+    write_table,
+)
 from tests.builders import data_files, frame
 from tests.compare import rows_of
 
@@ -33,6 +41,18 @@ def test_replacing_partitions_leaves_the_others(spark, path):
     assert rows_of(read_table(spark, path)) == [(1, "new"), (2, "b")]
 
 
+def test_single_partitions_are_read_on_their_own(spark, path):
+    write_table(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (12, "c")]), path, ["part"])
+    assert rows_of(read_partitions(spark, path, "part", [1, 7])) == [("a", 1)]
+    assert read_partitions(spark, path, "part", [7]) is None
+
+
+def test_an_append_to_plain_parquet_keeps_its_columns(spark, path):
+    frame(spark, SCHEMA, [(1, "a")]).write.parquet(path)
+    append_rows(frame(spark, "part int, amount double", [(2, 0.5)]), path)
+    assert rows_of(read_table(spark, path)) == [(1, "a", None), (2, None, 0.5)]
+
+
 def test_a_torn_schema_note_falls_back_to_the_files(spark, path):
     store(frame(spark, SCHEMA, [(1, "a")]), path)
     Location(spark, f"{path}/{SCHEMA_FILE}").write_text('{"fields": [')
