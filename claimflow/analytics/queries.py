@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.analytics import patients, payers, pricing, providers, reserves, stays
 from claimflow.sources.dataset import read_input
-from claimflow.views import read_lab_results, read_patients, read_silver, read_visits
+from claimflow.views import read_lab_results, read_patients, read_silver, read_visits, reusable_silver
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -70,12 +70,14 @@ def provider_denial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that were billed again under another claim id."""
-    return providers.repeated_services(read_silver(spark, data_dir))
+    billing = ("claim_id", "claim_status", "billed_amount", "approved_amount", "ingested_at")
+    return providers.repeated_services(reusable_silver(spark, data_dir, *providers.SERVICE_KEY, *billing))
 
 
 def audit_claim_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of each provider's claims for manual audit."""
-    return providers.audit_sample(read_silver(spark, data_dir, "provider_npi", "claim_id", "billed_amount"), seed=seed)
+    silver = reusable_silver(spark, data_dir, "provider_npi", "claim_id", "billed_amount")
+    return providers.audit_sample(silver, seed=seed)
 
 
 def unified_patient_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,14 @@ def stay_costs(stays: DataFrame, silver: DataFrame) -> DataFrame:
     one patient id therefore never multiply with that id's claims.
     """
     day = ["patient_id", "service_date"]
-    by_provider = silver.groupBy(*day, F.col("provider_npi").alias("facility")).agg(
-        F.count("*").alias("own_claims"),
-        F.sum("billed_amount").alias("billed"),
-        F.sum("approved_amount").alias("approved"),
+    by_provider = materialize(
+        silver.dropna(subset="patient_id")
+        .groupBy(*day, F.col("provider_npi").alias("facility"))
+        .agg(
+            F.count("*").alias("own_claims"),
+            F.sum("billed_amount").alias("billed"),
+            F.sum("approved_amount").alias("approved"),
+        )
     )
     by_day = by_provider.groupBy(day).agg(
         F.sum("own_claims").alias("claims"), F.sum("billed").alias("billed"), F.sum("approved").alias("approved")

@@ -15,6 +15,8 @@ from claimflow.storage.scratch import materialize
 from claimflow.storage.tables import store_with_quarantine
 
 DELTA_CHECK_DAYS = 90
+# A normal range spans about four standard deviations, so this share of it is three.
+DELTA_RANGE_SHARE = 0.75
 
 
 def lab_results(files: DataFrame) -> DataFrame:
@@ -34,8 +36,8 @@ def load_lab_results(files: DataFrame, path: str) -> DataFrame:
     return store_with_quarantine(lab_results(files), bad_csv_lines(files, LAB_LINES), path)
 
 
-def sudden_changes(labs: DataFrame, days: int = DELTA_CHECK_DAYS) -> DataFrame:
-    """Results that differ from the patient's previous one by more than the whole normal range, within `days`.
+def sudden_changes(labs: DataFrame, days: int = DELTA_CHECK_DAYS, range_share: float = DELTA_RANGE_SHARE) -> DataFrame:
+    """Results that differ from the patient's previous one by more than `range_share` of the normal range in `days`.
 
     Labs call this a delta check: such a jump is often a swapped sample or a result filed under the wrong
     patient. Only timed, numeric results of the same test and unit are compared.
@@ -46,7 +48,7 @@ def sudden_changes(labs: DataFrame, days: int = DELTA_CHECK_DAYS) -> DataFrame:
     compared = timeline.with_previous("before", F.struct("result_id", "result_value", "collected_at")).rows
     days_apart = (F.unix_seconds("collected_at") - F.unix_seconds("before.collected_at")) / SECONDS_PER_DAY
     width, change = F.col("ref_high") - F.col("ref_low"), F.col("result_value") - F.col("before.result_value")
-    return compared.where((days_apart <= days) & (width > 0) & (F.abs(change) > width)).select(
+    return compared.where((days_apart <= days) & (width > 0) & (F.abs(change) > range_share * width)).select(
         "result_id",
         "patient_id",
         "test_code",

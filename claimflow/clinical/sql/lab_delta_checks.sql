@@ -5,4 +5,4 @@ FROM ${lab_results_load}
 WHERE patient_id IS NOT NULL AND test_code IS NOT NULL AND unit IS NOT NULL
   AND collected_at IS NOT NULL AND result_value IS NOT NULL
 WINDOW series AS (PARTITION BY patient_id, test_code, unit ORDER BY collected_at, result_id)
-QUALIFY days_apart <= 90 AND ref_low < ref_high AND abs(result_value - previous_value) > ref_high - ref_low
+QUALIFY days_apart <= 90 AND ref_low < ref_high AND abs(result_value - previous_value) > 0.75 * (ref_high - ref_low)

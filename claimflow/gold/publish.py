@@ -87,6 +87,11 @@ DIAGNOSIS_TRENDS = GoldTable(
 GOLD_TABLES = (CLAIMS_SUMMARY, PROVIDER_SCORECARD, DIAGNOSIS_TRENDS)
 
 
+def gold_plans(silver: DataFrame) -> dict[str, DataFrame]:
+    """Each gold table by name, as a plan over `silver`."""
+    return {table.name: table.build(silver) for table in GOLD_TABLES}
+
+
 def rebuild_gold(silver: DataFrame, gold_path: str) -> None:
     """Write each gold table in full to its own folder under `gold_path`. `silver` is read once per table."""
     concurrently(silver.sparkSession, [partial(table.rebuild, silver, gold_path) for table in GOLD_TABLES])

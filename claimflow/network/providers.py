@@ -75,7 +75,7 @@ def referral_rank(silver: DataFrame, days: int = REFERRAL_DAYS, iterations: int
         .agg(F.count("*").alias("weight"))
     )
     none = F.lit(0)
-    providers = materialize(
+    providers = (
         claims.select("provider_npi", none, none)
         .union(moves.select("dst", "weight", none))
         .union(moves.select("src", none, "weight"))
@@ -83,8 +83,7 @@ def referral_rank(silver: DataFrame, days: int = REFERRAL_DAYS, iterations: int
         .groupBy("node")
         .agg(F.sum("arriving").alias("moves_in"), F.sum("leaving").alias("moves_out"))
     )
-    scores = page_rank(providers.select("node"), moves, iterations)
-    return providers.join(scores, "node").withColumnRenamed("node", "provider_npi")
+    return page_rank(providers, moves, iterations).withColumnRenamed("node", "provider_npi")
 
 
 def _treatments(silver: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.session import HEAVY_KEY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES, core_count
+from claimflow.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES, core_count
 
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 
@@ -26,6 +26,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the whole input is so small that every task may hold a copy."""
+    return input_bytes(rows) < BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores by `key`, ahead of costly parsing. A large one is returned as it is.
 
@@ -38,10 +43,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with more than about `spark.claimflow.heavyKeyRows` rows, at most one per shuffle partition.
 
-    Any key beyond that many is no larger than an average partition. The sizes are estimates: they
-    decide how the work is divided and have no bearing on its result.
+    Any key beyond that many is no larger than an average partition. An input so small that it could be
+    broadcast is not searched. The sizes are estimates: they decide how the work is divided and have no
+    bearing on its result.
     """
-    if is_small(rows):
+    if fits_broadcast(rows):
         return []
     threshold = HEAVY_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HEAVY_KEY / threshold)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.layout import heavy_key_hashes, input_bytes
-from claimflow.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
+from claimflow.operators.layout import fits_broadcast, heavy_key_hashes
+from claimflow.session import SHUFFLE_PARTITIONS
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,13 +18,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     shuffled. With a larger one, the rows of heavy keys are salted over all tasks, and only those keys'
     lookup rows are copied.
     """
-    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
-    if input_bytes(lookup) < BROADCAST_BYTES.of(spark):
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     heavy = heavy_key_hashes(rows, keys)
     if not heavy:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(heavy), SHUFFLE_PARTITIONS.of(spark)).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(heavy), SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1)
     # The task's number parts even identical rows, and unlike a random salt it is the same when a task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -1,65 +1,74 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+What is handed out evenly passes through one extra node, the pool. An iteration is then a single join and
+sum, with no total to fetch in between. Nodes are numbered, so iterations move no text. The pool links to
+every node, so its links are spread over copies of it, which have the negative numbers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.lookup import join_lookup
 from claimflow.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import materialize
 
-_SCORE_ROW_BYTES = 48
-_ITERATIONS_PER_TABLE = 5
+_POOL = -1
+_SCORE_ROW_BYTES = 24
+_ITERATIONS_PER_TABLE = 4
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Each `node` with its `score` after so many iterations from equal scores. Scores add up to 1.
-
-    `nodes` holds the distinct, non-null text ids and `edges` the columns `src`, `dst` and `weight`; both
-    are read several times. A node without outgoing edges hands its score evenly to all nodes.
+    """`nodes` with their `score` after so many iterations from equal scores. Scores add up to 1.
 
-    What is handed out evenly passes through one extra node, the pool, whose id is null. An iteration is
-    then a single join and sum, with no total to fetch in between. The pool links to every node, so its
-    links are spread over numbered copies of it.
+    `nodes` has the distinct, non-null ids in `node`, and `edges` the columns `src`, `dst` and `weight`.
+    `edges` is read several times. A node without outgoing edges hands its score evenly to all nodes.
     """
-    score_bytes = F.sum(F.octet_length("node") + _SCORE_ROW_BYTES)
-    size = nodes.agg(F.count("*").alias("nodes"), score_bytes.alias("bytes")).first()
-    if not size.nodes:
-        return nodes.withColumn("score", F.lit(0.0))
-    copies = SHUFFLE_PARTITIONS.of(nodes.sparkSession)
-    pool, even_share = F.lit(None).cast("string"), F.lit(1 / size.nodes)
-
+    spark = nodes.sparkSession
     outflows = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
     pooled = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    nodes = materialize(nodes.join(outflows, "node", "left").select("node", "outflow", pooled.alias("pooled")))
-
-    along_edges = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "src", F.lit(0).alias("copy"), "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    to_nodes = along_edges.union(nodes.select(pool, F.pmod(F.hash("node"), F.lit(copies)), "node", even_share))
-    # The pool always holds the pooled part of all current scores, so it is owed that part of whatever a node receives.
-    to_pool = (
-        to_nodes.join(nodes.select(F.col("node").alias("dst"), "pooled"), "dst")
-        .groupBy("src", "copy")
-        .agg(pool.alias("dst"), F.sum(F.col("share") * F.col("pooled")).alias("share"))
+    numbered = materialize(
+        nodes.join(outflows, "node", "left").withColumns({"number": F.monotonically_increasing_id(), "pooled": pooled})
     )
-    links = materialize(to_nodes.union(to_pool))
+    size, mean_pooled = numbered.agg(F.count("*"), F.avg("pooled")).first()
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    copies, is_small = SHUFFLE_PARTITIONS.of(spark), size * _SCORE_ROW_BYTES < BROADCAST_BYTES.of(spark)
+    links = materialize(_links(numbered, edges, damping, size, copies))
+    number = F.col("number")
+    sender = F.explode(F.sequence(F.when(number == _POOL, -copies).otherwise(number), number)).alias("sender")
+    received = F.sum(F.col("share") * F.col("score")).alias("score")
 
-    scores = nodes.select("node", even_share.alias("score")).union(nodes.agg(pool, F.sum("pooled") * even_share))
-    is_small = size.bytes < BROADCAST_BYTES.of(nodes.sparkSession)
+    pool = spark.range(1).select(F.lit(_POOL), F.lit(mean_pooled))
+    scores = numbered.select("number", F.lit(1 / size).alias("score")).union(pool)
     for done in range(1, iterations + 1):
-        scores = _hand_on(scores, links, copies, is_small)
+        senders = scores.select(sender, "score")
+        scores = links.join(F.broadcast(senders) if is_small else senders, "sender").groupBy("number").agg(received)
         if done % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
-    return scores.where(F.col("node").isNotNull())
+    return numbered.join(scores, "number").select(*nodes.columns, "score")
+
 
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, size: int, copies: int) -> DataFrame:
+    """The `share` of each `sender`'s score that goes to the node `number` in one iteration."""
 
-def _hand_on(scores: DataFrame, links: DataFrame, copies: int, is_small: bool) -> DataFrame:
-    last_copy = F.when(F.col("node").isNull(), copies - 1).otherwise(0)
-    senders = scores.withColumn("sender_copy", F.explode(F.sequence(F.lit(0), last_copy)))
-    is_sender = F.col("src").eqNullSafe(F.col("node")) & (F.col("copy") == F.col("sender_copy"))
+    def link(number: Column, share: Column) -> Column:
+        return F.struct(number.alias("number"), share.alias("share"))
+
+    sources = nodes.select("node", "number", "outflow").toDF("src", "sender", "outflow")
+    targets = nodes.select(F.col("node").alias("dst"), "number", "pooled")
+    along_edges = join_lookup(join_lookup(edges, sources, "src"), targets, "dst").select(
+        "sender", "number", "pooled", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    from_pool = nodes.select(_POOL - F.pmod(F.hash("number"), F.lit(copies)), "number", "pooled", F.lit(1 / size))
+    # The pool always holds the pooled part of all current scores, so it is owed that part of whatever a node receives.
+    share = F.col("share")
+    both = F.array(link(F.col("number"), share), link(F.lit(_POOL), share * F.col("pooled")))
     return (
-        links.join(F.broadcast(senders) if is_small else senders, is_sender)
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+        along_edges.union(from_pool)
+        .select("sender", F.inline(both))
+        .groupBy("sender", "number")
+        .agg(F.sum("share").alias("share"))
     )

@@ -15,7 +15,7 @@ from claimflow.session import concurrently
 from claimflow.silver.claims import silver_claims
 from claimflow.silver.load import merge_batch
 from claimflow.sources.claim_json import parse_claim_files
-from claimflow.storage.tables import append_rows, read_table, replace_partitions, table_exists
+from claimflow.storage.tables import read_table, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ def _load_claims(files: DataFrame, lake: Lake, database: str) -> int | None:
     batch = stamped(silver_claims(parse_claim_files(new_files)))
     profile = merge_batch(batch, lake.silver, on_change=lambda change: refresh_gold(change, lake.gold))
     lake.register(spark, database)
-    append_rows(stamped(new_files.select(FILE_KEY)), lake.loaded_files)
+    # As a partition of its own the record appears all at once. Half of it would split the batch in two on a retry.
+    replace_partitions(stamped(new_files.select(FILE_KEY)), lake.loaded_files, [RUN_COLUMN], clustered=True)
     log.info("run %d merged %s from files of %s to %s", run, profile, days[0], days[-1])
     return run
 

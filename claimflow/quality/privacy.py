@@ -13,6 +13,7 @@ from claimflow.operators.lookup import join_lookup
 from claimflow.quality.checks import QualityError
 
 SEARCHED_COLUMNS = (*PERSONAL_COLUMNS, "diagnosis_description", "procedure_description")
+AUDITED_COLUMNS = ("claim_id", "patient_id", "provider_npi", *SEARCHED_COLUMNS)
 
 # Shorter names occur in ordinary words too often to mean anything.
 MIN_NAME_LENGTH = 3
@@ -43,10 +44,9 @@ def leaked_personal_data(silver: DataFrame, patients: DataFrame) -> DataFrame:
         labels = F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("phi_kind"))
         return F.when(_reveals(column, kind), labels)
 
-    secrets = _secrets(patients)
     findings = F.array(*(finding(column, kind) for column in SEARCHED_COLUMNS for kind in ("name", "birth_date")))
     return (
-        join_lookup(silver.select("claim_id", "patient_id", "provider_npi", *SEARCHED_COLUMNS), secrets, "patient_id")
+        join_lookup(silver, _secrets(patients), "patient_id")
         .select("claim_id", F.inline(findings), "provider_npi")
         .where(F.col("phi_kind").isNotNull())
     )

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.clinical.encounters import latest_patient_details
-from claimflow.functions.text import PERSONAL_COLUMNS
-from claimflow.gold.publish import GOLD_TABLES
+from claimflow.gold.publish import gold_plans
 from claimflow.quality import audits, feeds, privacy, shifts
 from claimflow.quality.feed_suites import check_feeds
 from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.profile import profile_text_columns
 from claimflow.quality.report import GOLD_THRESHOLD, layer_scores, validate_layers
-from claimflow.quality.suites import DEFAULT_LIMITS, Limits, failure_alerts, run_suite
+from claimflow.quality.suites import DEFAULT_LIMITS, SILVER_RULE_COLUMNS, Limits, failure_alerts, run_suite
 from claimflow.schemas import CLAIM_COLUMNS
 from claimflow.sources.dataset import FEEDS, read_feed, read_input
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, store
-from claimflow.views import read_patients, read_silver, store_gold, store_silver
+from claimflow.views import read_patients, read_silver, reusable_silver, store_gold, store_silver
 
 
 def dq_bronze_suite(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -27,7 +26,7 @@ def dq_bronze_suite(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT
 
 def dq_silver_suite(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The result of each rule on the cleaned claims."""
-    return _stored(run_suite(read_silver(spark, data_dir), "silver", limits))
+    return _stored(run_suite(reusable_silver(spark, data_dir, *SILVER_RULE_COLUMNS), "silver", limits))
 
 
 def dq_gold_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def dq_feed_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_validation_run(spark: SparkSession, data_dir: str, threshold: float = GOLD_THRESHOLD) -> DataFrame:
     """Each layer's score in the published report, and whether it blocks gold."""
-    bronze, silver = read_input(spark, data_dir, "raw_claims"), read_silver(spark, data_dir)
+    bronze, silver = read_input(spark, data_dir, "raw_claims"), reusable_silver(spark, data_dir, *SILVER_RULE_COLUMNS)
     return layer_scores(validate_layers(bronze, silver, scratch_path(spark, "quality_report")), threshold)
 
 
@@ -86,16 +85,16 @@ def dq_reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phi_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose free text gives the patient away. Fails if masking itself did not hold."""
-    silver = read_silver(spark, data_dir)
-    privacy.require_anonymous({table.name: table.build(silver) for table in GOLD_TABLES})
-    privacy.require_masked(read_silver(spark, data_dir, *PERSONAL_COLUMNS))
+    privacy.require_anonymous(gold_plans(read_silver(spark, data_dir)))
+    silver = reusable_silver(spark, data_dir, *privacy.AUDITED_COLUMNS)
+    privacy.require_masked(silver)
     return privacy.leaked_personal_data(silver, read_patients(spark, data_dir))
 
 
 def phi_text_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after the descriptions that give the patient away were replaced by those of the code lists."""
     code_lists = (read_input(spark, data_dir, name) for name in ("diagnosis_codes", "procedure_codes"))
-    return privacy.scrub_descriptions(read_silver(spark, data_dir), read_patients(spark, data_dir), *code_lists)
+    return privacy.scrub_descriptions(reusable_silver(spark, data_dir), read_patients(spark, data_dir), *code_lists)
 
 
 def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

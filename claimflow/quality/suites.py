@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.parsing import exact_date, finite_number
-from claimflow.functions.text import REDACTED
+from claimflow.functions.text import PERSONAL_COLUMNS, REDACTED
 from claimflow.quality import rules
 from claimflow.quality.rules import Rule
 from claimflow.silver.claims import STATUSES
@@ -30,6 +30,8 @@ class Limits:
 
 DEFAULT_LIMITS = Limits()
 
+SILVER_RULE_COLUMNS = ("claim_id", "service_date", "billed_amount", "diagnosis_code", "claim_status", *PERSONAL_COLUMNS)
+
 
 def bronze_rules(limits: Limits = DEFAULT_LIMITS) -> list[Rule]:
     """Rules for claims as delivered. Text that should be a number or a date and is not fails."""

@@ -12,6 +12,7 @@ from claimflow.functions.parsing import exact_date, utc_date
 from claimflow.operators.layout import input_bytes
 from claimflow.schemas import DELIVERED_FILES
 from claimflow.session import SMALL_INPUT_BYTES, core_count
+from claimflow.storage.folders import Location
 from claimflow.storage.tables import read_table
 
 _PATH_HASH_BITS = 47
@@ -30,12 +31,14 @@ def read_file_table(spark: SparkSession, path: str, schema: StructType = DELIVER
 
 
 def read_raw_files(spark: SparkSession, path: str, run_date: dt.date | None = None) -> DataFrame:
-    """Read each file under a folder as one whole text.
+    """Read each non-empty file under a folder as one whole text; if it has a folder for `run_date`, only that one.
 
     A file's run date is the last `yyyy-MM-dd` folder in its path, else `run_date`, else the day it was
     last changed. Its id is made from that date and its path, so it is the same in every run and is
     greater for later days.
     """
+    if run_date and Location(spark, f"{path}/{run_date}").exists():
+        path = f"{path}/{run_date}"
     files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     location = F.col("_metadata.file_path")
     day = F.coalesce(

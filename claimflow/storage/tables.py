@@ -7,6 +7,7 @@ read without opening a footer, even while it is empty or after it gained columns
 from __future__ import annotations
 
 import json
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
@@ -19,6 +20,9 @@ from claimflow.storage.folders import Location
 
 SCHEMA_FILE = "_schema.json"
 
+# What Spark leaves in a table's folder: hidden entries, data files and partitions.
+_TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
+
 
 def many_partitions(spark: SparkSession) -> AbstractContextManager:
     """Settings for tables with many partitions, where opening files can cost more than their bytes do.
@@ -67,7 +71,11 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's content and schema in full."""
+    """Replace a table's content and schema in full. A folder that holds anything but a table is refused."""
+    if not is_complete(rows.sparkSession, path):
+        for name in Location(rows.sparkSession, path).names():
+            if not _TABLE_ENTRY.match(name):
+                raise FileExistsError(f"{path} holds {name}, which is not part of a table, so it is not overwritten")
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
     note_schema(rows.sparkSession, path, rows.schema)
 

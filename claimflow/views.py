@@ -8,11 +8,12 @@ from claimflow.clinical.encounters import visit_events
 from claimflow.clinical.labs import lab_results
 from claimflow.clinical.patients import current_patients
 from claimflow.gold.publish import rebuild_gold
+from claimflow.operators.layout import fits_broadcast
 from claimflow.silver.claims import SILVER_COLUMNS, silver_claims
 from claimflow.silver.load import load_silver
 from claimflow.sources.claim_json import parse_claim_files
 from claimflow.sources.dataset import read_feed, read_input
-from claimflow.storage.scratch import scratch_path
+from claimflow.storage.scratch import materialize, scratch_path
 from claimflow.storage.tables import read_table
 
 SILVER_PATH = "spark.claimflow.silverPath"
@@ -29,6 +30,12 @@ def read_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return silver_claims(read_input(spark, data_dir, "raw_claims"), columns or SILVER_COLUMNS)
 
 
+def reusable_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Like `read_silver`, for jobs that make several passes: a large bronze table is cleaned only once."""
+    silver = read_silver(spark, data_dir, *columns)
+    return silver if spark.conf.get(SILVER_PATH, None) or fits_broadcast(silver) else materialize(silver)
+
+
 def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient register as a plan over the folder's exports."""
     return current_patients(read_input(spark, data_dir, "fhir_patients"))

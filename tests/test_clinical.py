@@ -75,8 +75,8 @@ def test_corrected_lab_results_replace_earlier_ones(spark, path):
     assert pick(read_table(spark, quarantine_path(path)), "file_id", "line_no") == [(2, 4)]
 
 
-def test_a_jump_beyond_the_normal_range_is_flagged_within_one_unit_and_ninety_days(spark):
-    results = [("01-01", 2, "mg"), ("01-02", 8, "mg"), ("01-03", 900, "g"), ("01-04", 15, "mg"), ("09-01", 2, "mg")]
+def test_a_jump_beyond_the_limit_is_flagged_within_one_unit_and_ninety_days(spark):
+    results = [("01-01", 2, "mg"), ("01-02", 6.5, "mg"), ("01-03", 900, "g"), ("01-04", 11.1, "mg"), ("09-01", 2, "mg")]
     lines = (f"{date},P1,T1,{value},{unit},2,8,2025-{date}T08:00:00," for date, value, unit in results)
     flagged = sudden_changes(lab_results(files_of(spark, "\n".join([LAB_HEADER, *lines]))))
     assert pick(flagged, "result_id", "previous_result_id", "days_apart") == [("01-04", "01-02", 2.0)]

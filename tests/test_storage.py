@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql.types import StructType
 
 from claimflow.schemas import SchemaChange, schema_changes
@@ -30,6 +31,13 @@ def test_a_full_write_replaces_content_and_schema(spark, configure, path):
     assert rows_of(read_table(spark, path)) == [(2, 0.5)]
 
 
+def test_a_folder_of_tables_is_not_overwritten_by_mistake(spark, tmp_path, path):
+    write_table(frame(spark, SCHEMA, [(1, "a")]), path)
+    with pytest.raises(FileExistsError, match="not part of a table"):
+        write_table(frame(spark, SCHEMA, []), str(tmp_path))
+    assert rows_of(read_table(spark, path)) == [(1, "a")]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, path):
     write_table(frame(spark, SCHEMA, []), path, ["part"])
     assert read_table(spark, path).dtypes == [("part", "int"), ("value", "string")]
