@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import sum_or_zero
 from claimflow.operators.communities import both_directions, modularity_communities
+from claimflow.operators.lookup import join_lookup
 from claimflow.operators.overlap import overlapping_sets
 from claimflow.operators.pagerank import page_rank
 from claimflow.operators.timeline import Timeline
@@ -39,14 +40,17 @@ def communities(silver: DataFrame, min_shared: int = MIN_SHARED_PATIENTS, resolu
     members = modularity_communities(edges, resolution=resolution).select("node", "community")
 
     names = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    named = join_lookup(members, names, "community").select(F.col("node").alias("src"), "community", "least", "size")
+    by_community = (
+        join_lookup(both_directions(edges), members.toDF("dst", "other_community"), "dst")
+        .groupBy("src", "other_community")
+        .agg(F.count("*").alias("partners"), F.sum("weight").alias("weight"))
+    )
     inside = F.when(F.col("community") == F.col("other_community"), F.col("weight"))
     linked = (
-        both_directions(edges)
-        .join(members.toDF("src", "community"), "src")
-        .join(members.toDF("dst", "other_community"), "dst")
-        .groupBy(F.col("src").alias("owner"), "community")
-        .agg(F.count("*").alias("partners"), (sum_or_zero(inside) / F.sum("weight")).alias("inside_share"))
-        .join(materialize(names), "community")
+        by_community.join(named, "src")
+        .groupBy(F.col("src").alias("owner"), "least", "size")
+        .agg(F.sum("partners").alias("partners"), (sum_or_zero(inside) / F.sum("weight")).alias("inside_share"))
     )
     everyone = treatments.select("owner").distinct()
     return everyone.join(linked, "owner", "left").select(

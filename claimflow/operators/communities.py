@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 # If all nodes moved at once, neighbours would swap places for ever. One in this many rests in each iteration.
@@ -25,36 +26,31 @@ def modularity_communities(edges: DataFrame, iterations: int = 8, resolution: fl
     communities. With whole-number weights the result does not depend on row order or partitioning.
     """
     arcs = both_directions(edges)
-    strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    members = materialize(strengths.select("node", F.col("node").alias("community"), "strength"))
-    total = members.agg(F.sum("strength")).first()[0]
+    strengths = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
+    members = strengths.select("src", "src", "strength").toDF("node", "community", "strength")
+    total = strengths.agg(F.sum("strength")).first()[0]
     if not total:
         return members
+    # A weightless arc to itself makes a node's own community one of its options.
+    arcs = materialize(join_lookup(arcs, strengths, "src").union(strengths.select("src", "src", F.lit(0), "strength")))
     for iteration in range(iterations):
         members = materialize(_move(members, arcs, resolution / total, iteration))
     return members
 
 
 def _move(members: DataFrame, arcs: DataFrame, chance: float, iteration: int) -> DataFrame:
-    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-    offers = arcs.join(members, F.col("dst") == F.col("node")).select("src", "community", "weight")
-    staying = members.select("node", "community", F.lit(0))
-    options = (
-        offers.union(staying)
-        .toDF("node", "option", "weight")
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+    offers = join_lookup(members, volumes, "community").select(F.col("node").alias("dst"), "community", "volume")
 
-    is_own = F.col("option") == F.col("community")
-    rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(_RESTING)) == 0
-    others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
+    is_loop = F.col("src") == F.col("dst")
+    rests = F.pmod(F.xxhash64("src", F.lit(iteration)), F.lit(_RESTING)) == 0
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - chance * F.col("strength") * others
     return (
-        options.join(members, "node")
-        .where(is_own | ~rests)
-        .join(volumes, "option")
+        join_lookup(arcs.where(is_loop | ~rests), offers, "dst")
+        .groupBy(F.col("src").alias("node"), "strength", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
         .groupBy("node", "strength")
-        .agg(F.max_by("option", F.struct(gain, is_own, "option")).alias("community"))
+        .agg(F.max_by("community", F.struct(gain, "is_own", "community")).alias("community"))
         .select(members.columns)
     )

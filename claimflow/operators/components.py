@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
 
@@ -24,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("label", "later_label")
-        labels = earlier.join(later, "label", "left").select("node", F.coalesce("later_label", "label").alias("label"))
+        followed = join_lookup(earlier, labels.toDF("label", "later_label"), "label", "left")
+        labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
     labels = materialize(labels)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(components), "label").drop("label")
+    return join_lookup(labels, components, "label").drop("label")
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -42,9 +43,9 @@ def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    half_labelled = join_lookup(edges, labels.toDF("src", "left"), "src")
     return (
-        edges.join(labels.toDF("src", "left"), "src")
-        .join(labels.toDF("dst", "right"), "dst")
+        join_lookup(half_labelled, labels.toDF("dst", "right"), "dst")
         .where(F.col("left") != F.col("right"))
         .select(F.least("left", "right").alias("src"), F.greatest("left", "right").alias("dst"))
         .distinct()

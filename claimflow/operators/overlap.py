@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import top_per_key
+from claimflow.operators.lookup import join_lookup
 from claimflow.session import SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import materialize
 
@@ -24,7 +25,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, hub_sets: int = HU
     for the candidates alone. This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
     """
     hubs = materialize(memberships.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > hub_sets))
-    in_hubs = memberships.join(hubs, "member")
+    in_hubs = join_lookup(memberships, hubs, "member")
     aside = top_per_key(in_hubs, ["owner"], [F.desc("reach"), "member"], min_shared - 1, "position")
     owners = materialize(
         memberships.groupBy("owner")
@@ -34,7 +35,8 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, hub_sets: int = HU
     )
     kept_hubs = in_hubs.join(owners, "owner").where(~F.array_contains("aside", F.col("member")))
 
-    meetings = _pairs(memberships.join(hubs, "member", "left_anti")).union(_pairs_in_blocks(kept_hubs, hub_sets))
+    ordinary = join_lookup(memberships, hubs, "member", "left_anti")
+    meetings = _pairs(ordinary).union(_pairs_in_blocks(kept_hubs, hub_sets))
     candidates = (
         meetings.groupBy("a", "b")
         .agg(F.count("*").alias("found"))
