@@ -18,6 +18,7 @@ from claimflow.functions import hl7
 from claimflow.session import concurrently
 from claimflow.sources.bundles import bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
+from claimflow.sources.files import spread_files
 from claimflow.sources.hl7_messages import message_segments
 from claimflow.storage.tables import append_rows, quarantine_path, read_partitions, read_table, table_exists
 
@@ -32,6 +33,11 @@ class Feed:
     parse: Callable[[DataFrame], DataFrame]
     date_column: str
 
+    def unreadable(self, files: DataFrame) -> DataFrame:
+        # Spark would move a plain filter back to the scan, and parse there what was spread to be parsed on all cores.
+        if_unreadable = F.filter(F.array("body"), lambda body: ~self.is_readable(body).eqNullSafe(True))
+        return spread_files(files).select(*FILE_KEY, F.explode(if_unreadable).alias("body"))
+
 
 CLAIM_FEED = Feed(is_claim_file, parse_claim_files, "ingest_date")
 BUNDLE_FEED = Feed(is_bundle, bundle_claims, "run_date")
@@ -51,15 +57,10 @@ def land_files(files: DataFrame, feed: Feed, path: str) -> None:
         return
     pending = files_not_in(files, ledger, days)
 
-    unreadable = pending.where(~feed.is_readable(F.col("body")).eqNullSafe(True))
+    unreadable = feed.unreadable(files_not_in(pending, quarantine, days))
     rows = feed.parse(_without_rows(pending, path, feed.date_column, days))
-    concurrently(
-        spark,
-        [
-            lambda: append_rows(rows, path, [feed.date_column]),
-            lambda: append_rows(files_not_in(unreadable, quarantine, days), quarantine),
-        ],
-    )
+    appends = [lambda: append_rows(rows, path, [feed.date_column]), lambda: append_rows(unreadable, quarantine)]
+    concurrently(spark, appends)
 
     set_aside = read_table(spark, quarantine).select(*FILE_KEY, F.lit("quarantined").alias("outcome"))
     append_rows(pending.select(FILE_KEY).join(set_aside, FILE_KEY, "left").fillna({"outcome": "landed"}), ledger)

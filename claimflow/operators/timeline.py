@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimflow.operators.dedup import window_per
 from claimflow.operators.layout import heavy_key_hashes
 from claimflow.storage.scratch import materialize
 
+_HASH = "_hash"
 _SLICE = "_slice"
 _WHOLE_KEY = -1
 
@@ -21,7 +21,8 @@ class Timeline:
     """Rows that are unique in, and ordered by, the non-null columns `keys` and `order`.
 
     An ordinary key is one window. A heavy key is cut into consecutive slices, each a window of its own;
-    one summary per slice then carries values across the cuts. The results are the same either way.
+    one summary per slice then carries values across the cuts. The results are the same either way, and
+    any number of steps share one shuffle.
     """
 
     frame: DataFrame
@@ -34,17 +35,17 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> Timeline:
         """Lay out `rows`. Heavy keys are looked for in `sized_by`, if that has the same keys and is cheaper to read."""
-        whole = rows.withColumn(_SLICE, F.lit(_WHOLE_KEY))
         heavy = heavy_key_hashes(rows if sized_by is None else sized_by, keys)
+        rows = rows.withColumns({_HASH: F.xxhash64(*keys), _SLICE: F.lit(_WHOLE_KEY)})
         if not heavy:
-            return cls(whole, tuple(keys), tuple(order), is_sliced=False)
-        is_heavy = F.xxhash64(*keys).isin(heavy)
+            return cls(rows.repartition(*keys), tuple(keys), tuple(order), is_sliced=False)
+        is_heavy = F.col(_HASH).isin(heavy)
         slices = rows.where(is_heavy).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(whole.where(~is_heavy).unionByName(materialize(slices)), tuple(keys), tuple(order), is_sliced=True)
+        return cls(rows.where(~is_heavy).unionByName(materialize(slices)), tuple(keys), tuple(order), is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_HASH, _SLICE)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, frame=self.frame.where(condition))
@@ -79,13 +80,13 @@ class Timeline:
         `slice_summary` is the fold of a whole slice as a plain aggregate, and `combine` joins the fold
         within a row's own slice to the fold of the slices before it.
         """
-        unit = [*self.keys, _SLICE]
-        within = window_per(unit).orderBy(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, -1)
+        unit = [_HASH, *self.keys, _SLICE]
+        within = _preceding(unit, map(direction, self.order))
         scanned = self.frame.withColumn(name, fold(value).over(within))
         if not self.is_sliced:
             return replace(self, frame=scanned)
 
-        across = Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        across = _preceding(self.keys, [direction(_SLICE)])
         carried = (
             self.frame.where(F.col(_SLICE) != _WHOLE_KEY)
             .groupBy(unit)
@@ -97,6 +98,10 @@ class Timeline:
         return replace(self, frame=joined.withColumn(name, combine(name, "_carried")).select(scanned.columns))
 
 
+def _preceding(unit: Sequence[str], order: Iterable[Column]) -> WindowSpec:
+    return Window.partitionBy(*unit).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A run, or one batch of a stream, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every expression more than doubles the time that a plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.clinical.encounters import ADMISSION, DISCHARGE, message_events
@@ -63,23 +63,31 @@ def admission_counts(hl7_files: DataFrame) -> DataFrame:
 def confirmed_claims(bronze: DataFrame, hl7_files: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
     """Each claim with the admissions of its patient to its provider on the day of care or up to `days` before.
 
-    Both sides are made distinct first, so every match comes once. The day is part of the join key, which
+    Both sides are made distinct first, so every match comes once. The calendar is cut into blocks as long
+    as an admission's span, which therefore touches at most two. The block is part of the join key, which
     keeps the state of a busy patient and hospital in many small entries.
     """
-    key = ["service_date", "patient_id", "facility"]
-    is_identified = F.col("patient_id") != UNIDENTIFIED_PATIENT
+
+    def block(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    is_identified, admitted_on = F.col("patient_id") != UNIDENTIFIED_PATIENT, utc_date("admitted_at")
     claims = (
         valid_claims(bronze)
         .where(is_identified)
         .select("claim_id", "service_date", "patient_id", F.col("provider_npi").alias("facility"))
         .dropDuplicates()
     )
-    covered_days = (
+    admissions = (
         message_events(hl7_files)
         .where(is_identified & (F.col("event_type") == ADMISSION))
         .select("patient_id", "facility", F.col("event_time").alias("admitted_at"))
         .dropDuplicates()
-        .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(days))))
-        .withColumn("service_date", F.date_add(utc_date("admitted_at"), "days_after"))
+        .withColumn("block", F.explode(F.sequence(block(admitted_on), block(F.date_add(admitted_on, days)))))
+    )
+    return (
+        claims.withColumn("block", block(F.col("service_date")))
+        .join(admissions, ["patient_id", "facility", "block"])
+        .select(*claims.columns, "admitted_at", F.datediff("service_date", admitted_on).alias("days_after"))
+        .where(F.col("days_after").between(0, days))
     )
-    return claims.join(covered_days, key).select("claim_id", *key, "admitted_at", "days_after")

@@ -55,8 +55,8 @@ def stream_admission_claim_match(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    arrival = ["ingest_date", "id"] if name == "raw_claims" else ["run_date", "file_id"]
-    stream = replay_table(spark, input_path(data_dir, name), TABLE_SCHEMAS[name], arrival)
+    date_column = "ingest_date" if name == "raw_claims" else "run_date"
+    stream = replay_table(spark, input_path(data_dir, name), TABLE_SCHEMAS[name], date_column)
     return stream.withColumnRenamed("message", "body")
 
 

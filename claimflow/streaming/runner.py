@@ -12,10 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from claimflow.operators.dedup import first_per_key
+from claimflow.operators.layout import spread
 from claimflow.schemas import DELIVERED_FILES, HL7_FILES
 from claimflow.session import core_count, default_settings
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import read_table, replace_partitions, store
+from claimflow.storage.tables import read_table, replace_partitions
 
 REPLAY_BATCHES = 3
 
@@ -82,16 +83,16 @@ def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: StructType, arrival: Sequence[str], batches: int = REPLAY_BATCHES
+    spark: SparkSession, path: str, schema: StructType, date_column: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The unchanged rows of a stored table as a stream of about so many batches, for backfills.
 
-    Batches consist of whole files, so a table in too few files is first copied into more, cut along the
-    columns `arrival`. A batch then spans few months, and its merge rewrites few.
+    Batches consist of whole files, so a table in too few files is first copied into more.
     """
     rows = read_table(spark, path, schema)
-    files = len(rows.inputFiles())
-    if files < batches:
+    if len(rows.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
-        files = len(store(rows.repartitionByRange(batches * core_count(spark), *arrival), path).inputFiles())
-    return watch_table(spark, path, schema, math.ceil(files / batches))
+        rows_per_file = math.ceil(rows.count() / (batches * core_count(spark)))
+        spread(rows, date_column).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        rows = read_table(spark, path, schema)
+    return watch_table(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))

@@ -103,6 +103,13 @@ def test_a_timeline_looks_past_nulls_and_across_slices(spark, any_size, events):
     assert_same_rows(found.rows.select("time", "before", "after", "n"), [expected(*row[:2]) for row in events])
 
 
+def test_a_timelines_steps_and_a_grouping_by_key_share_one_shuffle(spark, events):
+    timeline = Timeline.of(frame(spark, SCHEMA, events), ["key"], ["time"])
+    steps = timeline.with_previous("before", F.col("value")).with_running_count("n", F.col("before") > 0)
+    grouped = steps.with_next("after", F.col("n")).rows.groupBy("key", "after").count()
+    assert plan_of(grouped).count(") Exchange") == 1
+
+
 def test_each_row_gets_its_groups_minimum(spark, any_size, events):
     first_times = {key: time for key, time, _ in reversed(events)}
     found = with_group_minimum(frame(spark, SCHEMA, events), ["key"], F.col("time"), "first")

@@ -52,7 +52,7 @@ def progress(tmp_path, configure):
 
 def test_a_replay_brings_every_row_once_in_several_batches(spark, odd_dir, progress):
     path, sizes = input_path(odd_dir, "raw_claims"), []
-    stream = replay_table(spark, path, BRONZE_CLAIMS, ["ingest_date", "id"])
+    stream = replay_table(spark, path, BRONZE_CLAIMS, "ingest_date")
     progress.for_each_batch(stream, lambda batch: sizes.append(batch.count())).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == read_table(spark, path).count()
 
