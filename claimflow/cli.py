@@ -38,6 +38,7 @@ from claimflow.session import build_session, default_settings
 from claimflow.silver.claims import rejected_rows
 from claimflow.silver.load import MergeMode, load_silver
 from claimflow.silver.repair import repair_rows
+from claimflow.sources.bundles import bundles_as_bronze
 from claimflow.sources.claim_json import parse_claim_files
 from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
 from claimflow.sources.hl7_messages import mask_messages
@@ -91,6 +92,7 @@ OPTIONS = {
     "model": {"required": True, "help": "the model's folder"},
     "figures": {"choices": ("quality", "admissions"), "required": True, "help": "of bronze claims, or of HL7 files"},
     "files-per-batch": {"type": int, "help": "the most input files that one batch takes"},
+    "memory-days": {"type": int, "help": "bound the state by forgetting messages and claims delivered longer ago"},
     "checkpoint": {"required": True, "help": "where the stream saves its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
@@ -156,6 +158,12 @@ def silver(spark: SparkSession, args: Namespace) -> None:
     load_silver(bronze, args.output, args.mode, args.date_layout)
 
 
+@command("input", "output", "format", "mode")
+def bundles(spark: SparkSession, args: Namespace) -> None:
+    """Take the active claims of FHIR bundles into silver, as pending claims."""
+    load_silver(bundles_as_bronze(_files(spark, args.input, args.format)), args.output, args.mode)
+
+
 @command("input", "output", "report", "threshold")
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the gold tables from silver."""
@@ -245,21 +253,21 @@ def stream_silver(spark: SparkSession, args: Namespace) -> None:
         upsert_stream(bronze, args.output, _progress(args)).awaitTermination()
 
 
-@command("figures", "input", *STREAM_OPTIONS)
+@command("figures", "input", "memory-days", *STREAM_OPTIONS)
 def stream_monitor(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily figures that each batch changes."""
     if args.figures == "quality":
         figures = quality_windows(watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch))
     else:
-        figures = admission_counts(watch_files(spark, args.input, args.files_per_batch))
+        figures = admission_counts(watch_files(spark, args.input, args.files_per_batch), args.memory_days)
     _progress(args).publish_changes(figures, args.output).awaitTermination()
 
 
-@command("bronze", "hl7", *STREAM_OPTIONS)
+@command("bronze", "hl7", "memory-days", *STREAM_OPTIONS)
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Append each claim that an admission confirms as soon as both have arrived."""
     bronze = watch_table(spark, args.bronze, schemas.BRONZE_CLAIMS, args.files_per_batch)
-    matches = confirmed_claims(bronze, watch_files(spark, args.hl7, args.files_per_batch))
+    matches = confirmed_claims(bronze, watch_files(spark, args.hl7, args.files_per_batch), memory_days=args.memory_days)
     _progress(args).append_to(matches, args.output).awaitTermination()
 
 

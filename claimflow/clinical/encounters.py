@@ -28,6 +28,7 @@ def message_events(files: DataFrame) -> DataFrame:
     """
     split = readable_messages(files).select(
         "file_id",
+        "run_date",
         hl7.pieces(hl7.first_segment("body", hl7.HEADER)).alias("msh"),
         hl7.pieces(hl7.first_segment("body", "EVN")).alias("evn"),
         hl7.first_segment("body", "PID").alias("pid"),
@@ -45,7 +46,7 @@ def message_events(files: DataFrame) -> DataFrame:
         }
     )
     event_time = F.coalesce(exact_timestamp("occurred", COMPACT_TIME), exact_timestamp("sent", COMPACT_TIME))
-    return values.withColumn("event_time", event_time).select(*_EVENT_COLUMNS, "pid", "pv1", "dg1")
+    return values.withColumn("event_time", event_time).select(*_EVENT_COLUMNS, "run_date", "pid", "pv1", "dg1")
 
 
 def kept_messages(files: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from claimflow.silver import history
 from claimflow.silver.claims import key_deduplicated_claims, rejected_rows, silver_claims
 from claimflow.silver.load import MergeMode, merge_actions, merge_batch
 from claimflow.silver.repair import recovered_versions
-from claimflow.sources.dataset import read_input
+from claimflow.sources.bundles import bundles_as_bronze
+from claimflow.sources.dataset import read_feed, read_input
 from claimflow.storage.scratch import materialize, scratch_path
 from claimflow.storage.tables import read_table, store
 from claimflow.views import new_bronze_rows, store_silver
@@ -55,6 +56,13 @@ def bronze_to_silver_key_dedup(spark: SparkSession, data_dir: str, date_layout:
     return store(claims, scratch_path(spark, "silver_by_key"))
 
 
+def bundle_claims_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A silver table of the active claims in the FHIR bundles, which enter as pending."""
+    path = scratch_path(spark, "silver")
+    merge_batch(silver_claims(bundles_as_bronze(read_feed(spark, data_dir, "fhir_bundles"))), path)
+    return read_table(spark, path)
+
+
 def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of bronze rows that silver refuses."""
     return store(rejected_rows(read_input(spark, data_dir, "raw_claims")), scratch_path(spark, "rejected_claims"))

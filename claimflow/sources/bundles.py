@@ -10,10 +10,11 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from claimflow.functions.documents import parse_document
 from claimflow.functions.parsing import exact_date, finite_number
-from claimflow.schemas import text_struct
+from claimflow.schemas import CLAIM_COLUMNS, text_struct
 from claimflow.sources.files import spread_files
 
 _PATIENT_URL = "Patient/"
+_LINEAGE = ("file_id", "file_name", "run_date")
 
 # Every leaf is read as text, so that a value of an unexpected type costs that value and not the bundle.
 _CONCEPT = StructType().add("coding", ArrayType(text_struct("code", "display")))
@@ -43,27 +44,30 @@ def is_bundle(body: Column) -> Column:
 
 def bundle_claims(files: DataFrame) -> DataFrame:
     """One flat row per Claim entry, with its patient, focal insurance and principal diagnosis."""
-    claim = F.col("claim")
-    reference = claim.patient.reference
-    named_id = F.substr(reference, F.lit(len(_PATIENT_URL) + 1))
-    linked_id = _first(F.col("patients"), lambda entry: entry.fullUrl == reference).id
-    patient_id = F.when(reference.startswith(_PATIENT_URL), named_id).otherwise(linked_id)
-    return _claim_entries(files).select(
-        "file_id",
-        "file_name",
-        "run_date",
-        "entry_no",
-        claim.id.alias("claim_id"),
-        claim.status.alias("status"),
-        patient_id.alias("patient_id"),
-        exact_date(F.substring(claim.billablePeriod.start, 1, 10)).alias("service_date"),
-        claim.provider.identifier.value.alias("provider_npi"),
-        claim.provider.display.alias("provider_name"),
-        _first(claim.insurance, lambda insurance: insurance.focal == "true").coverage.display.alias("insurance_plan"),
-        _diagnosis_code(claim.diagnosis, F.lit(1)).alias("diagnosis_code"),
-        finite_number(claim.total.value).alias("billed_amount"),
-        F.coalesce(F.array_size(claim.item), F.lit(0)).alias("item_count"),
-    )
+    flat = _flat_claim()
+    return _claim_entries(files).withColumns(flat).select(*_LINEAGE, "entry_no", *flat)
+
+
+def bundles_as_bronze(files: DataFrame) -> DataFrame:
+    """The bundled claims in the layout of the claim files, so that the same rules take them into silver.
+
+    A Claim resource is a request that nobody has decided yet, so an active one is pending. Other statuses
+    stay as sent, and silver refuses them. The first item gives the procedure, the run date the version.
+    """
+    flat, claim = _flat_claim(), F.col("claim")
+    procedure = F.get(F.get(claim.item, 0).productOrService.coding, 0)
+    fields = flat | {
+        "id": claim.id,
+        "resourcetype": claim.resourceType,
+        "status": F.when(claim.status == "active", "PENDING").otherwise(claim.status),
+        "diagnosis_description": _diagnosis(claim.diagnosis, F.lit(1)).display,
+        "procedure_code": procedure.code,
+        "procedure_description": procedure.display,
+        "_source": F.lit("FHIR_R4"),
+        "_ingested_at": F.col("run_date"),
+    }
+    texts = (fields.get(name, F.lit(None)).cast("string").alias(name) for name in CLAIM_COLUMNS)
+    return _claim_entries(files).select(*texts, F.col("run_date").alias("ingest_date"))
 
 
 def bundle_claim_items(files: DataFrame) -> DataFrame:
@@ -82,30 +86,42 @@ def bundle_claim_items(files: DataFrame) -> DataFrame:
         procedure.code.alias("procedure_code"),
         procedure.display.alias("procedure_description"),
         finite_number(item.net.value).alias("net_amount"),
-        _diagnosis_code(F.col("diagnosis"), pointer).alias("diagnosis_code"),
+        _diagnosis(F.col("diagnosis"), pointer).code.alias("diagnosis_code"),
     )
 
 
+def _flat_claim() -> dict[str, Column]:
+    claim = F.col("claim")
+    reference = claim.patient.reference
+    named_id = F.substr(reference, F.lit(len(_PATIENT_URL) + 1))
+    linked_id = _first(F.col("patients"), lambda entry: entry.fullUrl == reference).id
+    return {
+        "claim_id": claim.id,
+        "status": claim.status,
+        "patient_id": F.when(reference.startswith(_PATIENT_URL), named_id).otherwise(linked_id),
+        "service_date": exact_date(F.substring(claim.billablePeriod.start, 1, 10)),
+        "provider_npi": claim.provider.identifier.value,
+        "provider_name": claim.provider.display,
+        "insurance_plan": _first(claim.insurance, lambda insurance: insurance.focal == "true").coverage.display,
+        "diagnosis_code": _diagnosis(claim.diagnosis, F.lit(1)).code,
+        "billed_amount": finite_number(claim.total.value),
+        "item_count": F.coalesce(F.array_size(claim.item), F.lit(0)),
+    }
+
+
 def _claim_entries(files: DataFrame) -> DataFrame:
     """One row per Claim entry, beside the URLs and ids of its bundle's patients."""
-    bundles = spread_files(files).select(
-        "file_id", "file_name", "run_date", _bundle(F.col("body"), BUNDLE).entry.alias("entries")
-    )
+    bundles = spread_files(files).select(*_LINEAGE, _bundle(F.col("body"), BUNDLE).entry.alias("entries"))
     patients = F.transform(
         F.filter("entries", lambda entry: entry.resource.resourceType == "Patient"),
         lambda entry: F.struct(entry.fullUrl.alias("fullUrl"), entry.resource.id.alias("id")),
     )
     # With a plain explode Spark would add a filter for empty lists that parses every bundle a second time.
     entries = bundles.withColumn("patients", patients).select(
-        "file_id", "file_name", "run_date", "patients", F.posexplode_outer("entries").alias("index", "entry")
+        *_LINEAGE, "patients", F.posexplode_outer("entries").alias("index", "entry")
     )
     return entries.where(F.col("entry.resource.resourceType") == "Claim").select(
-        "file_id",
-        "file_name",
-        "run_date",
-        "patients",
-        (F.col("index") + 1).alias("entry_no"),
-        F.col("entry.resource").alias("claim"),
+        *_LINEAGE, "patients", (F.col("index") + 1).alias("entry_no"), F.col("entry.resource").alias("claim")
     )
 
 
@@ -114,9 +130,9 @@ def _bundle(body: Column, schema: StructType) -> Column:
     return _first(parsed, lambda file: file.complete & (file.document.resourceType == "Bundle")).document
 
 
-def _diagnosis_code(diagnoses: Column, sequence: Column) -> Column:
+def _diagnosis(diagnoses: Column, sequence: Column) -> Column:
     diagnosis = _first(diagnoses, lambda entry: entry.sequence.try_cast("double") == sequence)
-    return F.get(diagnosis.diagnosisCodeableConcept.coding, 0).code
+    return F.get(diagnosis.diagnosisCodeableConcept.coding, 0)
 
 
 def _first(array: Column, condition: Callable[[Column], Column]) -> Column:

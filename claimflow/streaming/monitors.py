@@ -1,4 +1,10 @@
-"""Running figures over the live feeds. Each function works on streams and on tables alike."""
+"""Running figures over the live feeds.
+
+By default nothing is too late to count, so what has been seen is remembered for ever, and each function
+works on tables as on streams. With `memory_days` a stream's state stays bounded instead: a watermark on
+the day of delivery, which no sender's clock can disturb, forgets what was delivered longer ago. A repeat
+that comes later than that counts again, and a backfill of such days needs a stream of its own.
+"""
 
 from __future__ import annotations
 
@@ -41,15 +47,13 @@ def quality_windows(bronze: DataFrame, min_valid_percent: int = MIN_VALID_PERCEN
     )
 
 
-def admission_counts(hl7_files: DataFrame) -> DataFrame:
+def admission_counts(hl7_files: DataFrame, memory_days: int | None = None) -> DataFrame:
     """Admissions, discharges and other events per facility and UTC day. A message that is sent again counts once."""
     event_type = F.col("event_type")
     admissions, discharges = F.count_if(event_type == ADMISSION), F.count_if(event_type == DISCHARGE)
+    events = message_events(hl7_files).dropna(subset=["patient_id", "event_time"])
     return (
-        message_events(hl7_files)
-        .dropna(subset=["patient_id", "event_time"])
-        .select("facility", "control_id", "patient_id", "event_type", "event_time")
-        .dropDuplicates()
+        _distinct(events, ["facility", "control_id", "patient_id", "event_type", "event_time"], "run_date", memory_days)
         .groupBy("facility", utc_date("event_time").alias("event_date"))
         .agg(
             admissions.alias("admissions"),
@@ -60,7 +64,9 @@ def admission_counts(hl7_files: DataFrame) -> DataFrame:
     )
 
 
-def confirmed_claims(bronze: DataFrame, hl7_files: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
+def confirmed_claims(
+    bronze: DataFrame, hl7_files: DataFrame, days: int = MATCH_DAYS, memory_days: int | None = None
+) -> DataFrame:
     """Each claim with the admissions of its patient to its provider on the day of care or up to `days` before.
 
     Both sides are made distinct first, so every match comes once. The calendar is cut into blocks as long
@@ -72,22 +78,29 @@ def confirmed_claims(bronze: DataFrame, hl7_files: DataFrame, days: int = MATCH_
         return F.floor(F.unix_date(day) / (days + 1))
 
     is_identified, admitted_on = F.col("patient_id") != UNIDENTIFIED_PATIENT, utc_date("admitted_at")
-    claims = (
-        valid_claims(bronze)
-        .where(is_identified)
-        .select("claim_id", "service_date", "patient_id", F.col("provider_npi").alias("facility"))
-        .dropDuplicates()
-    )
+    claim = ["claim_id", "service_date", "patient_id", "facility"]
+    versions = valid_claims(bronze).where(is_identified).withColumnRenamed("provider_npi", "facility")
+    events = message_events(hl7_files).where(is_identified & (F.col("event_type") == ADMISSION))
     admissions = (
-        message_events(hl7_files)
-        .where(is_identified & (F.col("event_type") == ADMISSION))
-        .select("patient_id", "facility", F.col("event_time").alias("admitted_at"))
-        .dropDuplicates()
+        _distinct(events, ["patient_id", "facility", "event_time"], "run_date", memory_days)
+        .withColumnRenamed("event_time", "admitted_at")
         .withColumn("block", F.explode(F.sequence(block(admitted_on), block(F.date_add(admitted_on, days)))))
     )
-    return (
-        claims.withColumn("block", block(F.col("service_date")))
+    matches = (
+        _distinct(versions, claim, "ingest_date", memory_days)
+        .withColumn("block", block(F.col("service_date")))
         .join(admissions, ["patient_id", "facility", "block"])
-        .select(*claims.columns, "admitted_at", F.datediff("service_date", admitted_on).alias("days_after"))
+        .withColumn("days_after", F.datediff("service_date", admitted_on))
         .where(F.col("days_after").between(0, days))
     )
+    if memory_days is not None:
+        memory = F.expr(f"INTERVAL {memory_days:d} DAYS")
+        matches = matches.where(F.col("ingest_date").between(F.col("run_date") - memory, F.col("run_date") + memory))
+    return matches.select(*claim, "admitted_at", "days_after")
+
+
+def _distinct(rows: DataFrame, columns: list[str], delivered: str, memory_days: int | None) -> DataFrame:
+    if memory_days is None:
+        return rows.select(columns).dropDuplicates()
+    dated = rows.select(*columns, F.col(delivered).cast("timestamp"))
+    return dated.withWatermark(delivered, f"{memory_days} days").dropDuplicatesWithinWatermark(columns)

@@ -20,7 +20,7 @@ from claimflow.storage.tables import read_table, replace_partitions
 
 REPLAY_BATCHES = 3
 
-# No row may be dropped for being late, so state has no watermark to bound it. It is kept on disk, not on the heap.
+# Without a watermark a stream's state grows with its feed, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,11 @@ from tests.compare import assert_matches_sql, pick
 
 pytestmark = pytest.mark.slow
 
+BUNDLED_CLAIM = {"resourceType": "Claim", "billablePeriod": {"start": "2025-03-01"}, "total": {"value": 5}}
+ENTRIES = [{"resource": BUNDLED_CLAIM | {"id": status, "status": status}} for status in ("active", "cancelled")]
+
 RAW_FILES = {
+    "bundles/2025-03-10/P1.json": json.dumps({"resourceType": "Bundle", "entry": ENTRIES}),
     "claims/2025-03-10/claims.json": claim_file(claim("A"), claim("B", status="DENIED"), claim("C", status="VOID")),
     "hl7/2025-03-10/P1.hl7": message(),
     "labs/2025-03-10/results.csv": f"{LAB_HEADER}\nR1,P1,T1,9,mg,2,8,2025-03-01T08:00:00,\n",
@@ -62,6 +66,13 @@ def test_the_clinical_tables_load_from_raw_files(run, table, odd_dir):
     assert "Example" not in table("masked_messages").first().masked_message
 
 
+def test_active_claims_of_bundles_join_the_others_in_silver(run, table):
+    assert run("silver --format raw --input @/raw/claims --output @/silver") == 0
+    assert run("bundles --format raw --input @/raw/bundles --output @/silver") == 0
+    statuses = pick(table("silver"), "claim_id", "claim_status")
+    assert statuses == [("A", "APPROVED"), ("B", "DENIED"), ("active", "PENDING")]
+
+
 def test_the_daily_run_fails_without_files_and_when_gold_is_blocked(run, table, caplog):
     assert run("daily --format raw --input @/raw/claims --lake @/lake --run-date 2025-03-11") == 1
     assert "no files were delivered for 2025-03-11" in caplog.text

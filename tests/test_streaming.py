@@ -30,8 +30,8 @@ class Source:
     def deliver(self, *rows) -> None:
         pq.write_table(arrow_table(self.schema, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
-    def deliver_texts(self, *texts) -> None:
-        self.deliver(*((next(self.numbers), "file", RUN_DATE, text) for text in texts))
+    def deliver_texts(self, *texts, run_date=RUN_DATE) -> None:
+        self.deliver(*((next(self.numbers), "file", run_date, text) for text in texts))
 
 
 @pytest.fixture
@@ -117,3 +117,21 @@ def test_either_side_of_a_match_may_come_first_and_again(spark, bronze, files, p
     files.deliver_texts(message(), message(patient="P2"))
     progress.append_to(matches, path).awaitTermination()
     assert pick(read_table(spark, path), "claim_id", "days_after") == [("2025-03-08", 7), ("early", 0)]
+
+
+def test_a_bounded_memory_still_knows_recent_messages(spark, files, progress, path):
+    for run_date in (RUN_DATE, day("2025-03-20")):
+        files.deliver_texts(message(), run_date=run_date)
+        progress.publish_changes(monitors.admission_counts(files.stream, memory_days=30), path).awaitTermination()
+    assert pick(read_current(spark, path, monitors.FACILITY_DAY), "admissions") == [1]
+
+
+def test_a_bounded_memory_lets_every_part_of_the_match_forget(spark, bronze, files, progress, path):
+    matches = monitors.confirmed_claims(bronze.stream, files.stream, memory_days=30)
+    for person, delivered in {"P1": RUN_DATE, "P2": day("2025-09-01")}.items():
+        bronze.deliver(claim(patient_id=person, ingest_date=delivered))
+        files.deliver_texts(message(patient=person), run_date=delivered)
+        stream = progress.append_to(matches, path)
+        stream.awaitTermination()
+    assert pick(read_table(spark, path), "patient_id") == ["P1", "P2"]
+    assert [state.numRowsRemoved > 0 for state in stream.lastProgress.stateOperators] == [True] * 3
