@@ -41,8 +41,10 @@ from claimflow.silver.repair import repair_rows
 from claimflow.sources.bundles import bundles_as_bronze
 from claimflow.sources.claim_json import parse_claim_files
 from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
+from claimflow.sources.foreign import conformed, read_any, read_bronze
 from claimflow.sources.hl7_messages import mask_messages
 from claimflow.sources.patient_json import parse_patient_files
+from claimflow.storage.catalog import register_table
 from claimflow.storage.tables import read_table, write_table
 from claimflow.streaming.layers import land_stream, trends_stream, upsert_stream
 from claimflow.streaming.monitors import admission_counts, confirmed_claims, quality_windows
@@ -59,7 +61,8 @@ STREAM_OPTIONS = ("output", "checkpoint", "interval", "files-per-batch")
 OPTIONS = {
     "input": {"required": True, "help": "path to read"},
     "output": {"required": True, "help": "path to write"},
-    "format": {"choices": ("parquet", "raw"), "default": "parquet", "help": "a Parquet table, or raw files"},
+    "format": {"default": "parquet", "help": "raw for files as they were delivered, else the Spark format of a table"},
+    "table-format": {"default": "parquet", "help": "the Spark format of the table to read"},
     "feed": {"choices": FEEDS, "required": True},
     "only-date": {"type": dt.date.fromisoformat, "help": "take only the files of this run date"},
     "run-date": {"type": dt.date.fromisoformat, "required": True},
@@ -82,6 +85,7 @@ OPTIONS = {
     "lake": {"required": True, "help": "root folder of all layers"},
     "database": {"default": "claims"},
     "table": {"required": True, "help": "name of a catalog table"},
+    "location": {"help": "the bronze claims folder, to list it in the catalog with its current days first"},
     "as-of": {"type": dt.date.fromisoformat, "required": True},
     "months": {"type": int, "default": RETENTION_MONTHS},
     "query": {"required": True, "help": "SQL text"},
@@ -124,7 +128,7 @@ def patients(spark: SparkSession, args: Namespace) -> None:
     if args.format == "raw":
         resources = parse_patient_files(read_raw_files(spark, args.input))
     else:
-        resources = read_table(spark, args.input, schemas.PATIENT_RESOURCES)
+        resources = read_any(spark, args.input, args.format)
     load_patients(resources, args.output)
 
 
@@ -150,7 +154,7 @@ def silver(spark: SparkSession, args: Namespace) -> None:
     if args.format == "raw":
         bronze = parse_claim_files(read_raw_files(spark, args.input))
     else:
-        bronze = _bronze(spark, args.input)
+        bronze = read_bronze(spark, args.input, args.format)
     if args.repair:
         bronze = repair_rows(bronze)
     if args.rejected:
@@ -164,12 +168,12 @@ def bundles(spark: SparkSession, args: Namespace) -> None:
     load_silver(bundles_as_bronze(_files(spark, args.input, args.format)), args.output, args.mode)
 
 
-@command("input", "output", "report", "threshold")
+@command("input", "table-format", "output", "report", "threshold")
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the gold tables from silver."""
     if args.report:
         require_gold_quality(read_report(spark, args.report), args.threshold)
-    rebuild_gold(read_table(spark, args.input), args.output)
+    rebuild_gold(read_any(spark, args.input, args.table_format), args.output)
 
 
 @command("input", "query", "output")
@@ -198,10 +202,10 @@ def score(spark: SparkSession, args: Namespace) -> None:
     write_table(scored.select("claim_id", "prediction"), args.output)
 
 
-@command("layer", "data-path", "output", "min-rows", "max-rows")
+@command("layer", "data-path", "table-format", "output", "min-rows", "max-rows")
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run one layer's quality rules and publish the report."""
-    claims = _bronze(spark, args.data_path) if args.layer == "bronze" else read_table(spark, args.data_path)
+    claims = (read_bronze if args.layer == "bronze" else read_any)(spark, args.data_path, args.table_format)
     publish_report(run_suite(claims, args.layer, _limits(args)), args.output)
 
 
@@ -214,7 +218,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
 @command("bronze", "silver", "output", "threshold", "min-rows", "max-rows")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Publish both layers' quality report and the alerts, then fail if gold is blocked."""
-    bronze, limits = _bronze(spark, args.bronze), _limits(args)
+    bronze, limits = read_bronze(spark, args.bronze), _limits(args)
     results = validate_layers(bronze, read_table(spark, args.silver), args.output, limits)
     write_table(failure_alerts(bronze, limits), f"{args.output}/alerts")
     require_gold_quality(results, args.threshold)
@@ -271,9 +275,11 @@ def stream_matches(spark: SparkSession, args: Namespace) -> None:
     _progress(args).append_to(matches, args.output).awaitTermination()
 
 
-@command("table", "as-of", "months")
+@command("table", "location", "as-of", "months")
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Drop the expired days of an external bronze table, and name them so that their folders can be deleted."""
+    if args.location:
+        register_table(spark, args.table, args.location, ["ingest_date"])
     days = purge_expired(spark, args.table, args.as_of, args.months)
     log.info("dropped from %s: %s", args.table, ", ".join(map(str, days)) or "nothing")
 
@@ -306,11 +312,7 @@ def _parser() -> ArgumentParser:
 def _files(spark: SparkSession, path: str, file_format: str, run_date: dt.date | None = None) -> DataFrame:
     if file_format == "raw":
         return read_raw_files(spark, path, run_date)
-    return read_table(spark, path).withColumnRenamed("message", "body")
-
-
-def _bronze(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.BRONZE_CLAIMS)
+    return conformed(read_any(spark, path, file_format).withColumnRenamed("message", "body"), schemas.DELIVERED_FILES)
 
 
 def _progress(args: Namespace) -> Progress:

@@ -117,7 +117,12 @@ def precedence(columns: Sequence[str] = SILVER_COLUMNS) -> list[Column]:
     names = [*_PRECEDENCE, *added]
     wanted = {_SETTLED_BY.get(name, name) for name in columns}
     depth = max((index for index, name in enumerate(names) if name in wanted), default=0)
-    return [F.desc(name) if name in _GREATEST_FIRST else F.asc(name) for name in names[: depth + 1]]
+    return [_best_first(name) for name in names[: depth + 1]]
+
+
+@cache
+def _best_first(name: str) -> Column:
+    return F.desc(name) if name in _GREATEST_FIRST else F.asc(name)
 
 
 def winning_versions(
@@ -131,12 +136,17 @@ def winning_versions(
     versions = typed_claims(spread(bronze.dropna(subset="id"), "id"), date_layout).withColumn("_valid", is_valid())
     order = [F.desc("_valid"), *precedence([name for name in columns if name not in per])]
     winners = first_per_key(versions, ["claim_id", *per], order).where("_valid")
-    derived = {
+    return winners.withColumns(_derived_columns()).select(*columns)
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    return {
         "service_year": F.year("service_date"),
         "service_month": F.month("service_date"),
         "patient_responsibility": F.col("billed_amount") - F.coalesce("approved_amount", F.lit(0.0)),
+        **redacted_columns(),
     }
-    return winners.withColumns(derived | redacted_columns()).select(*columns)
 
 
 def silver_claims(

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from claimflow.storage.folders import Location
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import many_partitions, table_schema
 
@@ -19,7 +20,7 @@ def quoted(name: str) -> str:
 
 def create_database(spark: SparkSession, database: str, path: str) -> None:
     """Create a database whose own tables live under `path`, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_location(spark, path)}")
 
 
 @contextmanager
@@ -48,10 +49,11 @@ def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequ
         spark.sql(f"DROP TABLE {table}")
     columns = table_schema(spark, path).toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_location(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """The path as a SQL literal. The catalog would look for a relative one under its own warehouse."""
+    return "'" + Location(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"

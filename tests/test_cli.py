@@ -1,6 +1,7 @@
 """The commands, from raw files on disk. All people and claims in them are made up."""
 
 import json
+import os
 import shlex
 from pathlib import Path
 
@@ -99,3 +100,20 @@ def test_reports_and_models_work_from_stored_silver(run, table, odd_dir):
     assert run("train --outcome approval --silver @/silver --cutoff 2025-07-01 --model @/model") == 0
     assert run("score --model @/model --input @/silver --output @/scores") == 0
     assert pick(table("scores").where("prediction BETWEEN 0 AND 1"), "claim_id") == pick(table("silver"), "claim_id")
+
+
+def test_an_incremental_run_serves_sql_from_a_relative_path(spark, run, tmp_path):
+    lake = os.path.relpath(tmp_path / "lake")
+    assert run(f"incremental --format raw --input @/raw/claims --hl7 @/raw/hl7 --lake {lake} --database served") == 0
+    assert pick(spark.table("served.provider_scorecard"), "total_claims") == [2]
+    for as_of, rows in {"2027-03-10": 3, "2027-03-11": 0}.items():
+        assert run(f"purge --table served.bronze --location {lake}/bronze/claims --as-of {as_of}") == 0
+        assert spark.table("served.bronze").count() == rows
+
+
+def test_the_monitors_follow_tables_of_claims_and_messages(run, table, odd_dir):
+    claims, messages = f"{odd_dir}/raw_claims*", f"{odd_dir}/hl7_messages*"
+    assert run(f"stream-monitor --figures admissions --input {messages} --output @/counts --checkpoint @/first") == 0
+    assert_matches_sql(table("counts").drop("batch_id"), "stream_hl7_admission_counts", odd_dir)
+    assert run(f"stream-matches --bronze {claims} --hl7 {messages} --output @/matches --checkpoint @/second") == 0
+    assert_matches_sql(table("matches"), "stream_admission_claim_match", odd_dir)

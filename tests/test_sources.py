@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow.schemas import text_struct
+from claimflow.silver.claims import silver_claims
 from claimflow.sources.bundles import bundle_claim_items, bundle_claims
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
 from claimflow.sources.csv_files import bad_csv_lines, csv_records
 from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
+from claimflow.sources.foreign import read_bronze
 from claimflow.sources.hl7_messages import mask_messages, message_segments
 from claimflow.sources.patient_json import parse_patient_files
-from tests.builders import RUN_DATE, day, files_of, message
+from tests.builders import RUN_DATE, day, files_of, frame, message
 from tests.compare import pick, rows_of
 
 
@@ -138,3 +140,12 @@ def test_raw_files_get_their_folders_date_and_a_stable_id(spark, tmp_path):
 def test_a_day_without_files_is_named(spark):
     with pytest.raises(NoFilesError, match="2025-03-11"):
         files_of_day(files_of(spark, "[]"), day("2025-03-11"))
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc", "json", "csv"])
+def test_typed_tables_with_other_fields_are_read_as_bronze(spark, path, table_format):
+    schema = "id string, resourceType string, status string, service_date date, billed_amount double, urgent boolean"
+    rows = frame(spark, schema, [("A", "Claim", "DENIED", RUN_DATE, 1e7, True)])
+    rows.write.option("header", True).format(table_format).save(path)
+    silver = silver_claims(read_bronze(spark, path, table_format))
+    assert pick(silver, "claim_id", "service_date", "billed_amount", "provider_npi") == [("A", RUN_DATE, 1e7, None)]
