@@ -83,6 +83,15 @@ def files_not_in(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFr
     return files.where(on_days).join(read_table(spark, path).where(on_days), FILE_KEY, "left_anti")
 
 
+def landed_rows(files: DataFrame, feed: Feed, path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The rows that the bronze table at `path` holds of these files, which belong to `days`."""
+    rows = read_partitions(files.sparkSession, path, feed.date_column, days)
+    if rows is None:
+        return feed.parse(files.limit(0))
+    keys = files.select(FILE_KEY).withColumnRenamed("run_date", feed.date_column)
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """The ledger of a bronze claims table, with the rows and different ids found there for each file."""
     found = (

@@ -42,3 +42,8 @@ def month_number(date: Column | str) -> Column:
 def labels_of(conditions: Mapping[str, Column]) -> Column:
     """An array with the labels of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+
+
+def looked_up(table: Mapping, key: Column) -> Column:
+    """The value of `key` in a short table of constants; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import window_per
-from claimflow.operators.layout import heavy_key_hashes
+from claimflow.operators.layout import heavy_keys
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -18,10 +18,10 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name
     minimum is aggregated in two steps and sent back to them.
     """
     minimum = F.min(value).over(window_per(keys))
-    heavy = heavy_key_hashes(rows, keys)
+    heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.withColumn(name, minimum)
-    is_heavy = F.xxhash64(*keys).isin(heavy)
+    is_heavy = F.xxhash64(*keys).isin(*heavy)
     # There is one row for each heavy key, so at most one per shuffle partition.
     minima = F.broadcast(rows.where(is_heavy).groupBy(*keys).agg(F.min(value).alias(name)))
     return rows.where(~is_heavy).withColumn(name, minimum).unionByName(rows.where(is_heavy).join(minima, list(keys)))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +41,30 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(core_count(rows.sparkSession), key) if is_small(rows) else rows
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more than about `spark.claimflow.heavyKeyRows` rows, at most one per shuffle partition.
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The sizes, by hash, of the keys with over `spark.claimflow.heavyKeyRows` rows; at most one per shuffle partition.
 
     Any key beyond that many is no larger than an average partition. An input so small that it could be
     broadcast is not searched. The sizes are estimates: they decide how the work is divided and have no
     bearing on its result.
     """
     if fits_broadcast(rows):
-        return []
+        return {}
     threshold = HEAVY_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HEAVY_KEY / threshold)
     sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     heaviest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.limit(SHUFFLE_PARTITIONS.of(rows.sparkSession)).collect()]
+    return {key: count / fraction for key, count in heaviest.limit(SHUFFLE_PARTITIONS.of(rows.sparkSession)).collect()}
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch, without a shuffle.
+
+    On a stream `dropDuplicates` has no such step of its own, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

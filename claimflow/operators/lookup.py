@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.layout import fits_broadcast, heavy_key_hashes
+from claimflow.functions.measures import looked_up
+from claimflow.operators.layout import fits_broadcast, heavy_keys
 from claimflow.session import SHUFFLE_PARTITIONS
 
 
@@ -15,16 +17,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """An inner, left, semi or anti join to `lookup`, which has at most one row per key and per row of its input.
 
     A lookup whose files are under `spark.claimflow.broadcastBytes` is broadcast, so `rows` are not
-    shuffled. With a larger one, the rows of heavy keys are salted over all tasks, and only those keys'
-    lookup rows are copied.
+    shuffled. With a larger one, heavy keys are salted over all tasks, each in proportion to its rows, so
+    the lookup gains no more than one copied row per task.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = heavy_key_hashes(rows, keys)
+    heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(heavy), SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1)
+    rows_per_salt, key_hash = sum(heavy.values()) / SHUFFLE_PARTITIONS.of(rows.sparkSession), F.xxhash64(*keys)
+    salts_by_hash = {key: math.ceil(size / rows_per_salt) for key, size in heavy.items()}
+    salts = F.when(key_hash.isin(*heavy), looked_up(salts_by_hash, key_hash)).otherwise(1)
     # The task's number parts even identical rows, and unlike a random salt it is the same when a task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimflow.operators.layout import heavy_key_hashes
+from claimflow.operators.layout import heavy_keys
 from claimflow.storage.scratch import materialize
 
 _HASH = "_hash"
@@ -35,11 +35,11 @@ class Timeline:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> Timeline:
         """Lay out `rows`. Heavy keys are looked for in `sized_by`, if that has the same keys and is cheaper to read."""
-        heavy = heavy_key_hashes(rows if sized_by is None else sized_by, keys)
+        heavy = heavy_keys(rows if sized_by is None else sized_by, keys)
         rows = rows.withColumns({_HASH: F.xxhash64(*keys), _SLICE: F.lit(_WHOLE_KEY)})
         if not heavy:
             return cls(rows.repartition(*keys), tuple(keys), tuple(order), is_sliced=False)
-        is_heavy = F.col(_HASH).isin(heavy)
+        is_heavy = F.col(_HASH).isin(*heavy)
         slices = rows.where(is_heavy).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(rows.where(~is_heavy).unionByName(materialize(slices)), tuple(keys), tuple(order), is_sliced=True)
 

@@ -7,14 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.bronze.landing import CLAIM_FEED, FILE_KEY, HL7_FEED, days_with_new_files, files_not_in, land_files
+from claimflow.bronze.landing import (
+    CLAIM_FEED,
+    FILE_KEY,
+    HL7_FEED,
+    days_with_new_files,
+    files_not_in,
+    land_files,
+    landed_rows,
+)
 from claimflow.gold.publish import refresh_gold
 from claimflow.plans.lake import Lake
 from claimflow.quality.feeds import claim_field_changes
 from claimflow.session import concurrently
 from claimflow.silver.claims import silver_claims
 from claimflow.silver.load import merge_batch
-from claimflow.sources.claim_json import parse_claim_files
 from claimflow.storage.tables import read_table, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
@@ -54,7 +61,7 @@ def _load_claims(files: DataFrame, lake: Lake, database: str) -> int | None:
             lambda: land_files(new_files, CLAIM_FEED, lake.bronze_claims),
         ],
     )
-    batch = stamped(silver_claims(parse_claim_files(new_files)))
+    batch = stamped(silver_claims(landed_rows(new_files, CLAIM_FEED, lake.bronze_claims, days)))
     profile = merge_batch(batch, lake.silver, on_change=lambda change: refresh_gold(change, lake.gold))
     lake.register(spark, database)
     # As a partition of its own the record appears all at once. Half of it would split the batch in two on a retry.

@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType, StringType, VariantType
 
 from claimflow.functions import hl7
 from claimflow.functions.documents import parse_objects
-from claimflow.functions.measures import sum_or_zero
+from claimflow.functions.measures import looked_up, sum_or_zero
 from claimflow.operators.groups import with_group_minimum
 from claimflow.schemas import CLAIM_AMOUNTS, CLAIM_FIELDS
 from claimflow.sources.files import spread_files
@@ -80,7 +80,7 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
 
     def json_type(value: Column) -> Column:
         first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-        return F.coalesce(_lookup(_JSON_TYPES, first_character), F.lit("number"))
+        return F.coalesce(looked_up(_JSON_TYPES, first_character), F.lit("number"))
 
     claims = parse_objects(F.col("body"), MapType(StringType(), VariantType()))
     shapes = (
@@ -96,7 +96,7 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
     fields = shapes.select(
         "run_date", "file_id", "count", F.inline(F.arrays_zip(all_names, "types")).alias("field_name", "found_type")
     )
-    found, wanted = F.col("found_type"), _lookup(expected, F.col("field_name"))
+    found, wanted = F.col("found_type"), looked_up(expected, F.col("field_name"))
     change = (
         F.when(found.isNull(), "missing")
         .when(wanted.isNull(), "added")
@@ -118,9 +118,9 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
 
     def inspect(segment: Column) -> Column:
         segment_type = F.substring_index(segment, "|", 1)
-        surplus = F.signum(hl7.field_count(segment) - _lookup(expected, segment_type)).cast("int")
+        surplus = F.signum(hl7.field_count(segment) - looked_up(expected, segment_type)).cast("int")
         changes = {-1: "fewer_fields", 0: "none", 1: "more_fields"}
-        return finding(segment_type, F.coalesce(_lookup(changes, surplus), F.lit("new_segment")))
+        return finding(segment_type, F.coalesce(looked_up(changes, surplus), F.lit("new_segment")))
 
     header = hl7.fields(hl7.first_segment("body", hl7.HEADER))
     shapes = (
@@ -152,7 +152,3 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
 def _all_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
     named = (files.select(F.lit(name).alias("feed"), "file_id", "run_date", "body") for name, files in feeds.items())
     return reduce(DataFrame.union, named)
-
-
-def _lookup(table: Mapping, key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow.clinical.encounters import ADMISSION, DISCHARGE, message_events
 from claimflow.functions.parsing import utc_date
+from claimflow.operators.layout import without_nearby_copies
 from claimflow.silver.claims import is_valid, requirements, typed_claims, valid_claims
 
 QUALITY_WINDOW = ("window_date", "source")
@@ -101,6 +102,6 @@ def confirmed_claims(
 
 def _distinct(rows: DataFrame, columns: list[str], delivered: str, memory_days: int | None) -> DataFrame:
     if memory_days is None:
-        return rows.select(columns).dropDuplicates()
-    dated = rows.select(*columns, F.col(delivered).cast("timestamp"))
+        return without_nearby_copies(rows.select(columns)).dropDuplicates()
+    dated = without_nearby_copies(rows.select(*columns, F.col(delivered).cast("timestamp")))
     return dated.withWatermark(delivered, f"{memory_days} days").dropDuplicatesWithinWatermark(columns)

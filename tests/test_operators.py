@@ -13,7 +13,7 @@ from claimflow.operators.asof import join_latest
 from claimflow.operators.communities import modularity_communities
 from claimflow.operators.components import connected_components
 from claimflow.operators.groups import ranks_of_values, with_group_minimum
-from claimflow.operators.layout import heavy_key_hashes, input_bytes
+from claimflow.operators.layout import heavy_keys, input_bytes, without_nearby_copies
 from claimflow.operators.lookup import join_lookup
 from claimflow.operators.overlap import overlapping_sets
 from claimflow.operators.pagerank import page_rank
@@ -59,7 +59,12 @@ class TestSkew:
         return spark.range(6000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
     def test_only_the_heavy_key_is_found(self, rows):
-        assert heavy_key_hashes(rows, ["key"]) == [rows.where("key = 0").select(F.xxhash64("key")).first()[0]]
+        key_hash = rows.where("key = 0").select(F.xxhash64("key")).first()[0]
+        assert heavy_keys(rows, ["key"]) == {key_hash: pytest.approx(2000, rel=0.2)}
+
+    def test_each_task_passes_on_one_of_its_copies(self, rows):
+        with_nulls = without_nearby_copies(rows.selectExpr("nullif(key, 0) AS key"))
+        assert Counter(key is None for key in pick(with_nulls, "key")) == {True: 16, False: 4000}
 
     def test_a_lookup_spreads_the_heavy_key(self, spark, rows):
         joined = join_lookup(rows, spark.range(6000).toDF("key"), "key")
