@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.lookup import join_lookup
-from claimflow.storage.scratch import materialize
+from claimflow.storage.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("src", "dst"))
     while not merges or not edges.isEmpty():
         merges.append(materialize(_first_neighbours(edges, len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
+        spent, edges = edges, materialize(_contracted(edges, merges[-1]))
+        release(spent)
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         followed = join_lookup(earlier, labels.toDF("label", "later_label"), "label", "left")
         labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
     labels = materialize(labels)
+    release(edges, *merges)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(labels, components, "label").drop("label")
 

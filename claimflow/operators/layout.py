@@ -13,6 +13,15 @@ from claimflow.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SHUFFLE_PARTITION
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that `rows` are computed from, by the lengths of their files. Runs no job.
 

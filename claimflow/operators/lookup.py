@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import looked_up
-from claimflow.operators.layout import fits_broadcast, heavy_keys
+from claimflow.operators.layout import fits_broadcast, heavy_keys, spare_name
 from claimflow.session import SHUFFLE_PARTITIONS
 
 
@@ -30,6 +30,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     salts_by_hash = {key: math.ceil(size / rows_per_salt) for key, size in heavy.items()}
     salts = F.when(key_hash.isin(*heavy), looked_up(salts_by_hash, key_hash)).otherwise(1)
     # The task's number parts even identical rows, and unlike a random salt it is the same when a task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)

@@ -66,7 +66,9 @@ class OwnFolder(Location):
 
     def remove(self, name: str | None = None) -> None:
         """Remove one entry of this folder, or the whole folder."""
-        self._fs.delete((self / name if name else self)._hadoop_path, True)
+        removed = (self / name if name else self)._hadoop_path
+        self._fs.delete(removed, True)
+        self._fs.cancelDeleteOnExit(removed)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)

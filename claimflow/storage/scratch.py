@@ -5,11 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.storage.folders import Location, OwnFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under `spark.checkpoint.dir`, removed when the application ends."""
@@ -24,26 +28,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table.
+    """Compute `rows` once, into a scratch table that lasts until it is released or the application ends.
 
     This cuts the lineage, lets several readers share the work and tells the planner the true size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Any others are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table is removed when the block ends, as jobs that run for long need."""
-    folder = OwnFolder(Location(rows.sparkSession, _shared_root(rows.sparkSession)), "claimflow-rows")
+    table = materialize(rows)
     try:
-        yield _written(rows, folder)
+        yield table
     finally:
-        folder.remove()
-
-
-def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        release(table)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -51,7 +61,12 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimflow-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """The working space of sessions that run in this process alone. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="claimflow-", ignore_cleanup_errors=True)
