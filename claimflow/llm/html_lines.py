@@ -21,7 +21,8 @@ _BLOCKS = (
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe label noscript object option script select style svg template textarea title video".split()
+    """audio button canvas iframe label noscript object option script select style svg template textarea title
+    video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # The open elements that a start tag ends.

@@ -46,7 +46,8 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def article_text(bodies: pa.Array) -> pa.Array:
-        return pa.array([main_text(body.decode(errors="replace"), smoothing) for body in bodies.to_pylist()], pa.string())
+        texts = (main_text(body.decode(errors="replace"), smoothing) for body in bodies.to_pylist())
+        return pa.array(texts, pa.string())
 
     return pages.withColumn(output, article_text(utf8(html)))
 
@@ -120,7 +121,7 @@ class _Page:
 
     def densest_regions(self, dense: np.ndarray, dense_alone: np.ndarray) -> np.ndarray:
         """The lines of the container with the most dense text, of its peers, and of the headline just above."""
-        homes = self._homes()
+        homes = self._homes(least_lines=2)
         masses = Counter()
         for index in np.flatnonzero(dense):
             masses[homes[self.lines[index].element]] += self.prose[index]
@@ -137,17 +138,19 @@ class _Page:
 
     def _core(self, region: Element, dense: np.ndarray) -> np.ndarray:
         """In a region that also holds the page's frame: from its first to its last own line, or else dense line."""
-        own = np.array([line.element.parent is region and line.element.tag not in CONTAINERS for line in self.lines])
+        containers = self._homes(least_lines=1)
+        own = np.array([containers[line.element] is region for line in self.lines])
         marks = own if (own & ~self.is_heading).any() else own | dense
         marks = np.flatnonzero(marks & self.eligible & self.covered_by([region]))
         numbers = np.arange(len(self.lines))
         return (marks[0] <= numbers) & (numbers <= marks[-1]) if len(marks) else self.eligible
 
-    def _homes(self) -> dict[Element, Element]:
-        """For each element, the nearest container of several lines, which may be itself."""
-        homes = {}
-        for element in self.elements:
-            is_home = element.parent is None or element.tag in CONTAINERS and element.end - element.first > 1
+    def _homes(self, least_lines: int) -> dict[Element, Element]:
+        """For each element, the nearest container of so many lines, which may be itself. Inner sections are none."""
+        homes = {self.elements[0]: self.elements[0]}
+        for element in self.elements[1:]:
+            is_part = element.tag == "section" and element.parent.tag not in ("page", "html", "body")
+            is_home = element.tag in CONTAINERS and not is_part and element.end - element.first >= least_lines
             homes[element] = element if is_home else homes[element.parent]
         return homes
 
@@ -175,6 +178,5 @@ def _within(totals: np.ndarray, element: Element) -> int:
 
 
 def _are_peers(one: Element, other: Element) -> bool:
-    """Whether two containers are parts of one text: sections of one parent, or of the same kind and class."""
-    alike = (one.tag, one.style_class) == (other.tag, other.style_class)
-    return alike and bool(one.style_class) or one.tag == other.tag == "section" and one.parent is other.parent
+    """Whether two containers are parts of one text, being of the same kind and class."""
+    return bool(one.style_class) and (one.tag, one.style_class) == (other.tag, other.style_class)

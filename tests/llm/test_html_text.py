@@ -14,6 +14,7 @@ ARTICLE = "\n\n".join(BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(7)) + "</ul>"
 REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(n + 10, 90)}</p></div>" for n in range(6))
 NOTE = prose(3, 25)
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> </h2> <br> <b/> <svg> x & < <article> <nav> <section>".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{NOTE}</header><nav>{MENU}</nav><main><article>{BODY}</article>"
@@ -26,6 +27,7 @@ LAYOUTS = {
     "in a form": f"<form><div>{MENU}</div><div>{BODY}</div></form>",
     "teasers": f"<article>{BODY}</article><article><h2><a href=/x>Next</a></h2><p>{NOTE}</p></article>",
     "headline apart": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1></div><div>{BODY.partition('</h1>')[2]}</div>",
+    "sections": f"<div>{NOTE}</div><div>{MENU}{BODY.replace('<h2>', '<section><h2>')}</section></div>",
     "interrupted": "<article>{}</article>".format(
         BODY.replace("<h2>", f'<div class="ad">{NOTE}</div><form><p>{NOTE}<button>Go</button></form>{MENU}<h2>')
     ),
@@ -57,7 +59,7 @@ def test_text_is_normalised_and_broken_markup_is_read(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <h1> </h2> <br> <b/> <svg> x & < <article> <nav>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(parts):
     assert "<p>" not in main_text("".join(parts))
 
