@@ -37,7 +37,7 @@ STANDARD_NOTICES = (
     Notice("gpl-2", "GNU {General Public License} as published by the Free Software Foundation; either {version 2}"),
     Notice("gpl-3", "licensed under the GNU {General Public License, version 3}"),
     Notice("gpl-3", "GNU {General Public License} as published by the Free Software Foundation, either {version 3}"),
-    Notice("isc", "{Permission to use, copy, modify}, and/or distribute this software for {any purpose} with or without"),
+    Notice("isc", "{Permission to use, copy, modify}, and/or distribute this software for {any purpose}"),
     Notice("lgpl", "under the terms of the GNU {Lesser General Public License} as published by"),
     Notice("mit", "Released under the {MIT License}"),
     Notice("mit", "{Permission is hereby granted, free of charge}, to any person {obtaining a copy} of this software"),

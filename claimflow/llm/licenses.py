@@ -76,7 +76,8 @@ def _words_of(notice: Notice) -> list[_Word]:
 
 def _indexed(docs: DataFrame, id_column: str, text: str, vocabulary: Sequence[str]) -> DataFrame:
     """Each row as a numbered `file` with its `hits`: the `word` and `position` of each word of the vocabulary."""
-    lowered = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    lowered = F.translate(whole, string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select(F.col(id_column).alias("id"), F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     hits = F.transform(
         "words", lambda word, at: F.when(word.isin(*vocabulary), F.struct(word.alias("word"), at.alias("position")))
@@ -91,7 +92,8 @@ def _indexed(docs: DataFrame, id_column: str, text: str, vocabulary: Sequence[st
 
 def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """Counted over all files. At most one row per word of the vocabulary is collected."""
-    having = dict(files.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count().collect())
+    held = files.select(F.explode(F.array_distinct("hits.word")).alias("word"))
+    having = dict(held.groupBy("word").count().collect())
     total = files.count()
     return {word: 1 + math.log((1 + total) / (1 + having.get(word, 0))) for word in vocabulary}
 
@@ -124,8 +126,9 @@ def _verified(files: DataFrame, postings: DataFrame) -> DataFrame:
     # The notice's words before this one are among as many hits before it, and likewise those after.
     nearby = F.slice("hits", (F.greatest(F.col("index") - F.col("offset"), F.lit(0)) + 1).cast("int"), F.size("words"))
     agreed = (
-        posted.groupBy("file", "notice", "n_posted", start.alias("start"))
-        .agg(F.count("*").alias("n_found"), F.any_value(nearby).alias("nearby"))
+        posted.select("file", "notice", "n_posted", start.alias("start"), nearby.alias("nearby"))
+        .groupBy("file", "notice", "n_posted", "start")
+        .agg(F.count("*").alias("n_found"), F.any_value("nearby").alias("nearby"))
         .where(F.col("n_found") == F.col("n_posted"))
     )
 

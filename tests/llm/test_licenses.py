@@ -9,7 +9,8 @@ from tests.llm.helpers import documents, prose, with_clashes
 
 
 def test_key_phrases_equal_brute_force(spark):
-    chance, parts = random.Random(0), "CC by cc-BY all rights reserved General Public License x é cc\xa0by _ \n".split(" ")
+    chance = random.Random(0)
+    parts = "CC by cc-BY all rights reserved General Public License x é cc\xa0by _ \n".split(" ")
     texts = [" ".join(chance.choices([*parts, "ALL rights", "general public"], k=60)) for _ in range(100)]
     texts += [None, "", "cc", "cc cc by by", f"{prose(1, 60_000)} All rights, reserved"]
     docs = with_clashes(documents(spark, list(enumerate(texts))), "file", "hits", "matches")
@@ -29,7 +30,8 @@ def test_every_standard_notice_matches_itself_in_full(spark):
 
 def test_mandatory_phrases_decide_and_other_words_score(spark):
     notice = Notice("made-up", "given under the {zebra terms} of {use only}")
-    texts = ["given under the zebra terms of use only", "zebra terms for use only", "the zebra terms of use", "zebra terms use only"]
+    texts = ["given under the zebra terms of use only", "zebra terms for use only"]
+    texts += ["the zebra terms of use", "zebra terms use only"]
     rows = [*enumerate(texts), (None, texts[0]), (None, texts[0])]
     result = scan_licenses(documents(spark, rows), [notice]).orderBy("doc_id").collect()
     assert [[match.start for match in row.matches] for row in result] == [[0], [0], [0], [-3], [], []]
