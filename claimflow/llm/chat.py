@@ -100,7 +100,8 @@ def format_chats(
         return _assembled(conversations, template)
 
     part = F.struct("block.unnumbered", "block.number", "piece")
-    return parts.select("conv_id", part.alias("part"), assemble("turns").alias("chat")).select("conv_id", "part", "chat.*")
+    chats = parts.select("conv_id", part.alias("part"), assemble("turns").alias("chat"))
+    return chats.select("conv_id", "part", "chat.*")
 
 
 def _assembled(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:

@@ -37,6 +37,7 @@ THRESHOLD = 0.95
 _RANGE_MARGIN = 1e-3
 _ATTEMPTS = 4
 _PROBES_AT_ONCE = 128
+_FOUND = "node long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,8 @@ def _search(nodes: DataFrame, threshold: float, index: IndexSettings) -> DataFra
         return rows.select(["node", "shard", "slice", "slices"]).append_column("neighbours", neighbours)
 
     # Each shard inserts its nodes in another order, so their lists make up for one another.
-    placed = cluster_shards(nodes, near, index.overlap, index.slice_size).withColumn("turn", F.xxhash64("mark", "shard"))
+    placed = cluster_shards(nodes, near, index.overlap, index.slice_size)
+    placed = placed.withColumn("turn", F.xxhash64("mark", "shard"))
     slices = placed.repartition(tasks, "shard", "slice").groupBy("shard", "slice")
     lists = slices.applyInArrow(build, "node long, shard long, slice long, slices long, neighbours array<long>")
     united = lists.groupBy("node").agg(
@@ -188,9 +190,7 @@ def _search(nodes: DataFrame, threshold: float, index: IndexSettings) -> DataFra
     met = graph.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     met = met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     meetings = met.repartition(tasks, "shard", "low", "high").groupBy("shard", "low", "high")
-    return store(
-        meetings.applyInArrow(lambda rows: _links(rows, threshold, near, index.beam), "node long, links long, root long")
-    )
+    return store(meetings.applyInArrow(lambda rows: _links(rows, threshold, near, index.beam), _FOUND))
 
 
 def _links(rows: pa.Table, threshold: float, near: float, beam: int) -> pa.Table:

@@ -75,7 +75,8 @@ def plan_mix(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / float(2**53)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     joined = join_lookup(docs.withColumn(key, _null_safe(source)), shares, key).select(*named(docs.columns), share)
-    return joined.withColumns({"size": size, "source_size": source_size, "target": target, "copies": copies}).drop(share)
+    results = {"size": size, "source_size": source_size, "target": target, "copies": copies}
+    return joined.withColumns(results).drop(share)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:

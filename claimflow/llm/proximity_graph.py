@@ -72,7 +72,9 @@ class Graph:
             best, similar, is_open = best.take(kept), similar.take(kept), is_open.take(kept)
         return scores[:, :-1]
 
-    def range_search(self, queries: np.ndarray, known: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def range_search(
+        self, queries: np.ndarray, known: np.ndarray, beam: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of pairs of a query and a vertex within range, with no limit on their number.
 
         After the greedy walk the search visits each query's `known` neighbours, and then spreads from every
@@ -113,7 +115,8 @@ class Graph:
 
     def _set_edges(self, vertices: np.ndarray, candidates: np.ndarray, degree: int) -> None:
         self.edges[vertices] = NONE
-        step = max(8 * _COMPONENTS_AT_ONCE // (candidates.shape[1] * max(self.vectors.shape[1], candidates.shape[1])), 1)
+        width = candidates.shape[1]
+        step = max(8 * _COMPONENTS_AT_ONCE // (width * max(self.vectors.shape[1], width)), 1)
         for begin in range(0, len(vertices), step):
             rows = slice(begin, begin + step)
             chosen = robust_prune(self.vectors, vertices[rows], candidates[rows], degree, self.near)

@@ -66,7 +66,8 @@ def license_words(text: str | None) -> list[str]:
 
 
 def key_phrases(text: str | None) -> list[tuple[int, str]]:
-    words, labels = license_words(text), {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    words = license_words(text)
+    labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
     places = ((at, phrase) for at in range(len(words)) for phrase in labels)
     return [(at, labels[phrase]) for at, phrase in places if words[at : at + len(phrase.split())] == phrase.split()]
 

@@ -15,14 +15,14 @@ AWKWARD = ["", " ", "it's 'LL 12,5\r\n\n  x  ", "<|endoftext|>", "日本語の
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n1"), max_size=20))
 def test_ids_equal_tiktoken(tiktoken_encoding, texts):
-    assert training_vocabulary().encode(texts).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
+    assert training_vocabulary().encode(texts).to_pylist() == list(map(tiktoken_encoding.encode_ordinary, texts))
 
 
 def test_pieces_of_every_length_equal_tiktoken(tiktoken_encoding):
     letters = "".join(random.Random(0).choices("aeinrst", k=12_000))
     texts = [letters[:size] for size in (5, 33, 700, 4096, 4097, 12_000)]
     texts += ["a" * 300_001, f"b{'ha' * 9000}", " " * 20_000, "." * 9999, "語" * 3000]
-    assert training_vocabulary().encode(texts).to_pylist() == [tiktoken_encoding.encode_ordinary(text) for text in texts]
+    assert training_vocabulary().encode(texts).to_pylist() == list(map(tiktoken_encoding.encode_ordinary, texts))
 
 
 @pytest.mark.parametrize("seed", range(4))

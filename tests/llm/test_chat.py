@@ -37,7 +37,7 @@ def test_a_long_conversation_with_control_strings_comes_back_from_its_parts(spar
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     audits = audit_chats(format_chats(frame(spark, [*rows, (None, 0, "assistant", None)], TURNS))).collect()
     assert {row.conv_id: (row.turns_sha256, row.loss_chars) for row in audits} == {
         1: (digest("user\na\nuser\na\nuser\nb\n\n\nuser\nlast\n"), 0),

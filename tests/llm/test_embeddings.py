@@ -22,7 +22,8 @@ def cloud():
 
 
 def search(spark, vectors, **settings):
-    groups = near_duplicate_vectors(frame(spark, list(enumerate(vectors.tolist())), VECTORS), index=IndexSettings(**settings))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    groups = near_duplicate_vectors(rows, index=IndexSettings(**settings))
     return np.array(rows_of(groups.rows)), groups.recall
 
 

@@ -27,7 +27,8 @@ def test_copies_are_the_floor_of_the_rate_or_one_more_and_reruns_agree(spark):
     mixed = pick(emit_copies(plan_mix(docs, weights)), "source", "doc_id", "copy")
     assert mixed == pick(emit_copies(plan_mix(docs.repartition(7), weights)), "source", "doc_id", "copy")
     assert mixed != pick(emit_copies(plan_mix(docs, weights, seed=1)), "source", "doc_id", "copy")
-    expected = {("a", 1): 2000, ("a", 2): 2000, ("a", 3): pytest.approx(500, abs=60), ("b", 1): pytest.approx(500, abs=60)}
+    a_quarter = pytest.approx(500, abs=60)
+    expected = {("a", 1): 2000, ("a", 2): 2000, ("a", 3): a_quarter, ("b", 1): a_quarter}
     assert Counter((source, copy) for source, _, copy in mixed) == expected
 
 

@@ -30,7 +30,8 @@ def test_counts_equal_brute_force(spark):
     texts += ["a b c d e", "x a b c d e y\na b c d e", prose(1, 9), prose(1, 10), f"{prose(2, 50_000)} {prose(2, 70)}"]
     rows = [*enumerate(texts), (None, prose(3, 30)), (None, prose(3, 30))]
     result = score_quality(with_clashes(documents(spark, rows), "n_words", "kept")).docs.collect()
-    assert [tuple(row[name] for name in COUNTS) for row in result] == [brute_force.base_counts(row.text) for row in result]
+    for row in result:
+        assert tuple(row[name] for name in COUNTS) == brute_force.base_counts(row.text)
     assert len(result) == len(rows) and all(row.kept != row.base_failed for row in result)
     assert_clashes_intact(result)
 
