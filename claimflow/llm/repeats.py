@@ -41,9 +41,9 @@ SHARD_BYTES = 2**20
 # How many times more spans each further level cuts a text into.
 _REFINEMENT = 16
 _SPANS_PER_BATCH = 16_384
-_SPANS = "text_id binary, start int, count int, key long, digest binary, copies long, anchors long"
+_SPANS = "text_id binary, starts array<int>, count int, key long, digest binary, copies long, anchors long"
 _PIECES = "text_id binary, key long, copies long, heavy boolean, data binary"
-_RUNS = "text_id binary, runs array<struct<start: int, count: int>>"
+_RUNS = "text_id binary, runs array<struct<start: int, end: int>>"
 
 
 def find_repeats(
@@ -98,7 +98,8 @@ def _with_spans(docs: DataFrame, id_column: str, text: str, length: int, shard_b
         F.col(key).alias("text_id"), F.lit(1).cast("long").alias("copies"), utf8(text).alias("data")
     )
     runs = _repeated_runs(texts, length, max(3 * length // 4, 1), shard_bytes)
-    spans = store(_covered_spans(runs, length).toDF(key, name))
+    covered = F.transform("runs", lambda run: run.withField("end", run.end + (length - 1)))
+    spans = store(_merged(runs.withColumn("runs", covered)).toDF(key, name))
     release(runs)
     none = F.array().cast(spans.schema[name].dataType)
     return join_lookup(keyed, spans, key, "left").select(*named(docs.columns), F.coalesce(name, none).alias(name))
@@ -120,9 +121,12 @@ def _repeated_runs(texts: DataFrame, length: int, reach: int, shard_bytes: int)
     release(keys, pieces)
 
     by_digest = (found[0].union(found[1]) if found[1:] else found[0]).toDF("digest", "runs")
-    placed = join_lookup(spans, by_digest, "digest").select("text_id", "start", F.explode("runs").alias("run"))
-    run = F.struct((F.col("start") + F.col("run.start")).alias("start"), F.col("run.count").alias("count"))
-    runs = store(placed.groupBy("text_id").agg(F.collect_set(run).alias("runs")))
+
+    def moved_to(start: Column) -> Column:
+        return F.transform("runs", lambda run: _run(start + run.start, start + run.end))
+
+    placed = F.flatten(F.collect_set(F.flatten(F.transform("starts", moved_to))))
+    runs = store(_merged(join_lookup(spans, by_digest, "digest").groupBy("text_id").agg(placed.alias("runs"))))
     release(spans, *found)
     return runs
 
@@ -130,7 +134,7 @@ def _repeated_runs(texts: DataFrame, length: int, reach: int, shard_bytes: int)
 def _distinct_pieces(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
     """The bytes of each distinct span, taken from one text that has it and named by their digest."""
     distinct = spans.groupBy("digest", "key", "heavy", "count").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("text_id", "start")).alias("source")
+        F.sum("copies").alias("copies"), F.min(F.struct("text_id", F.get("starts", 0).alias("start"))).alias("source")
     )
     request = F.struct("digest", "key", "copies", "heavy", "source.start", "count")
     requests = distinct.groupBy(F.col("source.text_id").alias("text_id")).agg(F.collect_list(request).alias("wanted"))
@@ -144,14 +148,19 @@ def _cut_into_spans(length: int, reach: int, batches: Iterator[pa.RecordBatch])
         view = memoryview(data)
         for text, start, count, key, anchors in _gathered(anchored_spans(data, offsets, length, reach)):
             bounds = zip(start.tolist(), (start + count + length - 1).tolist(), strict=True)
+            digests = pa.array([xxh3_128_digest(view[begin:end]) for begin, end in bounds]).dictionary_encode()
+            # A text that repeats itself has the same span many times. One row holds all of its starts.
+            kinds = text * len(digests) + digests.indices.to_numpy()
+            order = np.argsort(kinds, kind="stable")
+            _, firsts, times = np.unique(kinds, return_index=True, return_counts=True)
             columns = {
-                "text_id": batch["text_id"].take(text),
-                "start": (start - offsets[text]).astype(np.int32),
-                "count": count.astype(np.int32),
-                "key": key,
-                "digest": [xxh3_128_digest(view[begin:end]) for begin, end in bounds],
-                "copies": batch["copies"].take(text),
-                "anchors": anchors,
+                "text_id": batch["text_id"].take(text[firsts]),
+                "starts": lists_of((start - offsets[text])[order].astype(np.int32), times),
+                "count": count[firsts].astype(np.int32),
+                "key": key[firsts],
+                "digest": digests.take(firsts).dictionary_decode(),
+                "copies": batch["copies"].to_numpy()[text[firsts]] * times,
+                "anchors": anchors[firsts],
             }
             yield pa.record_batch(columns)
 
@@ -185,13 +194,15 @@ def _search_shards(length: int, shard_bytes: int, batches: Iterator[pa.RecordBat
         counts = np.diff(offsets) - length + 1
         starts = ranges_of(offsets[:-1], counts)
         # A span that stands for several copies is its own neighbour in the suffix array.
-        starts = starts[repeated_starts(data, starts, length)[starts] | np.repeat(shard["copies"].to_numpy() > 1, counts)]
+        has_copies = np.repeat(shard["copies"].to_numpy() > 1, counts)
+        starts = starts[repeated_starts(data, starts, length)[starts] | has_copies]
         is_edge = np.zeros(len(data), bool)
         is_edge[offsets[:-1]] = True
         firsts = np.flatnonzero((np.diff(starts, prepend=-2) > 1) | is_edge[starts])
         owners = np.searchsorted(offsets, starts[firsts], side="right") - 1
-        fields = [starts[firsts] - offsets[owners], np.diff(firsts, append=len(starts))]
-        runs = pa.StructArray.from_arrays([field.astype(np.int32) for field in fields], ["start", "count"])
+        begins = (starts[firsts] - offsets[owners]).astype(np.int32)
+        ends = begins + np.diff(firsts, append=len(starts)).astype(np.int32)
+        runs = pa.StructArray.from_arrays([begins, ends], ["start", "end"])
         pieces, sizes = np.unique(owners, return_counts=True)
         yield pa.record_batch({"text_id": shard["text_id"].take(pieces), "runs": lists_of(runs, sizes)})
 
@@ -212,18 +223,17 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield held
 
 
-def _covered_spans(runs: DataFrame, length: int) -> DataFrame:
-    """Each text's maximal runs of covered bytes. With starts and ends sorted apart, a gap is a start past an end."""
+def _merged(runs: DataFrame) -> DataFrame:
+    """Each text's `runs`, joined where they touch. With starts and ends sorted apart, a gap is a start past an end."""
     starts, ends = F.col("starts"), F.col("ends")
-    bounds = runs.select(
-        "text_id",
-        F.sort_array("runs.start").alias("starts"),
-        F.sort_array(F.transform("runs", lambda run: run["start"] + run["count"] + (length - 1))).alias("ends"),
-    )
+    bounds = runs.select("text_id", F.sort_array("runs.start").alias("starts"), F.sort_array("runs.end").alias("ends"))
     opening = F.filter(starts, lambda start, index: F.coalesce(start > F.get(ends, index - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, index: F.coalesce(F.get(starts, index + 1) > end, F.lit(True)))
-    spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return bounds.select("text_id", spans.alias("spans"))
+    return bounds.select("text_id", F.zip_with(opening, closing, _run).alias("runs"))
+
+
+def _run(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:

@@ -35,7 +35,8 @@ def test_the_buckets_are_the_suffix_array(parts, bucket_size):
 
 
 def test_repeats_of_400_bytes_equal_brute_force(spark):
-    just_long, just_short = (prose(seed, 200).encode("ascii", "ignore")[:size].decode() for seed, size in [(1, 400), (2, 399)])
+    first, second = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in (1, 2))
+    just_long, just_short = first[:400], second[:399]
     twice, halves = prose(3, 90), prose(4, 100)
     texts = [
         *(f"{mark}{just_long}{mark}{prose(seed, 80)}{mark}{just_short}{mark}" for seed, mark in [(5, "1"), (6, "2")]),
@@ -51,7 +52,8 @@ def test_repeats_of_400_bytes_equal_brute_force(spark):
 def test_a_passage_in_most_documents_is_split_without_loss(spark, length):
     chance, passage = random.Random(0), prose(0, 14)
     quoted = (passage[chance.randrange(25) : -chance.randrange(1, 25)] for _ in range(150))
-    texts = [f"{prose(seed, 12)} {part} {prose(-seed - 500, 12)}{chr(200 + seed)}" for seed, part in enumerate(quoted, 1)]
+    texts = [f"{prose(n, 12)} {part} {prose(n + 500, 12)}{chr(200 + n)}" for n, part in enumerate(quoted, 1)]
+    texts += [passage * times for times in range(1, 30)]
     assert_equals_brute_force(spark, list(enumerate(texts)), length, shard_bytes=1500)
 
 
