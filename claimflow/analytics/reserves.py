@@ -20,14 +20,19 @@ def unreported_claims(bronze: DataFrame, as_of: dt.date, open_months: int = OPEN
     This is the chain-ladder method: from each month of delay to the next, a month's claims are expected to
     grow as those of older months did. Growth is measured in claims, since one huge bill would distort it.
     Only rows that had landed before the month of `as_of` are used.
+
+    Growth is fitted on all months of care; `open_months` only chooses the rows shown. It is taken for every
+    delay that the feed is old enough to have shown from the start. Longer ones come from misdated claims.
     """
     landed = bronze.where(F.col("ingest_date") < as_of.replace(day=1))
     age, delay = F.col("age"), F.greatest("lag_months", F.lit(0))
-    # From here on there is at most one row for each open month and each month of delay.
+    last_month = month_number(F.lit(as_of)) - 1
+    feed_age = landed.agg(last_month - month_number(F.min("ingest_date"))).scalar()
+    # From here on there is at most one row for each month of care and each month of delay.
     developed = materialize(
         arrival_triangle(landed)
-        .withColumn("age", month_number(F.lit(as_of)) - 1 - month_number("service_month"))
-        .where(age.between(0, open_months - 1))
+        .withColumn("age", last_month - month_number("service_month"))
+        .where(age >= 0)
         .withColumn("step", F.explode(F.sequence(delay, age)))
         .groupBy("service_month", "age", "step")
         .agg(
@@ -40,11 +45,12 @@ def unreported_claims(bronze: DataFrame, as_of: dt.date, open_months: int = OPEN
     growth = (
         developed.groupBy("step")
         .agg((F.sum("reported_claims") / F.sum("reported_before")).alias("growth"))
+        .withColumn("growth", F.when(F.col("step") <= feed_age, F.col("growth")))
         .select("step", F.coalesce(F.product("growth").over(later_steps), F.lit(1.0)).alias("to_final"))
     )
     to_final = F.col("to_final")
     return (
-        developed.where(F.col("step") == age)
+        developed.where((F.col("step") == age) & (age < open_months))
         .join(growth, "step")
         .select(
             "service_month",

@@ -2,7 +2,8 @@
 
 A diagnosis is expected to keep its share of all claims, whose number follows a straight line. Its own
 yearly wave and its gain or loss of share are added as far as its claims give evidence for them, so rare
-diagnoses get a steady forecast and frequent ones their full season.
+diagnoses get a steady forecast and frequent ones their full season. All of the history is used, and a month
+counts for less the older it is.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.measures import month_number, sum_or_zero
+from claimflow.functions.measures import looked_up, month_number, sum_or_zero
 from claimflow.storage.scratch import materialize
 
-HISTORY_MONTHS = 24
-LINE_MONTHS = 18
+# The ages, in months, at which a month counts half for a diagnosis's share and season, and for the line.
+HALF_LIFE = 24
+LINE_HALF_LIFE = 9
 
 # The weight of evidence, in claims, at which half of an observed season or change of share is believed.
 SEASON_PRIOR = 30
@@ -35,21 +37,23 @@ def volume_forecast(silver: DataFrame, first_month: dt.date, horizon: int = 3) -
         .groupBy("diagnosis_code", (month_number("service_date") - month_number(F.lit(first_month))).alias("offset"))
         .count()
     )
-    past, future = np.arange(-HISTORY_MONTHS, 0), np.arange(horizon)
-    counted = dict(monthly.where(offset.between(-HISTORY_MONTHS, -1)).groupBy("offset").sum("count").collect())
-    totals = np.array([counted.get(month, 0) for month in past], dtype=float)
+    counted = dict(monthly.where(offset < 0).groupBy("offset").sum("count").collect()) or {-1: 1}
+    past, future = np.array(sorted(counted)), np.arange(horizon)
+    totals = np.array([counted[month] for month in past], dtype=float)
+    recency = 0.5 ** ((past[-1] - past) / HALF_LIFE)
+    patterns, future_patterns = _patterns(past, future, recency * totals)
 
     def weighted_claims(weights: np.ndarray) -> Column:
-        return sum_or_zero(F.get(F.lit(weights.tolist()), offset + HISTORY_MONTHS) * F.col("count"))
+        by_month = dict(zip(past.tolist(), weights.tolist(), strict=True))
+        return sum_or_zero(looked_up(by_month, offset) * F.col("count"))
 
     def claims_in(month: int) -> Column:
         return sum_or_zero(F.when(offset == month, F.col("count")))
 
-    share = weighted_claims(np.ones(HISTORY_MONTHS)) / max(float(totals.sum()), 1.0)
-    priors = (SEASON_PRIOR, SEASON_PRIOR, SHARE_PRIOR)
+    share = weighted_claims(recency) / float(recency @ totals)
     strengths = (
-        (weighted_claims(pattern) - share * float(totals @ pattern)) / (share * float(totals @ pattern**2) + prior)
-        for pattern, prior in zip(_patterns(past), priors, strict=True)
+        F.try_divide(weighted_claims(recency * pattern), share * float(recency * totals @ pattern**2) + prior)
+        for pattern, prior in zip(patterns, (SEASON_PRIOR, SEASON_PRIOR, SHARE_PRIOR), strict=True)
     )
     codes = monthly.groupBy("diagnosis_code").agg(
         (F.min(offset) < 0).alias("has_history"),
@@ -62,7 +66,7 @@ def volume_forecast(silver: DataFrame, first_month: dt.date, horizon: int = 3) -
     def in_month(values: np.ndarray) -> Column:
         return F.get(F.lit(values.tolist()), offset)
 
-    factor = sum((F.get("strengths", index) * in_month(pattern) for index, pattern in enumerate(_patterns(future))), 1)
+    factor = sum((F.get("strengths", index) * in_month(pattern) for index, pattern in enumerate(future_patterns)), 1)
     forecast = F.col("share") * in_month(_straight_line(past, totals, future)) * F.greatest(factor, F.lit(0.0))
     return (
         codes.where("has_history")
@@ -77,16 +81,24 @@ def volume_forecast(silver: DataFrame, first_month: dt.date, horizon: int = 3) -
     )
 
 
-def _patterns(months: np.ndarray) -> list[np.ndarray]:
-    """A yearly wave in two phases, and a step from year to year. Over two whole years they are uncorrelated."""
-    angle = months * np.pi / 6
-    step = np.select([months >= 0, months >= -12], [2.0, 1.0], -1.0)
-    return [np.cos(angle), np.sin(angle), step]
+def _patterns(past: np.ndarray, future: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """A yearly wave in two phases and a drift, in the past and the future months.
+
+    Each is made uncorrelated with a constant and with those before it, so its strength can be measured alone.
+    """
+    months = np.concatenate([past, future])
+    patterns = [np.ones(len(months))]
+    for pattern in (np.cos(months * np.pi / 6), np.sin(months * np.pi / 6), months / 8):
+        for earlier in patterns:
+            known = weights * earlier[: len(past)]
+            pattern = pattern - earlier * (known @ pattern[: len(past)]) / max(known @ earlier[: len(past)], 1.0)
+        patterns.append(pattern)
+    return np.hsplit(np.array(patterns[1:]), [len(past)])
 
 
 def _straight_line(past: np.ndarray, totals: np.ndarray, future: np.ndarray) -> np.ndarray:
-    """All claims in the `future` months, from a line through the recent months since claims began."""
-    used = (np.cumsum(totals) > 0) & (past >= -LINE_MONTHS)
-    if used.sum() < 2:
-        return np.full(len(future), totals[-1])
-    return np.polynomial.Polynomial.fit(past[used], totals[used], 1)(future).clip(min=0)
+    """All claims in the `future` months. Months also weigh by their claims, so a few misdated ones cannot tilt it."""
+    weights = np.sqrt(totals * 0.5 ** ((past[-1] - past) / LINE_HALF_LIFE))
+    if np.count_nonzero(weights > 1e-3 * weights.max()) < 2:
+        return np.full(len(future), totals[weights.argmax()])
+    return np.polyval(np.polyfit(past, totals, 1, w=weights), future).clip(min=0)

@@ -23,7 +23,6 @@ from claimflow.storage.scratch import materialize
 TOP_PERCENT = 10
 HORIZON_MONTHS = 6
 PRIOR_MONTHS = 12
-HISTORY_MONTHS = 18
 RECENT_MONTHS = 3
 
 _MEASURES = (
@@ -63,19 +62,19 @@ def _cohorts(silver: DataFrame, cutoff: dt.date) -> DataFrame:
         return F.col("months_ago").between(first, last)
 
     shift = F.when(F.col("is_training"), HORIZON_MONTHS).otherwise(0)
-    billed, in_history = F.col("billed_amount"), within(1, HISTORY_MONTHS)
+    billed, in_history = F.col("billed_amount"), F.col("months_ago") > 0
     return (
         silver.dropna(subset="patient_id")
         .withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("months_ago", month_number(F.lit(cutoff)) - shift - month_number("service_date"))
-        .where(within(1 - HORIZON_MONTHS, HISTORY_MONTHS))
+        .where(F.col("months_ago") > -HORIZON_MONTHS)
         .groupBy("is_training", "patient_id")
         .agg(
             F.count_if(within(1, PRIOR_MONTHS)).alias("prior_claims"),
             F.sum(F.when(within(1, PRIOR_MONTHS), billed)).alias("prior_billed"),
-            F.count_if(within(PRIOR_MONTHS + 1, HISTORY_MONTHS)).alias("older_claims"),
+            F.count_if(F.col("months_ago") > PRIOR_MONTHS).alias("older_claims"),
             F.count_if(within(1, RECENT_MONTHS)).alias("recent_claims"),
-            F.bit_count(F.bit_or(F.when(in_history, F.expr("shiftleft(1, months_ago)")))).alias("active_months"),
+            F.size(F.collect_set(F.when(in_history, F.col("months_ago")))).alias("active_months"),
             F.min(F.when(in_history, F.col("months_ago") - 1)).alias("idle_months"),
             F.count_distinct(F.when(in_history, F.col("diagnosis_code"))).alias("diagnoses"),
             sum_or_zero(F.when(~in_history, billed)).alias("next_billed"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+_MAX_ITERATIONS = 200
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -29,10 +34,12 @@ class LinearModel:
         if examples.select("label").isEmpty():
             return cls({}, 0.0, is_logistic)
         if is_logistic:
-            learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=30, tol=1e-5)
+            learner = LogisticRegression(family="binomial", regParam=penalty, maxIter=_MAX_ITERATIONS, tol=1e-5)
         else:
             learner = LinearRegression(solver="normal", regParam=penalty)
         fitted = learner.fit(examples)
+        if is_logistic and fitted.summary.totalIterations >= _MAX_ITERATIONS:
+            log.warning("the model of %s had not converged after %d iterations", label, _MAX_ITERATIONS)
         return cls(dict(zip(features, map(float, fitted.coefficients), strict=True)), fitted.intercept, is_logistic)
 
     def prediction(self) -> Column:

@@ -96,6 +96,13 @@ def test_young_months_are_expected_to_grow_as_older_ones_did(spark):
     assert pick(found, "reported_claims", "unreported_billed") == [(1, 200.0), (2, 100.0), (3, 0.0)]
 
 
+def test_months_that_are_not_shown_still_teach_the_growth(spark):
+    arrivals = [("2025-01-01", 1), ("2025-01-02", 3), ("2025-03-01", 3), ("1970-01-01", 1), ("1970-01-02", 2)]
+    rows = (claim(care, service_date=care, ingest_date=dt.date(2025, landed, 9)) for care, landed in arrivals)
+    found = reserves.unreported_claims(bronze_of(spark, *rows), day("2025-04-20"), open_months=1)
+    assert pick(found, "service_month", "unreported_claims") == [(day("2025-03-01"), 1.0)]
+
+
 def test_the_reserve_foresees_the_claims_that_arrived_later(spark, large_dir):
     months = queries.claims_reserve_estimate(spark, large_dir, as_of=day("2025-07-01")).collect()
     first, reported = min(month.service_month for month in months), sum(month.reported_claims for month in months)

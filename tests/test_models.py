@@ -156,3 +156,12 @@ def test_later_claims_change_no_forecast(odd_silver):
         for silver in (odd_silver, odd_silver.where(F.col("service_date") < CUTOFF))
     )
     assert_same_rows(*forecasts)
+
+
+def test_claims_of_years_ago_reach_the_forecast_and_the_risk(odd_silver, path):
+    old = odd_silver.where("diagnosis_code = 'I10'").withColumn("service_date", F.lit(dt.date(2021, 1, 1)))
+    for outcome in (
+        lambda silver: pick(volume_forecast(silver, CUTOFF), "forecast_count"),
+        lambda silver: pick(high_cost_risk(silver, CUTOFF, path), "risk"),
+    ):
+        assert outcome(odd_silver.union(old)) != pytest.approx(outcome(odd_silver), rel=1e-3)
