@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import Columns, first_per_key
+from claimflow.operators.lookup import join_lookup
+from claimflow.storage.scratch import materialize
 
 _BLOCK_DAYS = 32
 
@@ -22,8 +24,8 @@ def join_latest(
     """Each point with its key's latest event from 0 to `max_days` days before it, or with nulls.
 
     Only a day's latest event can be chosen, so a key's events shrink to one per calendar day before they
-    are ordered. Each then holds until the next one or until it is too old. The join is on the key and a
-    block of days, which spreads a busy key over many tasks and matches every point at most once.
+    are ordered. Each then holds until the next one or until it is too old. Points look up their key and
+    block of days, which has at most 32 such periods. The lookup salts heavy keys, the null key among them.
     """
 
     def block(day: Column) -> Column:
@@ -35,7 +37,9 @@ def join_latest(
         first_per_key(events.dropna(subset=[key, event_date]), [key, event_date], latest_first)
         .withColumn("_last_day", F.least(first + max_days, following - 1))
         .withColumn("_block", F.explode(F.sequence(block(first), block(last))))
-        .withColumnRenamed(key, "_key")
+        .groupBy(key, "_block")
+        .agg(F.collect_list(F.struct(*events.drop(key).columns, last)).alias("_periods"))
     )
-    holds = [F.col(key) == F.col("_key"), block(day) == F.col("_block"), day.between(first, last)]
-    return points.join(periods, holds, "left").drop("_key", "_block", "_last_day")
+    joined = join_lookup(points.withColumn("_block", block(day)), materialize(periods), [key, "_block"], "left")
+    holding = F.filter("_periods", lambda period: day.between(F.unix_date(period[event_date]), period["_last_day"]))
+    return joined.select(*points.columns, F.inline_outer(holding)).drop("_last_day")

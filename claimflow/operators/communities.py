@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.layout import heavy_keys
 from claimflow.operators.lookup import join_lookup
-from claimflow.storage.scratch import materialize
+from claimflow.storage.scratch import materialize, release
 
 # If all nodes moved at once, neighbours would swap places for ever. One in this many rests in each iteration.
 _RESTING = 5
+# So many iterations in a row must fail to raise the modularity. Few nodes rest in all of them.
+_PATIENCE = 3
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -17,13 +23,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst", "weight").union(edges.select("dst", "src", "weight"))
 
 
-def modularity_communities(edges: DataFrame, iterations: int = 8, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(edges: DataFrame, resolution: float = 1.0, least_rise: float = 1e-6) -> DataFrame:
     """Each `node` of the undirected edges `src`, `dst`, `weight` with its `community` and summed weight, `strength`.
 
     This is label propagation that maximises modularity (Barber and Clark, Physical Review E 80, 2009). A
     node joins the neighbouring community to which it has the most weight beyond what chance would give,
     so a node linked to everyone does not pull everyone together. A higher `resolution` gives smaller
-    communities. With whole-number weights the result does not depend on row order or partitioning.
+    communities. It runs until the modularity no longer gains `least_rise`, and returns the best division
+    that it met. With whole-number weights the result does not depend on row order or partitioning.
     """
     arcs = both_directions(edges)
     strengths = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
@@ -33,12 +40,24 @@ def modularity_communities(edges: DataFrame, iterations: int = 8, resolution: fl
         return members
     # A weightless arc to itself makes a node's own community one of its options.
     arcs = materialize(join_lookup(arcs, strengths, "src").union(strengths.select("src", "src", F.lit(0), "strength")))
-    for iteration in range(iterations):
-        members = materialize(_move(members, arcs, resolution / total, iteration))
-    return members
+    heavy = heavy_keys(arcs, ["dst"])
+    best, best_modularity, best_iteration = members, float("-inf"), 0
+    for iteration in count():
+        moved = materialize(_move(members, arcs, heavy, resolution / total, iteration))
+        modularity = round(moved.agg(F.sum("gain_before")).first()[0] / total, 12)
+        if modularity > best_modularity + least_rise:
+            release(best)
+            best, best_modularity, best_iteration = members, modularity, iteration
+        else:
+            release(members)
+        if iteration - best_iteration == _PATIENCE:
+            release(moved, arcs)
+            return best.drop("gain_before")
+        members = moved
 
 
-def _move(members: DataFrame, arcs: DataFrame, chance: float, iteration: int) -> DataFrame:
+def _move(members: DataFrame, arcs: DataFrame, heavy: Mapping[int, float], chance: float, iteration: int) -> DataFrame:
+    """Each node's next community, and `gain_before`, its part in the modularity of the division that it leaves."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     offers = join_lookup(members, volumes, "community").select(F.col("node").alias("dst"), "community", "volume")
 
@@ -47,10 +66,13 @@ def _move(members: DataFrame, arcs: DataFrame, chance: float, iteration: int) ->
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - chance * F.col("strength") * others
     return (
-        join_lookup(arcs.where(is_loop | ~rests), offers, "dst")
+        join_lookup(arcs.where(is_loop | ~rests), offers, "dst", heavy=heavy)
         .groupBy(F.col("src").alias("node"), "strength", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
         .groupBy("node", "strength")
-        .agg(F.max_by("community", F.struct(gain, "is_own", "community")).alias("community"))
-        .select(members.columns)
+        .agg(
+            F.max_by("community", F.struct(gain, "is_own", "community")).alias("community"),
+            F.max(F.when(F.col("is_own"), gain)).alias("gain_before"),
+        )
+        .select("node", "community", "strength", "gain_before")
     )

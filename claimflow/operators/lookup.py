@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,25 @@ from claimflow.operators.layout import fits_broadcast, heavy_keys, spare_name
 from claimflow.session import SHUFFLE_PARTITIONS
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    heavy: Mapping[int, float] | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join to `lookup`, which has at most one row per key and per row of its input.
 
     A lookup whose files are under `spark.claimflow.broadcastBytes` is broadcast, so `rows` are not
     shuffled. With a larger one, heavy keys are salted over all tasks, each in proportion to its rows, so
-    the lookup gains no more than one copied row per task.
+    the lookup gains no more than one copied row per task. Null is a key like any other for that. A loop can
+    find the `heavy` keys of its fixed rows once and pass them in.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = heavy_keys(rows, keys)
+    if heavy is None:
+        heavy = heavy_keys(rows, keys)
     if not heavy:
         return rows.join(lookup, keys, how)
     rows_per_salt, key_hash = sum(heavy.values()) / SHUFFLE_PARTITIONS.of(rows.sparkSession), F.xxhash64(*keys)

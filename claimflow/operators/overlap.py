@@ -33,23 +33,21 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, hub_sets: int = HU
         .join(aside.groupBy("owner").agg(F.collect_list("member").alias("aside")), "owner", "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
     )
-    kept_hubs = in_hubs.join(owners, "owner").where(~F.array_contains("aside", F.col("member")))
+    kept_hubs = join_lookup(in_hubs, owners, "owner").where(~F.array_contains("aside", F.col("member")))
 
     ordinary = join_lookup(memberships, hubs, "member", "left_anti")
     meetings = _pairs(ordinary).union(_pairs_in_blocks(kept_hubs, hub_sets))
+    met = materialize(meetings.groupBy("a", "b").agg(F.count("*").alias("found")))
+    half_known = join_lookup(met, owners.toDF("a", "size_a", "aside_a"), "a")
     candidates = (
-        meetings.groupBy("a", "b")
-        .agg(F.count("*").alias("found"))
-        .join(owners.toDF("a", "size_a", "aside_a"), "a")
-        .join(owners.toDF("b", "size_b", "aside_b"), "b")
+        join_lookup(half_known, owners.toDF("b", "size_b", "aside_b"), "b")
         .withColumn("unchecked", F.array_union("aside_a", "aside_b"))
         .where(F.col("found") + F.size("unchecked") >= min_shared)
     )
     other_owner = F.when(F.array_contains("aside_a", F.col("member")), F.col("b")).otherwise(F.col("a"))
+    questions = candidates.withColumn("member", F.explode_outer("unchecked")).withColumn("owner", other_owner)
     return (
-        candidates.withColumn("member", F.explode_outer("unchecked"))
-        .withColumn("owner", other_owner)
-        .join(in_hubs, ["owner", "member"], "left")
+        join_lookup(questions, in_hubs, ["owner", "member"], "left")
         .groupBy("a", "b", "found", "size_a", "size_b")
         .agg((F.col("found") + F.count("reach")).alias("shared"))
         .where(F.col("shared") >= min_shared)

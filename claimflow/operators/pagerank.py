@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators.lookup import join_lookup
 from claimflow.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from claimflow.storage.scratch import materialize
+from claimflow.storage.scratch import materialize, release
 
 _POOL = -1
 _SCORE_ROW_BYTES = 24
@@ -43,11 +43,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     pool = spark.range(1).select(F.lit(_POOL), F.lit(mean_pooled))
     scores = numbered.select("number", F.lit(1 / size).alias("score")).union(pool)
+    spent = scores
     for done in range(1, iterations + 1):
         senders = scores.select(sender, "score")
         scores = links.join(F.broadcast(senders) if is_small else senders, "sender").groupBy("number").agg(received)
         if done % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
+            release(spent)
+            spent = scores
     return numbered.join(scores, "number").select(*nodes.columns, "score")
 
 

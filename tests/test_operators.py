@@ -13,8 +13,9 @@ from claimflow.operators.asof import join_latest
 from claimflow.operators.communities import modularity_communities
 from claimflow.operators.components import connected_components
 from claimflow.operators.groups import ranks_of_values, with_group_minimum
-from claimflow.operators.layout import heavy_keys, input_bytes, without_nearby_copies
+from claimflow.operators.layout import heavy_keys, input_bytes
 from claimflow.operators.lookup import join_lookup
+from claimflow.operators.numbering import with_row_numbers
 from claimflow.operators.overlap import overlapping_sets
 from claimflow.operators.pagerank import page_rank
 from claimflow.operators.quantiles import exact_percentiles, order_statistics, start_of_top
@@ -62,9 +63,16 @@ class TestSkew:
         key_hash = rows.where("key = 0").select(F.xxhash64("key")).first()[0]
         assert heavy_keys(rows, ["key"]) == {key_hash: pytest.approx(2000, rel=0.2)}
 
-    def test_each_task_passes_on_one_of_its_copies(self, rows):
-        with_nulls = without_nearby_copies(rows.selectExpr("nullif(key, 0) AS key"))
-        assert Counter(key is None for key in pick(with_nulls, "key")) == {True: 16, False: 4000}
+    def test_row_numbers_follow_the_order_and_spread_the_heavy_key(self, rows):
+        numbered = with_row_numbers(rows, [F.col("key")], "number")
+        assert pick(numbered, "number", "key") == list(enumerate(pick(rows, "key")))
+        assert largest_task(numbered) < 2000
+
+    def test_an_as_of_join_spreads_the_null_key(self, spark, rows):
+        points = rows.selectExpr("nullif(key, 0) AS key", "DATE '2025-03-01' AS day")
+        events = spark.range(6000).selectExpr("id AS key", "DATE '2025-02-27' AS event_day")
+        joined = join_latest(points, events, "key", "day", "event_day", ["event_day"], 40)
+        assert largest_task(joined.where("event_day IS NULL")) < 1000
 
     def test_a_lookup_spreads_the_heavy_key(self, spark, rows):
         joined = join_lookup(rows, spark.range(6000).toDF("key"), "key")
@@ -216,3 +224,13 @@ def test_a_node_linked_to_everyone_does_not_merge_communities(spark):
     for member in modularity_communities(frame(spark, "src string, dst string, weight long", edges)).collect():
         found[member.community] |= {member.node} - {"hub"}
     assert sorted(filter(None, found.values()), key=min) == groups
+
+
+@pytest.mark.slow
+def test_communities_go_on_until_no_node_would_move(spark):
+    # Along a chain of ever stronger links, each community reaches one node further per iteration.
+    edges = [(node, node + 1, 1000 + 10 * node) for node in range(13)] + [(100, 101, 10**9)]
+    before = data_files(spark.conf.get("spark.checkpoint.dir"))
+    members = modularity_communities(frame(spark, "src long, dst long, weight long", edges), least_rise=0)
+    assert len(set(pick(members.where("node < 100"), "community"))) == 1
+    assert len({file.parent for file in data_files(spark.conf.get("spark.checkpoint.dir")) - before}) <= 2
