@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, whole_quotient
@@ -12,8 +14,12 @@ from claimflow.storage.scratch import materialize
 # The smallest group that health statistics customarily show.
 MIN_PATIENTS = 11
 
-# What an outsider may know about a patient. The last is the first to be left out.
-_TRAITS = ("birth_decade", "gender", "state")
+# The lower ends of the bands in which a patient's use of care is shown. The last band has no upper end.
+CLAIM_BANDS = (1, 2, 5, 10, 20)
+BILLED_BANDS = (0, 1_000, 5_000, 20_000, 100_000)
+
+# What the extract can show of a patient. The last is the first to be left out.
+_TRAITS = ("claims_from", "billed_from", "birth_decade", "gender", "state")
 _FIGURES = ("claim_count", "patient_count", "total_cost")
 
 
@@ -43,16 +49,23 @@ def releasable_trends(silver: DataFrame, min_patients: int = MIN_PATIENTS) -> Da
 def anonymous_patients(silver: DataFrame, patients: DataFrame, min_patients: int = MIN_PATIENTS) -> DataFrame:
     """One row without an id for each registered patient with claims, for research.
 
-    The traits that a row shows are shared by at least `min_patients` rows. Patients in rarer combinations
-    lose their state, then their gender, then their decade of birth; `traits_shown` tells such a gap from
-    a value that is unknown. No row is left out.
+    Claims and billing appear only as the lower ends of wide bands. All that a row shows is shared by at least
+    `min_patients` rows: patients in rarer combinations lose their state, gender, decade of birth and then the
+    bands, in that order. `traits_shown` tells such a gap from a value that is unknown. No row is left out.
     """
+
+    def band(value: Column, lower_ends: Sequence[int]) -> Column:
+        return F.greatest(*(F.when(value >= end, end) for end in lower_ends))
+
     decade = (whole_quotient(F.year("birth_date"), 10) * 10).cast("int")
     people = materialize(
         silver.groupBy("patient_id")
-        .agg(F.count("*").alias("claim_count"), F.sum("billed_amount").alias("total_billed"))
+        .agg(
+            band(F.count("*"), CLAIM_BANDS).alias("claims_from"),
+            band(F.round(F.sum("billed_amount"), 2), BILLED_BANDS).alias("billed_from"),
+        )
         .join(patients.withColumn("birth_decade", decade), "patient_id")
-        .select(F.struct(*_TRAITS).alias("traits"), "claim_count", "total_billed")
+        .select(F.struct(*_TRAITS).alias("traits"))
     )
     shown = F.col("traits_shown")
     combinations = people.groupBy("traits").count().withColumn("traits_shown", F.lit(0))
@@ -63,8 +76,6 @@ def anonymous_patients(silver: DataFrame, patients: DataFrame, min_patients: int
     return join_lookup(people, materialize(combinations), "traits").select(
         *(F.when(shown > index, F.col(f"traits.{name}")).alias(name) for index, name in enumerate(_TRAITS)),
         "traits_shown",
-        "claim_count",
-        "total_billed",
     )
 
 

@@ -90,8 +90,13 @@ def test_rare_patients_lose_traits_until_others_share_the_rest(spark):
     register = resources_of(spark, *(patient(str(number), **change) for number, change in enumerate(changes)))
     silver = silver_of(spark, *(claim(str(number), patient_id=str(number)) for number in range(6)))
     extract = anonymous_patients(silver, current_patients(register), min_patients=2)
-    expected = [(None, None, None, 0)] + [(1980, "female", None, 2)] * 2 + [(1980, "female", "West", 3)] * 2
-    assert pick(extract, "birth_decade", "gender", "state", "traits_shown") == expected
+    expected = [(1, 0, 1980, "female", None, 4)] * 2 + [(1, 0, 1980, "female", "West", 5)] * 2
+    assert rows_of(extract) == [(None, None, None, None, None, 0), *expected]
+
+
+def test_every_whole_row_of_the_extract_is_shared_by_eleven_patients(spark, sample_dir):
+    extract = queries.anonymous_patient_extract(spark, sample_dir).where("traits_shown > 0")
+    assert min(pick(extract.groupBy(extract.columns).count(), "count")) >= 11
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "large_dir"])
