@@ -2,7 +2,8 @@
 
 Beside a bronze table lie its quarantine, which keeps unreadable files whole, and its ledger, which says
 what became of each file. The ledger is written last, and the other two skip files that they already
-hold, so a landing that was stopped anywhere can simply be run again.
+hold, so a landing that was stopped anywhere can simply be run again. Both are lists of files, stored by
+month, of which a landing reads only its own.
 """
 
 from __future__ import annotations
@@ -10,38 +11,49 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions import hl7
-from claimflow.session import concurrently
+from claimflow.functions.measures import month_start
 from claimflow.sources.bundles import bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
-from claimflow.sources.files import spread_files
 from claimflow.sources.hl7_messages import message_segments
 from claimflow.storage.tables import append_rows, quarantine_path, read_partitions, read_table, table_exists
 
 FILE_KEY = ["file_id", "file_name", "run_date"]
+_MONTH = "run_month"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """How one kind of file is judged and parsed, and the date column that its bronze table is partitioned by."""
+    """How one kind of file is judged and parsed, and the date column that its bronze table is partitioned by.
+
+    If judging a file means parsing it, only the files that gave no row are judged.
+    """
 
     is_readable: Callable[[Column], Column]
     parse: Callable[[DataFrame], DataFrame]
     date_column: str
+    is_judged_by_parsing: bool = True
 
     def unreadable(self, files: DataFrame) -> DataFrame:
-        # Spark would move a plain filter back to the scan, and parse there what was spread to be parsed on all cores.
+        # Spark would move a plain filter back to the scan, and judge the files that are about to be left out.
         if_unreadable = F.filter(F.array("body"), lambda body: ~self.is_readable(body).eqNullSafe(True))
-        return spread_files(files).select(*FILE_KEY, F.explode(if_unreadable).alias("body"))
+        judged = files.select(*FILE_KEY, F.posexplode_outer(if_unreadable).alias("found", "body"))
+        return judged.dropna(subset="found").drop("found")
+
+
+def claim_feed(extra_fields: Sequence[str] = ()) -> Feed:
+    """Claim files, of which bronze keeps the known fields and `extra_fields`."""
+    return Feed(is_claim_file, partial(parse_claim_files, extra_fields=extra_fields), "ingest_date")
 
 
-CLAIM_FEED = Feed(is_claim_file, parse_claim_files, "ingest_date")
+CLAIM_FEED = claim_feed()
 BUNDLE_FEED = Feed(is_bundle, bundle_claims, "run_date")
-HL7_FEED = Feed(hl7.starts_with_header, message_segments, "run_date")
+HL7_FEED = Feed(hl7.starts_with_header, message_segments, "run_date", is_judged_by_parsing=False)
 
 
 def ledger_path(bronze_path: str) -> str:
@@ -50,46 +62,53 @@ def ledger_path(bronze_path: str) -> str:
 
 def land_files(files: DataFrame, feed: Feed, path: str) -> None:
     """Append the rows of the files that are not in the ledger yet to the bronze table at `path`."""
-    spark = files.sparkSession
-    quarantine, ledger = quarantine_path(path), ledger_path(path)
-    days = days_with_new_files(files, ledger)
-    if not days and table_exists(spark, ledger):
+    pending, days = unlisted_files(files, ledger_path(path))
+    if not days and table_exists(files.sparkSession, ledger_path(path)):
         return
-    pending = files_not_in(files, ledger, days)
+    append_rows(feed.parse(without_rows(pending, path, feed.date_column, days)), path, [feed.date_column])
+    doubtful = without_rows(pending, path, feed.date_column, days) if feed.is_judged_by_parsing else pending
+    close_landing(pending, feed.unreadable(doubtful), path, days)
+
+
+def close_landing(files: DataFrame, unreadable: DataFrame, path: str, days: Sequence[dt.date]) -> None:
+    """Once the rows of `files` are in bronze, quarantine the unreadable ones and enter all in the ledger."""
+    quarantine = quarantine_path(path)
+    list_files(_not_listed(unreadable, quarantine, days), quarantine)
+    entries = files.select(FILE_KEY).withColumn("outcome", F.lit("landed"))
+    if (set_aside := _listed(files.sparkSession, quarantine, days)) is not None:
+        outcomes = set_aside.select(*FILE_KEY, F.lit("quarantined").alias("outcome"))
+        entries = files.select(FILE_KEY).join(outcomes, FILE_KEY, "left").fillna({"outcome": "landed"})
+    list_files(entries, ledger_path(path))
+
+
+def unlisted_files(files: DataFrame, path: str) -> tuple[DataFrame, list[dt.date]]:
+    """The files that the list of files at `path` lacks, and their run dates. The files' texts are not read."""
+    days = run_dates(files)
+    if (new := _not_listed(files, path, days)) is not files:
+        days = run_dates(new)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return new.where(F.expr(f"run_date IN ({listed})") if days else F.lit(False)), days
 
-    unreadable = feed.unreadable(files_not_in(pending, quarantine, days))
-    rows = feed.parse(_without_rows(pending, path, feed.date_column, days))
-    appends = [lambda: append_rows(rows, path, [feed.date_column]), lambda: append_rows(unreadable, quarantine)]
-    concurrently(spark, appends)
 
-    set_aside = read_table(spark, quarantine).select(*FILE_KEY, F.lit("quarantined").alias("outcome"))
-    append_rows(pending.select(FILE_KEY).join(set_aside, FILE_KEY, "left").fillna({"outcome": "landed"}), ledger)
+def list_files(files: DataFrame, path: str) -> None:
+    """Add files to the list of files at `path`."""
+    append_rows(files.withColumn(_MONTH, month_start("run_date")), path, [_MONTH])
 
 
-def days_with_new_files(files: DataFrame, path: str) -> list[dt.date]:
-    """The run dates with a file that the ledger at `path` lacks. The files' texts are not read."""
-    if table_exists(files.sparkSession, path):
-        files = files.join(read_table(files.sparkSession, path), FILE_KEY, "left_anti")
+def run_dates(files: DataFrame) -> list[dt.date]:
     return sorted(day.run_date for day in files.select("run_date").distinct().collect())
 
 
-def files_not_in(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFrame:
-    """The files of `days` that the list of files at `path` lacks. Other days are read on neither side."""
-    spark = files.sparkSession
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    on_days = F.expr(f"run_date IN ({listed})") if days else F.lit(False)
-    if not table_exists(spark, path):
-        return files.where(on_days)
-    return files.where(on_days).join(read_table(spark, path).where(on_days), FILE_KEY, "left_anti")
+def claims_of_days(spark: SparkSession, path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The rows of the bronze claims table at `path` that landed on these days."""
+    rows = read_partitions(spark, path, "ingest_date", days)
+    return read_table(spark, path).limit(0) if rows is None else rows
 
 
-def landed_rows(files: DataFrame, feed: Feed, path: str, days: Sequence[dt.date]) -> DataFrame:
-    """The rows that the bronze table at `path` holds of these files, which belong to `days`."""
-    rows = read_partitions(files.sparkSession, path, feed.date_column, days)
-    if rows is None:
-        return feed.parse(files.limit(0))
-    keys = files.select(FILE_KEY).withColumnRenamed("run_date", feed.date_column)
-    return rows.join(keys, keys.columns, "left_semi")
+def landed_rows(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The rows that the bronze claims table at `path` holds of these files, which belong to `days`."""
+    keys = files.select(FILE_KEY).withColumnRenamed("run_date", "ingest_date")
+    return claims_of_days(files.sparkSession, path, days).join(keys, keys.columns, "left_semi")
 
 
 def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -103,7 +122,7 @@ def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
     return ledger.join(found, "file_id", "left").fillna(0)
 
 
-def _without_rows(files: DataFrame, path: str, date_column: str, days: Sequence[dt.date]) -> DataFrame:
+def without_rows(files: DataFrame, path: str, date_column: str, days: Sequence[dt.date]) -> DataFrame:
     """The files of which the bronze table at `path` holds no row."""
     rows = read_partitions(files.sparkSession, path, date_column, days)
     # A bronze table that was filled by other means has no file ids until the first landing adds them.
@@ -111,3 +130,12 @@ def _without_rows(files: DataFrame, path: str, date_column: str, days: Sequence[
         return files
     landed = rows.withColumnRenamed(date_column, "run_date").select(FILE_KEY).distinct()
     return files.join(landed, FILE_KEY, "left_anti")
+
+
+def _listed(spark: SparkSession, path: str, days: Sequence[dt.date]) -> DataFrame | None:
+    return read_partitions(spark, path, _MONTH, sorted({day.replace(day=1) for day in days}))
+
+
+def _not_listed(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFrame:
+    listed = _listed(files.sparkSession, path, days)
+    return files if listed is None else files.join(listed.select(FILE_KEY), FILE_KEY, "left_anti")

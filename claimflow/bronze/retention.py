@@ -7,7 +7,9 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from claimflow.storage.catalog import quoted, require_external
+from claimflow.storage.catalog import drop_days_before, require_external, table_location
+from claimflow.storage.folders import Location
+from claimflow.storage.tables import note_retention, retention_of
 
 RETENTION_MONTHS = 24
 
@@ -18,17 +20,26 @@ def first_kept_day(as_of: dt.date, months: int = RETENTION_MONTHS) -> dt.date:
     return dt.date(year, month_index + 1, min(as_of.day, calendar.monthrange(year, month_index + 1)[1]))
 
 
-def purge_expired(spark: SparkSession, table: str, as_of: dt.date, months: int = RETENTION_MONTHS) -> list[dt.date]:
-    """Drop the expired days of an external table that is partitioned by one date column, and return them.
+def expire_days(spark: SparkSession, path: str, as_of: dt.date, months: int = RETENTION_MONTHS) -> list[dt.date]:
+    """End the old days of a table that is partitioned by one date column, and return those that end now.
 
-    No row is read or rewritten. The days leave the table at once; deleting their folders is up to
+    The first kept day is noted with the table and never moves back. From then on no reader or stream of
+    this library returns an earlier one. No row is read or rewritten, and deleting the folders is up to
     whoever owns the storage.
     """
+    partitions = [name.split("=") for name in Location(spark, path).names() if "=" in name]
+    if not partitions:
+        return []
+    column, cutoff = partitions[0][0], first_kept_day(as_of, months)
+    before = retention_of(spark, path).get(column, dt.date.min)
+    if cutoff > before:
+        note_retention(spark, path, column, cutoff)
+    return [day for _, text in partitions if before <= (day := dt.date.fromisoformat(text)) < cutoff]
+
+
+def purge_expired(spark: SparkSession, table: str, as_of: dt.date, months: int = RETENTION_MONTHS) -> list[dt.date]:
+    """`expire_days` for an external catalog table, which loses those partitions too."""
     require_external(spark, table)
-    cutoff = first_kept_day(as_of, months)
-    partitions = (row.partition.split("=") for row in spark.sql(f"SHOW PARTITIONS {quoted(table)}").collect())
-    expired = {day: column for column, text in partitions if (day := dt.date.fromisoformat(text)) < cutoff}
-    if expired:
-        listed = ", ".join(f"PARTITION ({quoted(column)} = '{day}')" for day, column in expired.items())
-        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {listed}")
-    return sorted(expired)
+    expired = expire_days(spark, table_location(spark, table), as_of, months)
+    drop_days_before(spark, table, first_kept_day(as_of, months))
+    return expired

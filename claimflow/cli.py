@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow import schemas
-from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, land_files
-from claimflow.bronze.retention import RETENTION_MONTHS, purge_expired
-from claimflow.clinical.encounters import checked_diagnoses, latest_patient_details, load_visits
-from claimflow.clinical.labs import load_lab_results
+from claimflow.bronze.fhir_export import ingest_export
+from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, claim_feed, land_files
+from claimflow.bronze.retention import RETENTION_MONTHS, expire_days, purge_expired
+from claimflow.clinical.incremental import ClinicalTables
 from claimflow.clinical.patients import load_patients
+from claimflow.erasure.files import files_naming
+from claimflow.erasure.layers import erase_patients
 from claimflow.functions.parsing import ISO_DATE
 from claimflow.gold.publish import query_gold, rebuild_gold
 from claimflow.models.claim_model import ClaimModel
 from claimflow.models.outcomes import approved_amounts, denial_risk
 from claimflow.plans.daily import run_day
-from claimflow.plans.incremental import run_increment
+from claimflow.plans.incremental import catch_up, run_increment
 from claimflow.plans.lake import Lake
+from claimflow.plans.steps import Policy
 from claimflow.quality.checks import QualityError
+from claimflow.quality.fhir_schema import discovered_schema
 from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.report import (
     GOLD_THRESHOLD,
@@ -34,18 +39,20 @@ from claimflow.quality.report import (
 )
 from claimflow.quality.suites import DEFAULT_LIMITS, SUITES, Limits, failure_alerts, run_suite
 from claimflow.registry import QUERIES
-from claimflow.session import build_session, default_settings
-from claimflow.silver.claims import rejected_rows
-from claimflow.silver.load import MergeMode, load_silver
+from claimflow.session import SHUFFLE_PARTITIONS, build_session, default_settings
+from claimflow.silver.claims import FIELD_KINDS, new_field_columns
+from claimflow.silver.load import MergeMode, keep_rejects, load_silver
 from claimflow.silver.repair import repair_rows
 from claimflow.sources.bundles import bundles_as_bronze
 from claimflow.sources.claim_json import parse_claim_files
-from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
+from claimflow.sources.files import NoFilesError, all_files, files_of_day
 from claimflow.sources.foreign import conformed, read_any, read_bronze
 from claimflow.sources.hl7_messages import mask_messages
 from claimflow.sources.patient_json import parse_patient_files
+from claimflow.sources.raw_folder import read_raw_files, receipts_path
 from claimflow.storage.catalog import register_table
-from claimflow.storage.tables import read_table, write_table
+from claimflow.storage.tables import quarantine_path, read_table, write_table
+from claimflow.streaming.lasting import confirm_claims, count_admissions
 from claimflow.streaming.layers import land_stream, trends_stream, upsert_stream
 from claimflow.streaming.monitors import admission_counts, confirmed_claims, quality_windows
 from claimflow.streaming.runner import Progress, watch_files, watch_table
@@ -56,24 +63,42 @@ log = logging.getLogger(__name__)
 FEEDS = {"claims": CLAIM_FEED, "bundles": BUNDLE_FEED, "hl7": HL7_FEED}
 OUTCOMES = {"denial": denial_risk, "approval": approved_amounts}
 
-STREAM_OPTIONS = ("output", "checkpoint", "interval", "files-per-batch")
+STREAM_OPTIONS = ("output", "checkpoint", "interval", "files-per-batch", "state-partitions")
+FILE_OPTIONS = ("format", "pattern")
+POLICY_OPTIONS = ("threshold", "min-rows", "max-rows", "new-field")
+
+
+def _row_limit(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
+def _new_field(text: str) -> tuple[str, str]:
+    name, _, kind = text.partition(":")
+    if (kind or "text") not in FIELD_KINDS:
+        raise ArgumentTypeError(f"a field is one of: {', '.join(FIELD_KINDS)}")
+    return name, kind or "text"
+
 
 OPTIONS = {
     "input": {"required": True, "help": "path to read"},
     "output": {"required": True, "help": "path to write"},
     "format": {"default": "parquet", "help": "raw for files as they were delivered, else the Spark format of a table"},
+    "pattern": {"default": "*", "help": "of a raw --input folder, take only files with such names, as in claims*.json"},
+    "new-field": {"type": _new_field, "action": "append", "default": [], "help": "a field to keep: NAME[:number]"},
     "table-format": {"default": "parquet", "help": "the Spark format of the table to read"},
     "feed": {"choices": FEEDS, "required": True},
     "only-date": {"type": dt.date.fromisoformat, "help": "take only the files of this run date"},
     "run-date": {"type": dt.date.fromisoformat, "required": True},
+    "last-date": {"type": dt.date.fromisoformat, "help": "leave the files of later run dates waiting"},
+    "batch-date": {"type": dt.date.fromisoformat, "help": "the day whose volume is judged; by default the latest"},
     "mode": {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.REPLACE},
     "date-layout": {"default": ISO_DATE, "help": "how service dates are written"},
-    "rejected": {"help": "path for the rows that silver refuses"},
+    "rejected": {"help": "the table of the rows that silver refuses; by default it lies beside silver"},
     "repair": {"action": "store_true", "help": "first rewrite dates, amounts and statuses that have one reading"},
-    "report": {"help": "a quality report that must pass first"},
+    "report": {"help": "a quality report that must pass first; without it the silver rules are run"},
     "threshold": {"type": float, "default": GOLD_THRESHOLD, "help": "least percentage of silver rules passed"},
-    "min-rows": {"type": int, "default": DEFAULT_LIMITS.min_rows},
-    "max-rows": {"type": int, "default": DEFAULT_LIMITS.max_rows},
+    "min-rows": {"type": int, "default": DEFAULT_LIMITS.min_rows, "help": "the fewest rows expected"},
+    "max-rows": {"type": _row_limit, "default": DEFAULT_LIMITS.max_rows, "help": "the most rows expected, or none"},
     "layer": {"choices": SUITES, "required": True},
     "data-path": {"required": True, "help": "the layer's table"},
     "bronze": {"required": True, "help": "the bronze claims table"},
@@ -81,11 +106,13 @@ OPTIONS = {
     "gold": {"required": True, "help": "the folder of the gold tables"},
     "trends": {"help": "gold folder in which to keep the diagnosis trends current"},
     "codes": {"required": True, "help": "the table of diagnosis codes"},
+    "requests": {"required": True, "help": "the table of erasure requests"},
+    "clinical": {"nargs": 2, "metavar": ("LABS", "CODES"), "help": "keep the clinical tables current too, from these"},
     "hl7": {"required": True, "help": "the HL7 files"},
     "lake": {"required": True, "help": "root folder of all layers"},
     "database": {"default": "claims"},
-    "table": {"required": True, "help": "name of a catalog table"},
-    "location": {"help": "the bronze claims folder, to list it in the catalog with its current days first"},
+    "table": {"help": "name of a catalog table"},
+    "location": {"help": "the bronze folder; with --table, it is first listed in the catalog under that name"},
     "as-of": {"type": dt.date.fromisoformat, "required": True},
     "months": {"type": int, "default": RETENTION_MONTHS},
     "query": {"required": True, "help": "SQL text"},
@@ -97,6 +124,7 @@ OPTIONS = {
     "figures": {"choices": ("quality", "admissions"), "required": True, "help": "of bronze claims, or of HL7 files"},
     "files-per-batch": {"type": int, "help": "the most input files that one batch takes"},
     "memory-days": {"type": int, "help": "bound the state by forgetting messages and claims delivered longer ago"},
+    "state-partitions": {"type": int, "default": SHUFFLE_PARTITIONS.default, "help": "fixed at a stream's first start"},
     "checkpoint": {"required": True, "help": "where the stream saves its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
 }
@@ -115,65 +143,82 @@ def command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@command("feed", "input", "output", "format", "only-date")
+@command("feed", "input", "output", *FILE_OPTIONS, "only-date", "new-field")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land delivered files in bronze, each once."""
-    files = _files(spark, args.input, args.format, args.only_date)
-    land_files(files_of_day(files, args.only_date) if args.only_date else files, FEEDS[args.feed], args.output)
+    files = _input_files(spark, args, args.output, args.only_date)
+    feed = claim_feed(list(dict(args.new_field))) if args.feed == "claims" else FEEDS[args.feed]
+    land_files(files_of_day(files, args.only_date) if args.only_date else files, feed, args.output)
+
+
+@command("input", "output")
+def ingest_fhir(spark: SparkSession, args: Namespace) -> None:
+    """Land a folder of claim, patient and bundle files, each resource in the bronze table of its kind."""
+    ingest_export(spark, args.input, args.output)
 
 
-@command("input", "output", "format")
+@command("input", "output", *FILE_OPTIONS)
+def crawl(spark: SparkSession, args: Namespace) -> None:
+    """Discover the nested schema of the resources in FHIR bundles."""
+    write_table(discovered_schema(_input_files(spark, args)), args.output)
+
+
+@command("input", "output", *FILE_OPTIONS)
 def patients(spark: SparkSession, args: Namespace) -> None:
-    """Build the patient table from FHIR Patient resources."""
-    if args.format == "raw":
-        resources = parse_patient_files(read_raw_files(spark, args.input))
-    else:
-        resources = read_any(spark, args.input, args.format)
-    load_patients(resources, args.output)
+    """Build the patient table from FHIR Patient resources: files, the table that ingest-fhir lands, or nested rows."""
+    resources = _input_files(spark, args) if args.format == "raw" else read_any(spark, args.input, args.format)
+    load_patients(parse_patient_files(resources) if "body" in resources.columns else resources, args.output)
 
 
-@command("input", "output", "format")
+@command("input", "output", *FILE_OPTIONS)
 def labs(spark: SparkSession, args: Namespace) -> None:
-    """Build the lab table from CSV files."""
-    load_lab_results(_files(spark, args.input, args.format), args.output)
+    """Merge the CSV files not loaded before into the table `labs` of a folder of clinical tables."""
+    ClinicalTables(spark, args.output).load_labs(_input_files(spark, args, f"{args.output}/labs"))
 
 
-@command("input", "output", "format", "codes")
+@command("input", "output", *FILE_OPTIONS, "codes")
 def encounters(spark: SparkSession, args: Namespace) -> None:
-    """Build the visit, patient and diagnosis tables and the masked messages from HL7 files."""
-    files, codes = _files(spark, args.input, args.format), read_table(spark, args.codes, schemas.DIAGNOSIS_CODES)
-    load_visits(files, f"{args.output}/visits")
-    write_table(latest_patient_details(files), f"{args.output}/patients")
-    write_table(checked_diagnoses(files, codes), f"{args.output}/diagnoses")
-    write_table(mask_messages(files), f"{args.output}/masked_messages")
+    """Merge the HL7 files not loaded before into the visit, patient and diagnosis tables of a folder."""
+    files = _input_files(spark, args, f"{args.output}/visits")
+    ClinicalTables(spark, args.output).load_messages(files, read_table(spark, args.codes, schemas.DIAGNOSIS_CODES))
 
 
-@command("input", "output", "format", "mode", "date-layout", "repair", "rejected")
+@command("input", "output", *FILE_OPTIONS)
+def mask(spark: SparkSession, args: Namespace) -> None:
+    """Write HL7 messages without names, birth dates, addresses and phones."""
+    write_table(mask_messages(_input_files(spark, args)), args.output)
+
+
+@command("input", "output", *FILE_OPTIONS, "mode", "date-layout", "repair", "rejected", "new-field")
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Clean bronze claims, or raw claim files, into silver: a first write, or else a merge."""
+    new_fields = dict(args.new_field)
     if args.format == "raw":
-        bronze = parse_claim_files(read_raw_files(spark, args.input))
+        bronze = parse_claim_files(_input_files(spark, args, args.output), list(new_fields))
     else:
-        bronze = read_bronze(spark, args.input, args.format)
+        bronze = read_bronze(spark, args.input, args.format, list(new_fields))
     if args.repair:
         bronze = repair_rows(bronze)
-    if args.rejected:
-        write_table(rejected_rows(bronze, args.date_layout), args.rejected)
-    load_silver(bronze, args.output, args.mode, args.date_layout)
+    keep_rejects(bronze, args.rejected or quarantine_path(args.output), args.date_layout)
+    load_silver(bronze, args.output, args.mode, args.date_layout, new_field_columns(new_fields))
 
 
-@command("input", "output", "format", "mode")
+@command("input", "output", *FILE_OPTIONS, "mode")
 def bundles(spark: SparkSession, args: Namespace) -> None:
     """Take the active claims of FHIR bundles into silver, as pending claims."""
-    load_silver(bundles_as_bronze(_files(spark, args.input, args.format)), args.output, args.mode)
+    bronze = bundles_as_bronze(_input_files(spark, args))
+    keep_rejects(bronze, quarantine_path(args.output))
+    load_silver(bronze, args.output, args.mode)
 
 
 @command("input", "table-format", "output", "report", "threshold")
 def gold(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the gold tables from silver."""
-    if args.report:
-        require_gold_quality(read_report(spark, args.report), args.threshold)
-    rebuild_gold(read_any(spark, args.input, args.table_format), args.output)
+    """Rebuild the gold tables from silver, if silver passes the quality gate."""
+    claims = read_any(spark, args.input, args.table_format)
+    any_size = Limits(min_rows=1, max_rows=None)
+    results = read_report(spark, args.report) if args.report else run_suite(claims, "silver", any_size)
+    require_gold_quality(results, args.threshold)
+    rebuild_gold(claims, args.output)
 
 
 @command("input", "query", "output")
@@ -215,29 +260,60 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     require_all_passed(publish_report(check_gold(read_table(spark, args.silver), args.gold), args.output))
 
 
-@command("bronze", "silver", "output", "threshold", "min-rows", "max-rows")
+@command("bronze", "silver", "output", "threshold", "min-rows", "max-rows", "batch-date")
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Publish both layers' quality report and the alerts, then fail if gold is blocked."""
     bronze, limits = read_bronze(spark, args.bronze), _limits(args)
-    results = validate_layers(bronze, read_table(spark, args.silver), args.output, limits)
+    batch_date = args.batch_date or bronze.agg(F.max("ingest_date")).first()[0]
+    results = validate_layers(bronze, read_table(spark, args.silver), args.output, limits, batch_date)
     write_table(failure_alerts(bronze, limits), f"{args.output}/alerts")
     require_gold_quality(results, args.threshold)
 
 
-@command("input", "lake", "run-date", "format", "threshold", "min-rows", "max-rows")
+@command("input", "lake", "run-date", *FILE_OPTIONS, *POLICY_OPTIONS)
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Take one day's claim files through all layers. Fails if there are none or if gold is blocked."""
     lake = Lake(args.lake)
-    files = _files(spark, args.input, args.format, args.run_date)
-    log.info("%s", run_day(files, lake, args.run_date, args.threshold, _limits(args)).first().asDict())
+    files = _input_files(spark, args, lake.bronze_claims, args.run_date)
+    log.info("%s", run_day(files, lake, args.run_date, _policy(args)).first().asDict())
     require_gold_quality(read_report(spark, lake.quality_report(args.run_date)), args.threshold)
 
 
-@command("input", "hl7", "lake", "database", "format")
+@command("input", "lake", "last-date", *FILE_OPTIONS, *POLICY_OPTIONS)
+def catchup(spark: SparkSession, args: Namespace) -> None:
+    """Take all waiting claim files through all layers as one batch. Fails if gold is blocked."""
+    lake = Lake(args.lake)
+    summary = catch_up(_input_files(spark, args, lake.bronze_claims), lake, args.last_date, _policy(args)).first()
+    log.info("%s", summary.asDict())
+    require_gold_quality(read_report(spark, lake.quality_report(summary.run_no)), args.threshold)
+
+
+@command("input", "hl7", "lake", "database", "clinical", *FILE_OPTIONS, *POLICY_OPTIONS)
 def incremental(spark: SparkSession, args: Namespace) -> None:
-    """Load the claim and HL7 files that no earlier run took, and register the tables for SQL."""
-    claims, messages = (_files(spark, path, args.format) for path in (args.input, args.hl7))
-    run_increment(claims, messages, Lake(args.lake), args.database)
+    """Load the files that no earlier run took, and register the tables for SQL. Fails if gold is blocked."""
+    lake = Lake(args.lake)
+    messages = _files(spark, args.hl7, args.format, lake.bronze_hl7)
+    run = run_increment(_input_files(spark, args, lake.bronze_claims), messages, lake, args.database, _policy(args))
+    if args.clinical:
+        results = _files(spark, args.clinical[0], args.format, f"{lake.clinical}/labs")
+        codes = read_table(spark, args.clinical[1], schemas.DIAGNOSIS_CODES)
+        log.info("%s", ClinicalTables(spark, lake.clinical).load(messages, results, codes))
+    if run:
+        require_gold_quality(read_report(spark, lake.quality_report(run)), args.threshold)
+
+
+@command("requests", "bronze", "silver", "gold")
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the patients who asked for it from the stored claims of all layers."""
+    erase_patients(read_table(spark, args.requests, schemas.ERASURE_REQUESTS), args.bronze, args.silver, args.gold)
+
+
+@command("requests", "input", "output", *FILE_OPTIONS)
+def find_files(spark: SparkSession, args: Namespace) -> None:
+    """List the delivered or quarantined files that name a patient who asked for erasure."""
+    files = _input_files(spark, args)
+    found = files_naming(read_table(spark, args.requests, schemas.ERASURE_REQUESTS), all_files({args.input: files}))
+    write_table(found.join(files.select("file_id", "file_name"), "file_id"), args.output)
 
 
 @command("feed", "input", *STREAM_OPTIONS)
@@ -260,28 +336,39 @@ def stream_silver(spark: SparkSession, args: Namespace) -> None:
 @command("figures", "input", "memory-days", *STREAM_OPTIONS)
 def stream_monitor(spark: SparkSession, args: Namespace) -> None:
     """Publish the daily figures that each batch changes."""
+    progress = _progress(args)
     if args.figures == "quality":
-        figures = quality_windows(watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch))
+        bronze = watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch)
+        stream = progress.publish_changes(quality_windows(bronze), args.output)
+    elif args.memory_days is None:
+        stream = count_admissions(watch_files(spark, args.input, args.files_per_batch), args.output, progress)
     else:
-        figures = admission_counts(watch_files(spark, args.input, args.files_per_batch), args.memory_days)
-    _progress(args).publish_changes(figures, args.output).awaitTermination()
+        counts = admission_counts(watch_files(spark, args.input, args.files_per_batch), args.memory_days)
+        stream = progress.publish_changes(counts, args.output)
+    stream.awaitTermination()
 
 
 @command("bronze", "hl7", "memory-days", *STREAM_OPTIONS)
 def stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Append each claim that an admission confirms as soon as both have arrived."""
     bronze = watch_table(spark, args.bronze, schemas.BRONZE_CLAIMS, args.files_per_batch)
-    matches = confirmed_claims(bronze, watch_files(spark, args.hl7, args.files_per_batch), memory_days=args.memory_days)
-    _progress(args).append_to(matches, args.output).awaitTermination()
+    messages, progress = watch_files(spark, args.hl7, args.files_per_batch), _progress(args)
+    if args.memory_days is None:
+        stream = confirm_claims(bronze, messages, args.output, progress)
+    else:
+        stream = progress.append_to(confirmed_claims(bronze, messages, memory_days=args.memory_days), args.output)
+    stream.awaitTermination()
 
 
 @command("table", "location", "as-of", "months")
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """Drop the expired days of an external bronze table, and name them so that their folders can be deleted."""
-    if args.location:
+    """End the expired days of a bronze table for all readers, and name them so that their folders can be deleted."""
+    if not args.table and not args.location:
+        raise SystemExit("purge needs --table or --location")
+    if args.table and args.location:
         register_table(spark, args.table, args.location, ["ingest_date"])
-    days = purge_expired(spark, args.table, args.as_of, args.months)
-    log.info("dropped from %s: %s", args.table, ", ".join(map(str, days)) or "nothing")
+    days = (purge_expired if args.table else expire_days)(spark, args.table or args.location, args.as_of, args.months)
+    log.info("expired: %s", ", ".join(map(str, days)) or "nothing")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -309,15 +396,33 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _files(spark: SparkSession, path: str, file_format: str, run_date: dt.date | None = None) -> DataFrame:
+def _input_files(
+    spark: SparkSession, args: Namespace, feeds: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    return _files(spark, args.input, args.format, feeds, run_date, args.pattern)
+
+
+def _files(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    feeds: str | None,
+    run_date: dt.date | None = None,
+    pattern: str = "*",
+) -> DataFrame:
+    """Delivered files. Raw ones keep their ids from run to run through receipts beside the table that it `feeds`."""
     if file_format == "raw":
-        return read_raw_files(spark, path, run_date)
+        return read_raw_files(spark, path, run_date, feeds and receipts_path(feeds), pattern)
     return conformed(read_any(spark, path, file_format).withColumnRenamed("message", "body"), schemas.DELIVERED_FILES)
 
 
 def _progress(args: Namespace) -> Progress:
-    return Progress(args.checkpoint, args.interval)
+    return Progress(args.checkpoint, args.interval, args.state_partitions)
 
 
 def _limits(args: Namespace) -> Limits:
     return Limits(min_rows=args.min_rows, max_rows=args.max_rows)
+
+
+def _policy(args: Namespace) -> Policy:
+    return Policy(args.threshold, _limits(args), dict(args.new_field))

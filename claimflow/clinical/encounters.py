@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import hl7
@@ -49,44 +49,64 @@ def message_events(files: DataFrame) -> DataFrame:
     return values.withColumn("event_time", event_time).select(*_EVENT_COLUMNS, "run_date", "pid", "pv1", "dg1")
 
 
+def message_identity() -> Column:
+    """What the deliveries of one message share. One without a facility or control id counts as its own."""
+    is_unmarked = F.col("facility").isNull() | F.col("control_id").isNull()
+    return F.struct("facility", "control_id", F.when(is_unmarked, F.col("file_id")).alias("file_id"))
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Of `message_events`, the first delivery of each message, if it names a patient."""
+    identity = [message_identity()[name] for name in ("facility", "control_id", "file_id")]
+    return first_per_key(events, identity, ["file_id"]).dropna(subset="patient_id")
+
+
 def kept_messages(files: DataFrame) -> DataFrame:
-    """The first delivery of each message, if it names a patient.
+    return first_deliveries(message_events(spread_files(files)))
 
-    A message without a facility or control id cannot be recognised again, so it counts as its own.
-    """
-    is_unmarked = F.col("facility").isNull() | F.col("control_id").isNull()
-    identity = ["facility", "control_id", F.when(is_unmarked, F.col("file_id"))]
-    return first_per_key(message_events(spread_files(files)), identity, ["file_id"]).dropna(subset="patient_id")
+
+def refused_messages(files: DataFrame) -> DataFrame:
+    """The files that are `unreadable` or name `no_patient`, with that `reason`."""
+    patient_id = hl7.value(hl7.pieces(hl7.first_segment("body", "PID")), 3)
+    is_readable = hl7.starts_with_header("body").eqNullSafe(True)
+    reason = F.when(~is_readable, "unreadable").when(patient_id.isNull(), "no_patient")
+    return files.withColumn("reason", reason).dropna(subset="reason")
 
 
 def visit_events(files: DataFrame) -> DataFrame:
+    return visits_of(kept_messages(files))
+
+
+def latest_patient_details(files: DataFrame) -> DataFrame:
+    return patients_of(kept_messages(files))
+
+
+def checked_diagnoses(files: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
+    return diagnoses_of(kept_messages(files), diagnosis_codes)
+
+
+def visits_of(messages: DataFrame) -> DataFrame:
     """One typed row per kept message, with the place of care and the doctor."""
-    return (
-        kept_messages(files)
-        .withColumn("pv1", hl7.pieces("pv1"))
-        .select(
-            *_EVENT_COLUMNS,
-            hl7.value("pv1", 2).alias("patient_class"),
-            hl7.value("pv1", 3, 1).alias("ward"),
-            hl7.value("pv1", 3, 2).alias("room"),
-            hl7.value("pv1", 3, 3).alias("bed"),
-            hl7.value("pv1", 4).alias("admission_type"),
-            hl7.value("pv1", 6).alias("doctor_id"),
-        )
+    return messages.withColumn("pv1", hl7.pieces("pv1")).select(
+        *_EVENT_COLUMNS,
+        hl7.value("pv1", 2).alias("patient_class"),
+        hl7.value("pv1", 3, 1).alias("ward"),
+        hl7.value("pv1", 3, 2).alias("room"),
+        hl7.value("pv1", 3, 3).alias("bed"),
+        hl7.value("pv1", 4).alias("admission_type"),
+        hl7.value("pv1", 6).alias("doctor_id"),
     )
 
 
 def load_visits(files: DataFrame, path: str) -> DataFrame:
-    """Write the visit table, set messages without a patient id aside, and return the table."""
-    patient_id = hl7.value(hl7.pieces(hl7.first_segment("body", "PID")), 3)
-    return store_with_quarantine(visit_events(files), readable_messages(files).where(patient_id.isNull()), path)
+    """Write the visit table, set the `refused_messages` aside, and return the table."""
+    return store_with_quarantine(visit_events(files), refused_messages(files), path)
 
 
-def latest_patient_details(files: DataFrame) -> DataFrame:
-    """One row per patient, from the PID segment of their latest message."""
+def patients_of(messages: DataFrame) -> DataFrame:
+    """One row per patient, from the PID segment of their latest kept message."""
     latest = (
-        kept_messages(files)
-        .groupBy("patient_id")
+        messages.groupBy("patient_id")
         .agg(F.max(F.struct("event_time", "file_id", "pid")).alias("latest"), F.count("*").alias("message_count"))
         .withColumn("pid", hl7.pieces("latest.pid"))
     )
@@ -105,12 +125,11 @@ def latest_patient_details(files: DataFrame) -> DataFrame:
     )
 
 
-def checked_diagnoses(files: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
+def diagnoses_of(messages: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
     """One row per DG1 segment of a kept message, with how its code and description compare to the code list."""
     event = ["patient_id", "event_type", "event_time"]
     diagnoses = (
-        kept_messages(files)
-        .select("file_id", *event, F.posexplode("dg1").alias("index", "segment"))
+        messages.select("file_id", *event, F.posexplode("dg1").alias("index", "segment"))
         .withColumn("dg1", hl7.pieces("segment"))
         .select(
             "file_id",

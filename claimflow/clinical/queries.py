@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.clinical import encounters, labs, patients
+from claimflow.clinical.incremental import ClinicalTables
+from claimflow.operators.upsert import INSERTED, REMOVED, UPDATED
 from claimflow.sources.dataset import read_feed, read_input
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import store
+from claimflow.storage.tables import append_rows, read_table, store
+
+SECOND_DELIVERY = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
 
 
 def fhir_patients_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +55,24 @@ def lab_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_delta_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab results that jump so far from the patient's previous one that the sample may have been swapped."""
     return labs.sudden_changes(labs.lab_results(read_feed(spark, data_dir, "lab_files")))
+
+
+def clinical_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four runs do to the clinical tables: of the earliest files, a month, the rest, and that month again."""
+    tables, journal = ClinicalTables(spark, scratch_path(spark, "clinical")), scratch_path(spark, "runs")
+    messages, results = read_feed(spark, data_dir, "hl7_messages"), read_feed(spark, data_dir, "lab_files")
+    codes, day = read_input(spark, data_dir, "diagnosis_codes"), F.col("run_date")
+    first, last = SECOND_DELIVERY
+    for run_no, given in enumerate([day < first, day.between(first, last), day > last, day.between(first, last)], 1):
+        figures = (
+            tables.read(name).agg(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("table_name"),
+                *(F.lit(changes[action]).cast("long").alias(action) for action in (INSERTED, UPDATED, REMOVED)),
+                F.count("*").alias("row_count"),
+                F.count_distinct("patient_id").alias("patient_count"),
+            )
+            for name, changes in tables.load(messages.where(given), results.where(given), codes).items()
+        )
+        append_rows(reduce(DataFrame.unionByName, figures), journal)
+    return read_table(spark, journal)

@@ -1,32 +1,143 @@
-"""Strict parsing of text that should be exactly one JSON document."""
+"""Strict and exact parsing of text that should be one JSON document.
+
+`from_json` alone falls short in three ways, and each has its remedy here:
+
+- It stops after the first value and ignores the rest. So a document is parsed as the first of two elements
+  of an array. The second is a seal that no sender can know, so no text can end or extend that array itself.
+- It respells numbers that are read as text. `with_exact_numbers` makes marked strings of them beforehand.
+- Read as text, the string "{}" and the object {} look alike. `tagged` starts every string with a letter.
+"""
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from claimflow.functions.measures import looked_up
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal{secrets.token_hex(8)}"
+_SEAL_OBJECT = f'{{"{_SEAL}":1}}'
+_NUMBER_MARK = f"#{secrets.token_hex(6)}"
+_TAG = "s"
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
+# In tagged JSON the first character of a value's text tells its type. Anything else starts a number.
+_TYPES = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
-def parse_document(text: Column | str, schema: DataType) -> Column:
-    """Parse JSON into a struct of the `document` and `complete`, which is true only if all of the text was JSON.
 
-    `from_json` stops after the first value and keeps what it read before any damage. Here the text is
-    parsed inside an envelope whose last field is reached only when the document ends where the text does.
-    """
-    envelope = StructType().add("document", schema).add("complete", BooleanType())
-    return F.from_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')), envelope, _STRICT)
+def parse_object(text: Column, object_type: StructType) -> Column:
+    """Exactly one JSON object, with the fields of `object_type`; null for any other text."""
+    return _sealed(text, _sealable(object_type), _SEAL_OBJECT, lambda seal: seal[_SEAL].isNotNull())
 
 
-def parse_objects(text: Column, object_type: DataType) -> Column:
+def parse_objects(text: Column, object_type: StructType) -> Column:
     """A JSON array of objects, or a single object, as an array of `object_type`; null for any other text."""
-    is_single = text.rlike(r"^\s*+\{")
-    listed = F.when(is_single, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    return _objects(text, _sealable(object_type), F.isnotnull, lambda last: last[_SEAL].isNotNull())
+
+
+def tagged_objects(text: Column) -> Column:
+    """Like `parse_objects`, with each object as tagged JSON text whose numbers are exact."""
+    prepared = with_exact_numbers(tagged(text))
+    return _objects(prepared, StringType(), lambda value: value.startswith("{"), lambda last: last.contains(_SEAL))
+
+
+def parse_each(texts: Column, object_type: StructType) -> Column:
+    """The elements of a list that was read as texts, parsed one by one, so that an odd one costs only itself."""
+    return F.transform(texts, lambda text: F.from_json(text, object_type, _STRICT))
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """JSON text whose numbers survive parsing as text. `as_sent` gives each parsed value its own spelling back."""
+    up_to_number = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(text, up_to_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def as_sent(value: Column) -> Column:
+    """A value that was parsed from `with_exact_numbers`, with every number in it spelt as its sender did."""
+    return (
+        F.when(~value.contains(_NUMBER_MARK), value)
+        .when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
+        .otherwise(F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"', "$1"))
+    )
+
+
+def tagged(text: Column) -> Column:
+    """JSON text in which every string, be it a name or a value, starts with one more letter."""
+    return F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
+
+
+def untagged(value: Column) -> Column:
+    """The plain JSON text of a tagged object or array."""
+    return F.regexp_replace(as_sent(value), f'"{_TAG}({_STRING_REST})', '"$1')
+
+
+def json_type(value: Column) -> Column:
+    """`string`, `number`, `boolean`, `array`, `object` or `null`, for a tagged value."""
+    return F.coalesce(looked_up(_TYPES, F.substring(F.coalesce(value, F.lit("null")), 1, 1)), F.lit("number"))
+
+
+def string_of(value: Column) -> Column:
+    """The content of a tagged value if it is a string, else null."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+
+
+def fields_of(value: Column, *names: str) -> Column:
+    """The tagged values of these fields of a tagged object, as a struct. All are null for any other value."""
+    wanted, plain = (StructType([StructField(tag + name, StringType()) for name in names]) for tag in (_TAG, ""))
+    return F.from_json(value, wanted).cast(plain)
+
+
+def elements_of(value: Column) -> Column:
+    """The tagged elements of a tagged array; null for any other value."""
+    return F.from_json(value, "array<string>")
+
+
+def members_of(value: Column) -> Column:
+    """The `name` and tagged `value` of each field of a tagged object. Of a repeated name the last counts."""
+
+    def last_of_each(fields: Column) -> Column:
+        names, entries = F.map_keys(fields), F.map_entries(fields)
+        size = F.size(fields)
+        lasts = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry.key) == size - at)
+        return F.when(F.size(F.array_distinct(names)) == size, entries).otherwise(lasts)
+
+    entries = _with(F.from_json(value, "map<string, string>"), last_of_each)
+    return F.transform(entries, lambda entry: F.struct(string_of(entry.key).alias("name"), entry.value.alias("value")))
+
+
+def _objects(
+    text: Column, object_type: DataType, is_object: Callable[[Column], Column], is_seal: Callable[[Column], Column]
+) -> Column:
+    def objects_in(document: Column) -> Column:
+        is_single = F.ltrim(document, F.lit(" \t\r\n")).startswith("{")
+        listed = F.when(is_single, F.concat(F.lit("["), document, F.lit("]"))).otherwise(document)
+        parsed = _sealed(listed, ArrayType(object_type), f"[{_SEAL_OBJECT}]", lambda seal: is_seal(F.get(seal, 0)))
+        return _if(parsed, lambda objects: F.forall(objects, is_object) & ((F.size(objects) == 1) | ~is_single))
+
+    return _with(text, objects_in)
+
+
+def _sealed(text: Column, value_type: DataType, seal: str, is_seal: Callable[[Column], Column]) -> Column:
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{seal}]")), ArrayType(value_type), _STRICT)
+    return F.get(_if(pair, lambda values: (F.size(values) == 2) & is_seal(F.get(values, 1))), 0)
+
+
+def _sealable(object_type: StructType) -> StructType:
+    return StructType([*object_type, StructField(_SEAL, StringType())])
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    def is_list_of_objects(parsed: Column) -> Column:
-        objects = parsed.document
-        return parsed.complete & F.forall(objects, F.isnotnull) & (~is_single | (F.size(objects) == 1))
 
-    # Filtering a one-element array lets the result be both checked and returned with a single parse.
-    return F.get(F.filter(F.array(parse_document(listed, ArrayType(object_type))), is_list_of_objects), 0).document
+def _if(value: Column, holds: Callable[[Column], Column]) -> Column:
+    """`value`, computed once, if the condition holds for it, and else null."""
+    return F.get(F.filter(F.array(value), holds), 0)

@@ -39,6 +39,11 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_code(date: Column | str) -> Column:
+    """A date's month as a number like 202503, for naming a partition. It is 0 for a null."""
+    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+
+
 def labels_of(conditions: Mapping[str, Column]) -> Column:
     """An array with the labels of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))

@@ -14,7 +14,7 @@ from claimflow.functions.measures import sum_or_zero
 from claimflow.gold import aggregates
 from claimflow.quality.privacy import require_anonymous
 from claimflow.session import concurrently
-from claimflow.storage.keyed import Change
+from claimflow.storage.partitioned import Change
 from claimflow.storage.tables import is_complete, read_table, replace_partitions, write_table
 
 
@@ -49,7 +49,10 @@ class GoldTable:
         Months are recomputed, not adjusted, because a distinct count cannot take a replaced claim back.
         """
         path = self.path(gold_path)
-        if self.partition_of and is_complete(change.table.sparkSession, path):
+        is_stored = is_complete(change.table.sparkSession, path)
+        if is_stored and not change.touched:
+            return
+        if is_stored and self.partition_of:
             emptied = [self.partition_of(*month) for month in change.emptied]
             replace_partitions(self.build(change.rows), path, self.partition_by, emptied)
         else:
@@ -87,11 +90,6 @@ DIAGNOSIS_TRENDS = GoldTable(
 GOLD_TABLES = (CLAIMS_SUMMARY, PROVIDER_SCORECARD, DIAGNOSIS_TRENDS)
 
 
-def gold_plans(silver: DataFrame) -> dict[str, DataFrame]:
-    """Each gold table by name, as a plan over `silver`."""
-    return {table.name: table.build(silver) for table in GOLD_TABLES}
-
-
 def rebuild_gold(silver: DataFrame, gold_path: str) -> None:
     """Write each gold table in full to its own folder under `gold_path`. `silver` is read once per table."""
     concurrently(silver.sparkSession, [partial(table.rebuild, silver, gold_path) for table in GOLD_TABLES])

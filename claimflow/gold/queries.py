@@ -12,7 +12,7 @@ from claimflow.gold.publish import CLAIMS_SUMMARY, gold_totals, query_gold
 from claimflow.gold.release import anonymous_patients, releasable_trends
 from claimflow.silver.claims import silver_claims
 from claimflow.silver.load import merge_batch
-from claimflow.storage.keyed import Change
+from claimflow.storage.partitioned import Change
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, store
 from claimflow.views import new_bronze_rows, read_patients, read_silver, store_gold, store_silver

@@ -1,38 +1,67 @@
-"""Updating and inserting rows by key."""
+"""Updating, inserting and removing rows by key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.dedup import Columns, first_per_key
+from claimflow.operators.dedup import Columns, window_per
 from claimflow.operators.layout import is_small
 
+ACTION = "_action"
+PREVIOUS = "_previous"
+INSERTED, UPDATED, REMOVED = "inserted", "updated", "removed"
+
 
-def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Columns = ()) -> DataFrame:
-    """`stored` with `batch` merged in; both are unique in `key`, which is never null.
+def row_changes(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Columns = (),
+    removed: DataFrame | None = None,
+    remembered: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that change if `batch` is merged into `stored` and the keys `removed` go. Each is unique in `keys`.
 
     Without `order`, a batch row always replaces the stored one. With it, the batch row must come
-    strictly first in that order. Columns that only one side has are null in the other side's rows.
+    strictly first in that order. A row that equals the stored one is no change. Columns that only one side
+    has are null in the other side's rows. `_action` says what happens, and `_previous` holds the columns
+    `remembered` of the stored row, if there was one.
     """
-    winners = batch
-    if order:
-        matched = with_keys(stored, batch, key).withColumn("_is_new", F.lit(False))
-        rivals = matched.unionByName(batch.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-        winners = first_per_key(rivals, [key], [*order, "_is_new"]).drop("_is_new")
-    return without_keys(stored, batch, key).unionByName(winners, allowMissingColumns=True)
+    origin = F.col("_origin")
+    rivals = stored.withColumn("_origin", F.lit("stored"))
+    for name, rows in {"batch": batch, REMOVED: removed}.items():
+        if rows is not None:
+            rivals = rivals.unionByName(rows.withColumn("_origin", F.lit(name)), allowMissingColumns=True)
+    columns = [name for name in rivals.columns if name != "_origin"]
+
+    ranking = window_per(keys).orderBy(origin != REMOVED, *order, origin == ("batch" if order else "stored"))
+    if_stored = F.when(origin == "stored", F.struct(*columns))
+    beaten = F.coalesce(*(F.lead(if_stored, places).over(ranking) for places in ((1,) if removed is None else (1, 2))))
+    winners = rivals.withColumns({"_place": F.row_number().over(ranking), "_beaten": beaten}).where("_place = 1")
+
+    was_stored = F.col("_beaten").isNotNull()
+    action = (
+        F.when(origin == REMOVED, F.when(was_stored, REMOVED))
+        .when((origin == "stored") | F.col("_beaten").eqNullSafe(F.struct(*columns)), None)
+        .otherwise(F.when(was_stored, UPDATED).otherwise(INSERTED))
+    )
+    previous = F.when(was_stored, F.struct(*(F.col("_beaten")[name].alias(name) for name in remembered or keys)))
+    return winners.select(*columns, action.alias(ACTION), previous.alias(PREVIOUS)).dropna(subset=ACTION)
 
 
-def with_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in `batch`."""
-    return stored.join(_keys(batch, key), key, "left_semi").select(stored.columns)
+    return stored.join(_keys(batch, keys), list(keys), "left_semi").select(stored.columns)
 
 
-def without_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def without_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is not in `batch`."""
-    return stored.join(_keys(batch, key), key, "left_anti").select(stored.columns)
+    return stored.join(_keys(batch, keys), list(keys), "left_anti").select(stored.columns)
 
 
-def _keys(batch: DataFrame, key: str) -> DataFrame:
+def _keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A small batch's keys go to every task, so that a table of any size is not shuffled for its sake."""
-    return F.broadcast(batch.select(key)) if is_small(batch) else batch.select(key)
+    return F.broadcast(batch.select(*keys)) if is_small(batch) else batch.select(*keys)

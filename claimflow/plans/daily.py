@@ -1,68 +1,79 @@
-"""The daily run: check for files, land them, update silver, pass the quality gate, rebuild gold, report."""
+"""The daily run: check for files, land them, update silver, pass the quality gate, refresh gold, report."""
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.bronze.landing import CLAIM_FEED, land_files
-from claimflow.gold.publish import CLAIMS_SUMMARY, DIAGNOSIS_TRENDS, PROVIDER_SCORECARD, rebuild_gold
+from claimflow.bronze.landing import claim_feed, claims_of_days, land_files, run_dates
+from claimflow.bronze.sizes import bronze_size, forget_sizes
+from claimflow.gold.publish import CLAIMS_SUMMARY, DIAGNOSIS_TRENDS, PROVIDER_SCORECARD
 from claimflow.plans.lake import Lake
-from claimflow.quality.report import GOLD_THRESHOLD, layer_scores, publish_report
-from claimflow.quality.suites import DEFAULT_LIMITS, Limits, run_suite
-from claimflow.silver.load import MergeMode, load_silver
+from claimflow.plans.steps import (
+    DEFAULT_POLICY,
+    Policy,
+    finish_run,
+    load_batch,
+    next_run,
+    stored_summary,
+    unloaded_files,
+)
+from claimflow.session import concurrently
+from claimflow.silver.load import MergeMode
 from claimflow.sources.files import files_of_day
-from claimflow.storage.tables import is_complete, read_table, replace_partitions
-
-log = logging.getLogger(__name__)
+from claimflow.storage.tables import is_complete, read_table
 
 _GOLD_SIZES = {"summary_rows": CLAIMS_SUMMARY, "scorecard_rows": PROVIDER_SCORECARD, "trend_rows": DIAGNOSIS_TRENDS}
 
 
-def run_day(
-    files: DataFrame, lake: Lake, run_date: dt.date, threshold: float = GOLD_THRESHOLD, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def run_day(files: DataFrame, lake: Lake, run_date: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Take one day's claim files through the layers, and return the stored one-row summary.
 
-    If silver scores under `threshold`, gold stays as it was and the summary says so. Every step can be
-    repeated without effect, so a run that was stopped is finished by running it again.
+    Days that had landed without being merged are caught up, so silver always stands for all of bronze. If
+    silver scores too low, gold stays as it was and the summary says so. A repeated run gives the same row.
     """
     spark = files.sparkSession
     days_files = files_of_day(files, run_date)
-    land_files(days_files, CLAIM_FEED, lake.bronze_claims)
-
-    bronze = read_table(spark, lake.bronze_claims)
-    days_rows = bronze.where(F.col("ingest_date") == run_date)
-    load_silver(days_rows if is_complete(spark, lake.silver) else bronze, lake.silver, MergeMode.LATEST)
+    land_files(days_files, claim_feed(list(policy.new_fields)), lake.bronze_claims)
 
-    silver = read_table(spark, lake.silver)
-    results = publish_report(run_suite(silver, "silver", limits), lake.quality_report(run_date))
-    quality = layer_scores(results, threshold).first()
-    if quality.blocks_gold:
-        log.warning("gold is not loaded for %s: silver scored %s (%s)", run_date, quality.score, quality.failed_rules)
+    waiting = unloaded_files(spark, lake)
+    waiting_days = run_dates(waiting)
+    forget_sizes(spark, lake.bronze_claims, waiting_days)
+    if is_complete(spark, lake.silver):
+        batch = claims_of_days(spark, lake.bronze_claims, sorted({run_date, *waiting_days}))
     else:
-        rebuild_gold(silver, lake.gold)
+        batch = read_table(spark, lake.bronze_claims)
+    steps = [
+        lambda: load_batch(batch, lake, lake.quality_report(run_date), policy, MergeMode.LATEST),
+        lambda: bronze_size(spark, lake.bronze_claims),
+        lambda: batch.where(F.col("ingest_date") == run_date).join(days_files, "file_id", "left_semi").count(),
+    ]
+    outcome, bronze_rows, landed_rows = concurrently(spark, steps)
 
-    gold_sizes = (
-        (F.lit(None).cast("long") if quality.blocks_gold else _size(table.read(spark, lake.gold))).alias(name)
+    gold_sizes = {
+        name: _size(table.read(spark, lake.gold)) if outcome.gold_loaded else _long(None)
         for name, table in _GOLD_SIZES.items()
-    )
-    summary = spark.range(1).select(
-        F.lit(run_date).alias("run_date"),
-        _size(days_files).alias("file_count"),
-        _size(days_rows.join(days_files, "file_id", "left_semi")).alias("landed_rows"),
-        _size(bronze).alias("bronze_rows"),
-        F.lit(quality.row_count).cast("long").alias("silver_rows"),
-        F.lit(quality.score).alias("dq_score"),
-        F.lit(not quality.blocks_gold).alias("gold_loaded"),
-        *gold_sizes,
-    )
-    replace_partitions(summary, lake.daily_summaries, ["run_date"], clustered=True)
-    return read_table(spark, lake.daily_summaries).where(F.col("run_date") == run_date)
+    }
+    figures = {
+        "run_date": run_date,
+        "file_count": _size(days_files),
+        "landed_rows": _long(landed_rows),
+        "bronze_rows": _long(bronze_rows),
+        "silver_rows": _long(outcome.silver_rows),
+        "dq_score": outcome.silver_score,
+        "gold_loaded": outcome.gold_loaded,
+    }
+    summary = stored_summary(spark, figures | gold_sizes, lake.daily_summaries)
+    if waiting_days:
+        finish_run(waiting, lake, next_run(spark, lake))
+    return summary
 
 
 def _size(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
+
+
+def _long(value: int | None) -> Column:
+    return F.lit(value).cast("long")

@@ -1,76 +1,111 @@
-"""The incremental run: take whatever files no earlier run took, whichever day they belong to."""
+"""Runs that take whatever files no earlier run took, whichever day they belong to. Batch rows always win."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.bronze.landing import (
-    CLAIM_FEED,
-    FILE_KEY,
-    HL7_FEED,
-    days_with_new_files,
-    files_not_in,
-    land_files,
-    landed_rows,
-)
-from claimflow.gold.publish import refresh_gold
+from claimflow.bronze.landing import FILE_KEY, HL7_FEED, claim_feed, land_files, landed_rows, run_dates
+from claimflow.bronze.sizes import forget_sizes
+from claimflow.functions.measures import sum_or_zero
+from claimflow.gold.publish import CLAIMS_SUMMARY
 from claimflow.plans.lake import Lake
+from claimflow.plans.steps import (
+    DEFAULT_POLICY,
+    RUN_COLUMN,
+    Policy,
+    finish_run,
+    load_batch,
+    next_run,
+    stored_summary,
+    unloaded_files,
+)
 from claimflow.quality.feeds import claim_field_changes
 from claimflow.session import concurrently
-from claimflow.silver.claims import silver_claims
-from claimflow.silver.load import merge_batch
+from claimflow.silver.load import MergeMode
 from claimflow.storage.tables import read_table, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
 
-RUN_COLUMN = "load_run"
 
-
-def run_increment(claim_files: DataFrame, hl7_files: DataFrame, lake: Lake, database: str) -> int | None:
-    """Land new files, merge their claims into silver, refresh gold and register both for SQL in `database`.
+def run_increment(
+    claim_files: DataFrame, hl7_files: DataFrame, lake: Lake, database: str, policy: Policy = DEFAULT_POLICY
+) -> int | None:
+    """Land new files, report their drift, merge their claims, refresh gold if it may be, and register both for SQL.
 
     Returns the run's number, which the silver rows it wrote carry in `load_run`, or None if there was no
-    new claim file. Files are recorded as loaded only at the very end, so after a stop they are taken again.
+    new claim file.
     """
     steps = [
-        lambda: _load_claims(claim_files, lake, database),
+        lambda: _load_claims(claim_files, lake, database, policy),
         lambda: land_files(hl7_files, HL7_FEED, lake.bronze_hl7),
     ]
     return concurrently(claim_files.sparkSession, steps)[0]
 
 
-def _load_claims(files: DataFrame, lake: Lake, database: str) -> int | None:
+def catch_up(
+    files: DataFrame, lake: Lake, last_date: dt.date | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Load the waiting claim files up to `last_date` as one batch, and return the run's stored one-row summary.
+
+    A run without files is judged too, since no claims at all is a volume to be told of. A run that holds
+    gold back stops nothing: the next one that passes brings gold all changes since.
+    """
+    spark = files.sparkSession
+    waiting, _, rows = _landed_batch(files.where(F.col("run_date") <= last_date) if last_date else files, lake, policy)
+    run = next_run(spark, lake)
+    outcome = load_batch(rows, lake, lake.quality_report(run), policy, MergeMode.REPLACE)
+
+    has_new_field = F.coalesce(F.lit(None), *(F.col(name).cast("string") for name in policy.new_fields)).isNotNull()
+    claims, billed = 0, 0.0
+    if table_exists(spark, CLAIMS_SUMMARY.path(lake.gold)):
+        totals = CLAIMS_SUMMARY.read(spark, lake.gold).agg(sum_or_zero("claim_count"), sum_or_zero("total_billed"))
+        claims, billed = totals.first()
+    figures = {
+        "run_no": run,
+        "landed_rows": F.lit(outcome.batch_rows).cast("long"),
+        "bronze_score": outcome.bronze_score,
+        "silver_score": outcome.silver_score,
+        "gold_loaded": outcome.gold_loaded,
+        "rejected_rows": read_table(spark, lake.rejected_claims).agg(F.count("*")).scalar(),
+        "silver_rows": F.lit(outcome.silver_rows).cast("long"),
+        "widened_rows": read_table(spark, lake.silver).agg(F.count_if(has_new_field)).scalar(),
+        "gold_claims": F.lit(claims).cast("long"),
+        "gold_billed": billed,
+    }
+    summary = stored_summary(spark, figures, lake.catchup_summaries)
+    finish_run(waiting, lake, run)
+    return summary
+
+
+def _landed_batch(files: DataFrame, lake: Lake, policy: Policy) -> tuple[DataFrame, list[dt.date], DataFrame]:
+    """Land the new files. Returns the keys of all files that wait to be merged, their days and their bronze rows."""
+    spark = files.sparkSession
+    land_files(files, claim_feed(list(policy.new_fields)), lake.bronze_claims)
+    waiting = unloaded_files(spark, lake)
+    days = run_dates(waiting)
+    forget_sizes(spark, lake.bronze_claims, days)
+    return waiting, days, landed_rows(waiting, lake.bronze_claims, days)
+
+
+def _load_claims(files: DataFrame, lake: Lake, database: str, policy: Policy) -> int | None:
     spark = files.sparkSession
-    days = days_with_new_files(files, lake.loaded_files)
+    waiting, days, rows = _landed_batch(files, lake, policy)
     if not days:
         log.info("no new claim files")
         return None
-    new_files = files_not_in(files, lake.loaded_files, days)
-    run = _last_run(spark, lake) + 1
-
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(RUN_COLUMN, F.lit(run))
-
-    concurrently(
-        spark,
-        [
-            lambda: replace_partitions(stamped(claim_field_changes(new_files)), lake.claim_drift, [RUN_COLUMN]),
-            lambda: land_files(new_files, CLAIM_FEED, lake.bronze_claims),
-        ],
-    )
-    batch = stamped(silver_claims(landed_rows(new_files, CLAIM_FEED, lake.bronze_claims, days)))
-    profile = merge_batch(batch, lake.silver, on_change=lambda change: refresh_gold(change, lake.gold))
+    run = next_run(spark, lake)
+    new_files = files.where(F.col("run_date").between(days[0], days[-1])).join(waiting, FILE_KEY, "left_semi")
+    drift = claim_field_changes(new_files).withColumn(RUN_COLUMN, F.lit(run))
+    steps = [
+        lambda: load_batch(rows, lake, lake.quality_report(run), policy, MergeMode.REPLACE, stamp=run),
+        lambda: replace_partitions(drift, lake.claim_drift, [RUN_COLUMN]),
+    ]
+    outcome, _ = concurrently(spark, steps)
     lake.register(spark, database)
-    # As a partition of its own the record appears all at once. Half of it would split the batch in two on a retry.
-    replace_partitions(stamped(new_files.select(FILE_KEY)), lake.loaded_files, [RUN_COLUMN], clustered=True)
-    log.info("run %d merged %s from files of %s to %s", run, profile, days[0], days[-1])
+    finish_run(waiting, lake, run)
+    log.info("run %d, of files from %s to %s: %s", run, days[0], days[-1], outcome)
     return run
-
-
-def _last_run(spark: SparkSession, lake: Lake) -> int:
-    if not table_exists(spark, lake.loaded_files):
-        return 0
-    return read_table(spark, lake.loaded_files).agg(F.max(RUN_COLUMN)).first()[0] or 0

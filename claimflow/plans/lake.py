@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from claimflow.gold.publish import GOLD_TABLES
 from claimflow.silver.load import SILVER_PARTITIONS
 from claimflow.storage.catalog import create_database, register_table
+from claimflow.storage.tables import quarantine_path, table_exists
 
 
 class Lake:
@@ -19,17 +20,22 @@ class Lake:
         self.bronze_claims = f"{self.root}/bronze/claims"
         self.bronze_hl7 = f"{self.root}/bronze/hl7_segments"
         self.silver = f"{self.root}/silver/claims"
+        self.rejected_claims = quarantine_path(self.silver)
+        self.clinical = f"{self.root}/silver/clinical"
         self.gold = f"{self.root}/gold"
         self.claim_drift = f"{self.root}/quality/claim_drift"
         self.daily_summaries = f"{self.root}/runs/daily"
+        self.catchup_summaries = f"{self.root}/runs/catchup"
         self.loaded_files = f"{self.root}/runs/loaded_files"
 
-    def quality_report(self, run_date: dt.date) -> str:
-        return f"{self.root}/quality/reports/{run_date}"
+    def quality_report(self, run: dt.date | int) -> str:
+        """The report of a daily run by its date, or of another run by its number."""
+        return f"{self.root}/quality/reports/{run}"
 
     def register(self, spark: SparkSession, database: str) -> None:
         """List `silver_claims` and the gold tables, with their current partitions, in a database."""
         create_database(spark, database, f"{self.root}/database")
         register_table(spark, f"{database}.silver_claims", self.silver, SILVER_PARTITIONS)
         for table in GOLD_TABLES:
-            register_table(spark, f"{database}.{table.name}", table.path(self.gold), table.partition_by)
+            if table_exists(spark, table.path(self.gold)):
+                register_table(spark, f"{database}.{table.name}", table.path(self.gold), table.partition_by)

@@ -3,50 +3,74 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.gold.backlog import Backlog
 from claimflow.plans.daily import run_day
-from claimflow.plans.incremental import RUN_COLUMN, run_increment
+from claimflow.plans.incremental import catch_up, run_increment
 from claimflow.plans.lake import Lake
+from claimflow.plans.steps import RUN_COLUMN, Policy
 from claimflow.quality.report import GOLD_THRESHOLD
+from claimflow.quality.suites import DEFAULT_LIMITS, Limits
 from claimflow.session import concurrently
-from claimflow.silver.load import SILVER_PARTITIONS, load_silver
+from claimflow.silver.claims import GAINED_FIELDS
+from claimflow.silver.load import SILVER_PARTITIONS, load_silver, silver_table
 from claimflow.sources.dataset import read_feed, read_input
 from claimflow.storage.catalog import scratch_database
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table, write_table
 
 SECOND_DELIVERY = dt.date(2026, 2, 1)
+CATCHUP_DATES = (dt.date(2026, 1, 1), dt.date(2026, 1, 3), None)
 
 
 def daily_claims_run(
-    spark: SparkSession, data_dir: str, run_date: dt.date | None = None, threshold: float = GOLD_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    run_date: dt.date | None = None,
+    threshold: float = GOLD_THRESHOLD,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """The summary of one daily run on top of the folder's bronze claims; by default for the first day with files."""
+    """The summary of one daily run on top of the folder's bronze claims; by default for the first day with files.
+
+    Here the row limits judge all of silver.
+    """
     lake = Lake(scratch_path(spark, "lake"))
     bronze, files = read_input(spark, data_dir, "raw_claims"), read_feed(spark, data_dir, "claim_files")
     concurrently(
         spark,
         [lambda: write_table(bronze, lake.bronze_claims, ["ingest_date"]), lambda: load_silver(bronze, lake.silver)],
     )
-    return run_day(files, lake, run_date or files.agg(F.min("run_date")).first()[0], threshold)
+    policy = Policy(threshold, limits, limits_whole_table=True)
+    return run_day(files, lake, run_date or files.agg(F.min("run_date")).first()[0], policy)
+
+
+def gated_catchup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries of three runs that work off the claim files, with two new fields, on top of silver and gold."""
+    lake, files = Lake(scratch_path(spark, "lake")), read_feed(spark, data_dir, "claim_files")
+    load_silver(read_input(spark, data_dir, "raw_claims"), lake.silver)
+    Backlog(spark, lake.gold).work_off(silver_table(spark, lake.silver))
+    summaries = (catch_up(files, lake, last_date, Policy(new_fields=GAINED_FIELDS)) for last_date in CATCHUP_DATES)
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, second_delivery: dt.date = SECOND_DELIVERY) -> DataFrame:
     """Silver's months after three incremental runs, with the claims that the first and the second run wrote last.
 
     The first run sees the files from before `second_delivery`, the second all files, and the third nothing new.
+    Gold follows whatever the scores.
     """
     lake = Lake(scratch_path(spark, "lake"))
     load_silver(read_input(spark, data_dir, "raw_claims"), lake.silver)
     claims, messages = read_feed(spark, data_dir, "claim_files"), read_feed(spark, data_dir, "hl7_messages")
-    is_early = F.col("run_date") < second_delivery
+    is_early, ungated = F.col("run_date") < second_delivery, Policy(threshold=0)
     with scratch_database(spark) as database:
-        first = run_increment(claims.where(is_early), messages.where(is_early), lake, database)
-        second = run_increment(claims, messages, lake, database)
-        run_increment(claims, messages, lake, database)
+        first = run_increment(claims.where(is_early), messages.where(is_early), lake, database, ungated)
+        second = run_increment(claims, messages, lake, database, ungated)
+        run_increment(claims, messages, lake, database, ungated)
 
     def written_by(run: int | None) -> Column:
         return F.count_if(F.col(RUN_COLUMN) == run if run else F.lit(False))

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
 from claimflow.functions import hl7
-from claimflow.functions.documents import parse_objects
+from claimflow.functions.documents import json_type, members_of, tagged_objects
 from claimflow.functions.measures import looked_up, sum_or_zero
 from claimflow.operators.groups import with_group_minimum
 from claimflow.schemas import CLAIM_AMOUNTS, CLAIM_FIELDS
-from claimflow.sources.files import spread_files
+from claimflow.sources.files import all_files, spread_files
 from claimflow.sources.hl7_messages import readable_messages
 from claimflow.storage.scratch import materialize
 
@@ -23,13 +21,10 @@ EXPECTED_CLAIM_TYPES = {field: "number" if field in CLAIM_AMOUNTS else "string"
 # The segments of an admission, discharge or update message, and how many fields each has.
 EXPECTED_SEGMENTS = {"MSH": 12, "EVN": 2, "PID": 11, "PV1": 6, "DG1": 4}
 
-# A JSON value's first character tells its type. Anything else starts a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def daily_arrivals(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Files and bytes per feed for every day from its first delivery to its last, also for days without any."""
-    sizes = _all_files(feeds).withColumn("bytes", F.zeroifnull(F.octet_length("body")))
+    sizes = all_files(feeds).withColumn("bytes", F.zeroifnull(F.octet_length("body")))
     figures = {
         "file_count": F.count("*"),
         "empty_files": F.count_if(F.col("bytes") == 0),
@@ -56,7 +51,7 @@ def redelivered_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Texts are compared by their SHA-256 digests, so none is shuffled.
     """
-    texts = _all_files(feeds).where(F.col("body") != "")
+    texts = all_files(feeds).where(F.col("body") != "").drop("file_name")
     digests = texts.withColumns({"digest": F.unhex(F.sha2("body", 256)), "bytes": F.octet_length("body")}).drop("body")
     return (
         with_group_minimum(materialize(digests), ["feed", "digest"], F.struct("file_id", "run_date"), "original")
@@ -77,16 +72,10 @@ def claim_field_changes(files: DataFrame, expected: Mapping[str, str] = EXPECTED
 
     Claims are first counted by their shape, of which a file has few, and only shapes are compared.
     """
-
-    def json_type(value: Column) -> Column:
-        first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-        return F.coalesce(looked_up(_JSON_TYPES, first_character), F.lit("number"))
-
-    claims = parse_objects(F.col("body"), MapType(StringType(), VariantType()))
     shapes = (
         spread_files(files)
-        .withColumn("claim", F.explode(claims))
-        .withColumns({"names": F.map_keys("claim"), "types": F.transform(F.map_values("claim"), json_type)})
+        .withColumn("claim", F.explode(F.transform(tagged_objects(F.col("body")), members_of)))
+        .withColumns({"names": F.col("claim.name"), "types": F.transform("claim.value", json_type)})
         .groupBy("run_date", "file_id", "names", "types")
         .count()
     )
@@ -147,8 +136,3 @@ def hl7_segment_changes(files: DataFrame, expected: Mapping[str, int] = EXPECTED
             F.max("last_seen").alias("last_seen"),
         )
     )
-
-
-def _all_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    named = (files.select(F.lit(name).alias("feed"), "file_id", "run_date", "body") for name, files in feeds.items())
-    return reduce(DataFrame.union, named)

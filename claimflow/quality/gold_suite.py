@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import sum_or_zero
 from claimflow.gold.publish import GOLD_TABLES, GoldTable
 from claimflow.quality import rules
+from claimflow.quality.privacy import require_anonymous
 from claimflow.quality.rules import Rule
+from claimflow.session import concurrently
+from claimflow.storage.folders import Location
+from claimflow.storage.tables import many_partitions
 
 # Sums of doubles differ by about this share with the order in which they are added.
 SUM_TOLERANCE = 1e-9
@@ -28,8 +32,21 @@ def gold_rules(table: GoldTable, silver_claims: int, silver_billed: float) -> li
     ]
 
 
+def require_anonymous_gold(spark: SparkSession, gold_path: str) -> None:
+    """Fail if any stored file of a gold table has a column that identifies a patient, whoever wrote it."""
+    paths = {table.name: table.path(gold_path) for table in GOLD_TABLES}
+    filled = {name: path for name, path in paths.items() if Location(spark, f"{path}/[!_.]*").has_matches()}
+    reads = [partial(spark.read.parquet, path, mergeSchema=True) for path in filled.values()]
+    with many_partitions(spark):
+        require_anonymous(dict(zip(filled, concurrently(spark, reads), strict=True)))
+
+
 def check_gold(silver: DataFrame, gold_path: str) -> DataFrame:
-    """The rule results of all gold tables under `gold_path`, which should describe `silver`."""
+    """The rule results of all gold tables under `gold_path`, which should describe `silver`.
+
+    A personal column is no matter of scores, and fails the check at once.
+    """
+    require_anonymous_gold(silver.sparkSession, gold_path)
     totals = silver.agg(F.count("*"), sum_or_zero("billed_amount")).first()
 
     def check(table: GoldTable) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.clinical.encounters import latest_patient_details
-from claimflow.gold.publish import gold_plans
+from claimflow.gold.publish import rebuild_gold
 from claimflow.quality import audits, feeds, privacy, shifts
 from claimflow.quality.feed_suites import check_feeds
-from claimflow.quality.gold_suite import check_gold
+from claimflow.quality.fhir_schema import discovered_schema
+from claimflow.quality.gold_suite import check_gold, require_anonymous_gold
 from claimflow.quality.profile import profile_text_columns
 from claimflow.quality.report import GOLD_THRESHOLD, layer_scores, validate_layers
 from claimflow.quality.suites import DEFAULT_LIMITS, SILVER_RULE_COLUMNS, Limits, failure_alerts, run_suite
@@ -41,10 +42,12 @@ def dq_feed_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(check_feeds(read_input(spark, data_dir, "fhir_patients"), *files))
 
 
-def dq_validation_run(spark: SparkSession, data_dir: str, threshold: float = GOLD_THRESHOLD) -> DataFrame:
+def dq_validation_run(
+    spark: SparkSession, data_dir: str, threshold: float = GOLD_THRESHOLD, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each layer's score in the published report, and whether it blocks gold."""
     bronze, silver = read_input(spark, data_dir, "raw_claims"), reusable_silver(spark, data_dir, *SILVER_RULE_COLUMNS)
-    return layer_scores(validate_layers(bronze, silver, scratch_path(spark, "quality_report")), threshold)
+    return layer_scores(validate_layers(bronze, silver, scratch_path(spark, "quality_report"), limits), threshold)
 
 
 def dq_failure_alerts(spark: SparkSession, data_dir: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -83,10 +86,16 @@ def dq_reference_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unlisted_values(read_silver(spark, data_dir, *lists, "billed_amount", "service_date"), lists)
 
 
-def phi_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims whose free text gives the patient away. Fails if masking itself did not hold."""
-    privacy.require_anonymous(gold_plans(read_silver(spark, data_dir)))
-    silver = reusable_silver(spark, data_dir, *privacy.AUDITED_COLUMNS)
+def phi_leak_audit(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
+    """The claims whose free text gives the patient away. Fails if silver is not masked or stored gold names patients.
+
+    Without `gold_path`, the folder's gold tables are stored first.
+    """
+    silver = reusable_silver(spark, data_dir, *(privacy.AUDITED_COLUMNS if gold_path else ()))
+    if not gold_path:
+        gold_path = scratch_path(spark, "gold")
+        rebuild_gold(silver, gold_path)
+    require_anonymous_gold(spark, gold_path)
     privacy.require_masked(silver)
     return privacy.leaked_personal_data(silver, read_patients(spark, data_dir))
 
@@ -123,6 +132,11 @@ def claim_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.claim_field_changes(read_feed(spark, data_dir, "claim_files"))
 
 
+def fhir_schema_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored schema of every resource type in the bundles, with how often and since when each field occurs."""
+    return store(discovered_schema(read_feed(spark, data_dir, "fhir_bundles")), scratch_path(spark, "fhir_schema"))
+
+
 def hl7_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HL7 segments that differ from the expected layout, by facility."""
     return feeds.hl7_segment_changes(read_feed(spark, data_dir, "hl7_messages"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 from html import escape
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.quality.checks import QualityError
 from claimflow.quality.suites import DEFAULT_LIMITS, Limits, run_suite
+from claimflow.silver.claims import silver_claims
 from claimflow.storage.folders import Location
 from claimflow.storage.tables import read_table, store
 
@@ -20,18 +24,44 @@ _PAGE_COLUMNS = ("layer", "rule", "row_count", "evaluated", "failed")
 
 
 def validate_layers(
-    bronze: DataFrame, silver: DataFrame, report_path: str, limits: Limits = DEFAULT_LIMITS
+    bronze: DataFrame,
+    silver: DataFrame,
+    report_path: str,
+    limits: Limits = DEFAULT_LIMITS,
+    batch_date: dt.date | None = None,
 ) -> DataFrame:
-    """Run both suites and publish one report, whatever its outcome. Returns the rule results."""
-    results = run_suite(bronze, "bronze", limits).unionByName(run_suite(silver, "silver", limits))
+    """Run both suites and publish one report, whatever its outcome. Returns the rule results.
+
+    With `batch_date`, the row limits judge the rows that landed on that day, and the claims made of them.
+    """
+    for_bronze = for_silver = limits
+    if batch_date:
+        batch = bronze.where(F.col("ingest_date") == batch_date)
+        for_bronze = replace(limits, batch_rows=batch.count())
+        for_silver = replace(limits, batch_rows=silver_claims(batch, ["claim_id"]).count())
+    results = run_suite(bronze, "bronze", for_bronze).unionByName(run_suite(silver, "silver", for_silver))
     return publish_report(results, report_path)
 
 
 def publish_report(results: DataFrame, report_path: str) -> DataFrame:
     """Store rule results, one row per rule, as the table `results` and the page `report.html` under `report_path`."""
-    stored = store(results, f"{report_path}/results")
-    Location(results.sparkSession, f"{report_path}/report.html").write_text(_page(stored.collect()))
-    return stored
+    return publish_results(results.sparkSession, results.collect(), report_path)
+
+
+def publish_results(spark: SparkSession, results: Sequence[Row], report_path: str) -> DataFrame:
+    """`publish_report` for results that have been collected."""
+    Location(spark, f"{report_path}/report.html").write_text(_page(results))
+    rows = spark.createDataFrame(pa.Table.from_pylist([result.asDict() for result in results]))
+    return store(rows.coalesce(1), f"{report_path}/results")
+
+
+def score_of(results: Sequence[Row]) -> float:
+    """The percentage of these rules that passed."""
+    return 100 * sum(result.success for result in results) / len(results)
+
+
+def failed_rules(results: Sequence[Row]) -> str:
+    return ", ".join(sorted(result.rule for result in results if not result.success))
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
@@ -74,9 +104,8 @@ def require_gold_quality(results: DataFrame, threshold: float = GOLD_THRESHOLD)
 
 def require_all_passed(results: DataFrame) -> None:
     """Fail, naming them, if any rules failed."""
-    failed = sorted(result.rule for result in results.where(~F.col("success")).collect())
-    if failed:
-        raise QualityError(f"rules failed: {', '.join(failed)}")
+    if failed := failed_rules(results.collect()):
+        raise QualityError(f"rules failed: {failed}")
 
 
 def _page(results: Sequence[Row]) -> str:

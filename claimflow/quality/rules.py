@@ -58,9 +58,13 @@ def unique(name: str, column: str) -> Rule:
     return Rule(name, sum_or_zero(rows), sum_or_zero(shared), per_value_of=column)
 
 
-def row_count_between(name: str, low: int, high: int) -> Rule:
-    """The table has from `low` to `high` rows. Any other size is one failure."""
-    return Rule(name, F.count("*"), (~F.count("*").between(low, high)).cast("long"))
+def row_count_between(name: str, low: int, high: int | None, batch_rows: int | None = None) -> Rule:
+    """There are from `low` to `high` rows, or at least `low` if `high` is None. Any other number is one failure.
+
+    With `batch_rows`, that number is judged instead of the size of the table, which only ever grows.
+    """
+    size = F.count("*") if batch_rows is None else F.lit(batch_rows).cast("long")
+    return Rule(name, size, (size < low if high is None else ~size.between(low, high)).cast("long"))
 
 
 def total_equals(name: str, column: str, expected: float, tolerance: float = 0) -> Rule:

@@ -1,5 +1,4 @@
--- One row per bronze row and rule over rows: `passes` is null where the rule does not apply.
-WITH bronze AS (SELECT * FROM raw_claims)
+-- One row per row of a relation `bronze` and rule over rows: `passes` is null where the rule does not apply.
 SELECT ingest_date, unnest([
     {'rule': 'id_not_null', 'passes': sent.id IS NOT NULL},
     {'rule': 'service_date_not_null', 'passes': sent.service_date IS NOT NULL},

@@ -1,4 +1,5 @@
-WITH batches AS (SELECT ingest_date, count(*) AS batch_rows FROM raw_claims GROUP BY ingest_date),
+WITH bronze AS (SELECT * FROM raw_claims),
+batches AS (SELECT ingest_date, count(*) AS batch_rows FROM raw_claims GROUP BY ingest_date),
 results AS (
     SELECT ingest_date, rule, count(passes) AS evaluated, count(*) FILTER (NOT passes) AS failed
     FROM ${bronze_verdicts}

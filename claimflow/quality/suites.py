@@ -17,12 +17,17 @@ from claimflow.silver.claims import STATUSES
 
 @dataclass(frozen=True)
 class Limits:
-    """What the suites accept. The defaults are the ICD-10 shape, the claim states and the usual volumes."""
+    """What the suites accept. The defaults are the ICD-10 shape, the claim states and the usual volumes.
+
+    `max_rows` may be None for no upper limit. If `batch_rows` is given, the two row limits judge that
+    number, the size of the latest batch, instead of the size of the whole table.
+    """
 
     min_billed: float = 0
     max_billed: float = 1_000_000
     min_rows: int = 1_000
-    max_rows: int = 10_000_000
+    max_rows: int | None = 10_000_000
+    batch_rows: int | None = None
     diagnosis_pattern: str = r"[A-Z]\d{2,3}(\.\d{1,4})?"
     statuses: Sequence[str] = STATUSES
     source: str = "FHIR_R4"
@@ -47,7 +52,7 @@ def bronze_rules(limits: Limits = DEFAULT_LIMITS) -> list[Rule]:
         rules.in_set("status_in_set", "status", limits.statuses),
         rules.in_set("source_is_fhir", "_source", [limits.source]),
         rules.expect("approved_within_billed", approved <= billed, billed.isNotNull() & (approved > 0)),
-        rules.row_count_between("row_count", limits.min_rows, limits.max_rows),
+        rules.row_count_between("row_count", limits.min_rows, limits.max_rows, limits.batch_rows),
     ]
 
 
@@ -64,7 +69,7 @@ def silver_rules(limits: Limits = DEFAULT_LIMITS) -> list[Rule]:
         rules.expect("status_in_set", F.col("claim_status").isin(*limits.statuses)),
         rules.expect("name_redacted", F.col("patient_name") == REDACTED),
         rules.expect("dob_redacted", F.col("patient_dob") == REDACTED),
-        rules.row_count_between("row_count", limits.min_rows, limits.max_rows),
+        rules.row_count_between("row_count", limits.min_rows, limits.max_rows, limits.batch_rows),
     ]
 
 

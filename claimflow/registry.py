@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.analytics import queries as analytics
 from claimflow.bronze import queries as bronze
 from claimflow.clinical import queries as clinical
+from claimflow.erasure import queries as erasure
 from claimflow.gold import queries as gold
 from claimflow.models import queries as models
 from claimflow.network import queries as network
@@ -22,7 +23,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (bronze, clinical, silver, gold, quality, plans, streaming, analytics, network, models)
+    for module in (bronze, clinical, silver, gold, quality, erasure, plans, streaming, analytics, network, models)
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

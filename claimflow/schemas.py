@@ -56,6 +56,9 @@ LAB_LINES = text_struct(
 PROVIDERS = text_struct("provider_npi", "provider_name", "specialty", "state")
 DIAGNOSIS_CODES = text_struct("diagnosis_code", "diagnosis_description").add("chronic", BooleanType())
 PROCEDURE_CODES = text_struct("procedure_code", "procedure_description")
+ERASURE_REQUESTS = (
+    StructType().add("request_id", LongType()).add("patient_id", StringType()).add("requested_on", DateType())
+)
 
 
 def _delivered_files(text_column: str) -> StructType:

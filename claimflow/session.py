@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,17 +53,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_DEFAULTS_IN_USE: Counter[tuple[int, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of `settings` that the session leaves unset.
+
+    Blocks may overlap in several threads. A setting then lasts until the last of them ends.
+    """
+    session = spark._jsparkSession.hashCode()
+    with _DEFAULTS_LOCK:
+        held = [key for key in settings if _DEFAULTS_IN_USE[session, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _DEFAULTS_IN_USE[session, key]:
+                spark.conf.set(key, settings[key])
+            _DEFAULTS_IN_USE[session, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _DEFAULTS_IN_USE[session, key] -= 1
+                if not _DEFAULTS_IN_USE[session, key]:
+                    del _DEFAULTS_IN_USE[session, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

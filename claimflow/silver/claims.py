@@ -17,6 +17,10 @@ from claimflow.operators.layout import spread
 # The states that a claim can be in.
 STATUSES = ("APPROVED", "DENIED", "PENDING", "ADJUSTED")
 
+FIELD_KINDS = {"text": F.col, "number": finite_number}
+# The fields that the claim feed has gained and that silver takes on request.
+GAINED_FIELDS = {"prior_auth_id": "text", "copay_amount": "number"}
+
 SILVER_COLUMNS = (
     "claim_id",
     "patient_id",
@@ -165,12 +169,17 @@ def silver_claims(
     return winning_versions(bronze, [*columns, *(added or ())], date_layout=date_layout)
 
 
-def rejected_rows(bronze: DataFrame, date_layout: str = ISO_DATE) -> DataFrame:
+def new_field_columns(new_fields: Mapping[str, str]) -> dict[str, Column]:
+    """The `added` columns for fields that a feed has gained, each named with its kind: `text` or `number`."""
+    return {name: FIELD_KINDS[kind](name) for name, kind in new_fields.items()}
+
+
+def rejected_rows(bronze: DataFrame, date_layout: str = ISO_DATE, lineage: Sequence[str] = ()) -> DataFrame:
     """The bronze rows that silver refuses, as they were sent but without personal data, with all their reasons."""
     shown = ("id", "patient_id", "provider_npi", "status", "service_date", "billed_amount", "_ingested_at")
     typed = typed_claims(bronze.withColumn("sent", F.struct(*shown)), date_layout)
     reasons = F.concat_ws(",", *(F.when(~met, reason) for reason, met in requirements().items()))
-    return typed.where(~is_valid()).select("sent.*", "ingest_date", reasons.alias("reasons"))
+    return typed.where(~is_valid()).select("sent.*", "ingest_date", reasons.alias("reasons"), *lineage)
 
 
 def key_deduplicated_claims(bronze: DataFrame, date_layout: str = COMPACT_DATE) -> DataFrame:

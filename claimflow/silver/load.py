@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.functions.measures import month_code
 from claimflow.functions.parsing import ISO_DATE
-from claimflow.operators.upsert import upsert
 from claimflow.quality.checks import BatchProfile, check_batch
 from claimflow.session import concurrently
-from claimflow.silver.claims import precedence, silver_claims
-from claimflow.storage.keyed import KeyedTable, OnChange
+from claimflow.silver.claims import precedence, rejected_rows, silver_claims
+from claimflow.storage.keyed import KeyedTable
+from claimflow.storage.partitioned import OnChange
 from claimflow.storage.scratch import materialized
+from claimflow.storage.tables import append_new_rows
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +50,19 @@ class LoadReport:
     denial_rate_pct: float | None
 
 
+def silver_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["claim_id"], SILVER_PARTITIONS)
+
+
 def load_silver(
-    bronze: DataFrame, path: str, mode: MergeMode = MergeMode.REPLACE, date_layout: str = ISO_DATE
+    bronze: DataFrame,
+    path: str,
+    mode: MergeMode = MergeMode.REPLACE,
+    date_layout: str = ISO_DATE,
+    added: Mapping[str, Column] | None = None,
 ) -> LoadReport:
     """Clean bronze rows into the silver table at `path`: a first write if there is none, else a merge."""
-    batch = silver_claims(bronze, date_layout=date_layout)
+    batch = silver_claims(bronze, date_layout=date_layout, added=added)
     bronze_rows, profile = concurrently(bronze.sparkSession, [bronze.count, lambda: merge_batch(batch, path, mode)])
     report = LoadReport(bronze_rows, profile.rows, profile.denial_rate_pct)
     log.info("loaded silver at %s: %s", path, report)
@@ -65,16 +76,24 @@ def merge_batch(
 
     The batch is computed once. `on_change` is told the months that were touched, to refresh what depends on them.
     """
-    table = KeyedTable(batch.sparkSession, path, "claim_id", SILVER_PARTITIONS)
+    table = silver_table(batch.sparkSession, path)
     if not table.exists():
         return table.create(batch, check_batch, on_change)
-    order = mode.order(batch.columns)
     with materialized(batch) as checked:
         profile = check_batch(checked)
-        table.merge(checked, lambda stored, new: upsert(stored, new, table.key, order), on_change)
+        table.merge(checked, mode.order(batch.columns), on_change=on_change)
     return profile
 
 
+def keep_rejects(bronze: DataFrame, path: str, date_layout: str = ISO_DATE) -> None:
+    """Add the rows that silver refuses to the lasting quarantine at `path`. A batch that comes again adds nothing.
+
+    Equal rows of different files, or of different batches of a stream, are told apart by those columns.
+    """
+    rejects = rejected_rows(bronze, date_layout, [name for name in ("file_id", "batch_id") if name in bronze.columns])
+    append_new_rows(rejects.withColumn("ingest_month", month_code("ingest_date")), path, "ingest_month")
+
+
 def merge_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """What `MergeMode.IF_NEWER` does with each claim of a batch: `inserted`, `updated` or `skipped`."""
     known = stored.select("claim_id", F.lit(True).alias("is_stored"), F.col("ingested_at").alias("stored_at"))

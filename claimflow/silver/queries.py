@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimflow.functions.parsing import COMPACT_DATE, finite_number
+from claimflow.functions.parsing import COMPACT_DATE
 from claimflow.silver import history
-from claimflow.silver.claims import key_deduplicated_claims, rejected_rows, silver_claims
+from claimflow.silver.claims import (
+    GAINED_FIELDS,
+    key_deduplicated_claims,
+    new_field_columns,
+    rejected_rows,
+    silver_claims,
+)
 from claimflow.silver.load import MergeMode, merge_actions, merge_batch
 from claimflow.silver.repair import recovered_versions
 from claimflow.sources.bundles import bundles_as_bronze
@@ -45,7 +50,7 @@ def silver_merge_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after a merge that brings two new fields. Older rows read them as null."""
     path = store_silver(spark, data_dir)
-    added = {"prior_auth_id": F.col("prior_auth_id"), "copay_amount": finite_number("copay_amount")}
+    added = new_field_columns(GAINED_FIELDS)
     merge_batch(silver_claims(new_bronze_rows(spark, data_dir, *added), added=added), path)
     return read_table(spark, path)
 

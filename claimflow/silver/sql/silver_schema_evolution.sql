@@ -1,14 +1,4 @@
-WITH batch AS (
-    WITH bronze AS ${delivered_claims}
-    SELECT * EXCLUDE (sent, ingest_date, precedence), sent.prior_auth_id AS prior_auth_id,
-           CASE WHEN regexp_full_match(sent.copay_amount, ${decimal_pattern})
-                     AND isfinite(try_cast(sent.copay_amount AS DOUBLE))
-                THEN try_cast(sent.copay_amount AS DOUBLE) END AS copay_amount
-    FROM ${ranked_rows}
-    QUALIFY row_number() OVER (
-        PARTITION BY claim_id ORDER BY precedence, prior_auth_id NULLS FIRST, copay_amount NULLS FIRST
-    ) = 1
-)
+WITH batch AS (WITH bronze AS ${delivered_claims} SELECT * FROM ${widened_rows})
 SELECT * FROM batch
 UNION ALL BY NAME
 SELECT * FROM ${bronze_to_silver} WHERE claim_id NOT IN (SELECT claim_id FROM batch)

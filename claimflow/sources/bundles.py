@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from claimflow.functions.documents import parse_document
+from claimflow.functions.documents import elements_of, fields_of, parse_each, parse_object, string_of, tagged_objects
 from claimflow.functions.parsing import exact_date, finite_number
 from claimflow.schemas import CLAIM_COLUMNS, text_struct
 from claimflow.sources.files import spread_files
@@ -16,30 +16,45 @@ from claimflow.sources.files import spread_files
 _PATIENT_URL = "Patient/"
 _LINEAGE = ("file_id", "file_name", "run_date")
 
-# Every leaf is read as text, so that a value of an unexpected type costs that value and not the bundle.
-_CONCEPT = StructType().add("coding", ArrayType(text_struct("code", "display")))
-_ITEM = (
-    StructType()
-    .add("productOrService", _CONCEPT)
-    .add("net", text_struct("value"))
-    .add("diagnosisSequence", ArrayType(StringType()))
-)
+# Every leaf and every element of a list is read as text, so that a value of an unexpected type costs only itself.
+_LIST = ArrayType(StringType())
+_CODING = text_struct("code", "display")
+_CONCEPT = StructType().add("coding", _LIST)
+_INSURANCE = text_struct("focal").add("coverage", text_struct("display"))
+_DIAGNOSIS = text_struct("sequence").add("diagnosisCodeableConcept", _CONCEPT)
+_ITEM = StructType().add("productOrService", _CONCEPT).add("net", text_struct("value")).add("diagnosisSequence", _LIST)
 _RESOURCE = (
     text_struct("resourceType", "id", "status")
     .add("patient", text_struct("reference"))
     .add("billablePeriod", text_struct("start"))
     .add("provider", text_struct("display").add("identifier", text_struct("value")))
     .add("total", text_struct("value"))
-    .add("insurance", ArrayType(text_struct("focal").add("coverage", text_struct("display"))))
-    .add("diagnosis", ArrayType(text_struct("sequence").add("diagnosisCodeableConcept", _CONCEPT)))
-    .add("item", ArrayType(_ITEM))
+    .add("insurance", _LIST)
+    .add("diagnosis", _LIST)
+    .add("item", _LIST)
 )
-BUNDLE = text_struct("resourceType").add("entry", ArrayType(text_struct("fullUrl").add("resource", _RESOURCE)))
+_ENTRY = text_struct("fullUrl").add("resource", _RESOURCE)
+_BUNDLE = text_struct("resourceType").add("entry", _LIST)
 
 
 def is_bundle(body: Column) -> Column:
     """Whether a file is a complete JSON object of the resource type Bundle."""
-    return _bundle(body, text_struct("resourceType")).isNotNull()
+    return _bundle(body).isNotNull()
+
+
+def bundled_resources(files: DataFrame) -> DataFrame:
+    """One row per resource object in a readable bundle: its file, its `resource_no`, and its tagged JSON text."""
+    is_object = F.col("body").rlike(r"^\s*+\{")
+    heads = F.transform(tagged_objects(F.col("body")), lambda top: fields_of(top, "resourceType", "entry"))
+    bundle = F.when(is_object, _first(heads, lambda head: string_of(head.resourceType) == "Bundle"))
+    resources = F.posexplode_outer(tagged_resources(bundle.entry)).alias("resource_no", "resource")
+    return spread_files(files).select(*_LINEAGE, resources).dropna(subset="resource")
+
+
+def tagged_resources(entries: Column) -> Column:
+    """The resources that are objects, from a bundle's `entry` as tagged JSON."""
+    resources = F.transform(elements_of(entries), lambda entry: fields_of(entry, "resource").resource)
+    return F.coalesce(F.filter(resources, lambda resource: resource.startswith("{")), F.array())
 
 
 def bundle_claims(files: DataFrame) -> DataFrame:
@@ -55,7 +70,7 @@ def bundles_as_bronze(files: DataFrame) -> DataFrame:
     stay as sent, and silver refuses them. The first item gives the procedure, the run date the version.
     """
     flat, claim = _flat_claim(), F.col("claim")
-    procedure = F.get(F.get(claim.item, 0).productOrService.coding, 0)
+    procedure = _coding(_first_of(claim.item, _ITEM).productOrService)
     fields = flat | {
         "id": claim.id,
         "resourcetype": claim.resourceType,
@@ -72,11 +87,10 @@ def bundles_as_bronze(files: DataFrame) -> DataFrame:
 
 def bundle_claim_items(files: DataFrame) -> DataFrame:
     """One row per line item of a bundled claim, with its procedure, amount and the diagnosis it points to."""
-    items = _claim_entries(files).select(
-        "file_id", "entry_no", "claim.id", "claim.diagnosis", F.posexplode("claim.item").alias("index", "item")
-    )
+    listed = F.posexplode(parse_each(F.col("claim.item"), _ITEM)).alias("index", "item")
+    items = _claim_entries(files).select("file_id", "entry_no", "claim.id", "claim.diagnosis", listed)
     item = F.col("item")
-    procedure = F.get(item.productOrService.coding, 0)
+    procedure = _coding(item.productOrService)
     pointer = F.get(item.diagnosisSequence, 0).try_cast("double")
     return items.select(
         "file_id",
@@ -95,6 +109,7 @@ def _flat_claim() -> dict[str, Column]:
     reference = claim.patient.reference
     named_id = F.substr(reference, F.lit(len(_PATIENT_URL) + 1))
     linked_id = _first(F.col("patients"), lambda entry: entry.fullUrl == reference).id
+    focal = _first(parse_each(claim.insurance, _INSURANCE), lambda insurance: insurance.focal == "true")
     return {
         "claim_id": claim.id,
         "status": claim.status,
@@ -102,7 +117,7 @@ def _flat_claim() -> dict[str, Column]:
         "service_date": exact_date(F.substring(claim.billablePeriod.start, 1, 10)),
         "provider_npi": claim.provider.identifier.value,
         "provider_name": claim.provider.display,
-        "insurance_plan": _first(claim.insurance, lambda insurance: insurance.focal == "true").coverage.display,
+        "insurance_plan": focal.coverage.display,
         "diagnosis_code": _diagnosis(claim.diagnosis, F.lit(1)).code,
         "billed_amount": finite_number(claim.total.value),
         "item_count": F.coalesce(F.array_size(claim.item), F.lit(0)),
@@ -111,7 +126,7 @@ def _flat_claim() -> dict[str, Column]:
 
 def _claim_entries(files: DataFrame) -> DataFrame:
     """One row per Claim entry, beside the URLs and ids of its bundle's patients."""
-    bundles = spread_files(files).select(*_LINEAGE, _bundle(F.col("body"), BUNDLE).entry.alias("entries"))
+    bundles = spread_files(files).select(*_LINEAGE, parse_each(_bundle(F.col("body")).entry, _ENTRY).alias("entries"))
     patients = F.transform(
         F.filter("entries", lambda entry: entry.resource.resourceType == "Patient"),
         lambda entry: F.struct(entry.fullUrl.alias("fullUrl"), entry.resource.id.alias("id")),
@@ -125,14 +140,21 @@ def _claim_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def _bundle(body: Column, schema: StructType) -> Column:
-    parsed = F.array(parse_document(body, schema))
-    return _first(parsed, lambda file: file.complete & (file.document.resourceType == "Bundle")).document
+def _bundle(body: Column) -> Column:
+    return _first(F.array(parse_object(body, _BUNDLE)), lambda document: document.resourceType == "Bundle")
 
 
 def _diagnosis(diagnoses: Column, sequence: Column) -> Column:
-    diagnosis = _first(diagnoses, lambda entry: entry.sequence.try_cast("double") == sequence)
-    return F.get(diagnosis.diagnosisCodeableConcept.coding, 0)
+    diagnosis = _first(parse_each(diagnoses, _DIAGNOSIS), lambda entry: entry.sequence.try_cast("double") == sequence)
+    return _coding(diagnosis.diagnosisCodeableConcept)
+
+
+def _coding(concept: Column) -> Column:
+    return _first_of(concept.coding, _CODING)
+
+
+def _first_of(texts: Column, object_type: StructType) -> Column:
+    return F.get(parse_each(F.slice(texts, 1, 1), object_type), 0)
 
 
 def _first(array: Column, condition: Callable[[Column], Column]) -> Column:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.functions.documents import parse_objects
+from claimflow.functions.documents import as_sent, parse_objects, with_exact_numbers
 from claimflow.schemas import CLAIM_FIELDS, text_struct
 from claimflow.sources.files import spread_files
 
@@ -23,10 +24,14 @@ def parse_claim_files(files: DataFrame, extra_fields: Sequence[str] = ()) -> Dat
     Fields other than the known ones and `extra_fields` are passed over.
     """
     fields = [*CLAIM_FIELDS, *extra_fields]
-    claims = F.explode(parse_objects(F.col("body"), text_struct(*fields)))
+    claims = F.explode(parse_objects(with_exact_numbers(F.col("body")), text_struct(*fields)))
     return (
         spread_files(files)
-        .select("file_id", "file_name", "run_date", claims.alias("claim"))
-        .select("file_id", "file_name", "run_date", "claim.*")
-        .withColumnsRenamed({"run_date": "ingest_date", "resourceType": "resourcetype"})
+        .select("file_id", "file_name", F.col("run_date").alias("ingest_date"), claims.alias("claim"))
+        .select("file_id", "file_name", "ingest_date", *map(_sent_text, fields))
     )
+
+
+@cache
+def _sent_text(field: str) -> Column:
+    return as_sent(F.col("claim")[field]).alias(field.lower() if field in CLAIM_FIELDS else field)

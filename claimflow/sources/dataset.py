@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "providers": schemas.PROVIDERS,
     "diagnosis_codes": schemas.DIAGNOSIS_CODES,
     "procedure_codes": schemas.PROCEDURE_CODES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 FEEDS = ("claim_files", "fhir_bundles", "hl7_messages", "lab_files")
 

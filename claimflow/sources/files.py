@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimflow.functions.parsing import exact_date, utc_date
 from claimflow.operators.layout import input_bytes
 from claimflow.schemas import DELIVERED_FILES
 from claimflow.session import SMALL_INPUT_BYTES, core_count
-from claimflow.storage.folders import Location
 from claimflow.storage.tables import read_table
 
-_PATH_HASH_BITS = 47
-
 # A row group of delivered files is about this many times as large as one of single claims.
 _FILE_TABLE_FACTOR = 32
 
@@ -30,29 +28,10 @@ def read_file_table(spark: SparkSession, path: str, schema: StructType = DELIVER
     return read_table(spark, path, schema).toDF(*DELIVERED_FILES.names)
 
 
-def read_raw_files(spark: SparkSession, path: str, run_date: dt.date | None = None) -> DataFrame:
-    """Read each non-empty file under a folder as one whole text; if it has a folder for `run_date`, only that one.
-
-    A file's run date is the last `yyyy-MM-dd` folder in its path, else `run_date`, else the day it was
-    last changed. Its id is made from that date and its path, so it is the same in every run and is
-    greater for later days.
-    """
-    if run_date and Location(spark, f"{path}/{run_date}").exists():
-        path = f"{path}/{run_date}"
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    location = F.col("_metadata.file_path")
-    day = F.coalesce(
-        exact_date(F.regexp_extract(location, r".*[/=](\d{4}-\d\d-\d\d)/", 1)),
-        F.lit(run_date).cast("date"),
-        utc_date("_metadata.file_modification_time"),
-    )
-    path_hash = F.shiftrightunsigned(F.xxhash64(location), 64 - _PATH_HASH_BITS)
-    return files.select(
-        F.shiftleft(F.unix_date(day).cast("long"), _PATH_HASH_BITS).bitwiseOR(path_hash).alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        day.alias("run_date"),
-        F.col("value").alias("body"),
-    )
+def all_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The files of several feeds, each with the name of its `feed`."""
+    named = (files.select(F.lit(name).alias("feed"), *DELIVERED_FILES.names) for name, files in feeds.items())
+    return reduce(DataFrame.union, named)
 
 
 def files_of_day(files: DataFrame, run_date: dt.date) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,22 @@ def read_any(spark: SparkSession, path: str, table_format: str = "parquet") -> D
     return spark.read.format(table_format).options(header=True, escape='"').load(path)
 
 
-def read_bronze(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """A table of claims in bronze's layout, whichever fields and types it has."""
+def read_bronze(
+    spark: SparkSession, path: str, table_format: str = "parquet", extra_fields: Sequence[str] = ()
+) -> DataFrame:
+    """A table of claims in bronze's layout, with `extra_fields` as text, whichever fields and types it has."""
     if table_format == "json":
-        return conformed(spark.read.schema(text_struct(*CLAIM_FIELDS, "ingest_date")).json(path), BRONZE_CLAIMS)
-    return conformed(read_any(spark, path, table_format), BRONZE_CLAIMS)
+        rows = spark.read.schema(text_struct(*CLAIM_FIELDS, "ingest_date", *extra_fields)).json(path)
+    else:
+        rows = read_any(spark, path, table_format)
+    lineage = [field for field in rows.schema if field.name == "file_id"]
+    return conformed(rows, StructType([*BRONZE_CLAIMS, *text_struct(*extra_fields), *lineage]))
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` with exactly the lower-case columns of `schema`. Missing ones are null, and every difference is logged."""
+    """`rows` with exactly the columns of `schema`, in any case. Missing ones are null, and differences are logged."""
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     for change in schema_changes(schema, rows.schema):
         log.info("%s", change)
-    values = (F.col(name) if name in rows.columns else F.lit(None) for name in schema.names)
+    values = (F.col(name.lower()) if name.lower() in rows.columns else F.lit(None) for name in schema.names)
     return rows.select(*(value.try_cast(to.dataType).alias(to.name) for value, to in zip(values, schema, strict=True)))

@@ -18,4 +18,5 @@ def parse_patient_files(files: DataFrame) -> DataFrame:
     sent = (field for field in PATIENT_RESOURCES if field.name != "run_date")
     resource = StructType([StructField(_JSON_NAMES.get(field.name, field.name), field.dataType) for field in sent])
     resources = F.coalesce(parse_objects(F.col("body"), resource), F.array(F.lit(None)))
-    return spread_files(files).select(F.inline(resources), "run_date").toDF(*PATIENT_RESOURCES.names)
+    rows = spread_files(files).select(F.inline(resources), "run_date")
+    return rows.select(*resource.names, "run_date").toDF(*PATIENT_RESOURCES.names)

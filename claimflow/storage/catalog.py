@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from claimflow.storage.folders import Location
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import many_partitions, table_schema
+from claimflow.storage.tables import many_partitions, retention_of, table_schema
 
 
 def quoted(name: str) -> str:
@@ -42,7 +44,7 @@ def require_external(spark: SparkSession, name: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
-    """List the table at `path` in the catalog with its current schema and partitions. No file is touched."""
+    """List the table at `path` in the catalog with its current schema and unexpired partitions. No file is touched."""
     table = quoted(name)
     if spark.catalog.tableExists(table):
         require_external(spark, name)
@@ -52,6 +54,22 @@ def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequ
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_location(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
+        for first_kept in retention_of(spark, path).values():
+            drop_days_before(spark, name, first_kept)
+
+
+def drop_days_before(spark: SparkSession, name: str, first_kept: dt.date) -> None:
+    """Take the earlier days of an external table that is partitioned by one date column out of the catalog."""
+    require_external(spark, name)
+    partitions = (row.partition.split("=") for row in spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect())
+    expired = [f"PARTITION ({quoted(column)} = '{day}')" for column, day in partitions if day < str(first_kept)]
+    if expired:
+        spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS {', '.join(expired)}")
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a catalog table."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON").first()[0])["location"]
 
 
 def _location(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = _hadoop_class(spark._jvm, "Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -23,6 +26,10 @@ class Location:
         """The whole path, with its file system."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def bare_path(self) -> str:
+        """The path from the root of its file system."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -30,6 +37,15 @@ class Location:
         """Whether anything matches this path, read as a glob pattern."""
         return bool(self._fs.globStatus(self._hadoop_path))
 
+    def matching_files(self) -> Iterator[str]:
+        """The bare paths of the files that match this glob pattern or lie below a folder that does."""
+        waiting = list(self._fs.globStatus(self._hadoop_path) or ())
+        while waiting:
+            if (entry := waiting.pop()).isDirectory():
+                waiting.extend(self._fs.listStatus(entry.getPath()))
+            else:
+                yield entry.getPath().toUri().getPath()
+
     def names(self) -> list[str]:
         """The sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -50,9 +66,30 @@ class Location:
         finally:
             stream.close()
 
+    def read_json(self) -> dict | None:
+        """The content of a note; None if there is none, or if its writer was stopped halfway."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, with its time of change, to a place where nothing is yet."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        copy = _hadoop_class(self.spark._jvm, "FileUtil").copy
+        copy(self._fs, self._hadoop_path, target._fs, target._hadoop_path, False, False, settings)
+        target._fs.setTimes(target._hadoop_path, self._fs.getFileStatus(self._hadoop_path).getModificationTime(), -1)
+
+    def move_files(self, target: Location) -> None:
+        """Move the data files of this folder into another, in which their unique names replace nothing."""
+        self._fs.mkdirs(target._hadoop_path)
+        for file in self._fs.globStatus((self / "part-*")._hadoop_path) or ():
+            if not self._fs.rename(file.getPath(), (target / file.getPath().getName())._hadoop_path):
+                raise OSError(f"could not move {file.getPath()} to {target.path}")
+
 
 class OwnFolder(Location):
-    """A folder with a unique name, made here and now. Nothing else can be moved from or removed."""
+    """A folder with a unique name, made here and now. Nothing else can be removed."""
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
@@ -72,3 +109,9 @@ class OwnFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
+
+
+@cache
+def _hadoop_class(jvm, name: str):
+    """Finding a class takes a call to the JVM for each part of its name."""
+    return getattr(jvm.org.apache.hadoop.fs, name)

@@ -1,116 +1,76 @@
-"""A partitioned Parquet table with one row per key, changed by rewriting only the partitions a batch touches.
+"""A partitioned Parquet table with one row per key, in which a merge costs what it changes.
 
-Overwriting partitions is not atomic, so their new content is first staged in the table's `_staging`
-folder. If the writer stops while publishing, the next merge finds the staged rows and publishes them
-again before it does anything else. One writer at a time is assumed.
+The winners are settled first. A partition is rewritten only if one of its stored rows changes; one that
+merely gains rows gets another file, and one whose offered rows all lose is left alone.
 """
 
 from __future__ import annotations
 
-import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.operators.upsert import with_keys
+from claimflow.operators.dedup import Columns
+from claimflow.operators.upsert import ACTION, PREVIOUS, REMOVED, row_changes, with_keys, without_keys
 from claimflow.schemas import schema_changes
-from claimflow.storage.folders import Location, OwnFolder
-from claimflow.storage.tables import (
-    SCHEMA_FILE,
-    is_complete,
-    read_table,
-    replace_partitions,
-    store,
-    table_exists,
-    write_table,
-)
+from claimflow.storage.folders import OwnFolder
+from claimflow.storage.partitioned import OnChange, PartitionedTable
+from claimflow.storage.scratch import materialized
+from claimflow.storage.tables import SCHEMA_FILE, is_complete, store
 
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
-Partition = tuple[int, ...]
 
-# What a stage holds: the new rows, the partitions they replace once all rows are there, and a mark
-# that a later merge has finished it.
-_ROWS = "rows"
-_PLAN = "plan.json"
-_DONE = "done"
 
+class KeyedTable(PartitionedTable):
+    """A stored table that is unique in the non-null columns `keys` and partitioned by non-null integer columns."""
 
-@dataclass(frozen=True)
-class Change:
-    """The whole `table` after a write, and the partitions it touched: those that hold `rows`, and those left empty."""
-
-    table: DataFrame
-    rows: DataFrame
-    filled: frozenset[Partition]
-    emptied: frozenset[Partition]
-
-    @property
-    def touched(self) -> frozenset[Partition]:
-        return self.filled | self.emptied
-
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-OnChange = Callable[[Change], None]
-
-
-class KeyedTable:
-    """A stored table that is unique in `key` and partitioned by non-null integer columns."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, partition_by: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.partition_by = list(partition_by)
-        self._folder = Location(spark, path)
-        self._staging = self._folder / "_staging"
-
-    def exists(self) -> bool:
-        return table_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str]):
+        super().__init__(spark, path, partition_by)
+        self.keys = list(keys)
 
     def create(self, rows: DataFrame, audit: Callable[[DataFrame], T], on_change: OnChange | None = None) -> T:
         """Write the first content once, and move it into the table only if `audit` accepts it."""
         stage = OwnFolder(self._staging, "first")
         try:
-            verdict = audit(store(rows, (stage / _ROWS).path, self.partition_by))
+            verdict = audit(store(rows, (stage / "rows").path, self.partition_by))
             # The schema goes last, because it marks the table as complete.
-            for name in [*self._partition_folders(stage / _ROWS), SCHEMA_FILE]:
-                stage.move(f"{_ROWS}/{name}", self._folder / name)
+            for name in [*self._partition_folders(stage / "rows"), SCHEMA_FILE]:
+                stage.move(f"rows/{name}", self._folder / name)
         finally:
             stage.remove()
         if on_change:
-            on_change(self._change(self._partitions_in(self._folder), frozenset()))
+            on_change(self.change_of(self._partitions_in(self._folder), frozenset()))
         return verdict
 
-    def merge(self, batch: DataFrame, combine: Combine, on_change: OnChange | None = None) -> None:
-        """Replace the partitions of an existing table that `batch` touches by `combine(their rows, batch)`.
+    def merge(
+        self, batch: DataFrame, order: Columns = (), removed: DataFrame | None = None, on_change: OnChange | None = None
+    ) -> Counter[str]:
+        """Apply the `row_changes` of a batch to an existing table, and count them by action.
 
-        `batch` is read several times, so it should be stored. `on_change` updates whatever is derived
-        from the table. Until it has returned, the merge counts as unfinished, and the next one reports
-        these partitions again.
+        `batch` and `removed` are read several times, so they should be stored. `on_change` is told every
+        partition that holds a row of the batch or a stored row with one of the keys, changed or not.
         """
-        unfinished = self._unfinished_stages()
-        for stage in unfinished:
-            log.warning("finishing the stopped merge at %s", stage.path)
-            self._publish(stage)
-
-        own = self._stage(self._stored_rows(batch), batch, combine)
-        self._publish(own)
-        if on_change:
-            on_change(self._change(*self._net_effect([*unfinished, own])))
-
-        for stage in unfinished:
-            (stage / _DONE).write_text("")
-        own.remove(_PLAN)
-        own.remove()
+        self.recover()
+        stored = self._stored_rows(batch)
+        offered = batch.select(self.keys) if removed is None else batch.select(self.keys).unionByName(removed)
+        places = with_keys(stored, offered, self.keys).select(self.partition_by).union(batch.select(self.partition_by))
+        touched = self.partitions_of(places)
+
+        matched = with_keys(stored.where(self.within(touched)), offered, self.keys)
+        with materialized(row_changes(matched, batch, self.keys, order, removed, self.partition_by)) as changes:
+            tally = changes.groupBy(ACTION, PREVIOUS).count().collect()
+            replaced = frozenset(tuple(previous) for _, previous, _ in tally if previous)
+            winners = changes.where(F.col(ACTION) != REMOVED).drop(ACTION, PREVIOUS)
+            unchanged = without_keys(stored.where(self.within(replaced)), changes, self.keys)
+            added = unchanged.unionByName(winners.where(~self.within(replaced)), allowMissingColumns=True)
+            self.rewrite(replaced, winners.where(self.within(replaced)), added, touched, on_change)
+        return sum((Counter({action: count}) for action, _, count in tally), Counter())
 
     def _stored_rows(self, batch: DataFrame) -> DataFrame:
         """The table's rows. Fails if `batch` changes a column's type, which would leave files unreadable."""
@@ -123,59 +83,3 @@ class KeyedTable:
             return stored
         # A first write that was stopped halfway has left rows but no column order.
         return batch.limit(0).unionByName(stored, allowMissingColumns=True)
-
-    def _stage(self, stored: DataFrame, batch: DataFrame, combine: Combine) -> OwnFolder:
-        replaced = with_keys(stored, batch, self.key)
-        places = replaced.select(self.partition_by).union(batch.select(self.partition_by)).distinct()
-        touched = frozenset(tuple(place) for place in places.collect())
-
-        stage = OwnFolder(self._staging, f"{len(self._staging.names()):09d}")
-        try:
-            write_table(combine(stored.where(self._within(touched)), batch), (stage / _ROWS).path, self.partition_by)
-        except Exception:
-            stage.remove()
-            raise
-        filled = self._partitions_in(stage / _ROWS)
-        (stage / "draft").write_text(json.dumps({"filled": sorted(filled), "emptied": sorted(touched - filled)}))
-        stage.move("draft", stage / _PLAN)
-        return stage
-
-    def _publish(self, stage: Location) -> None:
-        rows = read_table(self.spark, (stage / _ROWS).path)
-        replace_partitions(rows, self.path, self.partition_by, self._plan(stage)["emptied"], clustered=True)
-
-    def _unfinished_stages(self) -> list[Location]:
-        stages = (self._staging / name for name in self._staging.names())
-        return [stage for stage in stages if (stage / _PLAN).exists() and not (stage / _DONE).exists()]
-
-    def _net_effect(self, stages: Sequence[Location]) -> tuple[frozenset[Partition], frozenset[Partition]]:
-        """The partitions that these stages, one after another, leave filled and leave empty."""
-        filled, emptied = frozenset(), frozenset()
-        for plan in map(self._plan, stages):
-            filled = (filled - plan["emptied"]) | plan["filled"]
-            emptied = (emptied - plan["filled"]) | plan["emptied"]
-        return filled, emptied
-
-    def _change(self, filled: frozenset[Partition], emptied: frozenset[Partition]) -> Change:
-        table = self.read()
-        return Change(table, table.where(self._within(filled)), filled, emptied)
-
-    def _within(self, partitions: frozenset[Partition]) -> Column:
-        """A condition on the partition columns alone, so that other partitions are not read."""
-        return F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, values)) for values in sorted(partitions)])
-
-    def _partitions_in(self, folder: Location, depth: int = 1) -> frozenset[Partition]:
-        found = set()
-        for name in self._partition_folders(folder):
-            deeper = self._partitions_in(folder / name, depth + 1) if depth < len(self.partition_by) else [()]
-            found.update((int(name.partition("=")[2]), *rest) for rest in deeper)
-        return frozenset(found)
-
-    @staticmethod
-    def _partition_folders(folder: Location) -> list[str]:
-        return [name for name in folder.names() if "=" in name]
-
-    @staticmethod
-    def _plan(stage: Location) -> dict[str, frozenset[Partition]]:
-        plan = json.loads((stage / _PLAN).read_text())
-        return {kind: frozenset(map(tuple, partitions)) for kind, partitions in plan.items()}

@@ -2,10 +2,12 @@
 
 A table is an ordinary Parquet folder. Its schema is also noted in `_schema.json`, so that it can be
 read without opening a footer, even while it is empty or after it gained columns that older files lack.
+If old days have expired, `_retention.json` names the first day that readers still return.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 import secrets
@@ -13,12 +15,14 @@ from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.session import concurrently, core_count, default_settings
-from claimflow.storage.folders import Location
+from claimflow.storage.folders import Location, OwnFolder
 
 SCHEMA_FILE = "_schema.json"
+_RETENTION_FILE = "_retention.json"
 
 # What Spark leaves in a table's folder: hidden entries, data files and partitions.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
@@ -48,7 +52,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table with the given schema, else with its noted one, else with the union of its files' schemas."""
-    schema = schema or _noted_schema(spark, path)
+    return unexpired(read_all_files(spark, path, schema), path)
+
+
+def read_all_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Like `read_table`, but with the expired days whose folders are still there."""
+    if schema is None and (schema := _noted_schema(spark, path)) is None:
+        path = _last_replacement(spark, path) or path
+        schema = _noted_schema(spark, path)
     with many_partitions(spark):
         if schema is None:
             return spark.read.option("mergeSchema", True).parquet(path)
@@ -62,7 +73,25 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: Sequenc
     if not values or not Location(spark, folders).has_matches():
         return None
     with many_partitions(spark):
-        return spark.read.schema(table_schema(spark, path)).option("basePath", path).parquet(folders)
+        return unexpired(spark.read.schema(table_schema(spark, path)).option("basePath", path).parquet(folders), path)
+
+
+def retention_of(spark: SparkSession, path: str) -> dict[str, dt.date]:
+    """The first day that is kept, under the name of its column. Empty if nothing has expired."""
+    note = Location(spark, f"{path}/{_RETENTION_FILE}")
+    days = json.loads(note.read_text()) if note.exists() else {}
+    return {column: dt.date.fromisoformat(day) for column, day in days.items()}
+
+
+def note_retention(spark: SparkSession, path: str, column: str, first_kept: dt.date) -> None:
+    Location(spark, f"{path}/{_RETENTION_FILE}").write_text(json.dumps({column: str(first_kept)}))
+
+
+def unexpired(rows: DataFrame, path: str) -> DataFrame:
+    """Those of the rows of the table at `path` that its retention keeps."""
+    for column, first_kept in retention_of(rows.sparkSession, path).items():
+        rows = rows.where(F.col(column) >= first_kept)
+    return rows
 
 
 def table_schema(spark: SparkSession, path: str) -> StructType:
@@ -71,13 +100,27 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's content and schema in full. A folder that holds anything but a table is refused."""
-    if not is_complete(rows.sparkSession, path):
-        for name in Location(rows.sparkSession, path).names():
-            if not _TABLE_ENTRY.match(name):
-                raise FileExistsError(f"{path} holds {name}, which is not part of a table, so it is not overwritten")
-    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
-    note_schema(rows.sparkSession, path, rows.schema)
+    """Replace a table's content and schema in full. A folder that holds anything but a table is refused.
+
+    Spark empties a folder before it overwrites it. So the replacement of an existing table is first written
+    beside it: a failure until then leaves the old table, and after that readers find the new one there.
+    """
+    spark = rows.sparkSession
+    if not is_complete(spark, path):
+        names = Location(spark, path).names()
+        if strays := [name for name in names if not _TABLE_ENTRY.match(name)]:
+            raise FileExistsError(f"{path} holds {strays[0]}, which is not part of a table, so it is not overwritten")
+        if not names:
+            return _overwrite(rows, path, partition_by)
+    replacements = _replacements(spark, path)
+    beside = OwnFolder(replacements, f"{len(replacements.names()):09d}")
+    try:
+        _overwrite(rows, beside.path, partition_by)
+    except Exception:
+        beside.remove()
+        raise
+    _overwrite(read_table(spark, beside.path), path, partition_by, clustered=True)
+    beside.remove()
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -104,6 +147,19 @@ def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _write(rows, path, partition_by, "append", maxRecordsPerFile="0", **attempt)
 
 
+def append_new_rows(rows: DataFrame, path: str, column: str) -> None:
+    """Add those of `rows` that a table lacks, repeats counted, so that adding them again changes nothing.
+
+    The table is partitioned by the non-null `column`, and only the partitions of `rows` are compared.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        values = [value for (value,) in rows.select(column).distinct().collect()]
+        if (stored := read_partitions(spark, path, column, values)) is not None:
+            rows = rows.exceptAll(rows.limit(0).unionByName(stored, allowMissingColumns=True).select(rows.columns))
+    append_rows(rows, path, [column])
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], emptied: Iterable[Sequence] = (), clustered: bool = False
 ) -> None:
@@ -131,6 +187,22 @@ def quarantine_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_quarantine"
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], clustered: bool = False) -> None:
+    _write(rows, path, partition_by, "overwrite", clustered, partitionOverwriteMode="static")
+    note_schema(rows.sparkSession, path, rows.schema)
+
+
+def _replacements(spark: SparkSession, path: str) -> Location:
+    return Location(spark, f"{path.rstrip('/')}_replacement")
+
+
+def _last_replacement(spark: SparkSession, path: str) -> str | None:
+    """The complete copy that a writer left beside a table if it was stopped while it overwrote the table."""
+    folder = _replacements(spark, path)
+    copies = ((folder / name).path for name in reversed(folder.names()))
+    return next((copy for copy in copies if is_complete(spark, copy)), None)
+
+
 def _write(
     rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, clustered: bool = False, **options: str
 ) -> None:
@@ -142,9 +214,5 @@ def _write(
 
 
 def _noted_schema(spark: SparkSession, path: str) -> StructType | None:
-    note = Location(spark, f"{path}/{SCHEMA_FILE}")
-    try:
-        return StructType.fromJson(json.loads(note.read_text())) if note.exists() else None
-    except json.JSONDecodeError:
-        # A writer was stopped halfway through the note. The data files still hold the schema.
-        return None
+    note = Location(spark, f"{path}/{SCHEMA_FILE}").read_json()
+    return StructType.fromJson(note) if note else None

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimflow.bronze.landing import CLAIM_FEED, Feed, land_files
 from claimflow.gold.publish import DIAGNOSIS_TRENDS
+from claimflow.session import concurrently
 from claimflow.silver.claims import silver_claims
-from claimflow.silver.load import MergeMode, merge_batch
-from claimflow.storage.keyed import OnChange
+from claimflow.silver.load import MergeMode, keep_rejects, merge_batch
+from claimflow.storage.partitioned import OnChange
+from claimflow.storage.tables import quarantine_path
 from claimflow.streaming.runner import Progress
 
 
@@ -21,10 +24,17 @@ def land_stream(files: DataFrame, bronze_path: str, progress: Progress, feed: Fe
 def upsert_stream(
     bronze: DataFrame, silver_path: str, progress: Progress, on_change: OnChange | None = None
 ) -> StreamingQuery:
-    """Keep silver equal to a load of all bronze rows so far, however late or often they come."""
-    return progress.for_each_batch(
-        bronze, lambda batch: merge_batch(silver_claims(batch), silver_path, MergeMode.LATEST, on_change)
-    )
+    """Keep silver equal to a load of all bronze rows so far, however late or often they come, and keep the rejects."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        steps = [
+            lambda: merge_batch(silver_claims(batch), silver_path, MergeMode.LATEST, on_change),
+            lambda: keep_rejects(numbered, quarantine_path(silver_path)),
+        ]
+        concurrently(batch.sparkSession, steps)
+
+    return progress.for_each_numbered_batch(bronze, step)
 
 
 def trends_stream(bronze: DataFrame, silver_path: str, gold_path: str, progress: Progress) -> StreamingQuery:

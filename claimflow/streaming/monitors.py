@@ -1,9 +1,9 @@
 """Running figures over the live feeds.
 
-By default nothing is too late to count, so what has been seen is remembered for ever, and each function
-works on tables as on streams. With `memory_days` a stream's state stays bounded instead: a watermark on
-the day of delivery, which no sender's clock can disturb, forgets what was delivered longer ago. A repeat
-that comes later than that counts again, and a backfill of such days needs a stream of its own.
+Each function works on tables as on streams, where it keeps what it has seen in Spark's state store. With
+`memory_days` that state stays bounded: a watermark on the day of delivery, which no sender's clock can
+disturb, forgets what was delivered longer ago. A repeat that comes later than that counts again, and a
+backfill of such days needs a stream of its own. To remember for ever, use `lasting` instead.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from claimflow.clinical.encounters import ADMISSION, DISCHARGE, message_events
 from claimflow.functions.parsing import utc_date
-from claimflow.operators.layout import without_nearby_copies
 from claimflow.silver.claims import is_valid, requirements, typed_claims, valid_claims
 
 QUALITY_WINDOW = ("window_date", "source")
 FACILITY_DAY = ("facility", "event_date")
+MATCH_COLUMNS = ("claim_id", "service_date", "patient_id", "facility", "admitted_at", "days_after")
 
 MIN_VALID_PERCENT = 90
 MATCH_DAYS = 7
@@ -50,19 +50,7 @@ def quality_windows(bronze: DataFrame, min_valid_percent: int = MIN_VALID_PERCEN
 
 def admission_counts(hl7_files: DataFrame, memory_days: int | None = None) -> DataFrame:
     """Admissions, discharges and other events per facility and UTC day. A message that is sent again counts once."""
-    event_type = F.col("event_type")
-    admissions, discharges = F.count_if(event_type == ADMISSION), F.count_if(event_type == DISCHARGE)
-    events = message_events(hl7_files).dropna(subset=["patient_id", "event_time"])
-    return (
-        _distinct(events, ["facility", "control_id", "patient_id", "event_type", "event_time"], "run_date", memory_days)
-        .groupBy("facility", utc_date("event_time").alias("event_date"))
-        .agg(
-            admissions.alias("admissions"),
-            discharges.alias("discharges"),
-            (F.count("*") - admissions - discharges).alias("other_events"),
-            F.max("event_time").alias("last_event_time"),
-        )
-    )
+    return daily_counts(_distinct(counted_events(hl7_files), "run_date", memory_days))
 
 
 def confirmed_claims(
@@ -70,38 +58,70 @@ def confirmed_claims(
 ) -> DataFrame:
     """Each claim with the admissions of its patient to its provider on the day of care or up to `days` before.
 
-    Both sides are made distinct first, so every match comes once. The calendar is cut into blocks as long
-    as an admission's span, which therefore touches at most two. The block is part of the join key, which
-    keeps the state of a busy patient and hospital in many small entries.
+    Both sides are made distinct first, so every match comes once.
+    """
+    claims = _distinct(matchable_claims(bronze), "ingest_date", memory_days)
+    found = matches(claims, _distinct(matchable_admissions(hl7_files), "run_date", memory_days), days)
+    if memory_days is not None:
+        memory = F.expr(f"INTERVAL {memory_days:d} DAYS")
+        found = found.where(F.col("ingest_date").between(F.col("run_date") - memory, F.col("run_date") + memory))
+    return found.select(*MATCH_COLUMNS)
+
+
+def counted_events(hl7_files: DataFrame) -> DataFrame:
+    events = message_events(hl7_files).dropna(subset=["patient_id", "event_time"])
+    return events.select("facility", "control_id", "patient_id", "event_type", "event_time", "run_date")
+
+
+def daily_counts(events: DataFrame, *more: Column) -> DataFrame:
+    """The counts of distinct `counted_events`, and any `more` aggregates."""
+    event_type = F.col("event_type")
+    admissions, discharges = F.count_if(event_type == ADMISSION), F.count_if(event_type == DISCHARGE)
+    return events.groupBy("facility", utc_date("event_time").alias("event_date")).agg(
+        admissions.alias("admissions"),
+        discharges.alias("discharges"),
+        (F.count("*") - admissions - discharges).alias("other_events"),
+        F.max("event_time").alias("last_event_time"),
+        *more,
+    )
+
+
+def matchable_claims(bronze: DataFrame) -> DataFrame:
+    versions = valid_claims(bronze).where(F.col("patient_id") != UNIDENTIFIED_PATIENT)
+    facility = F.col("provider_npi").alias("facility")
+    return versions.select("claim_id", "service_date", "patient_id", facility, "ingest_date")
+
+
+def matchable_admissions(hl7_files: DataFrame) -> DataFrame:
+    is_admission = (F.col("patient_id") != UNIDENTIFIED_PATIENT) & (F.col("event_type") == ADMISSION)
+    events = counted_events(hl7_files).where(is_admission)
+    return events.select("patient_id", "facility", F.col("event_time").alias("admitted_at"), "run_date")
+
+
+def matches(claims: DataFrame, admissions: DataFrame, days: int) -> DataFrame:
+    """The matching pairs of distinct claims and admissions, with `days_after`.
+
+    The calendar is cut into blocks as long as an admission's span, which therefore touches at most two.
+    The block is part of the join key, which parts a busy patient and hospital into many small entries.
     """
 
     def block(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (days + 1))
 
-    is_identified, admitted_on = F.col("patient_id") != UNIDENTIFIED_PATIENT, utc_date("admitted_at")
-    claim = ["claim_id", "service_date", "patient_id", "facility"]
-    versions = valid_claims(bronze).where(is_identified).withColumnRenamed("provider_npi", "facility")
-    events = message_events(hl7_files).where(is_identified & (F.col("event_type") == ADMISSION))
-    admissions = (
-        _distinct(events, ["patient_id", "facility", "event_time"], "run_date", memory_days)
-        .withColumnRenamed("event_time", "admitted_at")
-        .withColumn("block", F.explode(F.sequence(block(admitted_on), block(F.date_add(admitted_on, days)))))
-    )
-    matches = (
-        _distinct(versions, claim, "ingest_date", memory_days)
-        .withColumn("block", block(F.col("service_date")))
-        .join(admissions, ["patient_id", "facility", "block"])
+    admitted_on = utc_date("admitted_at")
+    blocks = F.sequence(block(admitted_on), block(F.date_add(admitted_on, days)))
+    spans = admissions.withColumn("block", F.explode(blocks))
+    return (
+        claims.withColumn("block", block(F.col("service_date")))
+        .join(spans, ["patient_id", "facility", "block"])
         .withColumn("days_after", F.datediff("service_date", admitted_on))
         .where(F.col("days_after").between(0, days))
     )
-    if memory_days is not None:
-        memory = F.expr(f"INTERVAL {memory_days:d} DAYS")
-        matches = matches.where(F.col("ingest_date").between(F.col("run_date") - memory, F.col("run_date") + memory))
-    return matches.select(*claim, "admitted_at", "days_after")
 
 
-def _distinct(rows: DataFrame, columns: list[str], delivered: str, memory_days: int | None) -> DataFrame:
+def _distinct(rows: DataFrame, delivered: str, memory_days: int | None) -> DataFrame:
     if memory_days is None:
-        return without_nearby_copies(rows.select(columns)).dropDuplicates()
-    dated = without_nearby_copies(rows.select(*columns, F.col(delivered).cast("timestamp")))
-    return dated.withWatermark(delivered, f"{memory_days} days").dropDuplicatesWithinWatermark(columns)
+        return rows.drop(delivered).dropDuplicates()
+    timed = rows.withColumn(delivered, F.col(delivered).cast("timestamp"))
+    dated = timed.withWatermark(delivered, f"{memory_days} days")
+    return dated.dropDuplicatesWithinWatermark(rows.drop(delivered).columns)

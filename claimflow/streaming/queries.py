@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.bronze.landing import claim_file_outcomes
 from claimflow.gold.publish import DIAGNOSIS_TRENDS
+from claimflow.session import core_count
 from claimflow.sources.dataset import TABLE_SCHEMAS, input_path
 from claimflow.storage.scratch import scratch_path
 from claimflow.storage.tables import read_table
-from claimflow.streaming import layers, monitors
+from claimflow.streaming import lasting, layers, monitors
 from claimflow.streaming.runner import Progress, read_current, replay_table
 
+_LEAST_PARTITIONS = 16
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each claim file that was streamed into bronze."""
@@ -37,21 +40,24 @@ def stream_gold_diagnosis_trends(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of arriving claims per day and source, as last published."""
-    return _published(monitors.quality_windows(_replay(spark, data_dir, "raw_claims")), monitors.QUALITY_WINDOW)
+    path, windows = scratch_path(spark, "quality"), monitors.quality_windows(_replay(spark, data_dir, "raw_claims"))
+    _progress(spark).publish_changes(windows, path).awaitTermination()
+    return read_current(spark, path, monitors.QUALITY_WINDOW)
 
 
 def stream_hl7_admission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions and discharges per facility and day, as last published."""
-    return _published(monitors.admission_counts(_replay(spark, data_dir, "hl7_messages")), monitors.FACILITY_DAY)
+    path = scratch_path(spark, "admission_counts")
+    lasting.count_admissions(_replay(spark, data_dir, "hl7_messages"), path, _progress(spark)).awaitTermination()
+    return read_current(spark, path, monitors.FACILITY_DAY)
 
 
 def stream_admission_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of claims that an admission confirms, appended to as soon as both have arrived."""
     path = scratch_path(spark, "confirmed_claims")
     bronze, messages = _replay(spark, data_dir, "raw_claims"), _replay(spark, data_dir, "hl7_messages")
-    matches = monitors.confirmed_claims(bronze, messages)
-    _progress(spark).append_to(matches, path).awaitTermination()
-    return read_table(spark, path, matches.schema)
+    lasting.confirm_claims(bronze, messages, path, _progress(spark)).awaitTermination()
+    return read_table(spark, path).drop("batch_id")
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,11 +67,5 @@ def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _progress(spark: SparkSession) -> Progress:
-    return Progress(scratch_path(spark, "progress"))
-
-
-def _published(aggregate: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    spark = aggregate.sparkSession
-    path = scratch_path(spark, "published")
-    _progress(spark).publish_changes(aggregate, path).awaitTermination()
-    return read_current(spark, path, keys)
+    """A replay runs once and is never resumed, so its state need only suit the cluster as it is."""
+    return Progress(scratch_path(spark, "progress"), state_partitions=max(core_count(spark), _LEAST_PARTITIONS))

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from claimflow.operators.dedup import first_per_key
 from claimflow.operators.layout import spread
 from claimflow.schemas import DELIVERED_FILES, HL7_FILES
-from claimflow.session import core_count, default_settings
+from claimflow.session import SHUFFLE_PARTITIONS, core_count, default_settings
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import read_table, replace_partitions
+from claimflow.storage.tables import read_table, replace_partitions, unexpired
 
 REPLAY_BATCHES = 3
 
@@ -35,20 +35,26 @@ class Progress:
     """Where a stream saves its progress and how long it runs.
 
     With an `interval` such as `"5 minutes"` it keeps running; without, it stops when the available input
-    is done. Started again with the same `checkpoint`, it goes on where it stopped.
+    is done. Started again with the same `checkpoint`, it goes on where it stopped. `state_partitions` is
+    fixed for good at the first start; it applies unless the session sets `spark.sql.shuffle.partitions`.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int = SHUFFLE_PARTITIONS.default
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(core_count(spark))}):
+        with default_settings(spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS.key: str(self.state_partitions)}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, step: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch to `step`, which must do no harm if it is given the same batch twice."""
-        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _: step(batch)))
+        return self.for_each_numbered_batch(stream, lambda batch, _: step(batch))
+
+    def for_each_numbered_batch(self, stream: DataFrame, step: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        """Like `for_each_batch`, with the batch's number, which is the same when the batch comes again."""
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(step))
 
     def append_to(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Append each row exactly once to the table at `path`."""
@@ -56,12 +62,13 @@ class Progress:
 
     def publish_changes(self, aggregate: DataFrame, path: str) -> StreamingQuery:
         """After each batch, write the groups that it changed to that batch's own partition of the table at `path`."""
+        writer = aggregate.writeStream.outputMode("update")
+        return self.start(aggregate.sparkSession, writer.foreachBatch(lambda rows, at: publish_batch(rows, path, at)))
 
-        def publish(changed: DataFrame, batch_id: int) -> None:
-            numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            replace_partitions(numbered, path, ["batch_id"], clustered=True)
 
-        return self.start(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(publish))
+def publish_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's results as its own partition, which a repeated batch replaces."""
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"], clustered=True)
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +79,7 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 def watch_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a Parquet folder as a stream, as its files appear."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(path).select(schema.names)
+    return unexpired(spark.readStream.schema(schema).options(**options).parquet(path).select(schema.names), path)
 
 
 def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -90,9 +97,14 @@ def replay_table(
     Batches consist of whole files, so a table in too few files is first copied into more.
     """
     rows = read_table(spark, path, schema)
-    if len(rows.inputFiles()) < batches:
+    if _file_count(rows) < batches:
         path = scratch_path(spark, "replay")
         rows_per_file = math.ceil(rows.count() / (batches * core_count(spark)))
         spread(rows, date_column).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = read_table(spark, path, schema)
-    return watch_table(spark, path, schema, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_table(spark, path, schema, math.ceil(_file_count(rows) / batches))
+
+
+def _file_count(rows: DataFrame) -> int:
+    """The names stay in the JVM."""
+    return len(rows._jdf.inputFiles())

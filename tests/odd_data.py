@@ -25,6 +25,7 @@ RUN_DATES = [day(text) for text in ("2023-12-31", "2024-01-01", "2024-03-05", "2
 NEW_RUN_DATES = [day(text) for text in ("2026-01-30", "2026-01-31", "2026-02-01", "2026-02-04")]
 
 ODD_IDS = [None, "", " P1", "p1", "～", "\U0001f600"]
+ASKING = [*ODD_IDS, "P1", "P10", "q3 ", " ", "NOBODY", "FILE-3", "P9^^", "^^"]
 ODD_NUMBERS = [None, "", "0", "-5", "-0", " 7.5 ", "+3", ".5", "5.", "1e3", "1E-2", "1e999", "1000000", "1000000.01"]
 NOT_NUMBERS = ["NaN", "Infinity", "1,234.50", "1,234", "N/A", "0x10", "5d", "5\t", "5\n", "1_0", "."]
 ODD_DATES = [None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "2024-01-05\n", "20240105", "20241301", "1984"]
@@ -73,6 +74,7 @@ def tables(seed: int = 0) -> dict[str, list]:
         "providers": [(npi, "Clinic", draws.mostly(["General"]), draws.mostly(["West"])) for npi in listed],
         "diagnosis_codes": [(code, f"About {code}", is_chronic) for code, is_chronic in DIAGNOSES.items()],
         "procedure_codes": [("X1", "Check-up"), ("X2", "Blood sample")],
+        "erasure_requests": [(number, asking, RUN_DATES[number % 4]) for number, asking in enumerate(ASKING)],
     }
 
 

@@ -1,15 +1,19 @@
 """Landing files exactly once, and retention. The cut-off file is damaged on purpose."""
 
+import json
+
 import pytest
 
 from claimflow.bronze import landing
+from claimflow.bronze.fhir_export import export_outcomes, ingest_export
 from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, claim_file_outcomes, land_files, ledger_path
-from claimflow.bronze.retention import first_kept_day, purge_expired
+from claimflow.bronze.retention import expire_days, first_kept_day, purge_expired
+from claimflow.bronze.sizes import bronze_size
 from claimflow.storage import tables
 from claimflow.storage.catalog import register_table, scratch_database
-from claimflow.storage.tables import quarantine_path, read_table, write_table
+from claimflow.storage.tables import quarantine_path, read_partitions, read_table, write_table
 from tests.builders import RUN_DATE, bronze_of, claim, claim_file, data_files, day, files_of, message
-from tests.compare import pick
+from tests.compare import pick, rows_of
 from tests.faults import stop_at
 
 BODIES = (claim_file(claim("A"), claim("A"), claim("B", billed_amount="N/A")), '[{"id": "cut', "[]")
@@ -91,6 +95,11 @@ def test_purging_drops_expired_days_once_and_deletes_no_file(spark, path):
         assert purge_expired(spark, table, day("2026-01-01")) == [day("2023-12-31")]
         assert purge_expired(spark, table, day("2026-01-01")) == []
         assert pick(spark.table(table), "id") == ["kept"]
+        register_table(spark, table, path, ["ingest_date"])
+        assert pick(spark.table(table), "id") == ["kept"]
+    assert expire_days(spark, path, day("2025-01-01")) == []
+    assert pick(read_table(spark, path), "id") == ["kept"] and bronze_size(spark, path) == 1
+    assert read_partitions(spark, path, "ingest_date", [day("2023-12-31")]).isEmpty()
     assert data_files(path) == written
 
 
@@ -104,3 +113,34 @@ def test_managed_tables_are_neither_purged_nor_replaced(spark, path):
         with pytest.raises(ValueError, match="not an external table"):
             register_table(spark, table, path)
         assert spark.table(table).count() == 1
+
+
+def test_an_export_is_routed_by_content_and_every_file_is_accounted_for(spark, tmp_path, path):
+    person = {"resourceType": "Patient", "id": "P1", "note": 's "quoted"', "weight": 70.25}
+    inside = [{"resourceType": "Claim"}, person, {}, {"resourceType": "Bundle", "entry": [{"resource": person}]}, "{}"]
+    files = {
+        "patients.json": '[{"id": 1.10}, {"resourceType": null}, {"resourceType": "claim"}]',
+        "_claims.json": json.dumps(person),
+        "bundle.json": json.dumps([{"resourceType": "Bundle", "entry": [7, *({"resource": one} for one in inside)]}]),
+        "none.json": "[]",
+        "empty.json": "",
+        "mixed.json": '[{}, "{}"]',
+    }
+    (tmp_path / "export").mkdir()
+    for name, text in files.items():
+        (tmp_path / "export" / name).write_text(text)
+    with stop_at(landing, "list_files"):
+        ingest_export(spark, str(tmp_path / "export"), path, RUN_DATE)
+    for run_date in (day("2025-04-01"), day("2025-05-01")):
+        ingest_export(spark, str(tmp_path / "export"), path, run_date)
+
+    assert rows_of(export_outcomes(spark, path).drop("file_id")) == [
+        ("_claims.json", "landed", 0, 0, 1, 0),
+        ("bundle.json", "landed", 0, 1, 1, 2),
+        ("empty.json", "quarantined", 0, 0, 0, 0),
+        ("mixed.json", "quarantined", 0, 0, 0, 0),
+        ("none.json", "landed", 0, 0, 0, 0),
+        ("patients.json", "landed", 2, 0, 0, 1),
+    ]
+    assert pick(read_table(spark, f"{path}/claims"), "id") == [None, "1.10"]
+    assert [json.loads(body) for body in pick(read_table(spark, f"{path}/patients"), "body")] == [person] * 2

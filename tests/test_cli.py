@@ -59,8 +59,9 @@ def test_claims_go_from_raw_files_to_sql_step_by_step(spark, run, table, tmp_pat
 
 def test_the_clinical_tables_load_from_raw_files(run, table, odd_dir):
     assert run("patients --format raw --input @/raw/patients --output @/register") == 0
-    assert run("labs --format raw --input @/raw/labs --output @/labs") == 0
+    assert run("labs --format raw --input @/raw/labs --output @") == 0
     assert run(f"encounters --format raw --input @/raw/hl7 --codes {odd_dir}/diagnosis_codes.parquet --output @") == 0
+    assert run("mask --format raw --input @/raw/hl7 --output @/masked_messages") == 0
     assert pick(table("register"), "patient_id", "family_name") == [("P1", "Example")]
     assert pick(table("labs"), "result_id", "is_abnormal") == [("R1", True)]
     assert pick(table("visits"), "patient_id", "ward") == [("P1", "ICU")]
@@ -116,4 +117,44 @@ def test_the_monitors_follow_tables_of_claims_and_messages(run, table, odd_dir):
     assert run(f"stream-monitor --figures admissions --input {messages} --output @/counts --checkpoint @/first") == 0
     assert_matches_sql(table("counts").drop("batch_id"), "stream_hl7_admission_counts", odd_dir)
     assert run(f"stream-matches --bronze {claims} --hl7 {messages} --output @/matches --checkpoint @/second") == 0
-    assert_matches_sql(table("matches"), "stream_admission_claim_match", odd_dir)
+    assert_matches_sql(table("matches").drop("batch_id"), "stream_admission_claim_match", odd_dir)
+
+
+def test_an_undated_folder_lands_each_claim_file_once(run, table, tmp_path):
+    folder = tmp_path / "fhir"
+    folder.mkdir()
+    files = {"claims.json": claim_file(claim("A")), "_claims.json": claim_file(claim("B")), "claims_late.json": ""}
+    for name, text in (files | {"patients.json": '[{"id": "P1"}]'}).items():
+        (folder / name).write_text(text)
+    ingest = "ingest --feed claims --format raw --input @/fhir --pattern *claims* --output @/bronze"
+    assert run(f"{ingest} --only-date 2025-03-10") == 0
+    os.utime(folder / "claims.json", (0, 0))
+    assert run(f"{ingest} --only-date 2025-03-11") == 1
+    assert run(ingest) == 0
+    assert pick(table("bronze"), "id") == ["A", "B"]
+    outcomes = [("_claims.json", "landed"), ("claims.json", "landed"), ("claims_late.json", "quarantined")]
+    assert pick(table("bronze_ledger"), "file_name", "outcome") == outcomes
+
+
+def test_a_correction_on_the_same_day_wins_whatever_its_name(run, table, tmp_path):
+    for arrival, name in enumerate("zbya", 1):
+        file = tmp_path / f"raw/labs/2025-03-10/{name}.csv"
+        file.write_text(f"{LAB_HEADER}\nR2,P1,T1,{arrival},mg,2,8,2025-03-01T08:00:00,\n")
+        os.utime(file, (arrival, arrival))
+    assert run("labs --format raw --input @/raw/labs --output @") == 0
+    assert pick(table("labs"), "result_id", "result_value") == [("R1", 9.0), ("R2", 4.0)]
+
+
+def test_rejects_last_and_purged_days_reach_no_load(run, table, tmp_path):
+    old = tmp_path / "raw/claims/2020-01-01/claims.json"
+    old.parent.mkdir()
+    old.write_text(claim_file(claim("old", urgent=True), claim("older", status="VOID")))
+    for folder in ("2020-01-01", "2025-03-10", "2025-03-10"):
+        assert run(f"silver --format raw --input @/raw/claims/{folder} --output @/all --new-field urgent") == 0
+    assert pick(table("all_quarantine"), "id") == ["C", "older"]
+    assert pick(table("all"), "claim_id", "urgent") == [("A", None), ("B", None), ("old", "true")]
+
+    assert run("ingest --feed claims --format raw --input @/raw/claims --output @/bronze") == 0
+    assert run("purge --location @/bronze --as-of 2026-01-01") == 0
+    assert run("silver --input @/bronze --output @/silver") == 0
+    assert pick(table("silver"), "claim_id") == ["A", "B"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from claimflow.quality.checks import QualityError
 from claimflow.silver.claims import SILVER_COLUMNS
 from claimflow.silver.load import LoadReport, MergeMode, load_silver, merge_batch
-from claimflow.storage import keyed
-from claimflow.storage.folders import OwnFolder
+from claimflow.storage import partitioned
+from claimflow.storage.folders import Location, OwnFolder
 from claimflow.storage.tables import is_complete, read_table, table_exists
 from tests.builders import bronze_of, claim, data_files, silver_of
 from tests.compare import pick
@@ -101,15 +101,15 @@ def test_a_stopped_first_write_is_not_taken_for_a_complete_table(spark, path):
 )
 def test_a_stopped_merge_is_finished_by_running_it_again(spark, stored, step, after):
     batch = silver_of(spark, claim("A", service_date=MARCH), claim("D", service_date=FEBRUARY))
-    with stop_at(keyed, step, after=after):
+    with stop_at(partitioned, step, after=after):
         merge_batch(batch, stored)
     merge_batch(batch, stored)
     assert months(spark, stored) == [("A", 3), ("B", 3), ("C", 3), ("D", 2)]
 
 
 def test_a_partition_lost_in_mid_overwrite_is_restored_by_the_next_merge(spark, stored):
-    with stop_at(keyed, "replace_partitions"):
-        merge_batch(silver_of(spark, claim("A", service_date=MARCH)), stored)
+    with stop_at(partitioned, "replace_partitions"):
+        merge_batch(silver_of(spark, claim("A", service_date=MARCH), claim("B", billed_amount="7")), stored)
     # Spark removes a partition before it moves the new one in. This is the state in between.
     shutil.rmtree(Path(stored, "service_year=2025", "service_month=3"))
 
@@ -118,3 +118,21 @@ def test_a_partition_lost_in_mid_overwrite_is_restored_by_the_next_merge(spark,
     merge_batch(silver_of(spark, claim("E")), stored, on_change=changes.append)
     assert months(spark, stored) == [("A", 3), ("B", 3), ("C", 3), ("D", 2), ("E", 3)]
     assert [change.touched for change in changes] == [{(2025, 1), (2025, 2), (2025, 3)}, {(2025, 3)}]
+
+
+def test_months_that_only_gain_rows_or_whose_rows_all_lose_keep_their_files(spark, stored):
+    written, changes = data_files(stored), []
+    older = claim("A", service_date=JANUARY, billed_amount="1", _ingested_at="2020-01-01")
+    merge_batch(silver_of(spark, older, claim("B"), claim("D")), stored, MergeMode.LATEST, changes.append)
+    assert written < data_files(stored) and len(data_files(stored) - written) == 1
+    assert months(spark, stored) == [("A", 1), ("B", 3), ("C", 3), ("D", 3)]
+    assert changes[0].touched == {(2025, 1), (2025, 3)}
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_merge_that_stops_while_it_moves_files_is_finished_by_any_later_one(spark, stored, after):
+    with stop_at(Location, "move_files", after=after):
+        merge_batch(silver_of(spark, claim("B", billed_amount="7"), claim("D", service_date=FEBRUARY)), stored)
+    merge_batch(silver_of(spark), stored)
+    amounts = pick(spark.read.parquet(stored), "claim_id", "billed_amount")
+    assert amounts == [("A", 100), ("B", 7), ("C", 100), ("D", 100)]

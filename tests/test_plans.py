@@ -1,15 +1,21 @@
 """The daily and the incremental run, also when they are stopped and repeated."""
 
+from itertools import product
+
 import pytest
 
 from claimflow.bronze.landing import ledger_path
+from claimflow.gold import backlog
 from claimflow.gold.publish import gold_totals
-from claimflow.plans import daily, incremental
+from claimflow.plans import daily, incremental, steps
 from claimflow.plans.lake import Lake
+from claimflow.plans.steps import Policy
 from claimflow.quality.report import read_report
+from claimflow.quality.suites import Limits
+from claimflow.silver.load import merge_batch
 from claimflow.sources.files import NoFilesError
 from claimflow.storage.tables import read_table
-from tests.builders import RUN_DATE, claim, claim_file, data_files, day, files_of, message
+from tests.builders import RUN_DATE, claim, claim_file, data_files, day, files_of, message, silver_of
 from tests.compare import pick, rows_of
 from tests.faults import stop_at
 
@@ -40,8 +46,9 @@ def test_a_day_without_files_fails_before_anything_is_written(lake, first_files)
 
 def test_a_run_stopped_after_each_step_ends_as_an_unbroken_one(spark, lake, first_files):
     files = with_next_day(first_files, claim("C"))
-    for step in ("land_files", "load_silver", "rebuild_gold"):
-        with stop_at(daily, step, after=True):
+    stops = [(daily, "land_files"), (steps, "merge_batch"), (backlog, "rebuild_gold"), (daily, "finish_run")]
+    for module, step in stops:
+        with stop_at(module, step, after=True):
             daily.run_day(files, lake, RUN_DATE)
     assert rows_of(daily.run_day(files, lake, RUN_DATE)) == [(RUN_DATE, 2, 3, 3, 2, 90.0, True, 2, 1, 2)]
     assert pick(read_table(spark, lake.silver), "claim_id") == ["A", "B"]
@@ -54,7 +61,7 @@ def test_poor_silver_is_reported_and_leaves_gold_untouched(spark, lake, first_fi
     assert rows_of(daily.run_day(files, lake, NEXT_DATE)) == [(NEXT_DATE, 1, 1, 4, 3, 80.0, False, None, None, None)]
     assert data_files(lake.gold) == gold_files
     failed = read_report(spark, lake.quality_report(NEXT_DATE)).where("NOT success")
-    assert pick(failed, "rule") == ["diagnosis_format", "row_count"]
+    assert pick(failed, "layer", "rule") == list(product(["bronze", "silver"], ["diagnosis_format", "row_count"]))
     assert pick(read_table(spark, lake.daily_summaries), "run_date") == [RUN_DATE, NEXT_DATE]
 
 
@@ -66,7 +73,7 @@ def test_incremental_runs_take_each_file_once_and_keep_sql_current(spark, lake,
 
     assert run(first_files) == 1
     files = with_next_day(first_files, claim("A", service_date="2025-02-15", urgent=True))
-    with stop_at(incremental, "refresh_gold"):
+    with stop_at(backlog, "refresh_gold"):
         run(files)
     assert run(files) == 2
     written = data_files(lake.root)
@@ -81,3 +88,45 @@ def test_incremental_runs_take_each_file_once_and_keep_sql_current(spark, lake,
     assert pick(read_table(spark, ledger_path(lake.bronze_hl7)), "file_id") == [1]
     added = read_table(spark, lake.claim_drift).where("change = 'added'")
     assert pick(added, "field_name", "load_run") == [("urgent", 2)]
+
+
+def test_a_day_that_landed_but_was_never_merged_is_caught_up_with_its_rejects(spark, lake, first_files):
+    files = with_next_day(first_files, claim("C"), claim("D", status="VOID"))
+    with stop_at(daily, "land_files", after=True):
+        daily.run_day(files, lake, RUN_DATE)
+    assert pick(daily.run_day(files, lake, NEXT_DATE), "landed_rows", "bronze_rows", "silver_rows") == [(2, 5, 3)]
+    assert pick(read_table(spark, lake.rejected_claims), "reasons") == ["bad_status", "null_id"]
+
+
+def test_gold_keeps_loading_when_silver_outgrows_the_row_limit_or_changes_elsewhere(spark, lake, first_files):
+    files, policy = with_next_day(first_files, claim("C")), Policy(100, Limits(min_rows=1, max_rows=2))
+    daily.run_day(files, lake, RUN_DATE, policy)
+    merge_batch(silver_of(spark, claim("D", service_date="2024-05-05")), lake.silver)
+    assert pick(daily.run_day(files, lake, NEXT_DATE, policy), "silver_rows", "gold_loaded") == [(4, True)]
+    assert pick(gold_totals(spark, lake.gold), "claim_count") == [4, 4, 4]
+
+
+def test_a_blocked_run_is_caught_up_by_the_next_one_that_passes(spark, lake, first_files):
+    poor = claim("C", service_date="2024-05-05", diagnosis_code="UNK", copay=" 7.50")
+    mended = files_of(spark, claim_file(claim("C"), claim(None)), first_id=20, run_date=day("2025-03-12"))
+    files = with_next_day(first_files, poor, claim("D", service_date="2024-08-08", copay=2)).union(mended)
+    policy = Policy(100, Limits(min_rows=1), {"copay": "number"})
+
+    def run(last_date):
+        columns = ("run_no", "gold_loaded", "rejected_rows", "silver_rows", "widened_rows", "gold_claims")
+        return pick(incremental.catch_up(files, lake, last_date, policy), *columns)
+
+    assert run(RUN_DATE) == [(1, True, 1, 2, 0, 2)]
+    january = data_files(f"{lake.gold}/claims_summary/service_month=2025-01-01")
+    assert run(NEXT_DATE) == [(2, False, 1, 4, 2, 2)]
+    with stop_at(incremental, "finish_run"):
+        run(None)
+    assert run(None) == [(3, True, 2, 4, 1, 4)]
+    assert january and january < data_files(lake.gold)
+    assert set(pick(read_report(spark, lake.quality_report(3)), "layer")) == {"bronze", "silver", "gold"}
+
+
+def test_poor_silver_blocks_an_incremental_refresh(spark, lake):
+    files = files_of(spark, claim_file(claim(diagnosis_code="UNK")))
+    assert incremental.run_increment(files, files_of(spark), lake, "blocked") == 1
+    assert spark.table("blocked.silver_claims").count() == 1 and data_files(lake.gold) == set()

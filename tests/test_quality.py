@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflow.clinical.patients import current_patients
 from claimflow.gold.publish import PROVIDER_SCORECARD, rebuild_gold
-from claimflow.quality import feeds, privacy, rules, shifts
+from claimflow.quality import feeds, privacy, queries, rules, shifts
 from claimflow.quality.checks import QualityError
 from claimflow.quality.gold_suite import check_gold
 from claimflow.quality.profile import profile_text_columns
@@ -168,3 +168,12 @@ def test_a_sender_that_switches_to_cents_shifts_the_mix(spark):
     rows = (claim(billed_amount=amount, ingest_date=day(date)) for date in amounts for amount in amounts[date])
     alerts = shifts.monthly_shifts(bronze_of(spark, *rows), shifts.claim_traits()).where("alert")
     assert pick(alerts, "ingest_month", "trait", "shifted_share") == [(day("2025-02-01"), "billed_digits", 0.5)]
+
+
+def test_a_stored_gold_file_that_names_patients_fails_the_audit_and_the_gold_rules(spark, odd_dir, path):
+    silver = silver_of(spark, claim())
+    rebuild_gold(silver, path)
+    silver.select("provider_npi", "patient_id").write.mode("append").parquet(PROVIDER_SCORECARD.path(path))
+    for check in (lambda: queries.phi_leak_audit(spark, odd_dir, path), lambda: check_gold(silver, path)):
+        with pytest.raises(QualityError, match="provider_scorecard.patient_id"):
+            check()

@@ -1,12 +1,17 @@
 """Every named query against its SQL statement: on sample data, on awkward rows and on empty tables."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from itertools import filterfalse
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimflow.registry import QUERIES
 from claimflow.sources.files import NoFilesError
 from claimflow.specs import has_sql
+from claimflow.storage.scratch import materialize
 from tests.compare import assert_matches_sql, plan_of
 from tests.settings import AS_IF_LARGE
 
@@ -22,27 +27,47 @@ CASES = [
     if (name, folder) != ("daily_claims_run", "empty_dir")
 ]
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
+CASE_SETTING = "spark.claimflow.testCase"
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InArrow", "InPandas")
 
 pytestmark = pytest.mark.slow
 
 
-def compare_with_sql(spark, name, data_dir, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
+def unscalable_operators(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return {operator for operator in UNSCALABLE_OPERATORS if operator in plan}
+
+
+def compare_with_sql(spark, name, data_dir, settings, in_written_plans):
+    session, case = spark.newSession(), f"{name} on {data_dir}"
+    for key, value in (settings | {CASE_SETTING: case}).items():
         session.conf.set(key, value)
     result = QUERIES[name](session, data_dir)
     assert_matches_sql(result, name, data_dir)
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)] == []
+    assert unscalable_operators(result) | in_written_plans[case] == set()
+    assert "ExistingRDD" not in plan_of(result)
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def in_written_plans():
+    """By case, the unscalable operators in the plan of any table that it writes on the way to its result."""
+    found, write = defaultdict(set), DataFrameWriter.parquet
+
+    def inspected(writer, *args, **options):
+        found[writer._spark.conf.get(CASE_SETTING, None)].update(unscalable_operators(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspected):
+        yield found
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, in_written_plans):
     """The selected cases, run side by side: on so few rows a query is mostly planning, which uses one core."""
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_matches_its_sql"]
     with ThreadPoolExecutor(5) as pool:
         yield {
-            (name, folder): pool.submit(compare_with_sql, spark, name, data_dir, SETTINGS[folder])
+            (name, folder): pool.submit(compare_with_sql, spark, name, data_dir, SETTINGS[folder], in_written_plans)
             for name, folder in ((case["name"], case["folder"]) for case in selected)
             for data_dir in [request.getfixturevalue(folder)]
         }
@@ -54,7 +79,7 @@ def test_matches_its_sql(comparisons, name, folder):
     comparisons[name, folder].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+@pytest.mark.parametrize("name", sorted(set(filterfalse(has_sql, QUERIES)) - {"clinical_incremental_load"}))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
@@ -62,3 +87,12 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 def test_daily_run_fails_on_empty_tables(spark, empty_dir):
     with pytest.raises(NoFilesError):
         QUERIES["daily_claims_run"](spark, empty_dir)
+
+
+def test_clinical_runs_on_empty_tables_count_nothing(spark, empty_dir):
+    assert [row[2:] for row in QUERIES["clinical_incremental_load"](spark, empty_dir).collect()] == [(0,) * 5] * 16
+
+
+def test_a_cross_join_in_a_written_table_is_noticed(spark, in_written_plans):
+    materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert in_written_plans[None]

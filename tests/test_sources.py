@@ -1,19 +1,21 @@
 """Parsing delivered files. Their content is made up, and some of it is damaged on purpose."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimflow.schemas import text_struct
 from claimflow.silver.claims import silver_claims
-from claimflow.sources.bundles import bundle_claim_items, bundle_claims
+from claimflow.sources.bundles import bundle_claim_items, bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
 from claimflow.sources.csv_files import bad_csv_lines, csv_records
-from claimflow.sources.files import NoFilesError, files_of_day, read_raw_files
+from claimflow.sources.files import NoFilesError, files_of_day
 from claimflow.sources.foreign import read_bronze
 from claimflow.sources.hl7_messages import mask_messages, message_segments
 from claimflow.sources.patient_json import parse_patient_files
+from claimflow.sources.raw_folder import read_raw_files
 from tests.builders import RUN_DATE, day, files_of, frame, message
 from tests.compare import pick, rows_of
 
@@ -26,6 +28,8 @@ def test_claim_files_are_arrays_or_single_objects(spark):
 
 def test_damaged_claim_files_give_no_rows_at_all(spark):
     damaged = [None, "", "text", '[{"id": "A"}, {"id": "B', '[{"id": "A"}] x', '{"id": "A"}, {"id": "B"}', "[{}, 1]"]
+    damaged += ['[{"id":"A"}],"x":1', '[{"id":"B"}],"complete":true} junk', "[{}],[{}]] junk", "{}],[{}", "[{}]]"]
+    damaged += ['{"id": 01}', '{"id": 1.}', '{"id": -}', "{1: 2}", "[null]", '[""]', '["{}"]', "[{},]"]
     files = files_of(spark, *damaged)
     assert parse_claim_files(files).isEmpty()
     assert files.where(is_claim_file(F.col("body"))).isEmpty()
@@ -124,17 +128,46 @@ def test_patient_files_keep_their_nesting(spark):
     assert pick(resources, "id", "birthdate", "name.given") == [(None, None, None), ("P1", "1980-01-02", [["Ada"]])]
 
 
-def test_raw_files_get_their_folders_date_and_a_stable_id(spark, tmp_path):
-    for name in ("2025-03-01/b.hl7", "2025-03-02/a.hl7", "undated/a.hl7"):
-        (tmp_path / name).parent.mkdir()
-        (tmp_path / name).write_text(f"MSH|\n{name}")
-    files = rows_of(read_raw_files(spark, str(tmp_path), RUN_DATE))
+def deliver(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
+def test_raw_files_get_their_folders_date_and_a_stable_id(spark, tmp_path, path):
+    raw = tmp_path / "raw"
+    deliver(raw, {name: f"MSH|\n{name}" for name in ("2025-03-01/b.hl7", "2025-03-02/a.hl7", "undated/a.hl7")})
+    files = rows_of(read_raw_files(spark, str(raw), RUN_DATE, path))
     assert [row[1:] for row in files] == [
         ("b.hl7", day("2025-03-01"), "MSH|\n2025-03-01/b.hl7"),
         ("a.hl7", day("2025-03-02"), "MSH|\n2025-03-02/a.hl7"),
         ("a.hl7", RUN_DATE, "MSH|\nundated/a.hl7"),
     ]
-    assert rows_of(read_raw_files(spark, str(tmp_path / "2025-03-02"))) == [files[1]]
+    assert rows_of(read_raw_files(spark, str(raw / "2025-03-02"), receipts=path)) == [files[1]]
+    os.utime(raw / "undated/a.hl7", (0, 0))
+    assert rows_of(read_raw_files(spark, str(raw), day("2025-04-01"), path)) == files
+
+
+def test_no_raw_file_is_lost_for_its_size_or_name(spark, tmp_path):
+    files = {"e.json": "", "_a.json": "1", ".b.json": "", "_in/c.json": "2", "in/_d.json": "3", "é +%20[x].json": "4"}
+    deliver(tmp_path, files | {"other.txt": "", "_other.txt": "5"})
+    found = pick(read_raw_files(spark, str(tmp_path), pattern="*.json"), "file_name", "body")
+    assert found == sorted((name.rpartition("/")[2], text) for name, text in files.items())
+
+
+def test_numbers_keep_their_spelling(spark):
+    body = '{"id": 1.10, "billed_amount": 12345678.90, "status": 1e999, "patient_id": {"id": [-0, "5\\" 6", 2.50]}}'
+    rows = pick(parse_claim_files(files_of(spark, body)), "id", "billed_amount", "status", "patient_id")
+    assert rows == [("1.10", "12345678.90", "1e999", '{"id":[-0,"5\\" 6",2.50]}')]
+
+
+def test_an_odd_element_of_a_bundles_list_costs_only_itself(spark):
+    valid = {"resourceType": "Claim", "id": "A", "item": [1, {"net": {"value": 5}}], "insurance": [[], {"focal": True}]}
+    body = json.dumps({"resourceType": "Bundle", "entry": ["junk", {"resource": valid}]})
+    files = files_of(spark, body, f'{body},"x":1', f"{body},{{}}] junk", f"[{body}]")
+    assert pick(bundle_claims(files), "file_id", "entry_no", "claim_id", "item_count") == [(1, 2, "A", 2)]
+    assert pick(bundle_claim_items(files), "item_no", "net_amount") == [(1, None), (2, 5.0)]
+    assert pick(files.where(is_bundle(F.col("body"))), "file_id") == [1]
 
 
 def test_a_day_without_files_is_named(spark):

@@ -3,14 +3,17 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.schemas import SchemaChange, schema_changes
 from claimflow.session import default_settings
+from claimflow.storage import tables
 from claimflow.storage.folders import Location
 from claimflow.storage.scratch import materialize, materialized
 from claimflow.storage.tables import (
     SCHEMA_FILE,
+    append_new_rows,
     append_rows,
     read_partitions,
     read_table,
@@ -20,6 +23,7 @@ from claimflow.storage.tables import (
 )
 from tests.builders import data_files, frame
 from tests.compare import rows_of
+from tests.faults import stop_at
 
 SCHEMA = "part int, value string"
 
@@ -96,3 +100,33 @@ def test_schema_changes_are_found_by_name():
         SchemaChange("c", "missing", "int", None),
         SchemaChange("d", "added", None, "date"),
     ]
+
+
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    first, second = (default_settings(spark, {"spark.claimflow.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.claimflow.example") == "on"
+    assert spark.conf.get("spark.claimflow.example", None) is None
+
+
+def test_a_failed_replacement_leaves_the_old_table_or_the_new(spark, path):
+    write_table(frame(spark, SCHEMA, [(1, "old")]), path, ["part"])
+    new = frame(spark, SCHEMA, [(2, "new")])
+    with pytest.raises(Exception, match="lost halfway"):
+        write_table(new.repartition(2).withColumn("value", F.raise_error("lost halfway").cast("string")), path)
+    assert rows_of(read_table(spark, path)) == [(1, "old")]
+
+    with stop_at(tables, "_write", when=lambda _, target, *__, **___: target == path, after=True):
+        write_table(new, path)
+    # Spark empties the folder before it writes. This is the state in between.
+    for file in data_files(path):
+        file.unlink()
+    assert rows_of(read_table(spark, path)) == [(2, "new")]
+
+
+def test_adding_the_same_rows_again_adds_nothing_and_repeats_are_kept(spark, path):
+    for rows in ([(1, "a")], [(1, "a"), (1, "a"), (2, None)], [(1, "a"), (1, "a"), (2, None)]):
+        append_new_rows(frame(spark, SCHEMA, rows), path, "part")
+    assert rows_of(read_table(spark, path)) == [(1, "a"), (1, "a"), (2, None)]

@@ -11,8 +11,8 @@ from claimflow.bronze.landing import claim_file_outcomes
 from claimflow.gold.publish import DIAGNOSIS_TRENDS, GoldTable
 from claimflow.schemas import BRONZE_CLAIMS, DELIVERED_FILES
 from claimflow.sources.dataset import input_path
-from claimflow.storage.tables import read_table
-from claimflow.streaming import layers, monitors, runner
+from claimflow.storage.tables import quarantine_path, read_table
+from claimflow.streaming import lasting, layers, monitors, runner
 from claimflow.streaming.runner import Progress, read_current, replay_table, watch_table
 from tests.builders import RUN_DATE, arrow_table, claim, claim_file, day, message
 from tests.compare import pick
@@ -135,3 +135,39 @@ def test_a_bounded_memory_lets_every_part_of_the_match_forget(spark, bronze, fil
         stream.awaitTermination()
     assert pick(read_table(spark, path), "patient_id") == ["P1", "P2"]
     assert [state.numRowsRemoved > 0 for state in stream.lastProgress.stateOperators] == [True] * 3
+
+
+def test_a_stream_keeps_every_batchs_rejects(spark, bronze, progress, path):
+    for _ in range(2):
+        bronze.deliver(claim(), claim(status="VOID"))
+        layers.upsert_stream(bronze.stream, path, progress).awaitTermination()
+    assert pick(read_table(spark, quarantine_path(path)), "batch_id") == [0, 1]
+
+
+def test_lasting_counts_survive_a_stop_and_publish_only_changes(spark, files, progress, path):
+    def run():
+        lasting.count_admissions(files.stream, path, progress).awaitTermination()
+
+    files.deliver_texts(message(), message(), message(facility=""))
+    with stop_at(lasting, "publish_batch", seen_as=StreamingQueryException):
+        run()
+    files.deliver_texts(message(), message(facility=""), message("A03", "20250301200000"), run_date=day("2030-01-01"))
+    run()
+    published = pick(read_table(spark, path), "batch_id", "facility", "admissions", "discharges")
+    assert published == [(0, None, 1, 0), (0, "N1", 1, 0), (1, "N1", 1, 1)]
+
+
+def test_a_lasting_match_comes_once_whichever_side_is_first(spark, bronze, files, progress, path):
+    def run():
+        lasting.confirm_claims(bronze.stream, files.stream, path, progress).awaitTermination()
+
+    bronze.deliver(claim("early"))
+    files.deliver_texts(message(patient="P2", time="20250228080000"))
+    run()
+    for _ in range(2):
+        bronze.deliver(claim("early"), claim("late", patient_id="P2"))
+        files.deliver_texts(message(time="20250222080000"))
+        with stop_at(lasting, "publish_batch", after=True, seen_as=StreamingQueryException):
+            run()
+        run()
+    assert pick(read_table(spark, path), "claim_id", "days_after") == [("early", 7), ("late", 1)]
