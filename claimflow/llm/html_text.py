@@ -24,6 +24,8 @@ SMOOTHING_LINES = 1.0
 
 _LINK_LINE_SHARE = 0.7
 _HEADLINE_REACH = 4
+# Text beside the headline counts this many times, so that long comments do not outweigh a short article.
+_HEADLINE_WEIGHT = 8
 
 
 def extract_main_text(
@@ -126,9 +128,12 @@ class _Page:
         for index in np.flatnonzero(dense):
             masses[homes[self.lines[index].element]] += self.prose[index]
         headed = {homes[self.lines[index].element] for index in np.flatnonzero(self.is_headline)}
-        best = max(masses, key=lambda home: masses[home] * (4 if home in headed else 1))
-        content = self.covered_by(home for home in masses if home is best or _are_peers(home, best))
-        if best.end - best.first == len(self.lines) or not self.eligible[[best.first, best.end - 1]].all():
+        beneath = {home for home in masses if homes.get(home.parent) in headed and not self._is_frame(home.parent)}
+        favoured = headed | beneath
+        best = max(masses, key=lambda home: masses[home] * (_HEADLINE_WEIGHT if home in favoured else 1))
+        parts = (home for home in masses if home is best or _are_peers(home, best) or {home, best} <= beneath)
+        content = self.covered_by(parts)
+        if self._is_frame(best) or not self.eligible[best.end - 1]:
             content &= self._core(best, dense & dense_alone)
         first = content.argmax()
         reach = max(first - _HEADLINE_REACH, 0)
@@ -136,6 +141,10 @@ class _Page:
             content[reach + above[-1] : first] = True
         return content
 
+    def _is_frame(self, element: Element) -> bool:
+        """Whether an element is the whole page, or at least begins with its furniture."""
+        return element.end - element.first == len(self.lines) or not self.eligible[element.first]
+
     def _core(self, region: Element, dense: np.ndarray) -> np.ndarray:
         """In a region that also holds the page's frame: from its first to its last own line, or else dense line."""
         containers = self._homes(least_lines=1)
@@ -155,14 +164,15 @@ class _Page:
         return homes
 
     def _confirmed_suspects(self) -> list[Element]:
-        """A suspect that holds most of the text and all headlines is only a wrapper around the page."""
+        """A suspect with most of the text is only a wrapper if it has all headlines, or is a form around everything."""
         prose, headlines = offsets_of(self.prose * self.eligible), offsets_of(self.is_headline & self.eligible)
-        return [
-            element
-            for element in self.elements
-            if element.suspect
-            and not (0 < _within(headlines, element) == headlines[-1] and 2 * _within(prose, element) > prose[-1])
-        ]
+
+        def is_wrapper(element: Element) -> bool:
+            if element.tag == "form" and element.end - element.first == len(self.lines) and self.is_heading.any():
+                return True
+            return 0 < _within(headlines, element) == headlines[-1] and 2 * _within(prose, element) > prose[-1]
+
+        return [element for element in self.elements if element.suspect and not is_wrapper(element)]
 
     def _is_menu(self, chars: np.ndarray) -> np.ndarray:
         """Lines that are mostly links, except for a headline, or a heading or paragraph that is one lone link."""

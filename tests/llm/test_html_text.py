@@ -28,6 +28,9 @@ LAYOUTS = {
     "teasers": f"<article>{BODY}</article><article><h2><a href=/x>Next</a></h2><p>{NOTE}</p></article>",
     "headline apart": f"<div>{MENU}</div><div><h1>{BLOCKS[0]}</h1></div><div>{BODY.partition('</h1>')[2]}</div>",
     "sections": f"<div>{NOTE}</div><div>{MENU}{BODY.replace('<h2>', '<section><h2>')}</section></div>",
+    "in parts": "<div>{}</div><div>{}</div></div><div>{}</div>".format(
+        MENU, BODY.replace("</h1>", "</h1><div>").replace("<h2>", "</div><div><h2>"), REMARKS
+    ),
     "interrupted": "<article>{}</article>".format(
         BODY.replace("<h2>", f'<div class="ad">{NOTE}</div><form><p>{NOTE}<button>Go</button></form>{MENU}<h2>')
     ),
