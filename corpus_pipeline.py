@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm import bpe, corpus
-from claimflow.llm.columns import named
+from claimflow.llm.columns import named, utf8
 from claimflow.llm.mixing import emit_copies
 from claimflow.llm.quality import drop_low_quality
 from claimflow.llm.repeats import remove_repeats
@@ -40,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number."""
-    encoded = bpe.encode(docs, corpus.training_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its `token_ids`, their number, and whether they decode to the same text."""
+    vocabulary = corpus.training_vocabulary()
+    encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == utf8("text")}
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
