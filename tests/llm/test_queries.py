@@ -128,6 +128,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tiktoken
     assert [(row.doc_id, row.text, row.n_chars) for row in cut] == expected
     assert set(mixed) <= set(cut) and set(Counter(mixed).values()) == {1, 2}
     assert [row.token_ids for row in encoded] == [tiktoken_encoding.encode_ordinary(row.text) for row in mixed]
+    assert all(row.round_trips for row in encoded)
 
 
 def test_the_stages_take_odd_rows_and_clashing_columns(spark):
