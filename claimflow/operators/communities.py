@@ -12,10 +12,10 @@ from claimflow.operators.layout import heavy_keys
 from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize, release
 
-# If all nodes moved at once, neighbours would swap places for ever. One in this many rests in each iteration.
+# If all nodes moved at once, neighbours would swap places for ever. Each rests once in so many iterations.
 _RESTING = 5
-# So many iterations in a row must fail to raise the modularity. Few nodes rest in all of them.
-_PATIENCE = 3
+# Nodes that keep trading places end the search once so many iterations in a row have brought no rise.
+_PATIENCE = 2 * _RESTING
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -29,8 +29,9 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0, least_rise
     This is label propagation that maximises modularity (Barber and Clark, Physical Review E 80, 2009). A
     node joins the neighbouring community to which it has the most weight beyond what chance would give,
     so a node linked to everyone does not pull everyone together. A higher `resolution` gives smaller
-    communities. It runs until the modularity no longer gains `least_rise`, and returns the best division
-    that it met. With whole-number weights the result does not depend on row order or partitioning.
+    communities. It runs until moving nodes would add no more than `least_rise` to the modularity, and
+    returns the best division that it met. With whole-number weights the result does not depend on row
+    order or partitioning.
     """
     arcs = both_directions(edges)
     strengths = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
@@ -44,35 +45,36 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0, least_rise
     best, best_modularity, best_iteration = members, float("-inf"), 0
     for iteration in count():
         moved = materialize(_move(members, arcs, heavy, resolution / total, iteration))
-        modularity = round(moved.agg(F.sum("gain_before")).first()[0] / total, 12)
-        if modularity > best_modularity + least_rise:
+        sums = moved.agg(F.sum("gain_before"), F.sum("best_gain")).first()
+        modularity, within_reach = (round(gain / total, 12) for gain in sums)
+        if modularity > best_modularity:
             release(best)
             best, best_modularity, best_iteration = members, modularity, iteration
         else:
             release(members)
-        if iteration - best_iteration == _PATIENCE:
+        if within_reach - modularity <= least_rise or iteration - best_iteration == _PATIENCE:
             release(moved, arcs)
-            return best.drop("gain_before")
+            return best.select("node", "community", "strength")
         members = moved
 
 
 def _move(members: DataFrame, arcs: DataFrame, heavy: Mapping[int, float], chance: float, iteration: int) -> DataFrame:
-    """Each node's next community, and `gain_before`, its part in the modularity of the division that it leaves."""
+    """Each node's next community, with its part in the modularity where it was and where it would be best off."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     offers = join_lookup(members, volumes, "community").select(F.col("node").alias("dst"), "community", "volume")
 
     is_loop = F.col("src") == F.col("dst")
-    rests = F.pmod(F.xxhash64("src", F.lit(iteration)), F.lit(_RESTING)) == 0
+    rests = F.pmod(F.xxhash64("node", F.lit(iteration // _RESTING)), F.lit(_RESTING)) == iteration % _RESTING
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - chance * F.col("strength") * others
     return (
-        join_lookup(arcs.where(is_loop | ~rests), offers, "dst", heavy=heavy)
+        join_lookup(arcs, offers, "dst", heavy=heavy)
         .groupBy(F.col("src").alias("node"), "strength", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
         .groupBy("node", "strength")
         .agg(
-            F.max_by("community", F.struct(gain, "is_own", "community")).alias("community"),
+            F.max_by("community", F.struct(rests & F.col("is_own"), gain, "is_own", "community")).alias("community"),
             F.max(F.when(F.col("is_own"), gain)).alias("gain_before"),
+            F.max(gain).alias("best_gain"),
         )
-        .select("node", "community", "strength", "gain_before")
     )
