@@ -10,6 +10,6 @@ results AS (
     FROM rules LEFT JOIN ${bronze_verdicts} USING (rule)
     GROUP BY rule
     UNION ALL
-    SELECT 'row_count', count(*), if(count(*) BETWEEN 1000 AND 10000000, 0, 1) FROM raw_claims
+    SELECT 'row_count', count(*), if(count(*) BETWEEN 1000 AND 10000000, 0, 1) FROM bronze
 )
 SELECT 'bronze' AS layer, *, failed = 0 AS success FROM results

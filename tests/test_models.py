@@ -158,10 +158,11 @@ def test_later_claims_change_no_forecast(odd_silver):
     assert_same_rows(*forecasts)
 
 
-def test_claims_of_years_ago_reach_the_forecast_and_the_risk(odd_silver, path):
-    old = odd_silver.where("diagnosis_code = 'I10'").withColumn("service_date", F.lit(dt.date(2021, 1, 1)))
+def test_claims_of_years_ago_reach_the_forecast_and_the_risk(spark, sample_dir, path):
+    recent = materialize(read_silver(spark, sample_dir))
+    old = recent.where("diagnosis_code < 'F'").withColumn("service_date", F.lit(dt.date(2021, 1, 1)))
     for outcome in (
         lambda silver: pick(volume_forecast(silver, CUTOFF), "forecast_count"),
         lambda silver: pick(high_cost_risk(silver, CUTOFF, path), "risk"),
     ):
-        assert outcome(odd_silver.union(old)) != pytest.approx(outcome(odd_silver), rel=1e-3)
+        assert outcome(recent.union(old)) != pytest.approx(outcome(recent), rel=1e-3)
