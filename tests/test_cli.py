@@ -158,3 +158,24 @@ def test_rejects_last_and_purged_days_reach_no_load(run, table, tmp_path):
     assert run("purge --location @/bronze --as-of 2026-01-01") == 0
     assert run("silver --input @/bronze --output @/silver") == 0
     assert pick(table("silver"), "claim_id") == ["A", "B"]
+
+
+def test_a_mixed_folder_is_landed_and_crawled(run, table):
+    assert run("ingest-fhir --input @/raw --output @/bronze") == 0
+    assert table("bronze/bundle_claims").count() == 2
+    assert pick(table("bronze/files_quarantine"), "file_name") == ["P1.hl7", "results.csv"]
+    assert run("crawl --format raw --input @/raw --output @/schema") == 0
+    assert pick(table("schema").where("json_type = 'number'"), "path", "presence") == [("total.value", 1.0)]
+
+
+def test_a_lake_is_caught_up_given_its_clinical_tables_and_rid_of_a_patient(run, table, odd_dir):
+    assert run("catchup --format raw --input @/raw/claims --lake @/lake --min-rows 1 --max-rows none") == 0
+    clinical = f"--hl7 @/raw/hl7 --clinical @/raw/labs {odd_dir}/diagnosis_codes.parquet"
+    assert run(f"incremental --format raw --input @/raw/claims --lake @/lake {clinical}") == 0
+    assert [table(f"lake/silver/clinical/{name}").count() for name in ("visits", "labs")] == [1, 1]
+
+    requests = f"--requests {odd_dir}/erasure_requests.parquet"
+    assert run(f"erase {requests} --bronze @/lake/bronze/claims --silver @/lake/silver/claims --gold @/lake/gold") == 0
+    assert all(table(f"lake/{name}").isEmpty() for name in ("bronze/claims", "silver/claims", "gold/claims_summary"))
+    assert run(f"find-files {requests} --format raw --input @/raw/hl7 --output @/to_clear") == 0
+    assert pick(table("to_clear").where("patient_id = 'P1'"), "file_name", "mentions") == [("P1.hl7", 2)]
