@@ -107,6 +107,6 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(utf8("text")).cast("long") + _ID_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
     )
-    return assign_shards(records, corpus.SHARDS).select(
+    return assign_shards(records, corpus.SHARDS, order=records.columns).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
