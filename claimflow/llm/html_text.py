@@ -127,20 +127,33 @@ class _Page:
         masses = Counter()
         for index in np.flatnonzero(dense):
             masses[homes[self.lines[index].element]] += self.prose[index]
-        headed = {homes[self.lines[index].element] for index in np.flatnonzero(self.is_headline)}
-        beneath = {home for home in masses if homes.get(home.parent) in headed and not self._is_frame(home.parent)}
-        favoured = headed | beneath
-        best = max(masses, key=lambda home: masses[home] * (_HEADLINE_WEIGHT if home in favoured else 1))
-        parts = (home for home in masses if home is best or _are_peers(home, best) or {home, best} <= beneath)
+        best, parts, is_title = self._heaviest(masses, homes)
         content = self.covered_by(parts)
         if self._is_frame(best) or not self.eligible[best.end - 1]:
             content &= self._core(best, dense & dense_alone)
         first = content.argmax()
         reach = max(first - _HEADLINE_REACH, 0)
-        if not (content & self.is_headline).any() and len(above := np.flatnonzero(self.is_headline[reach:first])):
+        if not is_title[first] and len(above := np.flatnonzero((is_title | self.is_headline)[reach:first])):
             content[reach + above[-1] : first] = True
         return content
 
+    def _heaviest(self, masses: Counter, homes: dict[Element, Element]) -> tuple[Element, list[Element], np.ndarray]:
+        """The article's main container, all of its containers, and the lines that may be its title.
+
+        Where the only `h1` is the site's name, the article's title is an `h2`.
+        """
+        for level in ("h1", "h2"):
+            is_title = self.eligible & np.array([line.element.tag == level for line in self.lines])
+            titles = (self.lines[index].element for index in np.flatnonzero(is_title))
+            headed = {homes[one] for one in titles if one.parent is homes[one] or not self._is_frame(homes[one])}
+            beneath = {home for home in masses if homes.get(home.parent) in headed and not self._is_frame(home.parent)}
+            favoured = headed | beneath
+            weighted = {home: mass * (_HEADLINE_WEIGHT if home in favoured else 1) for home, mass in masses.items()}
+            if (best := max(weighted, key=weighted.get)) in favoured:
+                break
+        parts = [home for home in masses if home is best or _are_peers(home, best) or {home, best} <= beneath]
+        return best, parts, is_title
+
     def _is_frame(self, element: Element) -> bool:
         """Whether an element is the whole page, or at least begins with its furniture."""
         return element.end - element.first == len(self.lines) or not self.eligible[element.first]

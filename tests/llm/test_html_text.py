@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,6 +8,7 @@ from hypothesis import strategies as st
 
 from claimflow.llm.html_text import cluster_threshold, extract_main_text, gaussian_smoothed, main_text
 from tests.llm.helpers import assert_clashes_intact, frame, prose, with_clashes
+from tests.llm.page_maker import PageMaker
 
 # All pages here are made up for the test.
 BLOCKS = ["A headline", prose(1, 70), "Short.", "A heading", prose(2, 50), "One item", "Another", "The end."]
@@ -43,6 +46,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(("style", "least"), [("semantic", 1), ("named", 0.99), ("cryptic", 0.97), ("bare", 0.97)])
+def test_precision_and_recall_of_words_over_many_layouts(style, least):
+    shares = []
+    for seed in range(1000, 1200):
+        html, article = PageMaker(seed, style).page()
+        found, wanted = Counter(main_text(html).split()), Counter(article.split())
+        shares.append([(found & wanted).total() / max(words.total(), 1) for words in (found, wanted)])
+    assert np.mean(shares, axis=0).min() >= least
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
