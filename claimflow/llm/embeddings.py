@@ -1,6 +1,7 @@
 """Near-duplicate vectors, by range search in a robust-pruned graph.
 
-1. Identical vectors become one node with a weight.
+1. Identical vectors become one node with a weight. If a mass of near copies would fill several graphs, the
+   links inside its tight ball are counted by the triangle inequality (`vector_masses`), and not searched for.
 2. The nodes are dealt into overlapping cluster shards, and a task builds the graph of each slice of a shard.
 3. Every node's adjacency lists from its shards are united.
 4. Within a shard every node searches every slice, and what it finds is verified in double precision. A task
@@ -25,7 +26,8 @@ from claimflow.llm.arrays import lists_of, unite
 from claimflow.llm.columns import wide_hash
 from claimflow.llm.proximity_graph import NONE, Graph, dots, padded_rows
 from claimflow.llm.resources import limit_arrow_batches, store
-from claimflow.llm.vector_shards import cluster_shards, matrix_of, unit_vectors
+from claimflow.llm.vector_masses import ball_of, mass_centres
+from claimflow.llm.vector_shards import NO_BALL, cluster_shards, matrix_of, unit_vectors
 from claimflow.operators.components import connected_components
 from claimflow.operators.lookup import join_lookup
 from claimflow.session import SHUFFLE_PARTITIONS
@@ -36,7 +38,9 @@ THRESHOLD = 0.95
 # The search runs in single precision, so its range is a little wider than the threshold.
 _RANGE_MARGIN = 1e-3
 _ATTEMPTS = 4
+_SLICES_OF_MASS = 2
 _PROBES_AT_ONCE = 128
+_PLACE = ("shard", "slice", "first", "end", "slices")
 _FOUND = "node long, links long, root long"
 
 
@@ -128,7 +132,10 @@ def _audited_search(nodes: DataFrame, threshold: float, index: IndexSettings) ->
     Recall is taken over all links of the probes and as a mean over probes, and the lower one counts:
     a large group has most of the links, and would hide missed pairs.
     """
-    truth = _true_link_counts(nodes, threshold, index.audit_probes)
+    probes = nodes.orderBy("mark").limit(index.audit_probes).select("node", "vector").toArrow()
+    truth = _true_link_counts(nodes, probes, threshold)
+    centres = mass_centres(probes, _SLICES_OF_MASS * index.slice_size / max(nodes.count(), 1), threshold)
+    nodes = nodes.withColumn("ball", ball_of(centres, threshold))
     for _ in range(_ATTEMPTS):
         found = _search(nodes, threshold, index)
         probed = found.where(F.col("node").isin(*truth)).groupBy("node").agg(F.sum("links"))
@@ -142,9 +149,8 @@ def _audited_search(nodes: DataFrame, threshold: float, index: IndexSettings) ->
     raise LowRecallError(f"the search found {recall:.1%} of the audited links, and {index.min_recall:.1%} are required")
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, probe_count: int) -> dict[int, int]:
-    """By brute force, the links of those of `probe_count` hash-chosen nodes that have any."""
-    probes = nodes.orderBy("mark").limit(probe_count).select("node", "vector").toArrow()
+def _true_link_counts(nodes: DataFrame, probes: pa.Table, threshold: float) -> dict[int, int]:
+    """By brute force, the links of those probes that have any."""
 
     def of_length(rows: pa.Table | pa.RecordBatch, length: int) -> pa.Table | pa.RecordBatch:
         return rows.filter(pc.equal(pc.list_value_length(rows["vector"]), length))
@@ -173,24 +179,36 @@ def _search(nodes: DataFrame, threshold: float, index: IndexSettings) -> DataFra
         rows = rows.sort_by("turn")
         edges = Graph.build(unit_vectors(matrix_of(rows)), near, index.degree, index.beam).edges
         neighbours = lists_of(rows["node"].to_numpy()[edges[edges != NONE]], (edges != NONE).sum(axis=1))
-        return rows.select(["node", "shard", "slice", "slices"]).append_column("neighbours", neighbours)
+        return rows.select(["node", *_PLACE]).append_column("neighbours", neighbours)
 
     # Each shard inserts its nodes in another order, so their lists make up for one another.
     placed = cluster_shards(nodes, near, index.overlap, index.slice_size)
     placed = placed.withColumn("turn", F.xxhash64("mark", "shard"))
     slices = placed.repartition(tasks, "shard", "slice").groupBy("shard", "slice")
-    lists = slices.applyInArrow(build, "node long, shard long, slice long, slices long, neighbours array<long>")
+    columns = ", ".join(f"{name} long" for name in ("node", *_PLACE))
+    lists = slices.applyInArrow(build, f"{columns}, neighbours array<long>")
     united = lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list(F.struct("shard", "slice", "slices")).alias("places"),
+        F.collect_list(F.struct(*_PLACE)).alias("places"),
     )
-    graph = nodes.join(united, "node").select(
-        "node", "mark", "weight", "vector", "neighbours", F.col("places.shard").alias("shards"), F.inline("places")
-    )
-    met = graph.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    graph = nodes.drop("key", "id").join(united, "node").withColumn("shards", F.col("places.shard"))
+    # A ball's slices meet all others, counting round from its own end, but not one another.
+    skipped = F.when(F.col("ball") != NO_BALL, F.col("end") - F.col("first")).otherwise(0)
+    others = F.when(skipped < F.col("slices"), F.sequence("end", F.col("end") + F.col("slices") - skipped - 1))
+    met = graph.select("*", F.inline("places")).drop("places").withColumn("other", F.explode(others))
+    met = met.withColumn("other", F.col("other") % F.col("slices"))
     met = met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     meetings = met.repartition(tasks, "shard", "low", "high").groupBy("shard", "low", "high")
-    return store(meetings.applyInArrow(lambda rows: _links(rows, threshold, near, index.beam), _FOUND))
+    searched = meetings.applyInArrow(lambda rows: _links(rows, threshold, near, index.beam), _FOUND)
+    return store(searched.unionByName(_links_inside_balls(nodes)))
+
+
+def _links_inside_balls(nodes: DataFrame) -> DataFrame:
+    """There are fewer balls than probes, which bounds the broadcast."""
+    members = nodes.where(F.col("ball") != NO_BALL)
+    balls = members.groupBy("ball").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    links = F.col("total") - F.col("weight")
+    return members.join(F.broadcast(balls), "ball").select("node", links.alias("links"), "root")
 
 
 def _links(rows: pa.Table, threshold: float, near: float, beam: int) -> pa.Table:

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.partitioning import split_shards
@@ -15,6 +15,7 @@ from claimflow.storage.scratch import materialize
 
 # Centres are fitted on about this many vectors of the shard that they cut. Every vector is then assigned.
 FIT_SAMPLE = 8192
+NO_BALL = -1
 
 _LEAST_SAMPLE_OF_CENTRE = 8
 _LLOYD_STEPS = 8
@@ -35,11 +36,12 @@ def unit_vectors(matrix: np.ndarray) -> np.ndarray:
 
 
 def cluster_shards(nodes: DataFrame, near: float, overlap: int, slice_size: int) -> DataFrame:
-    """Each `node` and `vector` once per `shard` that it lies in, with its `slice` there and the shard's `slices`.
+    """Each `node` and `vector` once per `shard` that it lies in, with its `slice` there.
 
     Large shards are clustered again. Centres would cut through a mass of near copies and lose its links, so
     such a mass counts as one vector when they are fitted. Whatever stays larger than `slice_size` is dealt
-    into slices of about that size by a hash.
+    into slices of about that size by a hash. The nodes of each `ball`, and those of none, have slices of
+    their own: the numbers from `first` to before `end`, among the shard's `slices`.
     """
 
     def fit(sample: pa.Table, size: int) -> np.ndarray | None:
@@ -56,10 +58,14 @@ def cluster_shards(nodes: DataFrame, near: float, overlap: int, slice_size: int)
         nearest = _nearest(unit_vectors(matrix_of(rows)), centres, overlap)
         return np.repeat(np.arange(rows.num_rows), overlap), nearest.ravel()
 
-    points = nodes.select("node", "mark", "vector", F.size("vector").cast("long").alias("shard"))
+    points = nodes.select("node", "mark", "ball", "vector", F.size("vector").cast("long").alias("shard"))
     shards = split_shards(points, "mark", (overlap + 1) * slice_size, FIT_SAMPLE, fit, route)
-    sizes = materialize(shards.groupBy("shard").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
-    return join_lookup(shards, sizes, "shard").withColumn("slice", F.pmod(F.xxhash64("shard", "mark"), F.col("slices")))
+    sizes = shards.groupBy("shard", "ball").agg(F.ceil(F.count("*") / slice_size).alias("own"))
+    in_shard, own = Window.partitionBy("shard"), F.col("own")
+    end = F.sum(own).over(in_shard.orderBy("ball"))
+    ranges = materialize(sizes.withColumns({"first": end - own, "end": end, "slices": F.sum(own).over(in_shard)}))
+    number = F.col("first") + F.pmod(F.xxhash64("shard", "mark"), own)
+    return join_lookup(shards, ranges, ["shard", "ball"]).withColumn("slice", number)
 
 
 def _are_first_of_their_kind(vectors: np.ndarray, near: float) -> np.ndarray:

@@ -4,8 +4,9 @@ import pytest
 
 from claimflow.llm.embeddings import IndexSettings, near_duplicate_vectors
 from claimflow.llm.proximity_graph import NONE, Graph, robust_prune
+from claimflow.llm.vector_masses import ball_of, mass_centres
 from claimflow.llm.vector_shards import unit_vectors
-from tests.compare import rows_of
+from tests.compare import pick, rows_of
 from tests.llm import brute_force
 from tests.llm.helpers import frame, with_clashes
 
@@ -14,11 +15,15 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 @pytest.fixture(scope="module")
 def cloud():
-    """Scattered vectors, partners on both sides of the threshold, exact copies, and a third in one dense mass."""
+    """Scattered vectors, partners on both sides of the threshold, exact copies, and a third in one dense mass.
+
+    The mass has a tight core and a fringe.
+    """
     chance = np.random.default_rng(0)
     base = chance.normal(size=(1000, 48))
     partners = base[:400] + 0.3 * chance.normal(size=(400, 48))
-    return np.vstack([base, partners, base[:20], base[-1] + 0.1 * chance.normal(size=(700, 48))])
+    mass = base[-1] + np.linspace(0.05, 0.2, 700)[:, None] * chance.normal(size=(700, 48))
+    return np.vstack([base, partners, base[:20], mass, mass[:5]])
 
 
 def search(spark, vectors, **settings):
@@ -52,6 +57,14 @@ def test_links_are_true_and_nearly_all_found_across_shards_and_slices(spark, clo
     assert (rows[:, 3] == (rows[:, 0] == rows[:, 2])).all()
 
 
+def test_a_ball_holds_most_of_a_mass_and_only_vectors_that_all_link(spark, cloud):
+    rows = frame(spark, list(enumerate(cloud.tolist())), VECTORS).toDF("vec_id", "vector")
+    centres = mass_centres(rows.toArrow(), 0.1, 0.95)
+    inside = pick(rows.where(ball_of(centres, 0.95) == 0), "vec_id")
+    assert len(centres) == 1 and 350 < len(inside) < 700
+    assert brute_force.cosine_links(cloud[inside]).sum() == len(inside) * (len(inside) - 1)
+
+
 def test_a_poor_index_fails_the_audit_and_is_widened(spark, cloud):
     rows, audited = search(spark, cloud[:1400], overlap=1, slice_size=150)
     assert audited >= 0.95 and rows[:, 1].sum() >= 0.95 * brute_force.cosine_links(cloud[:1400]).sum()
