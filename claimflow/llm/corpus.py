@@ -6,7 +6,7 @@ import os
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimflow.llm.bpe import Vocabulary
 from claimflow.llm.mixing import plan_mix, weights_in_turn
@@ -34,6 +34,6 @@ def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return _read_vocabulary(Path(folder, VOCABULARY_FILE))
 
 
-def plan_training_mix(docs: DataFrame) -> DataFrame:
+def plan_training_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """The plan of a mix of one and a half times the corpus's words, in which no document comes more than twice."""
-    return plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
+    return plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS, size=size)

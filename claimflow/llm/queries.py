@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm import bpe, corpus
-from claimflow.llm.columns import utf8
+from claimflow.llm.columns import utf8, word_count
 from claimflow.llm.corpus import read_corpus
 from claimflow.llm.embeddings import near_duplicate_vectors
 from claimflow.llm.html_text import extract_main_text
@@ -73,8 +73,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, its source's size and target, and the words that the training mix takes from it."""
-    plan = corpus.plan_training_mix(read_corpus(spark, data_dir))
-    plan = materialize(plan.select("doc_id", "size", "source_size", "target", "copies"))
+    sized = materialize(read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
+    plan = corpus.plan_training_mix(sized, F.col("size"))
     taken = emit_copies(plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
     return plan.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "copies"
