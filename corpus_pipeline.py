@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, cut repeated passages, mix the sources and tokenize.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Documents have
+`doc_id`, `text`, `source` and `n_chars`; any other columns pass through. In every stage texts may have any
+length, ids may be null or repeat, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -19,28 +21,41 @@ from claimflow.storage.scratch import release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty ones among them. Repeated rows stay."""
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A repeated row stays once, null ids come last, and all wordless texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 400 bytes or more, drop documents with nothing left, and count characters anew."""
+    """Cut every repeat of 400 bytes or more, drop documents with nothing left, and count characters anew.
+
+    Null and empty texts pass unchanged. Repeated rows are repeats of each other.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target. A document that is taken twice is two equal rows."""
+    """Repeat or thin each source to its target. A document that is taken twice is two equal rows.
+
+    A null source is a source, a null text has no words, and rows with the same id share one draw.
+    """
     whole = docs.select("doc_id", "source", "text", F.struct(*named(docs.columns)).alias("document"))
     return emit_copies(corpus.plan_training_mix(whole)).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, their number, and whether they decode to the same text."""
+    """Replace each text by its `token_ids`, their number, and whether they decode to the same text.
+
+    Null and empty texts have no tokens, and repeated rows stay. Columns named like these results, or
+    `decoded`, are lost.
+    """
     vocabulary = corpus.training_vocabulary()
     encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == utf8("text")}
