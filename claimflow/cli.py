@@ -54,7 +54,13 @@ from claimflow.storage.catalog import register_table
 from claimflow.storage.tables import quarantine_path, read_table, write_table
 from claimflow.streaming.lasting import confirm_claims, count_admissions
 from claimflow.streaming.layers import land_stream, trends_stream, upsert_stream
-from claimflow.streaming.monitors import admission_counts, confirmed_claims, quality_windows
+from claimflow.streaming.monitors import (
+    FACILITY_DAY,
+    QUALITY_WINDOW,
+    admission_counts,
+    confirmed_claims,
+    quality_windows,
+)
 from claimflow.streaming.runner import Progress, watch_files, watch_table
 from claimflow.views import SILVER_PATH
 
@@ -339,12 +345,12 @@ def stream_monitor(spark: SparkSession, args: Namespace) -> None:
     progress = _progress(args)
     if args.figures == "quality":
         bronze = watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch)
-        stream = progress.publish_changes(quality_windows(bronze), args.output)
+        stream = progress.publish_changes(quality_windows(bronze), args.output, QUALITY_WINDOW)
     elif args.memory_days is None:
         stream = count_admissions(watch_files(spark, args.input, args.files_per_batch), args.output, progress)
     else:
         counts = admission_counts(watch_files(spark, args.input, args.files_per_batch), args.memory_days)
-        stream = progress.publish_changes(counts, args.output)
+        stream = progress.publish_changes(counts, args.output, FACILITY_DAY)
     stream.awaitTermination()
 
 

@@ -46,8 +46,11 @@ def check_gold(silver: DataFrame, gold_path: str) -> DataFrame:
 
     A personal column is no matter of scores, and fails the check at once.
     """
-    require_anonymous_gold(silver.sparkSession, gold_path)
-    totals = silver.agg(F.count("*"), sum_or_zero("billed_amount")).first()
+    steps = [
+        silver.agg(F.count("*"), sum_or_zero("billed_amount")).first,
+        lambda: require_anonymous_gold(silver.sparkSession, gold_path),
+    ]
+    totals, _ = concurrently(silver.sparkSession, steps)
 
     def check(table: GoldTable) -> DataFrame:
         rows = table.read(silver.sparkSession, gold_path).withColumn("key", F.struct(*table.key))

@@ -29,7 +29,7 @@ def count_admissions(hl7_files: DataFrame, path: str, progress: Progress) -> Str
         with materialized(_by_month(batch, utc_date("event_time"))) as events:
             known = _remember(events, f"{progress.checkpoint}/seen_events", batch_id, _months_of(events))
         counts = monitors.daily_counts(known, F.bool_or("is_new").alias("has_changed"))
-        publish_batch(counts.where("has_changed").drop("has_changed"), path, batch_id)
+        publish_batch(counts.where("has_changed").drop("has_changed"), path, batch_id, monitors.FACILITY_DAY)
 
     return progress.for_each_numbered_batch(monitors.counted_events(hl7_files).drop("run_date"), step)
 

@@ -41,7 +41,7 @@ def stream_gold_diagnosis_trends(spark: SparkSession, data_dir: str) -> DataFram
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of arriving claims per day and source, as last published."""
     path, windows = scratch_path(spark, "quality"), monitors.quality_windows(_replay(spark, data_dir, "raw_claims"))
-    _progress(spark).publish_changes(windows, path).awaitTermination()
+    _progress(spark).publish_changes(windows, path, monitors.QUALITY_WINDOW).awaitTermination()
     return read_current(spark, path, monitors.QUALITY_WINDOW)
 
 

@@ -15,10 +15,19 @@ from claimflow.operators.dedup import first_per_key
 from claimflow.operators.layout import spread
 from claimflow.schemas import DELIVERED_FILES, HL7_FILES
 from claimflow.session import SHUFFLE_PARTITIONS, core_count, default_settings
+from claimflow.storage.folders import Location
 from claimflow.storage.scratch import scratch_path
-from claimflow.storage.tables import read_table, replace_partitions, unexpired
+from claimflow.storage.tables import (
+    is_complete,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    unexpired,
+    write_table,
+)
 
 REPLAY_BATCHES = 3
+BATCHES_PER_SNAPSHOT = 100
 
 # Without a watermark a stream's state grows with its feed, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -60,20 +69,42 @@ class Progress:
         """Append each row exactly once to the table at `path`."""
         return self.start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
-    def publish_changes(self, aggregate: DataFrame, path: str) -> StreamingQuery:
-        """After each batch, write the groups that it changed to that batch's own partition of the table at `path`."""
-        writer = aggregate.writeStream.outputMode("update")
-        return self.start(aggregate.sparkSession, writer.foreachBatch(lambda rows, at: publish_batch(rows, path, at)))
+    def publish_changes(self, aggregate: DataFrame, path: str, keys: Sequence[str] = ()) -> StreamingQuery:
+        """After each batch, hand the groups that it changed to `publish_batch`."""
+        writer = aggregate.writeStream.foreachBatch(lambda rows, batch_id: publish_batch(rows, path, batch_id, keys))
+        return self.start(aggregate.sparkSession, writer.outputMode("update"))
 
 
-def publish_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's results as its own partition, which a repeated batch replaces."""
+def publish_batch(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str] = ()) -> None:
+    """Write a batch's results as its own partition, which a repeated batch replaces.
+
+    Given the `keys` of the groups, it now and then stores their current rows beside the table, so that
+    `read_current` never has to go through more than the latest batches.
+    """
     replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"], clustered=True)
+    if keys and (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+        write_table(_last_rows(rows.sparkSession, path, keys), _snapshot_path(path))
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last published row of each group in a table that `publish_changes` writes."""
-    return first_per_key(read_table(spark, path), keys, [F.desc("batch_id")]).drop("batch_id")
+    """The last published row of each group in a table that `publish_batch` writes."""
+    return _last_rows(spark, path, keys).drop("batch_id")
+
+
+def _snapshot_path(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshot"
+
+
+def _last_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    if is_complete(spark, _snapshot_path(path)):
+        rows = read_table(spark, _snapshot_path(path))
+        covered = rows.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        batches = (int(name.partition("=")[2]) for name in Location(spark, path).names() if "=" in name)
+        later = read_partitions(spark, path, "batch_id", [batch for batch in batches if batch > covered])
+        rows = rows if later is None else rows.unionByName(later)
+    else:
+        rows = read_table(spark, path)
+    return first_per_key(rows, keys, [F.desc("batch_id")])
 
 
 def watch_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

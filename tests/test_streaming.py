@@ -14,7 +14,7 @@ from claimflow.sources.dataset import input_path
 from claimflow.storage.tables import quarantine_path, read_table
 from claimflow.streaming import lasting, layers, monitors, runner
 from claimflow.streaming.runner import Progress, read_current, replay_table, watch_table
-from tests.builders import RUN_DATE, arrow_table, claim, claim_file, day, message
+from tests.builders import RUN_DATE, arrow_table, claim, claim_file, day, frame, message
 from tests.compare import pick
 from tests.faults import stop_at
 
@@ -171,3 +171,12 @@ def test_a_lasting_match_comes_once_whichever_side_is_first(spark, bronze, files
             run()
         run()
     assert pick(read_table(spark, path), "claim_id", "days_after") == [("early", 7), ("late", 1)]
+
+
+def test_current_figures_are_read_from_a_snapshot_and_the_batches_since(spark, path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
+    for batch_id, key in enumerate("abbca"):
+        runner.publish_batch(frame(spark, "key string, value int", [(key, batch_id)]), path, batch_id, ["key"])
+    current = read_current(spark, path, ["key"])
+    assert pick(current, "key", "value") == [("a", 4), ("b", 2), ("c", 3)]
+    assert [file.split("/")[-2] for file in current.inputFiles() if "batch_id=" in file] == ["batch_id=4"]
