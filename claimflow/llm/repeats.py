@@ -138,7 +138,7 @@ def _distinct_pieces(texts: DataFrame, spans: DataFrame, length: int) -> DataFra
     )
     request = F.struct("digest", "key", "copies", "heavy", "source.start", "count")
     requests = distinct.groupBy(F.col("source.text_id").alias("text_id")).agg(F.collect_list(request).alias("wanted"))
-    asked = texts.join(requests.hint("merge"), "text_id").select("data", "wanted")
+    asked = texts.join(requests.hint("merge"), "text_id").select("text_id", "data", "wanted")
     return asked.mapInArrow(partial(_copy_pieces, length), _PIECES)
 
 
@@ -179,7 +179,7 @@ def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarr
 
 
 def _copy_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in map(_once_each, batches):
         data, offsets = bytes_of(batch["data"])
         digest, key, copies, heavy, start, count = batch["wanted"].flatten().flatten()
         begins = offsets[pc.list_parent_indices(batch["wanted"]).to_numpy()] + start.to_numpy()
@@ -211,7 +211,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     """Pieces that come sorted by key, regrouped into about `shard_bytes` at a time without parting a key."""
     held = None
     for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
+        held = _once_each(batch if held is None else pa.concat_batches([held, batch]))
         keys, (_, offsets) = held["key"].to_numpy(), bytes_of(held["data"])
         changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         begin = 0
@@ -223,6 +223,12 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield held
 
 
+def _once_each(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each `text_id`. The rows of a repeated document all answer the same request."""
+    _, firsts = np.unique(rows["text_id"].dictionary_encode().indices.to_numpy(), return_index=True)
+    return rows if len(firsts) == rows.num_rows else rows.take(firsts)
+
+
 def _merged(runs: DataFrame) -> DataFrame:
     """Each text's `runs`, joined where they touch. With starts and ends sorted apart, a gap is a start past an end."""
     starts, ends = F.col("starts"), F.col("ends")

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from claimflow.llm.repeats import find_repeats, remove_repeats
 from claimflow.llm.suffix_array import COVER, PERIOD, SuffixSorter
+from tests.compare import pick
 from tests.llm import brute_force
 from tests.llm.helpers import assert_clashes_intact, documents, prose, with_clashes
 
@@ -57,6 +59,13 @@ def test_a_passage_in_most_documents_is_split_without_loss(spark, length):
     assert_equals_brute_force(spark, list(enumerate(texts)), length, shard_bytes=1500)
 
 
+def test_one_row_repeated_many_times_is_sorted_once(spark):
+    text = prose(1, 100)
+    crowd = spark.range(50_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    result = find_repeats(crowd.union(documents(spark, [(1, f"<{text}>")]).drop("source")), shard_bytes=2**26)
+    assert pick(result.groupBy("kept_bytes").count(), "kept_bytes", "count") == [(b"", 50_000), (b"<>", 1)]
+
+
 def test_removal_keeps_texts_valid_and_drops_emptied_rows(spark, any_size):
     shared = prose(1, 100)
     rows = [(1, f"aé{shared}éb"), (2, f"cĩ{shared}èd"), (3, shared), (4, None), (5, ""), (6, prose(2, 100))]
