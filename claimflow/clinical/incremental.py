@@ -89,15 +89,17 @@ class ClinicalTables:
 
             def merge_visits_and_patients() -> Changes:
                 visits = self._merge("visits", encounters.visits_of(kept), removed=displaced)
-                return {"visits": visits, "patients": self._merge_patients(rivals.select("patient_id").dropna())}
+                return {"visits": visits, "patients": self._merge_patients(rivals)}
 
             of_diagnoses, of_others = concurrently(self.spark, [merge_diagnoses, merge_visits_and_patients])
             return of_diagnoses | of_others
 
-    def _merge_patients(self, concerned: DataFrame) -> Counter[str]:
+    def _merge_patients(self, settled: DataFrame) -> Counter[str]:
+        """Describe anew every patient whom the `settled` deliveries name."""
+        concerned = settled.select("patient_id").dropna().distinct()
         visits = with_keys(self.read("visits"), concerned, ["patient_id"])
         messages = with_keys(self.read("deliveries"), concerned, ["patient_id"]).join(visits, "file_id", "left_semi")
-        gone = concerned.distinct().join(visits.select("patient_id").distinct(), "patient_id", "left_anti")
+        gone = concerned.join(visits.select("patient_id").distinct(), "patient_id", "left_anti")
         return self._merge("patients", encounters.patients_of(messages), removed=gone)
 
     def _merge(self, name: str, rows: DataFrame, order: Columns = (), removed: DataFrame | None = None) -> Counter[str]:
