@@ -17,6 +17,8 @@ from claimflow.llm.resources import limit_arrow_batches
 PART_TURNS = 512
 PART_BYTES = 2**20
 
+_UNNUMBERED_BLOCK = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -64,12 +66,12 @@ def format_chats(
     part_turns: int = PART_TURNS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as rows of `conv_id`, `part`, `text` and `loss_spans`.
+    """Rows of `conv_id`, `turn`, `role` and `text` as rows of `conv_id`, `part`, `is_whole`, `text` and `loss_spans`.
 
     The loss mask has one span for the text of each turn of the `loss_roles`: a `start` and an exclusive
-    `end`, in UTF-8 bytes of `text`. A conversation is usually one row. It starts a new one at each
-    multiple of `part_turns` in its turn numbers and after every `part_bytes` bytes, so that many tasks
-    share a huge one; the texts, in the order of `part`, then join to the whole. A turn is never cut.
+    `end`, in UTF-8 bytes of `text`. A conversation is usually one row, which `is_whole`. It starts a new one
+    at each multiple of `part_turns` in its turn numbers and after every `part_bytes` bytes, so that many
+    tasks share a huge one; the texts, in the order of `part`, then join to the whole. A turn is never cut.
 
     Turns are ordered by number, null last, and ties by role and text; repeated rows are all written. A null
     role or text is empty, and the rows with a null `conv_id` are one conversation. Other columns are
@@ -77,12 +79,14 @@ def format_chats(
     """
     limit_arrow_batches(turns.sparkSession)
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    block = F.struct(F.col("turn").isNull().alias("unnumbered"), F.floor(F.col("turn") / part_turns).alias("number"))
+    block = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_UNNUMBERED_BLOCK))
     rows = turns.select("conv_id", block.alias("block"), "turn", role.alias("role"), text.alias("text"))
+    rows = rows.withColumn("is_turn", F.lit(True)).unionByName(_only_blocks(rows), allowMissingColumns=True)
 
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.markers))
-    so_far = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    before = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
+    in_order = Window.partitionBy("conv_id", "block").orderBy("is_turn", F.asc_nulls_last("turn"), "role", "text")
+    before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_last = F.lead("is_turn").over(in_order).isNull()
     turn = F.struct(
         "before",
         template.escaped(F.col("role")).alias("role"),
@@ -90,18 +94,27 @@ def format_chats(
         F.col("role").isin(*loss_roles).alias("is_trained"),
     )
     parts = (
-        rows.withColumn("before", before)
+        rows.withColumns({"before": F.coalesce(before, F.lit(0)), "is_last": is_last})
         .groupBy("conv_id", "block", F.floor(F.col("before") / part_bytes).alias("piece"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("is_turn"), turn))).alias("turns"),
+            (F.bool_or(~F.col("is_turn")) & F.bool_or("is_last")).alias("is_whole"),
+        )
     )
 
     @F.arrow_udf("struct<text: string, loss_spans: array<struct<start: long, end: long>>>")
     def assemble(conversations: pa.Array) -> pa.Array:
         return _assembled(conversations, template)
 
-    part = F.struct("block.unnumbered", "block.number", "piece")
-    chats = parts.select("conv_id", part.alias("part"), assemble("turns").alias("chat"))
-    return chats.select("conv_id", "part", "chat.*")
+    part = F.struct("block", "piece")
+    chats = parts.select("conv_id", part.alias("part"), "is_whole", assemble("turns").alias("chat"))
+    return chats.select("conv_id", "part", "is_whole", "chat.*")
+
+
+def _only_blocks(rows: DataFrame) -> DataFrame:
+    """A note for each block that holds all of its conversation. It rides in the turns' shuffle, which saves a join."""
+    extents = rows.groupBy("conv_id").agg(F.min("block").alias("block"), F.max("block").alias("last_block"))
+    return extents.where("block = last_block").select("conv_id", "block", F.lit(False).alias("is_turn"))
 
 
 def _assembled(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:

@@ -21,8 +21,9 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
     """Counts and SHA-256 digests per conversation, from the output of `format_chats` alone.
 
     `turns_sha256` covers the role, a line break, the text and a line break of every parsed turn.
-    `loss_chars` and `loss_sha256` cover the unescaped text under the mask. A digest has to read its bytes
-    in order, so a conversation's parts stream through one task, which holds one batch at a time.
+    `loss_chars` and `loss_sha256` cover the unescaped text under the mask. A conversation of one row is
+    read where it lies. A digest has to read its bytes in order, so the parts of a longer one stream through
+    one task, which holds one batch at a time.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_FIGURES)])
     arrow_schema = to_arrow_schema(schema)
@@ -34,7 +35,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE)
         while rows := list(islice(audits, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    divided = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted.where("is_whole").unionByName(divided)
     return ordered.select("conv_id", "text", "loss_spans").mapInArrow(read_back, schema)
 
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -45,6 +46,16 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     }
 
 
+def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [0, 8], 3: [8, 9], 4: [None, None], 5: [0, None], 6: range(7), None: [-1]}
+    rows = [(conv_id, turn, "assistant", "yes") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_chats(frame(spark, rows, TURNS), part_turns=8, part_bytes=100)
+    flags = Counter((part.conv_id, part.is_whole) for part in formatted.collect())
+    assert flags == {(whole, True): 1 for whole in (1, 3, 4, None)} | {(divided, False): 2 for divided in (2, 5, 6)}
+    audited = Counter((row.conv_id, row.n_turns) for row in audit_chats(formatted).collect())
+    assert audited == {(conv_id, len(turns)): 1 for conv_id, turns in numbers.items()}
+
+
 def test_no_rows_give_no_rows(spark):
     assert audit_chats(format_chats(frame(spark, [], TURNS))).collect() == []
 
