@@ -6,17 +6,21 @@ import json
 
 from pyspark.sql import SparkSession
 
-from claimflow.gold.publish import rebuild_gold, refresh_gold
+from claimflow.gold.publish import GOLD_TABLES, GoldTable, rebuild_gold, refresh_gold
 from claimflow.storage.folders import Location
 from claimflow.storage.partitioned import Change, Partition, PartitionedTable, net_effect
 
 
 class Backlog:
-    """A note beside the gold tables. While it is missing or torn, every month is taken to have changed."""
+    """A note beside the gold tables. While it is missing or torn, every month is taken to have changed.
 
-    def __init__(self, spark: SparkSession, gold_path: str):
-        self._gold_path = gold_path
-        self._note = Location(spark, f"{gold_path.rstrip('/')}_backlog.json")
+    A writer that keeps `only` one table current has a note of its own, beside that table.
+    """
+
+    def __init__(self, spark: SparkSession, gold_path: str, only: GoldTable | None = None):
+        self._gold_path = gold_path.rstrip("/")
+        self._tables = [only] if only else GOLD_TABLES
+        self._note = Location(spark, f"{only.path(gold_path) if only else self._gold_path}_backlog.json")
 
     def add(self, change: Change) -> None:
         if (months := self._read()) is not None:
@@ -29,9 +33,9 @@ class Backlog:
     def work_off(self, silver: PartitionedTable) -> None:
         """Refresh the noted months of gold, or rebuild it if they are not known."""
         if (months := self._read()) is None:
-            rebuild_gold(silver.read(), self._gold_path)
+            rebuild_gold(silver.read(), self._gold_path, self._tables)
         elif any(months.values()):
-            refresh_gold(silver.change_of(**months), self._gold_path)
+            refresh_gold(silver.change_of(**months), self._gold_path, self._tables)
         self.clear()
 
     def _read(self) -> dict[str, frozenset[Partition]] | None:

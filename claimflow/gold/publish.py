@@ -90,9 +90,9 @@ DIAGNOSIS_TRENDS = GoldTable(
 GOLD_TABLES = (CLAIMS_SUMMARY, PROVIDER_SCORECARD, DIAGNOSIS_TRENDS)
 
 
-def rebuild_gold(silver: DataFrame, gold_path: str) -> None:
+def rebuild_gold(silver: DataFrame, gold_path: str, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
     """Write each gold table in full to its own folder under `gold_path`. `silver` is read once per table."""
-    concurrently(silver.sparkSession, [partial(table.rebuild, silver, gold_path) for table in GOLD_TABLES])
+    concurrently(silver.sparkSession, [partial(table.rebuild, silver, gold_path) for table in tables])
 
 
 def refresh_gold(change: Change, gold_path: str, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:

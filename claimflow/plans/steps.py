@@ -19,7 +19,7 @@ from claimflow.gold.publish import rebuild_gold
 from claimflow.plans.lake import Lake
 from claimflow.quality.checks import QualityError
 from claimflow.quality.gold_suite import check_gold
-from claimflow.quality.report import GOLD_THRESHOLD, failed_rules, publish_results, score_of
+from claimflow.quality.report import GOLD_THRESHOLD, failed_rules, passes_gate, publish_results, score_of
 from claimflow.quality.suites import DEFAULT_LIMITS, Limits, run_suite
 from claimflow.session import concurrently
 from claimflow.silver.claims import new_field_columns, silver_claims
@@ -83,13 +83,11 @@ def load_batch(
     silver = read_table(spark, lake.silver)
     limits = policy.limits if policy.limits_whole_table else replace(policy.limits, batch_rows=profile.rows)
     on_silver = run_suite(silver, "silver", limits).collect()
-    passes = score_of(on_silver) >= policy.threshold
+    passes = passes_gate(on_silver, policy.threshold)
     on_gold: list[Row] = []
     try:
         if passes:
             on_gold = _load_gold(silver, lake, backlog)
-        else:
-            log.warning("gold is held back: silver scored %s (%s)", score_of(on_silver), failed_rules(on_silver))
     finally:
         publish_results(spark, on_bronze + on_silver + on_gold, report_path)
     if failed := failed_rules(on_gold):

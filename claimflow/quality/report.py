@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from html import escape
@@ -17,6 +18,8 @@ from claimflow.silver.claims import silver_claims
 from claimflow.storage.folders import Location
 from claimflow.storage.tables import read_table, store
 
+log = logging.getLogger(__name__)
+
 # The least percentage of silver rules that must pass for gold to be loaded.
 GOLD_THRESHOLD = 90.0
 
@@ -102,6 +105,14 @@ def require_gold_quality(results: DataFrame, threshold: float = GOLD_THRESHOLD)
         )
 
 
+def passes_gate(on_silver: Sequence[Row], threshold: float) -> bool:
+    """Whether enough of the silver rules passed for gold to be loaded. If not, a warning names the others."""
+    passes = score_of(on_silver) >= threshold
+    if not passes:
+        log.warning("gold is held back: silver scored %s (%s)", score_of(on_silver), failed_rules(on_silver))
+    return passes
+
+
 def require_all_passed(results: DataFrame) -> None:
     """Fail, naming them, if any rules failed."""
     if failed := failed_rules(results.collect()):

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimflow.bronze.landing import CLAIM_FEED, Feed, land_files
+from claimflow.gold.backlog import Backlog
 from claimflow.gold.publish import DIAGNOSIS_TRENDS
+from claimflow.quality.report import passes_gate
+from claimflow.quality.suites import Limits, run_suite
 from claimflow.session import concurrently
 from claimflow.silver.claims import silver_claims
-from claimflow.silver.load import MergeMode, keep_rejects, merge_batch
-from claimflow.storage.partitioned import OnChange
+from claimflow.silver.load import MergeMode, keep_rejects, merge_batch, silver_table
+from claimflow.storage.partitioned import Change, OnChange
 from claimflow.storage.tables import quarantine_path
 from claimflow.streaming.runner import Progress
 
+# The size of a stream's batch follows its trigger, and says nothing about the feed.
+_ANY_VOLUME = Limits(min_rows=0, max_rows=None)
+
 
 def land_stream(files: DataFrame, bronze_path: str, progress: Progress, feed: Feed = CLAIM_FEED) -> StreamingQuery:
     """Land files in bronze as they arrive, each exactly once."""
@@ -37,6 +43,20 @@ def upsert_stream(
     return progress.for_each_numbered_batch(bronze, step)
 
 
-def trends_stream(bronze: DataFrame, silver_path: str, gold_path: str, progress: Progress) -> StreamingQuery:
-    """Keep silver current, and after each batch recompute the diagnosis trends of the months that it touched."""
-    return upsert_stream(bronze, silver_path, progress, lambda change: DIAGNOSIS_TRENDS.refresh(change, gold_path))
+def trends_stream(
+    bronze: DataFrame, silver_path: str, gold_path: str, progress: Progress, threshold: float | None = None
+) -> StreamingQuery:
+    """Keep silver current, and after each batch recompute the diagnosis trends of the months that it touched.
+
+    With a `threshold`, the trends stay as they are while under that percentage of the silver rules pass. The
+    first batch after which enough of them do brings all months up to date that were touched meanwhile.
+    """
+
+    def follow(change: Change) -> None:
+        spark = change.table.sparkSession
+        backlog = Backlog(spark, gold_path, only=DIAGNOSIS_TRENDS)
+        backlog.add(change)
+        if threshold is None or passes_gate(run_suite(change.table, "silver", _ANY_VOLUME).collect(), threshold):
+            backlog.work_off(silver_table(spark, silver_path))
+
+    return upsert_stream(bronze, silver_path, progress, follow)

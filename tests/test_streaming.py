@@ -85,6 +85,21 @@ def test_trends_take_back_a_moved_claim_after_a_stop_between_silver_and_gold(spa
     assert pick(DIAGNOSIS_TRENDS.read(spark, gold_path), "month", "claim_count", "total_cost") == [(3, 2, 200.0)]
 
 
+def test_poor_silver_holds_the_trends_back_until_it_is_corrected(spark, bronze, progress, tmp_path):
+    silver_path, gold_path = str(tmp_path / "silver"), str(tmp_path / "gold")
+
+    def trends_after(*claims):
+        bronze.deliver(*claims)
+        layers.trends_stream(bronze.stream, silver_path, gold_path, progress, threshold=90).awaitTermination()
+        return pick(DIAGNOSIS_TRENDS.read(spark, gold_path), "month", "claim_count")
+
+    poor = claim("B", billed_amount="2000000", diagnosis_code="UNK")
+    assert trends_after(claim("A")) == [(3, 1)]
+    assert trends_after(poor, claim("C", service_date="2025-01-15")) == [(3, 1)]
+    assert read_table(spark, silver_path).count() == 3
+    assert trends_after(claim("B", _ingested_at="2025-04-01")) == [(1, 1), (3, 2)]
+
+
 def test_late_rows_reopen_their_window_and_only_changed_windows_are_published(spark, bronze, progress, path):
     def run():
         progress.publish_changes(monitors.quality_windows(bronze.stream), path).awaitTermination()
