@@ -16,6 +16,7 @@ from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, claim_fe
 from claimflow.bronze.retention import RETENTION_MONTHS, expire_days, purge_expired
 from claimflow.clinical.incremental import ClinicalTables
 from claimflow.clinical.patients import load_patients
+from claimflow.erasure.clinical import erase_clinical_rows, erase_messages
 from claimflow.erasure.files import files_naming
 from claimflow.erasure.layers import erase_patients
 from claimflow.functions.parsing import ISO_DATE
@@ -308,10 +309,19 @@ def incremental(spark: SparkSession, args: Namespace) -> None:
         require_gold_quality(read_report(spark, lake.quality_report(run)), args.threshold)
 
 
-@command("requests", "bronze", "silver", "gold")
+@command("requests", "bronze", "silver", "gold", "rejected")
 def erase(spark: SparkSession, args: Namespace) -> None:
-    """Erase the patients who asked for it from the stored claims of all layers."""
-    erase_patients(read_table(spark, args.requests, schemas.ERASURE_REQUESTS), args.bronze, args.silver, args.gold)
+    """Erase the patients who asked for it from the stored claims of all layers, rejected ones included."""
+    requests = read_table(spark, args.requests, schemas.ERASURE_REQUESTS)
+    erase_patients(requests, args.bronze, args.silver, args.gold, args.rejected)
+
+
+@command("requests", "lake")
+def erase_clinical(spark: SparkSession, args: Namespace) -> None:
+    """Erase the patients who asked for it from a lake's HL7 segments and clinical tables."""
+    requests, lake = read_table(spark, args.requests, schemas.ERASURE_REQUESTS), Lake(args.lake)
+    erase_clinical_rows(requests, lake.clinical)
+    erase_messages(requests, lake.bronze_hl7)
 
 
 @command("requests", "input", "output", *FILE_OPTIONS)
@@ -329,12 +339,12 @@ def stream_bronze(spark: SparkSession, args: Namespace) -> None:
     land_stream(files, args.output, _progress(args), FEEDS[args.feed]).awaitTermination()
 
 
-@command("input", "trends", *STREAM_OPTIONS)
+@command("input", "trends", "threshold", *STREAM_OPTIONS)
 def stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Keep silver current from a bronze table that grows."""
     bronze = watch_table(spark, args.input, schemas.BRONZE_CLAIMS, args.files_per_batch)
     if args.trends:
-        trends_stream(bronze, args.output, args.trends, _progress(args)).awaitTermination()
+        trends_stream(bronze, args.output, args.trends, _progress(args), args.threshold).awaitTermination()
     else:
         upsert_stream(bronze, args.output, _progress(args)).awaitTermination()
 

@@ -26,6 +26,7 @@ from claimflow.session import concurrently
 from claimflow.sources.csv_files import bad_csv_lines
 from claimflow.sources.files import spread_files
 from claimflow.storage.keyed import KeyedTable
+from claimflow.storage.partitioned import PartitionedTable
 from claimflow.storage.scratch import materialized
 from claimflow.storage.tables import append_new_rows, read_table, table_exists
 
@@ -50,6 +51,11 @@ class ClinicalTables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.path}/{name}").drop(_MONTH)
 
+    def with_patient_ids(self) -> list[PartitionedTable]:
+        """Those of the four tables and the table of deliveries that have been written."""
+        tables = (PartitionedTable(self.spark, f"{self.path}/{name}", [_MONTH]) for name in (*TABLES, "deliveries"))
+        return [table for table in tables if table.exists()]
+
     def load(self, hl7_files: DataFrame, lab_files: DataFrame, diagnosis_codes: DataFrame) -> Changes:
         """Merge the files that no earlier run loaded. Returns each table's inserted, updated and removed rows."""
         steps = [lambda: self.load_messages(hl7_files, diagnosis_codes), lambda: self.load_labs(lab_files)]

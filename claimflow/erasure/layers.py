@@ -1,4 +1,4 @@
-"""Erasing patients from the stored bronze, silver and gold claims."""
+"""Erasing patients from the stored bronze, silver and gold claims, and from the rejected ones."""
 
 from __future__ import annotations
 
@@ -16,19 +16,22 @@ from claimflow.gold.publish import CLAIMS_SUMMARY, DIAGNOSIS_TRENDS, PROVIDER_SC
 from claimflow.operators.lookup import join_lookup
 from claimflow.operators.upsert import without_keys
 from claimflow.silver.claims import SILVER_COLUMNS, new_field_columns, silver_claims
-from claimflow.silver.load import silver_table
+from claimflow.silver.load import REJECTS_PARTITION, silver_table
 from claimflow.storage.partitioned import PartitionedTable
 from claimflow.storage.scratch import materialized
-from claimflow.storage.tables import read_all_files, read_table
+from claimflow.storage.tables import quarantine_path, read_all_files, read_table
 
 log = logging.getLogger(__name__)
 
 
-def erase_patients(requests: DataFrame, bronze_path: str, silver_path: str, gold_path: str) -> None:
+def erase_patients(
+    requests: DataFrame, bronze_path: str, silver_path: str, gold_path: str, rejected_path: str | None = None
+) -> None:
     """Rewrite the partitions that hold rows of the requesting patients without them, expired days included.
 
     Bronze also loses the rows without a patient that share a claim id with an erased one. Each claim
-    concerned is settled anew from its remaining versions, and gold follows in the months concerned.
+    concerned is settled anew from its remaining versions, and gold follows in the months concerned. The
+    rejected claims, by default beside silver, lose the same rows as bronze.
 
     Bronze goes last, because it tells which claims are concerned. So an erasure that was stopped is finished
     by running it again, and a repeated one changes nothing. Feeds may go on sending a patient's claims, so
@@ -36,8 +39,9 @@ def erase_patients(requests: DataFrame, bronze_path: str, silver_path: str, gold
     """
     spark = requests.sparkSession
     bronze, silver = PartitionedTable(spark, bronze_path, ["ingest_date"]), silver_table(spark, silver_path)
-    bronze.recover()
-    silver.recover()
+    rejects = PartitionedTable(spark, rejected_path or quarantine_path(silver_path), [REJECTS_PARTITION])
+    for table in (bronze, silver, rejects):
+        table.recover()
     with ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
@@ -45,13 +49,11 @@ def erase_patients(requests: DataFrame, bronze_path: str, silver_path: str, gold
 
         people = stored(requesting_patients(requests).select("person", F.lit(True).alias("has_asked")))
         versions, claims = read_all_files(spark, bronze_path), silver.read()
-        named = join_lookup(versions.withColumn("person", person()), people, "person", "left")
         # Silver outlives the days that bronze keeps, so it may know claims that bronze does not.
-        their_claims = join_lookup(claims.withColumn("person", person()), people, "person").select("claim_id")
-        ids = stored(named.where("has_asked").select("id").union(their_claims).dropna().distinct())
-        marked = join_lookup(named, ids.withColumn("is_concerned", F.lit(True)), "id", "left")
-        is_nameless_twin = F.col("is_concerned") & F.col("person").isNull() & (F.col("id") != "")
-        marked = marked.withColumn("is_erased", (F.col("has_asked") | is_nameless_twin).eqNullSafe(True))
+        their_claims = _with_requests(claims, people).where("has_asked").select("claim_id")
+        their_versions = _with_requests(versions, people).where("has_asked").select("id")
+        ids = stored(their_versions.union(their_claims).dropna().distinct())
+        marked = _marked(versions, people, ids)
         involved = stored(marked.where("is_erased OR is_concerned"))
 
         remaining = stored(_settled(involved.where("NOT is_erased").select(versions.columns), claims))
@@ -60,11 +62,22 @@ def erase_patients(requests: DataFrame, bronze_path: str, silver_path: str, gold
         changed = stored(remaining.exceptAll(as_stored))
         silver.merge(changed, removed=gone, on_change=lambda change: refresh_gold(change, gold_path))
 
+        if rejects.exists():
+            refused = rejects.read()
+            judged = _marked(refused, people, ids)
+            months = rejects.partitions_of(judged.where("is_erased"))
+            rejects.rewrite(months, judged.where(rejects.within(months) & ~F.col("is_erased")).select(refused.columns))
+
         days = bronze.partitions_of(involved.where("is_erased"))
         forget_sizes(spark, bronze_path, (day for (day,) in days))
         bronze.rewrite(days, marked.where(bronze.within(days) & ~F.col("is_erased")).select(versions.columns))
-    for folder in bronze.leftovers() + silver.leftovers():
-        log.warning("%s is left from a stopped write and may hold erased rows: delete it", folder)
+    warn_of_leftovers(bronze, silver, rejects)
+
+
+def warn_of_leftovers(*tables: PartitionedTable) -> None:
+    for table in tables:
+        for folder in table.leftovers():
+            log.warning("%s is left from a stopped write and may hold erased rows: delete it", folder)
 
 
 def layer_sizes(spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str) -> DataFrame:
@@ -91,6 +104,17 @@ def layer_sizes(spark: SparkSession, bronze_path: str, silver_path: str, gold_pa
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_requests(rows: DataFrame, people: DataFrame) -> DataFrame:
+    return join_lookup(rows.withColumn("person", person()), people, "person", "left")
+
+
+def _marked(versions: DataFrame, people: DataFrame, ids: DataFrame) -> DataFrame:
+    """Delivered versions of claims, each with whether it `is_erased` and whether its claim `is_concerned`."""
+    marked = join_lookup(_with_requests(versions, people), ids.withColumn("is_concerned", F.lit(True)), "id", "left")
+    is_nameless_twin = F.col("is_concerned") & F.col("person").isNull() & (F.col("id") != "")
+    return marked.withColumn("is_erased", (F.col("has_asked") | is_nameless_twin).eqNullSafe(True))
+
+
 def _settled(versions: DataFrame, silver: DataFrame) -> DataFrame:
     """The claims of these bronze rows with all of silver's columns, also those that it has gained."""
     gained = {name: kind for name, kind in silver.dtypes if name not in SILVER_COLUMNS and name in versions.columns}

@@ -23,6 +23,7 @@ from claimflow.storage.tables import append_new_rows
 log = logging.getLogger(__name__)
 
 SILVER_PARTITIONS = ("service_year", "service_month")
+REJECTS_PARTITION = "ingest_month"
 
 
 class MergeMode(StrEnum):
@@ -91,7 +92,7 @@ def keep_rejects(bronze: DataFrame, path: str, date_layout: str = ISO_DATE) -> N
     Equal rows of different files, or of different batches of a stream, are told apart by those columns.
     """
     rejects = rejected_rows(bronze, date_layout, [name for name in ("file_id", "batch_id") if name in bronze.columns])
-    append_new_rows(rejects.withColumn("ingest_month", month_code("ingest_date")), path, "ingest_month")
+    append_new_rows(rejects.withColumn(REJECTS_PARTITION, month_code("ingest_date")), path, REJECTS_PARTITION)
 
 
 def merge_actions(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,16 +2,20 @@
 
 import pytest
 
+from claimflow.bronze.landing import HL7_FEED, land_files
 from claimflow.bronze.retention import expire_days
+from claimflow.clinical.incremental import TABLES, ClinicalTables
 from claimflow.erasure import layers
+from claimflow.erasure.clinical import erase_clinical_rows, erase_messages
 from claimflow.erasure.files import files_naming
 from claimflow.gold.publish import GOLD_TABLES, rebuild_gold
-from claimflow.schemas import ERASURE_REQUESTS
-from claimflow.silver.load import load_silver
+from claimflow.schemas import DIAGNOSIS_CODES, ERASURE_REQUESTS
+from claimflow.silver.load import keep_rejects, load_silver
 from claimflow.sources.files import all_files
+from claimflow.sources.hl7_messages import message_segments
 from claimflow.storage import partitioned
-from claimflow.storage.tables import read_table, write_table
-from tests.builders import RUN_DATE, bronze_of, claim, data_files, day, files_of, frame, silver_of
+from claimflow.storage.tables import quarantine_path, read_table, write_table
+from tests.builders import LAB_HEADER, RUN_DATE, bronze_of, claim, data_files, day, files_of, frame, message, silver_of
 from tests.compare import assert_same_rows, pick
 from tests.faults import stop_at
 
@@ -22,11 +26,15 @@ def test_a_stopped_erasure_ends_as_a_rebuild_from_the_remaining_rows(spark, tmp_
         claim("A", patient_id=" p9", service_date="2025-01-15", ingest_date=day("2020-01-01")),
         claim("A", patient_id=None, _ingested_at="2020-01-01"),
         claim("B", patient_id="P9"),
+        claim("D", patient_id="p9", status="VOID"),
+        claim("D", patient_id=None, status="VOID"),
     ]
     kept = [claim("B", _ingested_at="2020-01-01"), *[claim("C", service_date="2024-05-05", patient_id=" ")] * 2]
+    kept += [claim("E", patient_id=None, status="VOID")] * 2
     bronze, silver, gold = paths = [str(tmp_path / name) for name in ("bronze", "silver", "gold")]
     write_table(bronze_of(spark, *erased, *kept), bronze, ["ingest_date"])
     load_silver(read_table(spark, bronze), silver)
+    keep_rejects(read_table(spark, bronze), quarantine_path(silver))
     rebuild_gold(read_table(spark, silver), gold)
     expire_days(spark, bronze, day("2026-01-01"))
     may = data_files(f"{gold}/claims_summary/service_month=2024-05-01")
@@ -39,6 +47,7 @@ def test_a_stopped_erasure_ends_as_a_rebuild_from_the_remaining_rows(spark, tmp_
     layers.erase_patients(requests, *paths)
     assert_same_rows(read_table(spark, bronze), bronze_of(spark, *kept))
     assert_same_rows(read_table(spark, silver), silver_of(spark, *kept))
+    assert pick(read_table(spark, quarantine_path(silver)), "id") == ["E", "E"]
     for table in GOLD_TABLES:
         assert_same_rows(table.read(spark, gold), table.build(silver_of(spark, *kept)))
     assert may < data_files(gold)
@@ -50,6 +59,36 @@ def test_a_stopped_erasure_ends_as_a_rebuild_from_the_remaining_rows(spark, tmp_
     assert data_files(tmp_path) == written
 
 
+@pytest.mark.slow
+def test_messages_and_clinical_rows_are_erased_and_a_later_run_does_not_bring_them_back(spark, tmp_path):
+    segments, tables = str(tmp_path / "segments"), ClinicalTables(spark, str(tmp_path / "clinical"))
+    sent = (message(patient="p9"), message(patient="P9", time="20240101080000"), message(), message("A08", patient=""))
+    messages = files_of(spark, *sent)
+    results = [f"R-{patient},{patient},GLU,5,mmol/L,4,6,2025-03-01T08:00:00," for patient in ("P1", "P9")]
+
+    def run():
+        land_files(messages, HL7_FEED, segments)
+        tables.load(messages, files_of(spark, "\n".join([LAB_HEADER, *results])), frame(spark, DIAGNOSIS_CODES, []))
+
+    run()
+    requests = frame(spark, ERASURE_REQUESTS, [(1, "P9 ", RUN_DATE), (2, "", RUN_DATE)])
+    with stop_at(partitioned, "replace_partitions"):
+        erase_messages(requests, segments)
+    erase_messages(requests, segments)
+    erase_clinical_rows(requests, tables.path)
+    run()
+    assert_same_rows(read_table(spark, segments), message_segments(messages.where("file_id > 2")))
+    assert {name: pick(tables.read(name), "patient_id") for name in TABLES} == {name: ["P1"] for name in TABLES}
+    assert pick(tables.read("deliveries"), "file_id") == [3, 4]
+
+
+def test_tables_that_were_never_written_are_skipped(spark, tmp_path, path):
+    requests = frame(spark, ERASURE_REQUESTS, [(1, "P9", RUN_DATE)])
+    erase_messages(requests, path)
+    erase_clinical_rows(requests, path)
+    assert not any(tmp_path.iterdir())
+
+
 def test_a_mention_is_the_whole_id_in_any_case(spark):
     asking = [(1, "p1", RUN_DATE), (2, "P1", day("2025-03-09")), (3, "A.A", RUN_DATE), (4, "file-2", RUN_DATE)]
     files = all_files({"feed": files_of(spark, 'P1|p1_"P12" XP1 {"P1', None, "a.a.a aba")})
