@@ -1,11 +1,11 @@
 """Near-duplicate vectors, by range search in a robust-pruned graph.
 
-1. Identical vectors become one node with a weight. If a mass of near copies would fill several graphs, the
-   links inside its tight ball are counted by the triangle inequality (`vector_masses`), and not searched for.
-2. The nodes are dealt into overlapping cluster shards, and a task builds the graph of each slice of a shard.
-3. Every node's adjacency lists from its shards are united.
-4. Within a shard every node searches every slice, and what it finds is verified in double precision. A task
-   returns counts and a spanning forest, never the pairs; a pair counts in the first shard that has both ends.
+1. Identical vectors become one node with a weight, and with a sketch of one byte a component.
+2. The sketches are dealt into overlapping cluster shards. If a mass of near copies would fill several graphs,
+   the links inside its tight ball are counted by the triangle inequality, and not searched for.
+3. A task builds the graph of each slice of a shard, and every node's adjacency lists are united.
+4. Within a shard every node searches every slice, in a range widened by the sketches' error. What it finds is
+   verified on the whole vectors in double precision. Tasks return counts and a spanning forest, never pairs.
 5. The links of a sample of nodes are counted by brute force against all nodes. If the search found too few
    of them, it is repeated with more overlap and a wider beam.
 """
@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,41 +22,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.arrays import lists_of, unite
 from claimflow.llm.columns import wide_hash
-from claimflow.llm.proximity_graph import NONE, Graph, dots, padded_rows
 from claimflow.llm.resources import limit_arrow_batches, store
-from claimflow.llm.vector_masses import ball_of, mass_centres
-from claimflow.llm.vector_shards import NO_BALL, cluster_shards, matrix_of, unit_vectors
+from claimflow.llm.vector_search import IndexSettings, matrix_of, search_links
+from claimflow.llm.vector_sketches import sketch_of
 from claimflow.operators.components import connected_components
 from claimflow.operators.lookup import join_lookup
-from claimflow.session import SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import release
 
 THRESHOLD = 0.95
+DEFAULT_INDEX = IndexSettings()
 
-# The search runs in single precision, so its range is a little wider than the threshold.
-_RANGE_MARGIN = 1e-3
 _ATTEMPTS = 4
-_SLICES_OF_MASS = 2
 _PROBES_AT_ONCE = 128
-_PLACE = ("shard", "slice", "first", "end", "slices")
-_FOUND = "node long, links long, root long"
-
-
-@dataclass(frozen=True)
-class IndexSettings:
-    """Shards per vector, vectors per graph, edges per vertex, the search's beam width, and the audit's demands."""
-
-    overlap: int = 3
-    slice_size: int = 1024
-    degree: int = 16
-    beam: int = 12
-    audit_probes: int = 2048
-    min_recall: float = 0.95
-
-
-DEFAULT_INDEX = IndexSettings()
 
 
 class VectorGroups(NamedTuple):
@@ -93,14 +71,14 @@ def near_duplicate_vectors(
     distinct = rows.where(F.col("key").isNotNull()).groupBy("key")
     nodes = store(
         distinct.agg(F.min("id").alias("id"), F.count("*").alias("weight"), F.any_value("vector").alias("vector"))
+        .withColumns({"mark": F.xxhash64("key"), "sketch": sketch_of("vector")})
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("mark", F.xxhash64("key"))
     )
     found, recall = _audited_search(nodes, threshold, index)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
-    members = join_lookup(nodes.drop("vector"), store(counts.join(components, "node")), "node", "left")
+    members = join_lookup(nodes.drop("vector", "sketch"), store(counts.join(components, "node")), "node", "left")
     members = store(members.where(F.col("links").isNotNull() | (F.col("weight") > 1)))
     members = members.withColumn("component", F.coalesce("component", "node"))
     leaders = members.groupBy("component").agg(F.min("id").alias("leader"))
@@ -134,10 +112,8 @@ def _audited_search(nodes: DataFrame, threshold: float, index: IndexSettings) ->
     """
     probes = nodes.orderBy("mark").limit(index.audit_probes).select("node", "vector").toArrow()
     truth = _true_link_counts(nodes, probes, threshold)
-    centres = mass_centres(probes, _SLICES_OF_MASS * index.slice_size / max(nodes.count(), 1), threshold)
-    nodes = nodes.withColumn("ball", ball_of(centres, threshold))
     for _ in range(_ATTEMPTS):
-        found = _search(nodes, threshold, index)
+        found = search_links(nodes, threshold, index)
         probed = found.where(F.col("node").isin(*truth)).groupBy("node").agg(F.sum("links"))
         counts = dict(probed.collect()) if truth else {}
         shares = [counts.get(node, 0) / links for node, links in truth.items()]
@@ -169,82 +145,3 @@ def _true_link_counts(nodes: DataFrame, probes: pa.Table, threshold: float) -> d
 
     counted = nodes.select("node", "weight", "vector").mapInArrow(count_links, "node long, links long")
     return dict(counted.groupBy("node").agg(F.sum("links")).collect())
-
-
-def _search(nodes: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
-    """A stored table of linked nodes, several rows each: some of its `links`, and a `root` that it is connected to."""
-    near, tasks = threshold - _RANGE_MARGIN, SHUFFLE_PARTITIONS.of(nodes.sparkSession)
-
-    def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("turn")
-        edges = Graph.build(unit_vectors(matrix_of(rows)), near, index.degree, index.beam).edges
-        neighbours = lists_of(rows["node"].to_numpy()[edges[edges != NONE]], (edges != NONE).sum(axis=1))
-        return rows.select(["node", *_PLACE]).append_column("neighbours", neighbours)
-
-    # Each shard inserts its nodes in another order, so their lists make up for one another.
-    placed = cluster_shards(nodes, near, index.overlap, index.slice_size)
-    placed = placed.withColumn("turn", F.xxhash64("mark", "shard"))
-    slices = placed.repartition(tasks, "shard", "slice").groupBy("shard", "slice")
-    columns = ", ".join(f"{name} long" for name in ("node", *_PLACE))
-    lists = slices.applyInArrow(build, f"{columns}, neighbours array<long>")
-    united = lists.groupBy("node").agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list(F.struct(*_PLACE)).alias("places"),
-    )
-    graph = nodes.drop("key", "id").join(united, "node").withColumn("shards", F.col("places.shard"))
-    # A ball's slices meet all others, counting round from its own end, but not one another.
-    skipped = F.when(F.col("ball") != NO_BALL, F.col("end") - F.col("first")).otherwise(0)
-    others = F.when(skipped < F.col("slices"), F.sequence("end", F.col("end") + F.col("slices") - skipped - 1))
-    met = graph.select("*", F.inline("places")).drop("places").withColumn("other", F.explode(others))
-    met = met.withColumn("other", F.col("other") % F.col("slices"))
-    met = met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    meetings = met.repartition(tasks, "shard", "low", "high").groupBy("shard", "low", "high")
-    searched = meetings.applyInArrow(lambda rows: _links(rows, threshold, near, index.beam), _FOUND)
-    return store(searched.unionByName(_links_inside_balls(nodes)))
-
-
-def _links_inside_balls(nodes: DataFrame) -> DataFrame:
-    """There are fewer balls than probes, which bounds the broadcast."""
-    members = nodes.where(F.col("ball") != NO_BALL)
-    balls = members.groupBy("ball").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
-    links = F.col("total") - F.col("weight")
-    return members.join(F.broadcast(balls), "ball").select("node", links.alias("links"), "root")
-
-
-def _links(rows: pa.Table, threshold: float, near: float, beam: int) -> pa.Table:
-    """Search one slice with its own nodes, or two slices with each other's, and verify what is found."""
-    rows = rows.sort_by("mark").combine_chunks()
-    matrix, slices = matrix_of(rows), rows["slice"].to_numpy()
-    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-    is_found = np.zeros((rows.num_rows, rows.num_rows), bool)
-    for asking, asked in {(low, high), (high, low)}:
-        queries, vertices = np.flatnonzero(slices == asking), np.flatnonzero(slices == asked)
-        if len(queries) and len(vertices):
-            graph = Graph(unit_vectors(matrix[vertices]), _edges_among(rows, vertices, vertices), near)
-            known = _edges_among(rows, queries, vertices)
-            for left, right in graph.range_search(unit_vectors(matrix[queries]), known, beam):
-                is_found[queries[left], vertices[right]] = True
-
-    is_found = np.triu(is_found | is_found.T, 1)
-    shards, owners = pc.list_flatten(rows["shards"]).to_numpy(), pc.list_parent_indices(rows["shards"]).to_numpy()
-    for earlier in np.unique(shards[shards < rows["shard"][0].as_py()]):
-        is_found[np.ix_(owners[shards == earlier], owners[shards == earlier])] = False
-    left, right = np.nonzero(is_found)
-    norms = np.linalg.norm(matrix, axis=1)
-    is_true = dots(matrix, left, matrix, right) / (norms[left] * norms[right]) >= threshold
-    left, right = left[is_true], right[is_true]
-
-    nodes, weights, roots = rows["node"].to_numpy(), rows["weight"].to_numpy(), np.arange(rows.num_rows)
-    links = np.zeros(rows.num_rows, np.int64)
-    np.add.at(links, left, weights[right])
-    np.add.at(links, right, weights[left])
-    unite(roots, left, right)
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-
-def _edges_among(rows: pa.Table, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The united neighbours of each source that are among the targets, by their places there."""
-    neighbours = rows["neighbours"].take(sources)
-    places = pc.index_in(pc.list_flatten(neighbours), rows["node"].take(targets)).fill_null(NONE).to_numpy()
-    owners = pc.list_parent_indices(neighbours).to_numpy()
-    return -np.sort(-padded_rows(owners[places != NONE], places[places != NONE], len(sources)), axis=1)

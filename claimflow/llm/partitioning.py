@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -12,12 +13,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.resources import store
 from claimflow.operators.lookup import join_lookup
-from claimflow.storage.scratch import materialize, materialized
+from claimflow.storage.scratch import materialized, release
 
 Model = TypeVar("Model")
 
 
+@contextmanager
 def split_shards(
     points: DataFrame,
     value: str,
@@ -25,46 +28,41 @@ def split_shards(
     sample_rows: int,
     fit: Callable[[pa.Table, int], Model | None],
     route: Callable[[Model, pa.Table], tuple[np.ndarray, np.ndarray]],
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """`points`, once for each final `shard` that they belong to. They come in with the long `shard` they start in.
 
     For every shard of over `max_rows` rows, `fit` gets about `sample_rows` of them, drawn by a hash of
     their distinct `value`, and the shard's size. It returns a model, or None if the shard is too dense to
     be worth cutting. `route` then gets the model and a block of about `max_rows` rows, and returns row
     numbers and the child that each goes to; a row may go to several. No task sees a whole large shard,
-    and no point or model passes through the application's main process.
+    and no point or model passes through the application's main process. The shards last until the block ends.
     """
-    finished = []
-    while True:
-        sizes = points.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > max_rows)
-        with materialized(sizes) as large:
-            if large.isEmpty():
-                break
-            sample = _with_lots(points, large, value).where(F.col("lot") < sample_rows)
-            models = materialize(_fitted(sample, fit))
-        if models.isEmpty():
-            break
-        finished.append(join_lookup(points, models.select("shard"), "shard", "left_anti"))
-        points = materialize(_routed(points, models, value, max_rows, route))
-    return reduce(lambda rows, more: rows.unionByName(more), finished, points)
-
-
-def _with_lots(points: DataFrame, sizes: DataFrame, value: str) -> DataFrame:
-    """The points of these shards, each with a repeatable `lot` that is uniform below its shard's `size`."""
-    sized = join_lookup(points, sizes.select("shard", "size"), "shard")
-    return sized.withColumn("lot", F.pmod(F.xxhash64(value, "shard"), F.col("size")))
-
-
-def _fitted(sample: DataFrame, fit: Callable) -> DataFrame:
-    def model_of(rows: pa.Table) -> pa.Table:
-        model = fit(rows, rows["size"][0].as_py())
-        row = rows.select(["shard", "size"]).slice(0, 1).append_column("model", [[cloudpickle.dumps(model)]])
-        return row.slice(0, 0) if model is None else row
-
-    return sample.groupBy("shard").applyInArrow(model_of, "shard long, size long, model binary")
-
-
-def _routed(points: DataFrame, models: DataFrame, value: str, block_rows: int, route: Callable) -> DataFrame:
+    finished, stored = [], []
+    try:
+        while (models := fit_large_shards(points, value, max_rows, sample_rows, fit)) is not None:
+            finished.append(join_lookup(points, models.select("shard"), "shard", "left_anti"))
+            points = store(route_points(points, models, value, max_rows, route))
+            stored += [models, points]
+        yield reduce(lambda rows, more: rows.unionByName(more), finished, points)
+    finally:
+        release(*stored)
+
+
+def fit_large_shards(points: DataFrame, value: str, max_rows: int, sample_rows: int, fit: Callable) -> DataFrame | None:
+    """The stored `shard`, `size` and `model` of the shards of over `max_rows` rows that get one. None if none does."""
+    sizes = points.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > max_rows)
+    with materialized(sizes) as large:
+        if large.isEmpty():
+            return None
+        models = store(_fitted(_with_lots(points, large, value).where(F.col("lot") < sample_rows), fit))
+    if models.isEmpty():
+        release(models)
+        return None
+    return models
+
+
+def route_points(points: DataFrame, models: DataFrame, value: str, block_rows: int, route: Callable) -> DataFrame:
+    """The points of the shards that have a model, once for each child `shard` to which `route` sends them."""
     columns = points.columns
 
     def children_of(rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -81,3 +79,18 @@ def _routed(points: DataFrame, models: DataFrame, value: str, block_rows: int, r
     )
     routed = paired.applyInArrow(children_of, points.withColumn("child", F.col("shard")).schema)
     return routed.withColumn("shard", F.xxhash64("shard", "child")).drop("child")
+
+
+def _with_lots(points: DataFrame, sizes: DataFrame, value: str) -> DataFrame:
+    """The points of these shards, each with a repeatable `lot` that is uniform below its shard's `size`."""
+    sized = join_lookup(points, sizes.select("shard", "size"), "shard")
+    return sized.withColumn("lot", F.pmod(F.xxhash64(value, "shard"), F.col("size")))
+
+
+def _fitted(sample: DataFrame, fit: Callable) -> DataFrame:
+    def model_of(rows: pa.Table) -> pa.Table:
+        model = fit(rows, rows["size"][0].as_py())
+        row = rows.select(["shard", "size"]).slice(0, 1).append_column("model", [[cloudpickle.dumps(model)]])
+        return row.slice(0, 0) if model is None else row
+
+    return sample.groupBy("shard").applyInArrow(model_of, "shard long, size long, model binary")

@@ -90,7 +90,7 @@ def _grouped(
     # Copies are one point of the search, however many they are.
     rank = F.struct(F.col("id").isNull().alias("nameless"), "id", "key")
     points = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
-    components = connected_components(_links(points, max_distance, shard_size))
+    components = _components(points, max_distance, shard_size)
     linked = materialize(join_lookup(points, components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     led_by_others = join_lookup(linked.drop("first"), firsts, "component").select("fingerprint", "first")
@@ -118,8 +118,8 @@ def _fingerprint_of(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(np.int64)[0])
 
 
-def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Edges that connect exactly what the close pairs connect, at most one per fingerprint and shard.
+def _components(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """The components that close pairs form, found from at most one edge per fingerprint and shard.
 
     The upper levels of the two trees cut the fingerprints into shards, and each shard's task grows the rest.
     """
@@ -138,7 +138,7 @@ def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
         return np.concatenate(members), np.repeat(np.arange(len(members)), [len(leaf) for leaf in members])
 
     def spanning_edges(rows: pa.Table) -> pa.Table:
-        roots = np.arange(rows.num_rows)
+        rows, roots = rows.sort_by("fingerprint"), np.arange(rows.num_rows)
         for left, right in vantage_tree.close_pairs(unsigned(rows), rows["half"][0].as_py(), max_distance):
             unite(roots, left, right)
         joined = np.flatnonzero(roots != np.arange(rows.num_rows))
@@ -146,7 +146,5 @@ def _links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
 
     both = points.select("fingerprint", F.explode(F.array(F.lit(0), F.lit(1))).alias("half"))
     trees = both.withColumn("shard", F.col("half").cast("long"))
-    shards = split_shards(trees, "fingerprint", shard_size, _TREE_SAMPLE, fit, route)
-    return shards.groupBy("shard", "half").applyInArrow(
-        lambda rows: spanning_edges(rows.sort_by("fingerprint")), "src long, dst long"
-    )
+    with split_shards(trees, "fingerprint", shard_size, _TREE_SAMPLE, fit, route) as shards:
+        return connected_components(shards.groupBy("shard", "half").applyInArrow(spanning_edges, "src long, dst long"))

@@ -6,56 +6,61 @@ inequality. So the links inside such a ball can be counted without looking at an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.vector_shards import NO_BALL, matrix_of
+from claimflow.llm.partitioning import fit_large_shards, route_points
+from claimflow.llm.resources import store
+from claimflow.llm.vector_sketches import angle_errors, directions
+from claimflow.operators.lookup import join_lookup
+from claimflow.storage.scratch import release
+
+# Masses are looked for among about this many vectors of each large shard. Every vector of it is then tested.
+MASS_SAMPLE = 2048
 
 _LEAST_SAMPLE_OF_MASS = 4
 # A ball is this much narrower, in radians, than it could be, so that rounding cannot link a pair below the threshold.
 _ANGLE_MARGIN = 1e-6
 
 
-def mass_centres(sample: pa.Table, least_share: float, threshold: float) -> list[np.ndarray]:
-    """The unit centre of each group of linked vectors that holds over `least_share` of the sample."""
-    centres, lengths = [], pc.list_value_length(sample["vector"]).to_numpy()
-    least = max(least_share * sample.num_rows, _LEAST_SAMPLE_OF_MASS)
-    for length in np.unique(lengths):
-        units = _directions(sample.filter(lengths == length))
-        linked = units @ units.T >= threshold
-        while (sizes := linked.sum(axis=1)).max() > least:
-            members = linked[sizes.argmax()].copy()
-            total = units[members].sum(axis=0)
-            centres.append(total / np.linalg.norm(total))
-            linked[members] = linked[:, members] = False
-    return centres
-
+def find_balls(shards: DataFrame, threshold: float, least_size: int) -> DataFrame:
+    """The `node`, `weight` and one `ball` of the nodes at the core of a mass of over `least_size` linked vectors.
 
-def ball_of(centres: Sequence[np.ndarray], threshold: float) -> Column:
-    """The number of one centre whose ball holds the row's `vector`, or `NO_BALL`."""
+    Each large shard is searched on its own, so a mass is found however small a share of the corpus it is.
+    """
     radius = np.arccos(threshold) / 2 - _ANGLE_MARGIN
-    if not centres or radius <= 0:
-        return F.lit(NO_BALL).cast("long")
-
-    @F.arrow_udf("long")
-    def ball(vectors: pa.Array) -> pa.Array:
-        numbers, lengths = np.full(len(vectors), NO_BALL), vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            units = _directions(pa.table({"vector": vectors.take(rows)}))
-            for number, centre in enumerate(centres):
-                if len(centre) == length:
-                    numbers[rows[units @ centre >= np.cos(radius)]] = number
-        return pa.array(numbers)
-
-    return ball("vector")
-
-
-def _directions(rows: pa.Table) -> np.ndarray:
-    matrix = matrix_of(rows)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    def fit(sample: pa.Table, size: int) -> np.ndarray | None:
+        centres = _mass_centres(directions(sample.sort_by("mark"), np.float64), least_size / size, threshold)
+        return np.array(centres) if centres else None
+
+    def route(centres: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        angles = np.arccos(np.clip(directions(rows, np.float64) @ centres.T, -1, 1))
+        return np.nonzero(angles + angle_errors(rows)[:, None] <= radius)
+
+    models = fit_large_shards(shards, "mark", least_size, MASS_SAMPLE, fit)
+    if models is None:
+        return shards.sparkSession.range(0).select(*(F.col("id").alias(name) for name in ("node", "weight", "ball")))
+    members = route_points(shards, models, "mark", least_size, route)
+    balls = store(members.groupBy("node", "weight").agg(F.min("shard").alias("ball")))
+    release(models)
+    return balls
+
+
+def links_inside(balls: DataFrame) -> DataFrame:
+    """Each member `node` with its `links` to the rest of its ball, and a `root` that the whole ball shares."""
+    totals = balls.groupBy("ball").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    return join_lookup(balls, totals, "ball").select("node", (F.col("total") - F.col("weight")).alias("links"), "root")
+
+
+def _mass_centres(units: np.ndarray, least_share: float, threshold: float) -> list[np.ndarray]:
+    """The unit centre of each group of linked vectors that holds over `least_share` of them."""
+    centres, linked = [], units @ units.T >= threshold
+    while (sizes := linked.sum(axis=1)).max() > max(least_share * len(units), _LEAST_SAMPLE_OF_MASS):
+        members = linked[sizes.argmax()].copy()
+        total = units[members].sum(axis=0)
+        centres.append(total / np.linalg.norm(total))
+        linked[members] = linked[:, members] = False
+    return centres

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.partitioning import split_shards
+from claimflow.llm.vector_sketches import directions, least_cosine
 from claimflow.operators.lookup import join_lookup
 from claimflow.storage.scratch import materialize
 
@@ -22,31 +24,18 @@ _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 512
 
 
-def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The `vector` column in double precision, each row scaled by a power of two so that no square overflows."""
-    column = rows["vector"]
-    values = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten()
-    matrix = values.to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def unit_vectors(matrix: np.ndarray) -> np.ndarray:
-    """The rows at length 1 in single precision, which is enough to find the way."""
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-
-
-def cluster_shards(nodes: DataFrame, near: float, overlap: int, slice_size: int) -> DataFrame:
-    """Each `node` and `vector` once per `shard` that it lies in, with its `slice` there.
+def cluster_shards(
+    nodes: DataFrame, threshold: float, overlap: int, slice_size: int
+) -> AbstractContextManager[DataFrame]:
+    """For the length of a block: each `node`, `mark`, `weight` and `sketch`, once per `shard` that it lies in.
 
     Large shards are clustered again. Centres would cut through a mass of near copies and lose its links, so
-    such a mass counts as one vector when they are fitted. Whatever stays larger than `slice_size` is dealt
-    into slices of about that size by a hash. The nodes of each `ball`, and those of none, have slices of
-    their own: the numbers from `first` to before `end`, among the shard's `slices`.
+    such a mass counts as one vector when they are fitted, and its shards may stay large.
     """
 
     def fit(sample: pa.Table, size: int) -> np.ndarray | None:
-        vectors = unit_vectors(matrix_of(sample.sort_by("mark")))
-        spread = vectors[_are_first_of_their_kind(vectors, near)]
+        vectors = directions(sample.sort_by("mark"))
+        spread = vectors[_are_first_of_their_kind(vectors, least_cosine(sample, threshold))]
         wanted = math.ceil(1.5 * overlap * size * len(spread) / len(vectors) / slice_size)
         count = min(wanted, len(spread) // _LEAST_SAMPLE_OF_CENTRE)
         if count < 2 * overlap:
@@ -55,11 +44,20 @@ def cluster_shards(nodes: DataFrame, near: float, overlap: int, slice_size: int)
         return centres if np.bincount(_nearest(spread, centres, overlap).ravel()).max() < 0.9 * len(spread) else None
 
     def route(centres: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        nearest = _nearest(unit_vectors(matrix_of(rows)), centres, overlap)
+        nearest = _nearest(directions(rows), centres, overlap)
         return np.repeat(np.arange(rows.num_rows), overlap), nearest.ravel()
 
-    points = nodes.select("node", "mark", "ball", "vector", F.size("vector").cast("long").alias("shard"))
-    shards = split_shards(points, "mark", (overlap + 1) * slice_size, FIT_SAMPLE, fit, route)
+    points = nodes.select("node", "mark", "weight", "sketch", F.length("sketch").cast("long").alias("shard"))
+    return split_shards(points, "mark", (overlap + 1) * slice_size, FIT_SAMPLE, fit, route)
+
+
+def sliced(shards: DataFrame, balls: DataFrame, slice_size: int) -> DataFrame:
+    """The rows of `shards` with their `ball` and their `slice`, which a hash fills with about `slice_size` of them.
+
+    The nodes of each ball, and those of none, have slices of their own: the numbers from `first` to before
+    `end`, among the shard's `slices`.
+    """
+    shards = join_lookup(shards, balls.select("node", "ball"), "node", "left").fillna({"ball": NO_BALL})
     sizes = shards.groupBy("shard", "ball").agg(F.ceil(F.count("*") / slice_size).alias("own"))
     in_shard, own = Window.partitionBy("shard"), F.col("own")
     end = F.sum(own).over(in_shard.orderBy("ball"))

@@ -1,11 +1,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.llm.embeddings import IndexSettings, near_duplicate_vectors
 from claimflow.llm.proximity_graph import NONE, Graph, robust_prune
-from claimflow.llm.vector_masses import ball_of, mass_centres
-from claimflow.llm.vector_shards import unit_vectors
+from claimflow.llm.vector_masses import find_balls
+from claimflow.llm.vector_sketches import angle_errors, directions, sketch_of
 from tests.compare import pick, rows_of
 from tests.llm import brute_force
 from tests.llm.helpers import frame, with_clashes
@@ -26,6 +27,15 @@ def cloud():
     return np.vstack([base, partners, base[:20], mass, mass[:5]])
 
 
+def unit_vectors(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def sketched(spark, vectors):
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    return rows.select(F.col("vec_id").alias("node"), sketch_of("embedding").alias("sketch"))
+
+
 def search(spark, vectors, **settings):
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     groups = near_duplicate_vectors(rows, index=IndexSettings(**settings))
@@ -57,14 +67,31 @@ def test_links_are_true_and_nearly_all_found_across_shards_and_slices(spark, clo
     assert (rows[:, 3] == (rows[:, 0] == rows[:, 2])).all()
 
 
-def test_a_ball_holds_most_of_a_mass_and_only_vectors_that_all_link(spark, cloud):
-    rows = frame(spark, list(enumerate(cloud.tolist())), VECTORS).toDF("vec_id", "vector")
-    centres = mass_centres(rows.toArrow(), 0.1, 0.95)
-    inside = pick(rows.where(ball_of(centres, 0.95) == 0), "vec_id")
-    assert len(centres) == 1 and 350 < len(inside) < 700
+def test_a_sketch_stays_within_its_error_at_any_scale(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.standard_cauchy(size=(300, 96))
+    rows = sketched(spark, vectors * 10.0 ** chance.integers(-300, 300, size=(300, 1))).toArrow().sort_by("node")
+    angles = np.arccos(np.minimum((directions(rows, np.float64) * unit_vectors(vectors)).sum(axis=1), 1))
+    assert (angles <= angle_errors(rows)).all() and angle_errors(rows).max() < 0.04
+
+
+def test_a_mass_gets_a_ball_of_vectors_that_all_link_however_rare_it_is(spark, cloud):
+    own = sketched(spark, cloud).withColumn("shard", F.lit(-1).cast("long"))
+    elsewhere = spark.range(len(cloud), 2_000_000).selectExpr("id AS node", "X'7F' AS sketch", "id DIV 100 AS shard")
+    shards = own.unionByName(elsewhere).withColumns({"mark": F.xxhash64("node"), "weight": F.lit(1).cast("long")})
+    balls = find_balls(shards, 0.95, least_size=200)
+    inside = pick(balls, "node")
+    assert len(set(pick(balls, "ball"))) == 1 and 350 < len(inside) < 700
     assert brute_force.cosine_links(cloud[inside]).sum() == len(inside) * (len(inside) - 1)
 
 
+def test_whole_vectors_decide_the_pairs_that_sketches_cannot_tell_apart(spark):
+    edge = np.arccos(0.95)
+    angles = np.array([0.1, 0.1 + edge - 1e-9, 2.0, 2.0 + edge + 1e-9])
+    rows, _ = search(spark, np.column_stack([np.cos(angles), np.sin(angles)]))
+    assert rows[:, 1].tolist() == [1, 1, 0, 0] and rows[:, 2].tolist() == [0, 0, 2, 3]
+
+
 def test_a_poor_index_fails_the_audit_and_is_widened(spark, cloud):
     rows, audited = search(spark, cloud[:1400], overlap=1, slice_size=150)
     assert audited >= 0.95 and rows[:, 1].sum() >= 0.95 * brute_force.cosine_links(cloud[:1400]).sum()
