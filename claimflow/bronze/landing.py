@@ -21,6 +21,7 @@ from claimflow.functions.measures import month_start
 from claimflow.sources.bundles import bundle_claims, is_bundle
 from claimflow.sources.claim_json import is_claim_file, parse_claim_files
 from claimflow.sources.hl7_messages import message_segments
+from claimflow.storage.partitioned import PartitionedTable
 from claimflow.storage.tables import append_rows, quarantine_path, read_partitions, read_table, table_exists
 
 FILE_KEY = ["file_id", "file_name", "run_date"]
@@ -60,6 +61,10 @@ def ledger_path(bronze_path: str) -> str:
     return f"{bronze_path.rstrip('/')}_ledger"
 
 
+def quarantine_table(spark: SparkSession, bronze_path: str) -> PartitionedTable:
+    return PartitionedTable(spark, quarantine_path(bronze_path), [_MONTH])
+
+
 def land_files(files: DataFrame, feed: Feed, path: str) -> None:
     """Append the rows of the files that are not in the ledger yet to the bronze table at `path`."""
     pending, days = unlisted_files(files, ledger_path(path))

@@ -19,6 +19,7 @@ from claimflow.clinical.patients import load_patients
 from claimflow.erasure.clinical import erase_clinical_rows, erase_messages
 from claimflow.erasure.files import files_naming
 from claimflow.erasure.layers import erase_patients
+from claimflow.erasure.quarantines import erase_clinical_quarantines, erase_quarantined_files
 from claimflow.functions.parsing import ISO_DATE
 from claimflow.gold.publish import query_gold, rebuild_gold
 from claimflow.models.claim_model import ClaimModel
@@ -324,6 +325,15 @@ def erase_clinical(spark: SparkSession, args: Namespace) -> None:
     erase_messages(requests, lake.bronze_hl7)
 
 
+@command("requests", "lake")
+def erase_quarantined(spark: SparkSession, args: Namespace) -> None:
+    """Remove from a lake's quarantines the files and lines that name a patient who asked for erasure."""
+    requests, lake = read_table(spark, args.requests, schemas.ERASURE_REQUESTS), Lake(args.lake)
+    for bronze_path in (lake.bronze_claims, lake.bronze_hl7):
+        erase_quarantined_files(requests, bronze_path)
+    erase_clinical_quarantines(requests, lake.clinical)
+
+
 @command("requests", "input", "output", *FILE_OPTIONS)
 def find_files(spark: SparkSession, args: Namespace) -> None:
     """List the delivered or quarantined files that name a patient who asked for erasure."""

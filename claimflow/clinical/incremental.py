@@ -56,6 +56,10 @@ class ClinicalTables:
         tables = (PartitionedTable(self.spark, f"{self.path}/{name}", [_MONTH]) for name in (*TABLES, "deliveries"))
         return [table for table in tables if table.exists()]
 
+    def quarantine(self, feed: str) -> PartitionedTable:
+        """The messages of the feed `hl7`, or the lines of the feed `lab`, that loads have set aside."""
+        return PartitionedTable(self.spark, f"{self.path}/{feed}_quarantine", [_MONTH])
+
     def load(self, hl7_files: DataFrame, lab_files: DataFrame, diagnosis_codes: DataFrame) -> Changes:
         """Merge the files that no earlier run loaded. Returns each table's inserted, updated and removed rows."""
         steps = [lambda: self.load_messages(hl7_files, diagnosis_codes), lambda: self.load_labs(lab_files)]

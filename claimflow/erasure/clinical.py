@@ -20,6 +20,7 @@ from claimflow.operators.lookup import join_lookup
 from claimflow.session import concurrently
 from claimflow.storage.partitioned import PartitionedTable
 from claimflow.storage.scratch import materialized
+from claimflow.storage.tables import table_schema
 
 _PATIENT_ID_FIELD = 3
 
@@ -30,7 +31,7 @@ def erase_clinical_rows(requests: DataFrame, clinical_path: str) -> None:
 
     def erase(table: PartitionedTable, people: DataFrame) -> None:
         table.recover()
-        _remove_matches(table, table.read().withColumn("person", person()), people)
+        remove_matches(table, table.read().withColumn("person", person()), people)
 
     with materialized(requesting_patients(requests).select("person")) as people:
         tables = ClinicalTables(spark, clinical_path).with_patient_ids()
@@ -50,12 +51,12 @@ def erase_messages(requests: DataFrame, segments_path: str) -> None:
         materialized(requesting_patients(requests).select("person")) as people,
         materialized(join_lookup(named, people, "person").select(FILE_KEY).distinct()) as files,
     ):
-        _remove_matches(table, segments, files)
+        remove_matches(table, segments, files)
 
 
-def _remove_matches(table: PartitionedTable, rows: DataFrame, erased: DataFrame) -> None:
+def remove_matches(table: PartitionedTable, rows: DataFrame, erased: DataFrame) -> None:
     """Take out of `table` those of its `rows` that agree with a row of `erased` in all of that row's columns."""
     partitions = table.partitions_of(join_lookup(rows, erased, erased.columns, "left_semi"))
     kept = join_lookup(rows.where(table.within(partitions)), erased, erased.columns, "left_anti")
-    table.rewrite(partitions, kept.drop("person"))
+    table.rewrite(partitions, kept.select(table_schema(table.spark, table.path).names))
     warn_of_leftovers(table)

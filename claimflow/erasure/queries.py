@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, Feed, list_files, quarantine_table
 from claimflow.erasure.files import files_naming
 from claimflow.erasure.layers import erase_patients, layer_sizes
+from claimflow.erasure.quarantines import erase_quarantined_files
 from claimflow.session import concurrently
 from claimflow.sources.dataset import FEEDS, read_feed, read_input
 from claimflow.sources.files import all_files
@@ -39,6 +43,23 @@ def patient_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unreadable file of the claim, bundle and HL7 feeds, and whether it was `erased` from its quarantine."""
+    requests = read_input(spark, data_dir, "erasure_requests")
+
+    def cleared(name: str, feed: Feed) -> DataFrame:
+        bronze = scratch_path(spark, name)
+        quarantine = quarantine_table(spark, bronze)
+        list_files(feed.unreadable(read_feed(spark, data_dir, name)), quarantine.path)
+        before = materialize(quarantine.read().select("file_id", "run_date"))
+        erase_quarantined_files(requests, bronze)
+        after = before.join(quarantine.read().select("file_id", F.lit(True).alias("remains")), "file_id", "left")
+        return after.select(F.lit(name).alias("feed"), "file_id", "run_date", F.isnull("remains").alias("erased"))
+
+    feeds = {"claim_files": CLAIM_FEED, "fhir_bundles": BUNDLE_FEED, "hl7_messages": HL7_FEED}
+    return reduce(DataFrame.union, concurrently(spark, [partial(cleared, *feed) for feed in feeds.items()]))
+
+
 def erasure_file_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of the delivered files, damaged ones too, that hold the id of a requesting patient."""
     files = all_files({name: read_feed(spark, data_dir, name) for name in FEEDS})

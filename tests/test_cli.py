@@ -179,5 +179,6 @@ def test_a_lake_is_caught_up_given_its_clinical_tables_and_rid_of_a_patient(run,
     assert all(table(f"lake/{name}").isEmpty() for name in ("bronze/claims", "silver/claims", "gold/claims_summary"))
     assert run(f"erase-clinical {requests} --lake @/lake") == 0
     assert all(table(f"lake/{name}").isEmpty() for name in ("bronze/hl7_segments", "silver/clinical/visits"))
+    assert run(f"erase-quarantined {requests} --lake @/lake") == 0
     assert run(f"find-files {requests} --format raw --input @/raw/hl7 --output @/to_clear") == 0
     assert pick(table("to_clear").where("patient_id = 'P1'"), "file_name", "mentions") == [("P1.hl7", 2)]

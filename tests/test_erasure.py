@@ -8,6 +8,8 @@ from claimflow.clinical.incremental import TABLES, ClinicalTables
 from claimflow.erasure import layers
 from claimflow.erasure.clinical import erase_clinical_rows, erase_messages
 from claimflow.erasure.files import files_naming
+from claimflow.erasure.quarantines import erase_clinical_quarantines, erase_quarantined_files
+from claimflow.erasure.queries import erasure_file_search, quarantine_erasure
 from claimflow.gold.publish import GOLD_TABLES, rebuild_gold
 from claimflow.schemas import DIAGNOSIS_CODES, ERASURE_REQUESTS
 from claimflow.silver.load import keep_rejects, load_silver
@@ -82,10 +84,42 @@ def test_messages_and_clinical_rows_are_erased_and_a_later_run_does_not_bring_th
     assert pick(tables.read("deliveries"), "file_id") == [3, 4]
 
 
+@pytest.mark.slow
+def test_quarantined_files_and_lines_that_name_a_patient_go_for_good(spark, tmp_path):
+    segments, tables = str(tmp_path / "segments"), ClinicalTables(spark, str(tmp_path / "clinical"))
+    messages = files_of(spark, "PID|1||p9|cut off", "PID|1||P91|cut off", None)
+    labs = files_of(spark, "\n".join([LAB_HEADER, "R1,P9,GLU", "R2,P1,GLU", "R1,P9,GLU"]))
+
+    def run():
+        land_files(messages, HL7_FEED, segments)
+        tables.load(messages, labs, frame(spark, DIAGNOSIS_CODES, []))
+
+    run()
+    requests = frame(spark, ERASURE_REQUESTS, [(1, "P9 ", RUN_DATE), (2, "", RUN_DATE)])
+    with stop_at(partitioned, "replace_partitions"):
+        erase_quarantined_files(requests, segments)
+    erase_quarantined_files(requests, segments)
+    erase_clinical_quarantines(requests, tables.path)
+    run()
+    assert_same_rows(read_table(spark, quarantine_path(segments)).drop("run_month"), messages.where("file_id > 1"))
+    assert pick(tables.quarantine("hl7").read(), "file_id") == [2, 3]
+    assert pick(tables.quarantine("lab").read(), "line") == ["R2,P1,GLU"]
+
+
+@pytest.mark.slow
+def test_the_quarantines_lose_exactly_the_files_that_the_search_names(spark, sample_dir):
+    files = quarantine_erasure(spark, sample_dir)
+    named = set(pick(erasure_file_search(spark, sample_dir), "feed", "file_id"))
+    outcomes = pick(files, "feed", "file_id", "erased")
+    assert outcomes and all(erased == ((feed, file_id) in named) for feed, file_id, erased in outcomes)
+
+
 def test_tables_that_were_never_written_are_skipped(spark, tmp_path, path):
     requests = frame(spark, ERASURE_REQUESTS, [(1, "P9", RUN_DATE)])
     erase_messages(requests, path)
     erase_clinical_rows(requests, path)
+    erase_quarantined_files(requests, path)
+    erase_clinical_quarantines(requests, path)
     assert not any(tmp_path.iterdir())
 
 
