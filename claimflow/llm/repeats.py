@@ -11,6 +11,9 @@ No machine could hold the suffix array of a corpus, so the suffixes are dealt in
    the same steps again with longer anchors. At last the anchor is the whole string, and a key has one span.
 
 Spans count as copies of each other if their 128-bit digests agree. All else is compared byte by byte.
+
+Passages of so many words, however few bytes they take, are found by the same steps, in texts in which a 32-bit
+hash stands for each word (`words`). A passage has one chance in four billion to match one with another word.
 """
 
 from __future__ import annotations
@@ -30,12 +33,14 @@ from claimflow.llm.arrays import bytes_of, lists_of, ranges_of
 from claimflow.llm.columns import document_key, named, utf8
 from claimflow.llm.resources import limit_arrow_batches, store
 from claimflow.llm.suffix_array import repeated_starts
+from claimflow.llm.words import CODE_BYTES, word_bounds, word_codes
 from claimflow.operators.layout import spare_name
 from claimflow.operators.lookup import join_lookup
 from claimflow.session import SHUFFLE_PARTITIONS
 from claimflow.storage.scratch import release
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 50
 SHARD_BYTES = 2**20
 
 # How many times more spans each further level cuts a text into.
@@ -52,6 +57,7 @@ def find_repeats(
     text: str = "text",
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """`docs` with `removed_spans`, the maximal repeated runs of each text, and `kept_bytes`, all the rest of it.
 
@@ -60,13 +66,18 @@ def find_repeats(
     string crosses documents. A span has a `start` and an exclusive `end`, in bytes from 0. `shard_bytes`
     divides the work and has no bearing on the result.
 
+    With `min_words`, `repeated_words` follows: the maximal runs of words, counted from 0, that lie in a repeated
+    passage of that many, whatever white space parts them. They have no bearing on the other two columns.
+
     A null text is empty. Ids may be null or repeat; repeated rows are copies of each other, and each is
-    returned. Input columns with the two new names are replaced, and no rows give no rows.
+    returned. Input columns with the new names are replaced, and no rows give no rows.
     """
-    spans = spare_name("spans", docs)
-    marked = _with_spans(docs, id_column, text, min_bytes, shard_bytes, spans)
-    kept = _cut(utf8(text), F.col(spans), whole_characters=False)
-    return marked.withColumns({"removed_spans": F.col(spans), "kept_bytes": kept}).drop(spans)
+    spans, words = spare_name("spans", docs), spare_name("words", docs)
+    marked = _with_spans(docs, id_column, text, min_bytes, min_words, shard_bytes, (spans, words))
+    results = {"removed_spans": F.col(spans), "kept_bytes": _kept_bytes(utf8(text), F.col(spans))}
+    if min_words is not None:
+        results["repeated_words"] = F.col(words)
+    return marked.withColumns(results).drop(spans, words)
 
 
 def remove_repeats(
@@ -75,34 +86,68 @@ def remove_repeats(
     text: str = "text",
     min_bytes: int = MIN_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """`docs` with the spans of `find_repeats` cut from their texts, and without the rows that this leaves empty.
 
     A character that loses a byte goes whole, so texts stay valid. Rows without a repeat are unchanged, null
-    and empty texts included, and so are all other columns.
+    and empty texts included, and so are all other columns. With `min_words`, each run of `repeated_words` goes
+    as well, from its first word to its last. Both kinds of repeat are judged on the input.
     """
-    spans = spare_name("spans", docs)
-    marked = _with_spans(docs, id_column, text, min_bytes, shard_bytes, spans)
-    emptied = F.exists(spans, lambda span: span.end - span.start == F.octet_length(text))
-    kept = _cut(utf8(text), F.col(spans), whole_characters=True).cast("string")
-    return marked.where(~emptied).withColumn(text, F.when(F.col(text).isNotNull(), kept)).drop(spans)
+    spans, words, kept = (spare_name(stem, docs) for stem in ("spans", "words", "kept"))
+    marked = _with_spans(docs, id_column, text, min_bytes, min_words, shard_bytes, (spans, words))
+    return (
+        marked.withColumn(kept, _kept_text(utf8(text), F.col(spans), F.col(words)))
+        .where((F.octet_length(kept) > 0) | (F.octet_length(utf8(text)) == 0))
+        .withColumn(text, F.when(F.col(text).isNotNull(), F.col(kept)))
+        .drop(spans, words, kept)
+    )
 
 
-def _with_spans(docs: DataFrame, id_column: str, text: str, length: int, shard_bytes: int, name: str) -> DataFrame:
-    if length < 1:
+def _with_spans(
+    docs: DataFrame,
+    id_column: str,
+    text: str,
+    min_bytes: int,
+    min_words: int | None,
+    shard_bytes: int,
+    names: tuple[str, str],
+) -> DataFrame:
+    """`docs` with its repeated runs of bytes and of words, under these two `names`."""
+    if min_bytes < 1:
         raise ValueError("a repeat must be at least one byte long")
+    if min_words is not None and min_words < 1:
+        raise ValueError("a passage must be at least one word long")
     limit_arrow_batches(docs.sparkSession)
     key = spare_name("key", docs)
     keyed = docs.withColumn(key, document_key(id_column, text))
-    texts = keyed.where(F.octet_length(utf8(text)) >= length).select(
-        F.col(key).alias("text_id"), F.lit(1).cast("long").alias("copies"), utf8(text).alias("data")
-    )
-    runs = _repeated_runs(texts, length, max(3 * length // 4, 1), shard_bytes)
-    covered = F.transform("runs", lambda run: run.withField("end", run.end + (length - 1)))
-    spans = store(_merged(runs.withColumn("runs", covered)).toDF(key, name))
+    texts = keyed.select(F.col(key).alias("text_id"), F.lit(1).cast("long").alias("copies"), utf8(text).alias("data"))
+    spans = _repeated_symbols(texts, min_bytes, 1, shard_bytes)
+    none = F.array().cast(spans.schema["runs"].dataType)
+    if min_words is None:
+        both = spans.withColumn("words", none)
+    else:
+        words = _repeated_symbols(texts.mapInArrow(_spell_by_word, texts.schema), min_words, CODE_BYTES, shard_bytes)
+        both = store(spans.join(words.toDF("text_id", "words"), "text_id", "full"))
+        release(spans, words)
+    found = (F.coalesce(name, none).alias(name) for name in names)
+    return join_lookup(keyed, both.toDF(key, *names), key, "left").select(*named(docs.columns), *found)
+
+
+def _repeated_symbols(texts: DataFrame, count: int, width: int, shard_bytes: int) -> DataFrame:
+    """A stored table of the `runs` of symbols, each `width` bytes wide, that lie in a repeated string of `count`."""
+    length = count * width
+    runs = _repeated_runs(texts.where(F.octet_length("data") >= length), length, max(3 * length // 4, 1), shard_bytes)
+
+    def symbol_from(position: Column) -> Column:
+        return F.ceil(position / width).cast("int")
+
+    starts = F.transform("runs", lambda run: _run(symbol_from(run.start), symbol_from(run.end)))
+    aligned = F.filter(starts, lambda run: run.start < run.end)
+    covered = F.transform(aligned, lambda run: run.withField("end", run.end + (count - 1)))
+    spans = store(_merged(runs.withColumn("runs", covered)))
     release(runs)
-    none = F.array().cast(spans.schema[name].dataType)
-    return join_lookup(keyed, spans, key, "left").select(*named(docs.columns), F.coalesce(name, none).alias(name))
+    return spans
 
 
 def _repeated_runs(texts: DataFrame, length: int, reach: int, shard_bytes: int) -> DataFrame:
@@ -142,6 +187,12 @@ def _distinct_pieces(texts: DataFrame, spans: DataFrame, length: int) -> DataFra
     return asked.mapInArrow(partial(_copy_pieces, length), _PIECES)
 
 
+def _spell_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes = pa.array(word_codes(*bytes_of(batch["data"])), pa.binary())
+        yield pa.record_batch({"text_id": batch["text_id"], "copies": batch["copies"], "data": codes})
+
+
 def _cut_into_spans(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = bytes_of(batch["data"])
@@ -242,15 +293,37 @@ def _run(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:
-    def rest_of(text: bytes, removed: list[dict]) -> bytes:
-        edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
-        parts = (text[begin:end] for begin, end in zip(edges[::2], edges[1::2], strict=True))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
-
+def _kept_bytes(data: Column, spans: Column) -> Column:
     @F.arrow_udf("binary")
     def without_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), lists.to_pylist(), strict=True)
-        return pa.array([rest_of(text, removed) if removed else text for text, removed in rows], pa.binary())
+        return pa.array([b"".join(_rests(text, removed, [])) for text, removed in rows], pa.binary())
 
     return without_spans(data, spans)
+
+
+def _kept_text(data: Column, spans: Column, words: Column) -> Column:
+    def rest_of(text: bytes, removed: list[dict], passages: list[dict]) -> bytes:
+        if not removed and not passages:
+            return text
+        return b"".join(part.decode(errors="ignore").encode() for part in _rests(text, removed, passages))
+
+    @F.arrow_udf("binary")
+    def without_repeats(texts: pa.Array, removed: pa.Array, passages: pa.Array) -> pa.Array:
+        return pa.array(map(rest_of, texts.to_pylist(), removed.to_pylist(), passages.to_pylist()), pa.binary())
+
+    # Otherwise a filter on the result would have every text cut twice.
+    return without_repeats.asNondeterministic()(data, spans, words).cast("string")
+
+
+def _rests(text: bytes, spans: list[dict], words: list[dict]) -> Iterator[bytes]:
+    """The parts of a text that lie outside these runs of bytes and these runs of words."""
+    cuts = [(span["start"], span["end"]) for span in spans]
+    if words:
+        starts, ends = word_bounds(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        cuts += [(starts[run["start"]], ends[run["end"] - 1]) for run in words]
+    position = 0
+    for start, end in sorted(cuts):
+        yield text[position:start]
+        position = max(position, end)
+    yield text[position:]

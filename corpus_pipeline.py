@@ -14,7 +14,7 @@ from claimflow.llm import bpe, corpus
 from claimflow.llm.columns import named, utf8
 from claimflow.llm.mixing import emit_copies
 from claimflow.llm.quality import drop_low_quality
-from claimflow.llm.repeats import remove_repeats
+from claimflow.llm.repeats import PASSAGE_WORDS, remove_repeats
 from claimflow.llm.resources import store
 from claimflow.llm.simhash import drop_near_duplicates
 from claimflow.storage.scratch import release
@@ -34,11 +34,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 400 bytes or more, drop documents with nothing left, and count characters anew.
+    """Cut every repeat of at least 400 bytes or 50 words, drop documents with nothing left, and count characters anew.
 
     Null and empty texts pass unchanged. Repeated rows are repeats of each other.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return remove_repeats(docs, min_words=PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,31 @@ def repeats(texts: list[str | None], length: int) -> list[tuple[list[tuple[int,
     return results
 
 
+def repeated_words(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """The runs of each text's words that lie in a passage of `length` words that occurs twice."""
+    split = [tuple(words_of(text)) for text in texts]
+    counts = Counter(hash(words[at : at + length]) for words in split for at in range(len(words) - length + 1))
+    results = []
+    for words in split:
+        covered = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if counts[hash(words[at : at + length])] > 1:
+                covered[at : at + length] = b"\1" * length
+        results.append([run.span() for run in re.finditer(b"\1+", covered)])
+    return results
+
+
+def without_repeats(texts: list[str], min_bytes: int, min_words: int) -> list[str]:
+    """Each text without its repeats of either kind."""
+    results = []
+    for text, (spans, _), runs in zip(texts, repeats(texts, min_bytes), repeated_words(texts, min_words), strict=True):
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", text.encode()))
+        cuts = [*spans, *((words[start].start(), words[end - 1].end()) for start, end in runs)]
+        gone = {at for start, end in cuts for at in range(start, end)}
+        results.append(bytes(byte for at, byte in enumerate(text.encode()) if at not in gone).decode(errors="ignore"))
+    return results
+
+
 def base_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]

@@ -123,7 +123,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tiktoken
     assert set(good) < set(raw) and not any(brute_force.base_counts(row.text)[-1] for row in good)
     groups = brute_force.simhash_groups({row.doc_id: row.text for row in good})
     assert distinct == [row for row, (_, _, group) in zip(good, groups, strict=True) if row.doc_id == group]
-    rests = (kept.decode(errors="ignore") for _, kept in brute_force.repeats([row.text for row in distinct], 400))
+    rests = brute_force.without_repeats([row.text for row in distinct], 400, 50)
     expected = [(row.doc_id, rest, len(rest)) for row, rest in zip(distinct, rests, strict=True) if rest]
     assert [(row.doc_id, row.text, row.n_chars) for row in cut] == expected
     assert set(mixed) <= set(cut) and set(Counter(mixed).values()) == {1, 2}
@@ -142,3 +142,10 @@ def test_the_stages_take_odd_rows_and_clashing_columns(spark):
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_stage_cuts_fifty_repeated_words_of_under_400_bytes(spark):
+    passage = " ".join(f"w{number}" for number in range(50))
+    docs = documents(spark, [(1, f"a {passage} b"), (2, f"c {passage} d"), (3, passage), (4, passage[3:])])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert {row.doc_id: row.text for row in cut.collect()} == {1: "a  b", 2: "c  d", 4: passage[3:]}

@@ -77,3 +77,18 @@ def test_removal_keeps_texts_valid_and_drops_emptied_rows(spark, any_size):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_repeats_of_fifty_words_equal_brute_force(spark):
+    enough, too_few, long_word = prose(1, 50), prose(2, 49), "é" * 300
+    texts = [
+        *(f"{mark} {enough} {mark} {too_few} {mark} {long_word}{mark}" for mark in "12"),
+        *(enough.replace(" ", "\n\t"), f"x{enough}", enough[:100], enough[100:], "a " * 50, "b " * 51, "", " "),
+        *(f"{prose(3, 30)} one-of-many-letters-{mark} {prose(4, 30)}" for mark in "12"),
+    ]
+    docs = documents(spark, [*enumerate([*texts, None])])
+    found = find_repeats(docs, min_words=50).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.repeated_words)) for row in found] == brute_force.repeated_words([*texts, None], 50)
+    rests = enumerate(brute_force.without_repeats(texts, 400, 50))
+    expected = {at: rest for at, rest in rests if rest or not texts[at]} | {len(texts): None}
+    assert {row.doc_id: row.text for row in remove_repeats(docs, min_words=50).collect()} == expected
