@@ -14,7 +14,7 @@ from claimflow.llm.license_notices import KEY_PHRASES, STANDARD_NOTICES
 from claimflow.llm.licenses import scan_licenses
 from claimflow.llm.mixing import emit_copies
 from claimflow.llm.quality import score_quality
-from claimflow.llm.repeats import find_repeats
+from claimflow.llm.repeats import PASSAGE_WORDS, find_repeats
 from claimflow.llm.sharding import assign_shards
 from claimflow.llm.simhash import near_duplicate_groups
 from claimflow.storage.scratch import materialize
@@ -47,14 +47,19 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeats of 400 bytes or more, with a digest of what is left."""
+    """How much of every document lies in repeats of 400 bytes or more, with a digest of what is left.
+
+    `n_passage_words` counts the words in repeats of 50 words or more, which are often under 400 bytes long.
+    """
     size = F.octet_length(utf8("text")).cast("long")
-    return find_repeats(read_corpus(spark, data_dir)).select(
+    words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return find_repeats(read_corpus(spark, data_dir), min_words=PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        words.alias("n_passage_words"),
     )
 
 

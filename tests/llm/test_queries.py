@@ -69,9 +69,10 @@ def test_token_round_trip(spark, sample_dir, texts, tiktoken_encoding):
 
 def test_repeated_passages(spark, sample_dir, texts):
     expected = brute_force.repeats(list(texts.values()), 400)
+    counts = (sum(end - start for start, end in runs) for runs in brute_force.repeated_words(list(texts.values()), 50))
     assert rows_of(queries.repeated_passages(spark, sample_dir)) == [
-        (doc_id, len(text.encode()), sum(end - start for start, end in spans), len(spans), digest(kept))
-        for (doc_id, text), (spans, kept) in zip(texts.items(), expected, strict=True)
+        (doc_id, len(text.encode()), sum(end - start for start, end in spans), len(spans), digest(kept), words)
+        for (doc_id, text), (spans, kept), words in zip(texts.items(), expected, counts, strict=True)
     ]
 
 
