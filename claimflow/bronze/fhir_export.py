@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.bronze.landing import FILE_KEY, close_landing, ledger_path, unlisted_files, without_rows
-from claimflow.functions.documents import fields_of, string_of, tagged_objects, untagged
+from claimflow.functions.documents import (
+    as_sent,
+    as_tagged,
+    exact_objects,
+    fields_of,
+    needs_tags,
+    string_of,
+    tagged_objects,
+    untagged,
+)
 from claimflow.session import concurrently
 from claimflow.sources.bundles import tagged_resources
 from claimflow.sources.claim_json import parse_claim_files
@@ -57,21 +66,34 @@ def export_outcomes(spark: SparkSession, bronze: str) -> DataFrame:
     return ledger.join(found, "file_id", "left").fillna(0)
 
 
-def _routed(files: DataFrame) -> DataFrame:
-    """One row per resource with its `destination`, and one without a destination for each unreadable file."""
+def _resources(body: Column, has_tags: bool) -> Column:
+    """Each `resource` of a file as JSON, with its tagged `kind` and whether it `is_bundled`; null if unreadable."""
 
     def typed(resource: Column) -> Column:
-        return F.struct(resource.alias("text"), fields_of(resource, "resourceType", "entry").alias("head"))
+        head = fields_of(resource, "resourceType", "entry", has_tags=has_tags)
+        return F.struct(resource.alias("text"), head.alias("head"))
+
+    def described(resource: Column, is_bundled: bool) -> Column:
+        text, kind = resource.text, resource["head"].resourceType
+        text, kind = (untagged(text), kind) if has_tags else (as_sent(text), as_tagged(kind))
+        return F.struct(text.alias("resource"), kind.alias("kind"), F.lit(is_bundled).alias("is_bundled"))
 
     def held(top: Column) -> Column:
-        def described(resource: Column, is_bundled: bool) -> Column:
-            kind = resource["head"].resourceType.alias("kind")
-            return F.struct(resource.text.alias("resource"), kind, F.lit(is_bundled).alias("is_bundled"))
+        kind, entries = top["head"].resourceType, tagged_resources(top["head"].entry, has_tags)
+        inner = F.transform(F.transform(entries, typed), lambda one: described(one, True))
+        is_bundle = (string_of(kind) if has_tags else kind) == "Bundle"
+        return F.when(is_bundle, inner).otherwise(F.array(described(top, False)))
+
+    return F.flatten(F.transform(F.transform(tagged_objects(body) if has_tags else exact_objects(body), typed), held))
 
-        inner = F.transform(F.transform(tagged_resources(top["head"].entry), typed), lambda one: described(one, True))
-        return F.when(string_of(top["head"].resourceType) == "Bundle", inner).otherwise(F.array(described(top, False)))
 
-    resources = F.flatten(F.transform(F.transform(tagged_objects(F.col("body")), typed), held))
+def _routed(files: DataFrame) -> DataFrame:
+    """One row per resource with its `destination`, and one without a destination for each unreadable file.
+
+    Tagging rewrites every string twice, so it is kept for the files that would be misread without it.
+    """
+    body = F.col("body")
+    resources = F.when(needs_tags(body), _resources(body, has_tags=True)).otherwise(_resources(body, has_tags=False))
     parsed = spread_files(files).withColumn("resources", resources).withColumn("is_unreadable", F.isnull("resources"))
     rows = parsed.withColumn("body", F.when(F.col("is_unreadable"), F.col("body"))).select(
         *FILE_KEY, "is_unreadable", "body", F.inline_outer("resources")
@@ -88,5 +110,5 @@ def _routed(files: DataFrame) -> DataFrame:
         *FILE_KEY,
         destination.alias("destination"),
         name.alias("resource_type"),
-        F.coalesce(untagged(F.col("resource")), "body").alias("body"),
+        F.coalesce("resource", "body").alias("body"),
     )

@@ -44,7 +44,12 @@ def parse_objects(text: Column, object_type: StructType) -> Column:
 
 def tagged_objects(text: Column) -> Column:
     """Like `parse_objects`, with each object as tagged JSON text whose numbers are exact."""
-    prepared = with_exact_numbers(tagged(text))
+    return exact_objects(tagged(text))
+
+
+def exact_objects(text: Column) -> Column:
+    """Like `tagged_objects` without the tags, for a text that has them already or does not need them."""
+    prepared = with_exact_numbers(text)
     return _objects(prepared, StringType(), lambda value: value.startswith("{"), lambda last: last.contains(_SEAL))
 
 
@@ -73,6 +78,17 @@ def tagged(text: Column) -> Column:
     return F.regexp_replace(text, f'"({_STRING_REST})', f'"{_TAG}$1')
 
 
+def needs_tags(text: Column) -> Column:
+    """Whether a string in this JSON text might read as an object, an array or a boolean, however it is escaped."""
+    return text.rlike(r'"(?: *+(?:[{\[]|\\[tnr])|true"|false")|\\u00[0-7]')
+
+
+def as_tagged(value: Column) -> Column:
+    """A value from `exact_objects` of a text that needs no tags, with the tag if it is itself a string."""
+    is_other = value.isin("true", "false") | value.rlike(rf"^(?:[{{\[]|{_NUMBER_MARK})")
+    return F.when(is_other, value).otherwise(F.concat(F.lit(_TAG), value))
+
+
 def untagged(value: Column) -> Column:
     """The plain JSON text of a tagged object or array."""
     return F.regexp_replace(as_sent(value), f'"{_TAG}({_STRING_REST})', '"$1')
@@ -88,9 +104,10 @@ def string_of(value: Column) -> Column:
     return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
-def fields_of(value: Column, *names: str) -> Column:
+def fields_of(value: Column, *names: str, has_tags: bool = True) -> Column:
     """The tagged values of these fields of a tagged object, as a struct. All are null for any other value."""
-    wanted, plain = (StructType([StructField(tag + name, StringType()) for name in names]) for tag in (_TAG, ""))
+    tags = (_TAG if has_tags else "", "")
+    wanted, plain = (StructType([StructField(tag + name, StringType()) for name in names]) for tag in tags)
     return F.from_json(value, wanted).cast(plain)
 
 

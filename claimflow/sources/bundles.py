@@ -51,9 +51,10 @@ def bundled_resources(files: DataFrame) -> DataFrame:
     return spread_files(files).select(*_LINEAGE, resources).dropna(subset="resource")
 
 
-def tagged_resources(entries: Column) -> Column:
-    """The resources that are objects, from a bundle's `entry` as tagged JSON."""
-    resources = F.transform(elements_of(entries), lambda entry: fields_of(entry, "resource").resource)
+def tagged_resources(entries: Column, has_tags: bool = True) -> Column:
+    """The resources that are objects, from a bundle's `entry` as tagged JSON, or as JSON that needs no tags."""
+    listed = elements_of(entries)
+    resources = F.transform(listed, lambda entry: fields_of(entry, "resource", has_tags=has_tags).resource)
     return F.coalesce(F.filter(resources, lambda resource: resource.startswith("{")), F.array())
 
 

@@ -16,13 +16,21 @@ from claimflow.functions.parsing import exact_date, utc_date
 from claimflow.operators.lookup import join_lookup
 from claimflow.operators.numbering import with_row_numbers
 from claimflow.schemas import DELIVERED_FILES
+from claimflow.session import default_settings
 from claimflow.storage.folders import Location
-from claimflow.storage.scratch import materialize, scratch_folder, scratch_path
+from claimflow.storage.scratch import materialize, release, scratch_folder, scratch_path
 from claimflow.storage.tables import append_rows, read_table, table_exists
 
 _IDENTITY = ["path", "digest"]
 _FROM_DATED_FOLDER = r"(?s).*[/=](\d{4}-\d\d-\d\d/.*)"
 _UNHIDING_PREFIX = "x"
+_PACKED = ["bz2", "deflate", "gz", "gzip", "lz4", "lzo", "lzo_deflate", "snappy", "zst", "zstd"]
+# Spark reckons 4 MB for opening a file, which would give each few small files a task and an output file of their own.
+_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
 
 
 def receipts_path(table_path: str) -> str:
@@ -73,40 +81,52 @@ def _snapshot(folder: Location, pattern: str) -> DataFrame:
     for name in _hidden_files(folder):
         (folder / name).copy_to(mirror / "/".join(_UNHIDING_PREFIX + part for part in name.split("/")))
     original_path = F.regexp_replace("path", f"(^|/){_UNHIDING_PREFIX}", "$1")
-    unhidden = _texts(mirror, _UNHIDING_PREFIX + pattern).withColumn("path", original_path)
     dated_path = F.regexp_extract(F.concat(F.lit(f"{folder.bare_path()}/"), "path"), _FROM_DATED_FOLDER, 1)
-    files = materialize(
-        _texts(folder, pattern)
-        .unionByName(unhidden)
-        .select(
-            # So a day's files keep their paths whether the day's folder is read or the one above it.
-            F.when(F.length(dated_path) > F.length("path"), dated_path).otherwise(F.col("path")).alias("path"),
-            F.sha2("body", 256).alias("digest"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            exact_date(F.substring(dated_path, 1, 10)).alias("folder_date"),
-            "arrived_at",
-            "body",
-        )
-    )
+    with default_settings(folder.spark, _SMALL_FILES):
+        texts = _texts(folder, pattern)
+        if mirror.names():
+            texts = texts.unionByName(_texts(mirror, _UNHIDING_PREFIX + pattern).withColumn("path", original_path))
     mirror.remove()
-    return files
+    return texts.select(
+        # So a day's files keep their paths whether the day's folder is read or the one above it.
+        F.when(F.length(dated_path) > F.length("path"), dated_path).otherwise(F.col("path")).alias("path"),
+        "digest",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        exact_date(F.substring(dated_path, 1, 10)).alias("folder_date"),
+        "arrived_at",
+        "body",
+    )
 
 
 def _texts(folder: Location, pattern: str) -> DataFrame:
-    """The visible files with their `path` below the folder. Empty ones give no row, and come from Spark's listing."""
+    """The visible files, stored, with their `path` below the folder. Empty ones give no row, and come from the listing.
+
+    Spark's binary reader costs far less for each file than its text reader, but only the latter unpacks files.
+    """
     spark = folder.spark
-    read = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(folder.path, wholetext=True)
-    texts = read.select(
-        _below(folder, F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("body"),
-    )
-    locations = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(read._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(locations, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(listing.toDF(), spark).select(_below(folder, F.col("value")).alias("path"))
-    sized = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder.path)
-    empty = listed.join(sized.select(_below(folder, F.col("_metadata.file_path")).alias("path")), "path", "left_anti")
-    return texts.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    read, body = reader.format("binaryFile").load(folder.path), F.col("content").cast("string")
+    listed = materialize(_listing(read).select(_below(folder, F.col("value")).alias("path")))
+    if not listed.where(F.lower(F.substring_index("path", ".", -1)).isin(_PACKED)).isEmpty():
+        read, body = reader.text(folder.path, wholetext=True), F.col("value")
+
+    def stored(files: DataFrame) -> DataFrame:
+        return materialize(files.withColumn("digest", F.sha2("body", 256)))
+
+    path, arrived_at = _below(folder, F.col("_metadata.file_path")), F.col("_metadata.file_modification_time")
+    texts = stored(read.select(path.alias("path"), arrived_at.alias("arrived_at"), body.alias("body")))
+    empty = stored(listed.join(texts, "path", "left_anti").withColumn("body", F.lit("")))
+    release(listed)
+    return texts.unionByName(empty, allowMissingColumns=True)
+
+
+def _listing(read: DataFrame) -> DataFrame:
+    """The URI of each file that Spark listed for a read, as `value`. The names stay in the JVM and out of the plan."""
+    spark = read.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(read._jdf.inputFiles())
+    locations = spark._jsc.parallelize(spark._jvm.scala.jdk.CollectionConverters.SeqHasAsJava(names).asJava())
+    listing = spark._jsparkSession.createDataset(locations.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark)
 
 
 def _below(folder: Location, uri: Column) -> Column:
@@ -120,6 +140,6 @@ def _hidden_files(folder: Location) -> set[str]:
     """The paths of the files that are hidden or lie in a hidden folder. No other name is fetched."""
     hidden = set()
     for depth in count():
-        if not (folder / ("*/" * depth + "*")).has_matches():
+        if depth and not (folder / ("*/" * depth + "*")).has_matches():
             return {path.removeprefix(f"{folder.bare_path()}/") for path in hidden}
         hidden.update((folder / ("*/" * depth + "[_.]*")).matching_files())
