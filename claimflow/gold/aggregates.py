@@ -12,24 +12,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent
+from claimflow.operators.groups import aggregate_by_partition
 
 SUMMARY_DIMENSIONS = ("diagnosis_code", "diagnosis_description", "provider_name", "insurance_plan", "claim_status")
+_DISTINCT = {"patients": "patient_id", "diagnoses": "diagnosis_code"}
+_SUMMARY_OUTPUTS = {
+    "claim_count": "claims",
+    "unique_patients": "patients",
+    "total_billed": "billed",
+    "total_approved": "approved",
+    "avg_approved": "mean_approved",
+    "total_patient_responsibility": "owed_by_patients",
+    "denied_count": "denials",
+    "denial_rate_pct": "denial_rate",
+}
 
 
 def claims_summary(silver: DataFrame) -> DataFrame:
     """Claims, patients, amounts and denials by month, diagnosis, provider, plan and status."""
-    return _summarise(
-        silver,
-        [month_start("service_date").alias("service_month"), *SUMMARY_DIMENSIONS],
-        claim_count="claims",
-        unique_patients="patients",
-        total_billed="billed",
-        total_approved="approved",
-        avg_approved="mean_approved",
-        total_patient_responsibility="owed_by_patients",
-        denied_count="denials",
-        denial_rate_pct="denial_rate",
-    )
+    grain = [month_start("service_date").alias("service_month"), *SUMMARY_DIMENSIONS]
+    return _summarise(silver, grain, **_SUMMARY_OUTPUTS)
+
+
+def clustered_claims_summary(silver: DataFrame) -> DataFrame:
+    """The `claims_summary` of stored silver, with its rows lying by month, ready to be written."""
+    dated = silver.withColumn("service_month", month_start("service_date"))
+    keys = ["service_month", *SUMMARY_DIMENSIONS]
+    return aggregate_by_partition(dated, keys, "service_month", *_named_measures(_SUMMARY_OUTPUTS))
 
 
 def provider_scorecard(silver: DataFrame) -> DataFrame:
@@ -74,15 +83,18 @@ def month_diagnosis_provider(silver: DataFrame) -> DataFrame:
 
 def _summarise(silver: DataFrame, grain: list, **outputs: str) -> DataFrame:
     """Group by `grain` and give each output column its measure. A measure means the same in every table."""
-    return silver.groupBy(grain).agg(*(_measures()[measure].alias(column) for column, measure in outputs.items()))
+    return silver.groupBy(grain).agg(*_named_measures(outputs))
+
+
+def _named_measures(outputs: dict[str, str]) -> list[Column]:
+    return [_measures()[measure].alias(column) for column, measure in outputs.items()]
 
 
 @cache
 def _measures() -> dict[str, Column]:
     return {
         "claims": F.count("*"),
-        "patients": F.count_distinct("patient_id"),
-        "diagnoses": F.count_distinct("diagnosis_code"),
+        **{measure: F.count_distinct(column) for measure, column in _DISTINCT.items()},
         "billed": F.sum("billed_amount"),
         "mean_billed": F.avg("billed_amount"),
         "approved": F.sum("approved_amount"),

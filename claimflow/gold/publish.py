@@ -20,7 +20,10 @@ from claimflow.storage.tables import is_complete, read_table, replace_partitions
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A stored aggregate. If it is stored by month, `partition_of` maps silver's year and month to its partition."""
+    """A stored aggregate. If it is stored by month, `partition_of` maps silver's year and month to its partition.
+
+    `clustered` says that `build` returns the rows of a partition together.
+    """
 
     name: str
     build: Callable[[DataFrame], DataFrame]
@@ -30,6 +33,7 @@ class GoldTable:
     billed_column: str
     partition_by: tuple[str, ...] = ()
     partition_of: Callable[[int, int], tuple] | None = None
+    clustered: bool = False
 
     def path(self, gold_path: str) -> str:
         return f"{gold_path.rstrip('/')}/{self.name}"
@@ -41,7 +45,7 @@ class GoldTable:
         """Replace the table's content and schema."""
         rows = self.build(silver)
         require_anonymous({self.name: rows})
-        write_table(rows, self.path(gold_path), self.partition_by)
+        write_table(rows, self.path(gold_path), self.partition_by, self.clustered)
 
     def refresh(self, change: Change, gold_path: str) -> None:
         """Follow a merge into silver, rewriting only the touched months if the table is stored by month.
@@ -54,20 +58,21 @@ class GoldTable:
             return
         if is_stored and self.partition_of:
             emptied = [self.partition_of(*month) for month in change.emptied]
-            replace_partitions(self.build(change.rows), path, self.partition_by, emptied)
+            replace_partitions(self.build(change.rows), path, self.partition_by, emptied, self.clustered)
         else:
             self.rebuild(change.table, gold_path)
 
 
 CLAIMS_SUMMARY = GoldTable(
     "claims_summary",
-    aggregates.claims_summary,
+    aggregates.clustered_claims_summary,
     key=("service_month", *aggregates.SUMMARY_DIMENSIONS),
     claims_column="claim_count",
     patients_column="unique_patients",
     billed_column="total_billed",
     partition_by=("service_month",),
     partition_of=lambda year, month: (dt.date(year, month, 1),),
+    clustered=True,
 )
 PROVIDER_SCORECARD = GoldTable(
     "provider_scorecard",

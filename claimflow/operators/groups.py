@@ -1,14 +1,17 @@
-"""Giving each row a figure of its group, where a plain window would put a whole group in one task."""
+"""Figures of groups, where a plain window would overload a task or a plain aggregate would shuffle in vain."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimflow.functions.measures import looked_up
 from claimflow.operators.dedup import window_per
-from claimflow.operators.layout import heavy_keys
+from claimflow.operators.layout import heavy_keys, is_small, spare_name
+from claimflow.session import HEAVY_KEY_ROWS, core_count
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
@@ -27,6 +30,24 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: Column, name
     return rows.where(~is_heavy).withColumn(name, minimum).unionByName(rows.where(is_heavy).join(minima, list(keys)))
 
 
+def aggregate_by_partition(rows: DataFrame, keys: Sequence[str], partition: str, *measures: Column) -> DataFrame:
+    """The `measures` of many small groups, clustered for a table that is partitioned by the key `partition`.
+
+    Small groups hardly shrink before a shuffle, so the two steps of a distinct count and the write would each
+    move nearly every row. Here rows move once, in parts of a partition that hold whole groups. If any group is
+    too heavy for one task, Spark's own steps are taken. `rows` are read several times.
+    """
+    sizes = {} if is_small(rows) else heavy_keys(rows, [partition])
+    if is_small(rows) or (sizes and heavy_keys(rows, keys)):
+        return rows.groupBy(*keys).agg(*measures).hint("rebalance", partition)
+    spark, part = rows.sparkSession, spare_name("part", rows)
+    counts = {key: math.ceil(size / HEAVY_KEY_ROWS.of(spark)) for key, size in sizes.items()}
+    parts = F.coalesce(looked_up(counts, F.xxhash64(partition)), F.lit(1)) if counts else F.lit(1)
+    tasks = max(core_count(spark), sum(counts.values()) // 2)
+    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*keys), parts)).repartition(tasks, partition, part)
+    return dealt.groupBy(*keys, part).agg(*measures).drop(part)
+
+
 def ranks_of_values(rows: DataFrame, group: str, value: str, name: str, descending: bool = False) -> DataFrame:
     """For each distinct non-null value in a group, 1 plus the number of the group's rows that come before it.
 

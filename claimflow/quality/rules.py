@@ -8,9 +8,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimflow.functions.measures import sum_or_zero
 from claimflow.functions.parsing import matches_whole
+from claimflow.operators.layout import fits_broadcast
+from claimflow.operators.sieve import sift_repeated
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,19 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], layer: str, by: Sequence[st
 def _measure(rows: DataFrame, rules: Sequence[Rule], per_value_of: str | None, by: Sequence[str]) -> DataFrame:
     size = F.count("*")
     if per_value_of:
-        rows, size = rows.groupBy(*by, per_value_of).count(), sum_or_zero("count")
+        rows, size = _value_counts(rows, per_value_of, by), sum_or_zero("count")
     results = (
         F.struct(F.lit(rule.name).alias("rule"), rule.evaluated.alias("evaluated"), rule.failed.alias("failed"))
         for rule in rules
     )
     measured = rows.groupBy(*by).agg(size.alias("row_count"), F.array(*results).alias("results"))
     return measured.select(*by, "row_count", F.inline("results"))
+
+
+def _value_counts(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Each distinct value with its `count`. A key of several fields is wide, and is only shuffled if it may repeat."""
+    keys = [*by, column]
+    if fits_broadcast(rows) or not isinstance(rows.select(column).schema[0].dataType, StructType):
+        return rows.groupBy(keys).count()
+    repeated, single = sift_repeated(rows, keys)
+    return repeated.groupBy(keys).count().union(single.select(*keys, F.lit(1)))

@@ -27,6 +27,9 @@ _RETENTION_FILE = "_retention.json"
 # What Spark leaves in a table's folder: hidden entries, data files and partitions.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
 
+# A task sorts or aggregates what it reads before it writes, and rows take ten times their stored size in memory.
+_WRITING = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 def many_partitions(spark: SparkSession) -> AbstractContextManager:
     """Settings for tables with many partitions, where opening files can cost more than their bytes do.
@@ -99,11 +102,13 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
     return (_noted_schema(spark, path) or read_table(spark, path).schema).toNullable()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), clustered: bool = False) -> None:
     """Replace a table's content and schema in full. A folder that holds anything but a table is refused.
 
     Spark empties a folder before it overwrites it. So the replacement of an existing table is first written
     beside it: a failure until then leaves the old table, and after that readers find the new one there.
+
+    `clustered` says that each task holds rows of few partitions, so that they need no shuffle.
     """
     spark = rows.sparkSession
     if not is_complete(spark, path):
@@ -111,11 +116,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         if strays := [name for name in names if not _TABLE_ENTRY.match(name)]:
             raise FileExistsError(f"{path} holds {strays[0]}, which is not part of a table, so it is not overwritten")
         if not names:
-            return _overwrite(rows, path, partition_by)
+            return _overwrite(rows, path, partition_by, clustered)
     replacements = _replacements(spark, path)
     beside = OwnFolder(replacements, f"{len(replacements.names()):09d}")
     try:
-        _overwrite(rows, beside.path, partition_by)
+        _overwrite(rows, beside.path, partition_by, clustered)
     except Exception:
         beside.remove()
         raise
@@ -123,9 +128,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     beside.remove()
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), clustered: bool = False) -> DataFrame:
     """Replace a table and return it as read back."""
-    write_table(rows, path, partition_by)
+    write_table(rows, path, partition_by, clustered)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -209,7 +214,8 @@ def _write(
     if partition_by and not clustered:
         # A rebalance gives small partitions one file each and splits large ones over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    with many_partitions(rows.sparkSession) if partition_by else nullcontext():
+    spark = rows.sparkSession
+    with default_settings(spark, _WRITING), many_partitions(spark) if partition_by else nullcontext():
         rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
 
 
