@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimflow.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES, core_count
 
 _SAMPLED_ROWS_OF_HEAVY_KEY = 100
+_ROWS_WORTH_A_FILE = 2_000
 
 
 def spare_name(stem: str, *tables: DataFrame) -> str:
@@ -49,6 +50,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(core_count(rows.sparkSession), key) if is_small(rows) else rows
 
 
+def is_clustered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether each task can write its own rows by partition, without leaving a mass of tiny files."""
+    files = rows.groupBy(F.spark_partition_id().alias("task"), F.xxhash64(*partition_by).alias("partition")).count()
+    count, partitions, size = files.agg(F.count("*"), F.count_distinct("partition"), F.avg("count")).first()
+    return count <= 2 * partitions or size >= _ROWS_WORTH_A_FILE
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The sizes, by hash, of the keys with over `spark.claimflow.heavyKeyRows` rows; at most one per shuffle partition.
 

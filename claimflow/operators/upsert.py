@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import Columns, window_per
-from claimflow.operators.layout import is_small
+from claimflow.operators.layout import fits_broadcast
+from claimflow.operators.sieve import sift
 
 ACTION = "_action"
 PREVIOUS = "_previous"
@@ -54,14 +55,21 @@ def row_changes(
 
 def with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in `batch`."""
-    return stored.join(_keys(batch, keys), list(keys), "left_semi").select(stored.columns)
+    return _by_keys(stored, batch, list(keys), "left_semi")
 
 
 def without_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is not in `batch`."""
-    return stored.join(_keys(batch, keys), list(keys), "left_anti").select(stored.columns)
-
-
-def _keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A small batch's keys go to every task, so that a table of any size is not shuffled for its sake."""
-    return F.broadcast(batch.select(*keys)) if is_small(batch) else batch.select(*keys)
+    return _by_keys(stored, batch, list(keys), "left_anti")
+
+
+def _by_keys(stored: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A small batch's keys go to every task. For a large one, only the rows that may match are shuffled."""
+    wanted = batch.select(keys)
+    if fits_broadcast(batch):
+        return stored.join(F.broadcast(wanted), keys, how).select(stored.columns)
+    if wanted.dtypes != stored.select(keys).dtypes:
+        return stored.join(wanted, keys, how).select(stored.columns)
+    likely, others = sift(stored, wanted, keys)
+    joined = likely.join(wanted, keys, how).select(stored.columns)
+    return joined if how == "left_semi" else others.union(joined)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from claimflow.functions.parsing import COMPACT_DATE, ISO_DATE, exact_date, finite_number, iso_timestamp
 from claimflow.functions.text import PERSONAL_COLUMNS, redacted_columns, standard_code
 from claimflow.operators.dedup import first_per_key
-from claimflow.operators.layout import spread
+from claimflow.operators.layout import is_small, spread
+from claimflow.operators.sieve import sift_repeated
 
 # The states that a claim can be in.
 STATUSES = ("APPROVED", "DENIED", "PENDING", "ADJUSTED")
@@ -136,7 +137,18 @@ def winning_versions(
 
     Invalid rows are ranked last and dropped afterwards. As a filter at the scan they would have every
     amount and date parsed twice.
+
+    Most claims come only once. If whole rows of a large table are wanted, those claims stay in the tasks that
+    read them, and the winners of the others are gathered by month. So the result can be stored as it lies.
     """
+    if is_small(bronze) or not set(SILVER_COLUMNS) <= set(columns):
+        return _ranked_first(bronze, columns, per, date_layout)
+    repeated, single = sift_repeated(bronze.dropna(subset="id"), ["id"])
+    winners = _ranked_first(repeated, columns, per, date_layout).hint("rebalance", "service_year", "service_month")
+    return valid_claims(single, date_layout).withColumns(_derived_columns()).select(*columns).union(winners)
+
+
+def _ranked_first(bronze: DataFrame, columns: Sequence[str], per: Sequence[str], date_layout: str) -> DataFrame:
     versions = typed_claims(spread(bronze.dropna(subset="id"), "id"), date_layout).withColumn("_valid", is_valid())
     order = [F.desc("_valid"), *precedence([name for name in columns if name not in per])]
     winners = first_per_key(versions, ["claim_id", *per], order).where("_valid")

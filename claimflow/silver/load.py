@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_code
 from claimflow.functions.parsing import ISO_DATE
+from claimflow.operators.layout import is_small
 from claimflow.quality.checks import BatchProfile, check_batch
 from claimflow.session import concurrently
 from claimflow.silver.claims import precedence, rejected_rows, silver_claims
@@ -79,7 +80,8 @@ def merge_batch(
     """
     table = silver_table(batch.sparkSession, path)
     if not table.exists():
-        return table.create(batch, check_batch, on_change)
+        # Months are few, so the tasks of a large load each have enough of a month for a file of their own.
+        return table.create(batch, check_batch, on_change, clustered=not is_small(batch))
     with materialized(batch) as checked:
         profile = check_batch(checked)
         table.merge(checked, mode.order(batch.columns), on_change=on_change)

@@ -1,7 +1,8 @@
 """A partitioned Parquet table with one row per key, in which a merge costs what it changes.
 
 The winners are settled first. A partition is rewritten only if one of its stored rows changes; one that
-merely gains rows gets another file, and one whose offered rows all lose is left alone.
+merely gains rows gets another file, and one whose offered rows all lose is left alone. In a large table
+only the rows that compete for a key are shuffled. All others are written by the tasks that read them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators.dedup import Columns
-from claimflow.operators.upsert import ACTION, PREVIOUS, REMOVED, row_changes, with_keys, without_keys
+from claimflow.operators.layout import fits_broadcast, is_clustered, is_small
+from claimflow.operators.upsert import ACTION, INSERTED, PREVIOUS, REMOVED, row_changes, with_keys, without_keys
 from claimflow.schemas import schema_changes
 from claimflow.storage.folders import OwnFolder
 from claimflow.storage.partitioned import OnChange, PartitionedTable
@@ -34,11 +36,17 @@ class KeyedTable(PartitionedTable):
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
 
-    def create(self, rows: DataFrame, audit: Callable[[DataFrame], T], on_change: OnChange | None = None) -> T:
+    def create(
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], T],
+        on_change: OnChange | None = None,
+        clustered: bool = False,
+    ) -> T:
         """Write the first content once, and move it into the table only if `audit` accepts it."""
         stage = OwnFolder(self._staging, "first")
         try:
-            verdict = audit(store(rows, (stage / "rows").path, self.partition_by))
+            verdict = audit(store(rows, (stage / "rows").path, self.partition_by, clustered))
             # The schema goes last, because it marks the table as complete.
             for name in [*self._partition_folders(stage / "rows"), SCHEMA_FILE]:
                 stage.move(f"rows/{name}", self._folder / name)
@@ -59,19 +67,35 @@ class KeyedTable(PartitionedTable):
         self.recover()
         stored = self._stored_rows(batch)
         offered = batch.select(self.keys) if removed is None else batch.select(self.keys).unionByName(removed)
-        places = with_keys(stored, offered, self.keys).select(self.partition_by).union(batch.select(self.partition_by))
-        touched = self.partitions_of(places)
-
-        matched = with_keys(stored.where(self.within(touched)), offered, self.keys)
-        with materialized(row_changes(matched, batch, self.keys, order, removed, self.partition_by)) as changes:
-            tally = changes.groupBy(ACTION, PREVIOUS).count().collect()
-            replaced = frozenset(tuple(previous) for _, previous, _ in tally if previous)
-            winners = changes.where(F.col(ACTION) != REMOVED).drop(ACTION, PREVIOUS)
-            unchanged = without_keys(stored.where(self.within(replaced)), changes, self.keys)
-            added = unchanged.unionByName(winners.where(~self.within(replaced)), allowMissingColumns=True)
-            self.rewrite(replaced, winners.where(self.within(replaced)), added, touched, on_change)
+        with materialized(with_keys(stored.select(self._addresses()), offered, self.keys)) as known:
+            touched = self.partitions_of(known.select(self.partition_by).union(batch.select(self.partition_by)))
+            matched = with_keys(stored.where(self.within(touched)), known, self.keys)
+            rivals, fresh = self._parted(batch, known, removed)
+            with materialized(row_changes(matched, rivals, self.keys, order, removed, self.partition_by)) as changes:
+                actions = changes.unionByName(fresh.select(F.lit(INSERTED).alias(ACTION)), allowMissingColumns=True)
+                tally = actions.groupBy(ACTION, PREVIOUS).count().collect()
+                replaced = frozenset(tuple(previous) for _, previous, _ in tally if previous)
+                winners = changes.where(F.col(ACTION) != REMOVED).drop(ACTION, PREVIOUS)
+                unchanged = without_keys(stored.where(self.within(replaced)), changes, self.keys)
+                # A small table is shuffled as a whole, which leaves one file in each partition.
+                if clustered := not (is_small(stored) and is_small(batch)):
+                    winners = self.gathered(winners)
+                    fresh = fresh if is_clustered(fresh, self.partition_by) else self.gathered(fresh)
+                added = unchanged.unionByName(winners.where(~self.within(replaced)), allowMissingColumns=True)
+                added = added.unionByName(fresh, allowMissingColumns=True)
+                self.rewrite(replaced, winners.where(self.within(replaced)), added, touched, on_change, clustered)
         return sum((Counter({action: count}) for action, _, count in tally), Counter())
 
+    def _addresses(self) -> list[str]:
+        return list(dict.fromkeys([*self.keys, *self.partition_by]))
+
+    def _parted(self, batch: DataFrame, known: DataFrame, removed: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The rows that must be ranked against stored ones, and those that are simply new. A small batch is ranked."""
+        if fits_broadcast(batch):
+            return batch, batch.limit(0)
+        contested = known if removed is None else known.select(self.keys).unionByName(removed)
+        return with_keys(batch, contested, self.keys), without_keys(batch, contested, self.keys)
+
     def _stored_rows(self, batch: DataFrame) -> DataFrame:
         """The table's rows. Fails if `batch` changes a column's type, which would leave files unreadable."""
         stored = self.read()

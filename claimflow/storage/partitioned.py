@@ -79,6 +79,10 @@ class PartitionedTable:
         names = ", ".join("'" + "/".join(map(str, values)) + "'" for values in sorted(partitions))
         return F.expr(f"concat_ws('/', {', '.join(self.partition_by)}) IN ({names})") if names else F.lit(False)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """These rows shuffled by partition, so that they can be written along with clustered ones."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def change_of(self, filled: frozenset[Partition], emptied: frozenset[Partition]) -> Change:
         table = self.read()
         return Change(table, table.where(self.within(filled)), filled, emptied)
@@ -100,18 +104,20 @@ class PartitionedTable:
         added: DataFrame | None = None,
         touched: frozenset[Partition] = frozenset(),
         on_change: OnChange | None = None,
+        clustered: bool = False,
     ) -> None:
         """Overwrite the partitions `replaced` with `overwriting`, and then add the rows `added` to any partitions.
 
         `added` is written once, as its staged files are moved into the table. `on_change` updates whatever
         is derived from the table, and is also told of the partitions `touched`. Until it has returned, the
-        write counts as unfinished, and the next one reports these partitions again.
+        write counts as unfinished, and the next one reports these partitions again. Rows that are `clustered`
+        by partition already are written without a shuffle.
         """
         unfinished = self._unfinished_stages()
         rows = overwriting.withColumn(_ROLE, F.lit("overwriting"))
         if added is not None:
             rows = rows.unionByName(added.withColumn(_ROLE, F.lit("added")))
-        own = self._stage(rows, replaced, touched)
+        own = self._stage(rows, replaced, touched, clustered)
         self._publish(own)
         if on_change:
             on_change(self.change_of(*net_effect(self._plan(stage) for stage in [*unfinished, own])))
@@ -121,10 +127,12 @@ class PartitionedTable:
         own.remove(_PLAN)
         own.remove()
 
-    def _stage(self, rows: DataFrame, replaced: frozenset[Partition], touched: frozenset[Partition]) -> OwnFolder:
+    def _stage(
+        self, rows: DataFrame, replaced: frozenset[Partition], touched: frozenset[Partition], clustered: bool
+    ) -> OwnFolder:
         stage = OwnFolder(self._staging, f"{len(self._staging.names()):09d}")
         try:
-            write_table(rows, (stage / _ROWS).path, [_ROLE, *self.partition_by])
+            write_table(rows, (stage / _ROWS).path, [_ROLE, *self.partition_by], clustered)
         except Exception:
             stage.remove()
             raise
