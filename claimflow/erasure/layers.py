@@ -13,8 +13,10 @@ from claimflow.bronze.sizes import forget_sizes
 from claimflow.erasure.requests import person, requesting_patients
 from claimflow.functions.measures import month_start, sum_or_zero
 from claimflow.gold.publish import CLAIMS_SUMMARY, DIAGNOSIS_TRENDS, PROVIDER_SCORECARD, refresh_gold
+from claimflow.operators.layout import fits_broadcast, is_small
 from claimflow.operators.lookup import join_lookup
-from claimflow.operators.upsert import without_keys
+from claimflow.operators.sieve import sift
+from claimflow.operators.upsert import with_keys, without_keys
 from claimflow.silver.claims import SILVER_COLUMNS, new_field_columns, silver_claims
 from claimflow.silver.load import REJECTS_PARTITION, silver_table
 from claimflow.storage.partitioned import PartitionedTable
@@ -53,12 +55,13 @@ def erase_patients(
         their_claims = _with_requests(claims, people).where("has_asked").select("claim_id")
         their_versions = _with_requests(versions, people).where("has_asked").select("id")
         ids = stored(their_versions.union(their_claims).dropna().distinct())
-        marked = _marked(versions, people, ids)
+        suspects, others = _suspects(versions, people, ids)
+        marked = _marked(suspects, people, ids)
         involved = stored(marked.where("is_erased OR is_concerned"))
 
         remaining = stored(_settled(involved.where("NOT is_erased").select(versions.columns), claims))
         gone = without_keys(ids.toDF("claim_id"), remaining, silver.keys)
-        as_stored = join_lookup(claims, ids.toDF("claim_id"), "claim_id").select(claims.columns)
+        as_stored = with_keys(claims, remaining, silver.keys)
         changed = stored(remaining.exceptAll(as_stored))
         silver.merge(changed, removed=gone, on_change=lambda change: refresh_gold(change, gold_path))
 
@@ -70,7 +73,10 @@ def erase_patients(
 
         days = bronze.partitions_of(involved.where("is_erased"))
         forget_sizes(spark, bronze_path, (day for (day,) in days))
-        bronze.rewrite(days, marked.where(bronze.within(days) & ~F.col("is_erased")).select(versions.columns))
+        kept = marked.where("NOT is_erased").select(versions.columns)
+        if others is not None:
+            kept = others.union(bronze.gathered(kept))
+        bronze.rewrite(days, kept.where(bronze.within(days)), clustered=not is_small(versions))
     warn_of_leftovers(bronze, silver, rejects)
 
 
@@ -108,6 +114,14 @@ def _with_requests(rows: DataFrame, people: DataFrame) -> DataFrame:
     return join_lookup(rows.withColumn("person", person()), people, "person", "left")
 
 
+def _suspects(versions: DataFrame, people: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The versions to look up. If that takes a shuffle, those that surely belong to other claims are set apart."""
+    if fits_broadcast(people) and fits_broadcast(ids):
+        return versions, None
+    no_id = versions.sparkSession.range(1).select(F.lit(None))
+    return sift(versions, ids.union(no_id), ["id"])
+
+
 def _marked(versions: DataFrame, people: DataFrame, ids: DataFrame) -> DataFrame:
     """Delivered versions of claims, each with whether it `is_erased` and whether its claim `is_concerned`."""
     marked = join_lookup(_with_requests(versions, people), ids.withColumn("is_concerned", F.lit(True)), "id", "left")

@@ -11,6 +11,7 @@ from claimflow.bronze.landing import BUNDLE_FEED, CLAIM_FEED, HL7_FEED, Feed, li
 from claimflow.erasure.files import files_naming
 from claimflow.erasure.layers import erase_patients, layer_sizes
 from claimflow.erasure.quarantines import erase_quarantined_files
+from claimflow.operators.layout import is_clustered, is_small
 from claimflow.session import concurrently
 from claimflow.sources.dataset import FEEDS, read_feed, read_input
 from claimflow.sources.files import all_files
@@ -21,10 +22,11 @@ from claimflow.views import store_gold, store_silver
 
 def patient_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored table's months before and after the requesting patients were erased from it."""
-    bronze = scratch_path(spark, "bronze")
+    bronze, raw = scratch_path(spark, "bronze"), read_input(spark, data_dir, "raw_claims")
+    clustered = not is_small(raw) and is_clustered(raw, ["ingest_date"])
     steps = [
         lambda: store_silver(spark, data_dir),
-        lambda: write_table(read_input(spark, data_dir, "raw_claims"), bronze, ["ingest_date"]),
+        lambda: write_table(raw, bronze, ["ingest_date"], clustered),
     ]
     silver, _ = concurrently(spark, steps)
     paths = (bronze, silver, store_gold(spark, silver))
