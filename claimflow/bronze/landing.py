@@ -111,9 +111,15 @@ def claims_of_days(spark: SparkSession, path: str, days: Sequence[dt.date]) -> D
 
 
 def landed_rows(files: DataFrame, path: str, days: Sequence[dt.date]) -> DataFrame:
-    """The rows that the bronze claims table at `path` holds of these files, which belong to `days`."""
+    """The rows that the bronze claims table at `path` holds of these files, which belong to `days`.
+
+    Only the days that also hold rows of other files are joined to the files. The rest are read as they lie.
+    """
     keys = files.select(FILE_KEY).withColumnRenamed("run_date", "ingest_date")
-    return claims_of_days(files.sparkSession, path, days).join(keys, keys.columns, "left_semi")
+    rows = claims_of_days(files.sparkSession, path, days)
+    others = rows.select(keys.columns).distinct().join(keys, keys.columns, "left_anti")
+    is_shared = F.col("ingest_date").isin(run_dates(others.toDF(*FILE_KEY)))
+    return rows.where(is_shared).join(keys, keys.columns, "left_semi").unionByName(rows.where(~is_shared))
 
 
 def claim_file_outcomes(spark: SparkSession, path: str) -> DataFrame:
