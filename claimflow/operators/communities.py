@@ -8,14 +8,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions.measures import sum_or_zero
 from claimflow.operators.layout import heavy_keys
 from claimflow.operators.lookup import join_lookup
+from claimflow.session import BROADCAST_BYTES
 from claimflow.storage.scratch import materialize, release
 
 # If all nodes moved at once, neighbours would swap places for ever. Each rests once in so many iterations.
 _RESTING = 5
 # Nodes that keep trading places end the search once so many iterations in a row have brought no rise.
 _PATIENCE = 2 * _RESTING
+# While the nodes that move hold more than this share of all weight, summing the ties anew costs less than mending them.
+_UNSETTLED_SHARE = 0.25
+_STORED_BYTES_PER_NODE = 16
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -32,20 +37,32 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0, least_rise
     communities. It runs until moving nodes would add no more than `least_rise` to the modularity, and
     returns the best division that it met. With whole-number weights the result does not depend on row
     order or partitioning.
+
+    Each node's ties to the communities around it are kept from one iteration to the next. Once the network
+    begins to settle, only the edges of the nodes that moved are joined and shuffled again.
     """
     arcs = both_directions(edges)
     strengths = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength")))
     members = strengths.select("src", "src", "strength").toDF("node", "community", "strength")
-    total = strengths.agg(F.sum("strength")).first()[0]
+    total, nodes = strengths.agg(F.sum("strength"), F.count("*")).first()
     if not total:
         return members
     # A weightless arc to itself makes a node's own community one of its options.
     arcs = materialize(join_lookup(arcs, strengths, "src").union(strengths.select("src", "src", F.lit(0), "strength")))
     heavy = heavy_keys(arcs, ["dst"])
+    ties, communities = _summed(_ties(arcs, "dst")), nodes
     best, best_modularity, best_iteration = members, float("-inf"), 0
     for iteration in count():
-        moved = materialize(_move(members, arcs, heavy, resolution / total, iteration))
-        sums = moved.agg(F.sum("gain_before"), F.sum("best_gain")).first()
+        volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+        moved = materialize(_move(_joined(ties, volumes, "community", communities), resolution / total, iteration))
+        has_moved = F.col("community") != F.col("former")
+        *sums, communities, movers, moved_weight = moved.agg(
+            F.sum("gain_before"),
+            F.sum("best_gain"),
+            F.approx_count_distinct("community"),
+            F.count_if(has_moved),
+            sum_or_zero(F.when(has_moved, F.col("strength"))),
+        ).first()
         modularity, within_reach = (round(gain / total, 12) for gain in sums)
         if modularity > best_modularity:
             release(best)
@@ -53,28 +70,70 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0, least_rise
         else:
             release(members)
         if within_reach - modularity <= least_rise or iteration - best_iteration == _PATIENCE:
-            release(moved, arcs)
+            release(moved, arcs, ties)
             return best.select("node", "community", "strength")
-        members = moved
+
+        members, spent, places = moved, ties, moved.select(F.col("node").alias("dst"), "community", "former")
+        if moved_weight / total > _UNSETTLED_SHARE:
+            parts = _ties(_joined(arcs, places, "dst", nodes, heavy), "community")
+        else:
+            shifts = _ties(_joined(arcs, places.where(has_moved), "dst", movers, heavy), "community", "former")
+            parts = ties.union(_summed(shifts)).repartition("node")
+        ties = materialize(_summed(parts).where("arcs > 0"))
+        release(spent)
+
+
+def _joined(
+    rows: DataFrame, lookup: DataFrame, key: str, size: int, heavy: Mapping[int, float] | None = None
+) -> DataFrame:
+    """`join_lookup` for a lookup of about `size` rows, which may be far fewer than the table that it comes from."""
+    if size * _STORED_BYTES_PER_NODE < BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key)
+    return join_lookup(rows, lookup, key, heavy=heavy)
 
 
-def _move(members: DataFrame, arcs: DataFrame, heavy: Mapping[int, float], chance: float, iteration: int) -> DataFrame:
-    """Each node's next community, with its part in the modularity where it was and where it would be best off."""
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    offers = join_lookup(members, volumes, "community").select(F.col("node").alias("dst"), "community", "volume")
+def _ties(arcs: DataFrame, joined: str, left: str | None = None) -> DataFrame:
+    """Each arc as a gain for its source's tie to the community in `joined`, and as a loss for the one in `left`."""
+    signs = {joined: 1} | ({left: -1} if left else {})
+    sides = (F.struct(F.col(name).alias("side"), F.lit(sign).alias("sign")) for name, sign in signs.items())
+    sign = F.col("sign")
+    return arcs.select("*", F.inline(F.array(*sides))).select(
+        F.col("src").alias("node"),
+        "strength",
+        F.col("side").alias("community"),
+        (sign * F.col("weight")).alias("weight"),
+        sign.alias("arcs"),
+        F.when(F.col("src") == F.col("dst"), sign).otherwise(0).alias("loops"),
+    )
+
+
+def _summed(ties: DataFrame) -> DataFrame:
+    """One tie for each node and community."""
+    sums = (F.sum(name).alias(name) for name in ("weight", "arcs", "loops"))
+    known = ties.dropna(subset=["node", "community"])
+    return known.groupBy("node", "strength", "community").agg(*sums)
 
-    is_loop = F.col("src") == F.col("dst")
+
+def _move(ties: DataFrame, chance: float, iteration: int) -> DataFrame:
+    """Each node's next and `former` community, with its part in the modularity where it was and where it is best."""
     rests = F.pmod(F.xxhash64("node", F.lit(iteration // _RESTING)), F.lit(_RESTING)) == iteration % _RESTING
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
+    is_own = F.col("loops") > 0
+    others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("weight") - chance * F.col("strength") * others
+    # This aggregate sorts, and ids often begin alike. Leading with a hash settles most comparisons at once.
     return (
-        join_lookup(arcs, offers, "dst", heavy=heavy)
-        .groupBy(F.col("src").alias("node"), "strength", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
-        .groupBy("node", "strength")
+        ties.groupBy(F.xxhash64("node"), "node", "strength")
         .agg(
-            F.max_by("community", F.struct(rests & F.col("is_own"), gain, "is_own", "community")).alias("community"),
-            F.max(F.when(F.col("is_own"), gain)).alias("gain_before"),
-            F.max(gain).alias("best_gain"),
+            F.max(F.struct(gain.alias("gain"), is_own, "community")).alias("best"),
+            F.max(F.when(is_own, F.col("community"))).alias("former"),
+            F.max(F.when(is_own, gain)).alias("gain_before"),
+        )
+        .select(
+            "node",
+            "strength",
+            F.when(rests, F.col("former")).otherwise(F.col("best.community")).alias("community"),
+            "former",
+            "gain_before",
+            F.col("best.gain").alias("best_gain"),
         )
     )
