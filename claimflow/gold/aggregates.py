@@ -1,7 +1,9 @@
 """The gold aggregates of silver claims.
 
 Spark counts distinct values in two steps, by group and value and then by group, so a provider or
-diagnosis with a large share of all claims is still spread over the cluster.
+diagnosis with a large share of all claims is still spread over the cluster. That shuffles a wide row for
+each distinct value. If silver is `stored`, so that heavy groups are cheap to find, only they are counted
+that way, and each other group sends its values along as one set.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.measures import month_start, percent
 from claimflow.operators.groups import aggregate_by_partition
+from claimflow.operators.layout import heavy_keys, is_small
 
 SUMMARY_DIMENSIONS = ("diagnosis_code", "diagnosis_description", "provider_name", "insurance_plan", "claim_status")
 _DISTINCT = {"patients": "patient_id", "diagnoses": "diagnosis_code"}
@@ -41,11 +44,12 @@ def clustered_claims_summary(silver: DataFrame) -> DataFrame:
     return aggregate_by_partition(dated, keys, "service_month", *_named_measures(_SUMMARY_OUTPUTS))
 
 
-def provider_scorecard(silver: DataFrame) -> DataFrame:
+def provider_scorecard(silver: DataFrame, stored: bool = False) -> DataFrame:
     """Volume, patients, billing, denials and range of diagnoses for each provider name and number."""
     return _summarise(
         silver,
         ["provider_name", "provider_npi"],
+        stored,
         total_claims="claims",
         total_patients="patients",
         total_billed="billed",
@@ -56,12 +60,13 @@ def provider_scorecard(silver: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_trends(silver: DataFrame) -> DataFrame:
+def diagnosis_trends(silver: DataFrame, stored: bool = False) -> DataFrame:
     """Claims, patients and cost of each diagnosis by calendar month."""
     period = [F.year("service_date").alias("year"), F.month("service_date").alias("month")]
     return _summarise(
         silver,
         [*period, "diagnosis_code", "diagnosis_description"],
+        stored,
         claim_count="claims",
         patient_count="patients",
         total_cost="billed",
@@ -81,13 +86,18 @@ def month_diagnosis_provider(silver: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(silver: DataFrame, grain: list, **outputs: str) -> DataFrame:
+def _summarise(silver: DataFrame, grain: list, stored: bool = False, **outputs: str) -> DataFrame:
     """Group by `grain` and give each output column its measure. A measure means the same in every table."""
-    return silver.groupBy(grain).agg(*_named_measures(outputs))
+    if not stored or is_small(silver):
+        return silver.groupBy(grain).agg(*_named_measures(outputs))
+    is_heavy = F.xxhash64(*grain).isin(list(heavy_keys(silver, grain)))
+    set_sizes = {measure: F.size(F.collect_set(column)).cast("long") for measure, column in _DISTINCT.items()}
+    light = silver.where(~is_heavy).groupBy(grain).agg(*_named_measures(outputs, **set_sizes))
+    return light.union(_summarise(silver.where(is_heavy), grain, **outputs))
 
 
-def _named_measures(outputs: dict[str, str]) -> list[Column]:
-    return [_measures()[measure].alias(column) for column, measure in outputs.items()]
+def _named_measures(outputs: dict[str, str], **instead: Column) -> list[Column]:
+    return [(_measures() | instead)[measure].alias(column) for column, measure in outputs.items()]
 
 
 @cache

@@ -76,7 +76,7 @@ CLAIMS_SUMMARY = GoldTable(
 )
 PROVIDER_SCORECARD = GoldTable(
     "provider_scorecard",
-    aggregates.provider_scorecard,
+    partial(aggregates.provider_scorecard, stored=True),
     key=("provider_name", "provider_npi"),
     claims_column="total_claims",
     patients_column="total_patients",
@@ -84,7 +84,7 @@ PROVIDER_SCORECARD = GoldTable(
 )
 DIAGNOSIS_TRENDS = GoldTable(
     "diagnosis_trends",
-    aggregates.diagnosis_trends,
+    partial(aggregates.diagnosis_trends, stored=True),
     key=("year", "month", "diagnosis_code", "diagnosis_description"),
     claims_column="claim_count",
     patients_column="patient_count",
